@@ -12,12 +12,21 @@ from spendcast.operators.sampling import SEED
 from spendcast.schemas import DOUBLE, FEATURES
 
 
-def boosted_trees(trees: int, rate: float, depth: int = 5, seed: int = SEED) -> GBTRegressor:
+def boosted_trees(trees: int, rate: float, depth: int = 5, min_leaf: int = 20, seed: int = SEED) -> GBTRegressor:
     """Squared-error boosting on 256-bin histograms, where each further tree corrects ``rate`` of the residual.
 
     MLlib fits its trees to the gradient of the squared error, which is twice the residual, hence the halved step.
+    It has no penalty on leaf values either; a minimum of customers per leaf keeps one big spender from owning one.
     """
-    return GBTRegressor(lossType="squared", maxIter=trees, stepSize=rate / 2, maxDepth=depth, maxBins=256, seed=seed)
+    return GBTRegressor(
+        lossType="squared",
+        maxIter=trees,
+        stepSize=rate / 2,
+        maxDepth=depth,
+        maxBins=256,
+        minInstancesPerNode=min_leaf,
+        seed=seed,
+    )
 
 
 def batch_regressor() -> GBTRegressor:

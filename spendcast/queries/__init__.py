@@ -3,3 +3,22 @@
 They bind the library to the retailer's tables and reporting dates. Whatever they store goes to a new folder under
 ``spark.checkpoint.dir``. Beside each module, a ``*_sql`` module states the same results in DuckDB SQL for the tests.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from spendcast.queries import features, history, ingest, models, publishing, segments, updates
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def all_queries() -> dict[str, Query]:
+    """Every query by name."""
+    return {
+        name: function
+        for module in (ingest, features, history, segments, models, publishing, updates)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
