@@ -7,6 +7,7 @@ from typing import TypeVar
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from spendcast.errors import InvalidRequest
 from spendcast.schemas import DAY, INT, LONG, TIME
 
 SECONDS_PER_DAY = 86_400
@@ -33,6 +34,12 @@ def as_datetime(moment: date) -> datetime:
     return moment if isinstance(moment, datetime) else datetime.combine(moment, time())
 
 
+def require_in_order(*moments: date) -> None:
+    """Refuse a series of dates that goes backwards."""
+    if list(moments) != sorted(moments, key=as_datetime):
+        raise InvalidRequest(f"these dates must not go backwards: {', '.join(map(str, moments))}")
+
+
 def instant(moment: date) -> Column:
     """``moment`` as a zone-less timestamp literal, in a form that Parquet scans can filter on."""
     return F.lit(moment.isoformat()).cast(TIME)

@@ -27,19 +27,32 @@ def cluster_customers(customers: DataFrame, clusters: int = 3, restarts: int = 3
 
     Logarithms keep a few huge accounts from claiming a cluster. Of ``restarts`` runs, the tightest is kept.
     """
-    rows = training_layout(materialize(customers)).withColumn("logs", log_features())
-    points = StandardScaler(inputCol="logs", outputCol="features", withMean=True).fit(rows).transform(rows)
-
-    def fit(attempt: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed + attempt, initSteps=3, maxIter=100, tol=1e-3).fit(points)
-
-    models = concurrently(customers.sparkSession, fit, range(restarts))
-    assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
-
-    means = assigned.groupBy(F.col("prediction").alias("centre")).agg(
+    customers = materialize(customers)
+    # MLlib fails when asked for more clusters than there are distinct points.
+    clusters = customers.select(*FEATURES).distinct().limit(clusters).count()
+    if clusters == 0:
+        return Clustering(customers.withColumn("cluster_no", F.lit(1)), [])
+    if clusters == 1:
+        assigned = customers.withColumn("centre", F.lit(0))
+    else:
+        assigned = _k_means(customers, clusters, restarts, seed)
+
+    means = assigned.groupBy("centre").agg(
         F.count("*").alias("customers"), *(F.avg(name).alias(f"mean_{name}") for name in FEATURES)
     )
     cluster_no = F.row_number().over(across_summary("mean_monetary", "mean_recency", "centre")).alias("cluster_no")
     profiles = report("Customer cluster", means.select(cluster_no, "*"))
     numbers = F.create_map(*(F.lit(value) for row in profiles for value in (row.centre, row.cluster_no)))
     return Clustering(assigned.select(*customers.columns, numbers[F.col("prediction")].alias("cluster_no")), profiles)
+
+
+def _k_means(customers: DataFrame, clusters: int, restarts: int, seed: int) -> DataFrame:
+    rows = training_layout(customers).withColumn("logs", log_features())
+    points = StandardScaler(inputCol="logs", outputCol="features", withMean=True).fit(rows).transform(rows)
+
+    def fit(attempt: int) -> KMeansModel:
+        settings = {"initSteps": 3, "maxIter": 100, "tol": 1e-3, "predictionCol": "centre"}
+        return KMeans(k=clusters, seed=seed + attempt, **settings).fit(points)
+
+    models = concurrently(customers.sparkSession, fit, range(restarts))
+    return min(models, key=lambda model: model.summary.trainingCost).transform(points)

@@ -104,7 +104,7 @@ def cross_validate(
 
 
 def boosting_curve(fit: HoldoutFit, every: int = 10) -> DataFrame:
-    """Training and test RMSE of a boosted model cut off after ``every``, twice ``every``, ... of its trees.
+    """Training and test RMSE of a boosted model cut off after ``every``, twice ``every``, ... and all its trees.
 
     Nothing is trained again: one pass finds each customer's leaf in every tree, and a shorter model's prediction is
     the sum over its first leaves. MLlib's ``evaluateEachIteration`` would not raise negative predictions to 0.
@@ -113,7 +113,7 @@ def boosting_curve(fit: HoldoutFit, every: int = 10) -> DataFrame:
     in_leaves = boosted.transform(assembler.transform(fit.scored), {boosted.leafCol: "leaves"})
     leaf_values = constant_array(_weighted_leaves(boosted), "array<double>")
     contributions = F.zip_with(leaf_values, vector_to_array("leaves"), lambda tree, leaf: F.get(tree, leaf.cast("int")))
-    sizes = F.sequence(F.lit(every), F.lit(max(boosted.getNumTrees, every)), F.lit(every))
+    sizes = F.lit([*range(every, boosted.getNumTrees, every), boosted.getNumTrees])
     staged = in_leaves.select("is_test", "target_spend", contributions.alias("parts")).select(
         "*", F.explode(sizes).alias("trees")
     )

@@ -16,7 +16,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendcast.functions.dates import instant, whole_days
+from spendcast.functions.dates import instant, require_in_order, whole_days
 from spendcast.functions.lines import sold_before, sold_between
 from spendcast.functions.numbers import ratio, total
 from spendcast.schemas import LABELLED_FEATURES, SNAPSHOT
@@ -56,6 +56,7 @@ def buyer_features(lines: DataFrame, cutoff: date, end: date) -> DataFrame:
     One scan and no join. The distinct count makes Spark shuffle on customer and invoice first, which spreads even a
     dominant account over all tasks; the shuffle on customer then moves one row per customer and task.
     """
+    require_in_order(cutoff, end)
     totals = (
         lines.where(sold_before(end))
         .groupBy("customer_id")

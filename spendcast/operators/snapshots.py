@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendcast.errors import InvalidRequest
-from spendcast.functions.dates import as_datetime, instant, shift_months
+from spendcast.functions.dates import as_datetime, instant, require_in_order, shift_months
 from spendcast.functions.lines import sold_before
 from spendcast.functions.numbers import total
 from spendcast.operators.features import known_customers, with_elapsed_days
@@ -27,9 +27,7 @@ class Snapshot:
     label_end: date
 
     def __post_init__(self) -> None:
-        start, cutoff, end = map(as_datetime, astuple(self))
-        if not start <= cutoff <= end:
-            raise InvalidRequest(f"the dates of a snapshot must not go backwards: {start}, {cutoff}, {end}")
+        require_in_order(*astuple(self))
 
     @classmethod
     def at(cls, cutoff: date, *, lookback_months: int = 0, label_months: int = 0) -> "Snapshot":

@@ -56,7 +56,8 @@ def parse_records(records: DataFrame) -> DataFrame:
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     """Read whole CSV files into the shape that :func:`parse_records` gives, without record ids.
 
-    All files must share one header, which may order the columns freely and name others as well.
+    All files must share one header, which may order the columns freely and name others as well. Within fields, a
+    file's own kind of line end is read as a line feed.
     """
     options = {**DIALECT, "multiLine": True, "enforceSchema": False, "columnNameOfCorruptRecord": "_malformed"}
     headers = spark.read.options(**options).csv(path).columns

@@ -142,12 +142,17 @@ def messy_tables() -> dict[str, list]:
     uploads += [(1000, date(2011, 9, 1), "1", None)]
     days = ["2011-05-31", " 2011-09-01 ", "2011-9-1", "2011-02-30", "2009-12-02", "2010-01-15", "2031-01-01", "", None]
     horizons = ["3", "012", " 6 ", "0", "13", "2.5", "-1", "9" * 20, "six", " ", None]
-    records = [
-        f'{draw.choice(["7", "C7", "8", ""])},A,"a, ""b""\n",{draw.choice([*"12345", "-1", "1.5", "NaN", "9" * 11])},'
-        f'{draw.choice(["2011-05-31 10:00:00", "2011-06-01 00:00:00", "2010-10-17 00:30:00", "2011-02-30 00:00:00", ""])},'
-        f'{draw.choice(["2.5", "0.00005", "1.23456", "NaN", "1,5"])},{draw.choice(["1", "1.0", "2.0", "3", "1.5", ""])},X'
-        for _ in range(300)
+    fields = [
+        ["7", "C7", "8", ""],
+        ["A"],
+        ['"a, ""b""\n"', "back\\slash"],
+        [*"12345", "-1", "1.5", "NaN", "9" * 11],
+        ["2011-05-31 10:00:00", "2011-06-01 00:00:00", "2010-10-17 00:30:00", "2011-02-30 00:00:00", ""],
+        ["2.5", "0.00005", "1.23456", "NaN", '"1,5"'],
+        ["1", "1.0", "2.0", "3", "1.5", ""],
+        ["X"],
     ]
+    records = [",".join(map(draw.choice, fields)) for _ in range(300)]
     late = [*messy_lines(150, seed=2), *messy_lines(20), line(999, "2010-02-03 04:05"), line(998, "2011-05-01")]
     return {
         "invoice_lines": [*messy_lines(900), line(998, "2011-07-01"), line(997, "2010-10-17 00:30", None, 2**31 - 1)],
