@@ -43,7 +43,7 @@ def cluster_customers(customers: DataFrame, clusters: int = 3, restarts: int = 3
     cluster_no = F.row_number().over(across_summary("mean_monetary", "mean_recency", "centre")).alias("cluster_no")
     profiles = report("Customer cluster", means.select(cluster_no, "*"))
     numbers = F.create_map(*(F.lit(value) for row in profiles for value in (row.centre, row.cluster_no)))
-    return Clustering(assigned.select(*customers.columns, numbers[F.col("prediction")].alias("cluster_no")), profiles)
+    return Clustering(assigned.select(*customers.columns, numbers[F.col("centre")].alias("cluster_no")), profiles)
 
 
 def _k_means(customers: DataFrame, clusters: int, restarts: int, seed: int) -> DataFrame:
