@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendcast.functions.numbers import total
-from spendcast.functions.text import parse_exact
+from spendcast.functions.text import DAY_LAYOUT, parse_exact
 from spendcast.operators.history import daily_history
 from spendcast.schemas import DAY, INT, TEXT
 
@@ -19,7 +19,7 @@ def parse_requests(requests: DataFrame, default_date: date, default_horizon: int
     def answer(name: str, default: object) -> Column:
         return F.coalesce(F.nullif(F.trim(name), F.lit("")), F.lit(str(default)))
 
-    as_of = parse_exact(answer("target_date", default_date), r"(?!0000)\d{4}-\d\d-\d\d", DAY)
+    as_of = parse_exact(answer("target_date", default_date), DAY_LAYOUT, DAY)
     months = parse_exact(answer("period_months", default_horizon), r"\d+", INT)
     horizon = F.when(months.between(1, MAX_HORIZON_MONTHS), months)
     parsed = requests.select("request_id", as_of.alias("as_of"), horizon.alias("horizon_months"))

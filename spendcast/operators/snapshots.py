@@ -54,6 +54,7 @@ def feature_snapshots(lines: DataFrame, snapshots: Iterable[Snapshot]) -> DataFr
         raise InvalidRequest("at least one snapshot is needed")
     slices = _customer_slices(lines, sorted({moment for moments in distinct for moment in moments}))
 
+    all_dates = F.array(*(Snapshot(*moments).as_column() for moments in distinct))
     slice_ts = F.col("slice_ts")
     observed = slice_ts < F.col("snapshot.cutoff")
     recent = observed & (slice_ts >= F.col("snapshot.lookback_start"))
@@ -61,9 +62,9 @@ def feature_snapshots(lines: DataFrame, snapshots: Iterable[Snapshot]) -> DataFr
     # the fanned-out rows a shuffle.
     totals = (
         slices.repartition("customer_id")
-        .withColumn("snapshot", F.explode(F.array(*(Snapshot(*moments).as_column() for moments in distinct))))
+        .select("*", F.posexplode(all_dates).alias("position", "snapshot"))
         .where(slice_ts < F.col("snapshot.label_end"))
-        .groupBy("customer_id", "snapshot")
+        .groupBy("customer_id", "position")
         .agg(
             F.min(F.when(observed, slice_ts)).alias("first_ts"),
             F.max(F.when(observed, F.col("last_ts"))).alias("last_ts"),
@@ -72,6 +73,8 @@ def feature_snapshots(lines: DataFrame, snapshots: Iterable[Snapshot]) -> DataFr
             total("revenue", where=recent).alias("previous_spend"),
             total("revenue", where=~observed).alias("target_spend"),
         )
+        .withColumn("snapshot", F.get(all_dates, "position"))
+        .drop("position")
     )
     return with_elapsed_days(known_customers(totals), F.col("snapshot.cutoff"))
 

@@ -10,18 +10,16 @@ from spendcast.functions.dates import instant, month_of
 from spendcast.functions.lines import invoice_month, sold_between
 from spendcast.operators.cleaning import clean_lines, cleaning_summary, rejected_lines
 from spendcast.runtime import log, report
-from spendcast.schemas import CLEAN_LINES, LONG, MONTHLY_LINES, struct
+from spendcast.schemas import CLEAN_LINES, MONTHLY_LINES
 from spendcast.sources import exports
-from spendcast.sources.csv_files import store_csv
+from spendcast.sources.csv_files import store_csv, write_csv
 from spendcast.sources.tables import read_parquet, store_parquet
 from spendcast.sources.workbooks import decode_workbooks, unusable_workbooks, workbook_lines
 
-WORKBOOK_LINES = struct(struct(workbook_id=LONG), CLEAN_LINES)
-
 
 @dataclass(frozen=True)
 class CleanedWorkbooks:
-    """The stored clean lines, the workbooks that were set aside, and the cleaning summary."""
+    """The clean lines, the workbooks that were set aside, and the cleaning summary."""
 
     lines: DataFrame
     unusable: DataFrame
@@ -36,7 +34,8 @@ def ingest_workbooks(workbooks: DataFrame, folder: str) -> CleanedWorkbooks:
     decoded = store_parquet(decode_workbooks(workbooks), f"{folder}/decoded")
     unusable = store_parquet(unusable_workbooks(decoded).hint("rebalance"), f"{folder}/unusable_workbooks")
     raw = workbook_lines(decoded)
-    lines = store_csv(clean_lines(raw), f"{folder}/clean_lines", WORKBOOK_LINES, free_text=True)
+    lines = clean_lines(raw)
+    write_csv(lines, f"{folder}/clean_lines")
     (summary,) = report("Cleaning", cleaning_summary(raw))
     log.info("Workbooks set aside: %d", unusable.count())
     return CleanedWorkbooks(lines, unusable, summary)

@@ -17,7 +17,7 @@ def workbook_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean lines of all usable workbooks, as stored in headed CSV files."""
+    """The clean lines of all usable workbooks, which are stored as headed CSV files on the way."""
     workbooks = read_table(spark, data_dir, "workbooks")
     return ingest.ingest_workbooks(workbooks, scratch_folder(spark, "workbooks")).lines
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendcast.errors import InvalidRequest
-from spendcast.functions.text import customer_key, parse_exact
+from spendcast.functions.text import DAY_LAYOUT, customer_key, parse_exact
 from spendcast.schemas import LINE_HEADERS, RAW_LINES, TEXT, struct
 from spendcast.sources.csv_files import DIALECT
 
@@ -23,7 +23,7 @@ HEADER = ",".join(LINE_HEADERS.values())
 _INTEGER = r"[+-]?\d+"
 _LAYOUTS = {
     "quantity": _INTEGER,
-    "invoice_ts": r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d",
+    "invoice_ts": rf"{DAY_LAYOUT} \d\d:\d\d:\d\d",
     "price": r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d{1,3})?",
     "customer_id": _INTEGER,
 }
@@ -44,11 +44,10 @@ def parse_records(records: DataFrame) -> DataFrame:
     """
     text = F.col("csv_text")
     # from_csv is no option here: its parser carries leftovers of one odd record over into the next.
-    fields = F.when(text.contains('"'), F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD))).otherwise(
-        F.split(text, ",")
-    )
-    split = _evaluate_once(records.where(text != HEADER), records.columns, {"fields": fields})
-    texts = {name: _unquote(F.get("fields", position)) for position, name in enumerate(RAW_LINES.names)}
+    with_quotes = F.transform(F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD)), _unquote)
+    fields = F.when(text.contains('"'), with_quotes).otherwise(F.split(text, ","))
+    split = records.where(text != HEADER).withColumn("fields", fields)
+    texts = {name: F.nullif(F.get("fields", position), F.lit("")) for position, name in enumerate(RAW_LINES.names)}
     complete = F.size("fields") == len(RAW_LINES)
     return _typed(_evaluate_once(split, records.columns, {**texts, "complete": complete}), records.columns)
 
@@ -87,7 +86,7 @@ def malformed(parsed: DataFrame) -> DataFrame:
 
 def _unquote(field: Column) -> Column:
     unquoted = F.replace(F.regexp_replace(field, _QUOTES, "$1"), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '"', '""'), None).when(field.startswith('"'), unquoted).otherwise(field)
+    return F.when(field.startswith('"'), unquoted).otherwise(field)
 
 
 def _typed(texts: DataFrame, keep: Sequence[str]) -> DataFrame:

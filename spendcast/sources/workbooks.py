@@ -1,5 +1,6 @@
-"""Invoice lines that arrive as xlsx workbooks. Each task decodes whole files; typing and all the rest is Spark SQL."""
+"""Invoice lines that arrive as xlsx workbooks. Tasks pull out the cells; typing and all the rest is Spark SQL."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark import cloudpickle
@@ -9,6 +10,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from spendcast.functions.dates import from_serial_days
 from spendcast.functions.lines import is_clean
+from spendcast.functions.numbers import total
 from spendcast.operators.cleaning import conform_lines
 from spendcast.schemas import DOUBLE, LINE_HEADERS, RAW_LINES, TEXT
 from spendcast.sources import xlsx
@@ -16,6 +18,11 @@ from spendcast.sources import xlsx
 # The sheets of a workbook that hold invoice lines.
 YEARLY_SHEETS = ("Year 2009-2010", "Year 2010-2011")
 
+# Half a minute of decoding, roughly.
+BYTES_PER_TASK = 16 << 20
+# Every share of a file repeats its XML parsing, about a third of the work, so more shares would gain little.
+MAX_SHARES = 8
+
 # The decoder travels with its tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(xlsx)
 
@@ -34,10 +41,7 @@ def decode_workbooks(workbooks: DataFrame, sheets: Sequence[str] = YEARLY_SHEETS
     """
     numeric = [field.name for field in RAW_LINES if field.dataType != TEXT]
     decoder = xlsx.SheetDecoder(tuple(sheets), LINE_HEADERS, numeric)
-    files = workbooks.select("workbook_id", "file_name", "content")
-    # Decoding a file costs far more than moving it, so files are dealt out evenly however they were stored.
-    tasks = max(files.sparkSession.sparkContext.defaultParallelism, files.rdd.getNumPartitions())
-    cells = files.repartition(tasks, "workbook_id").mapInArrow(decoder, from_arrow_schema(decoder.schema))
+    cells = _deal_out(workbooks).mapInArrow(decoder, from_arrow_schema(decoder.schema))
     sold_at = from_serial_days(F.col("invoice_ts").try_cast(DOUBLE) + F.col("day_offset"))
     return conform_lines(cells.withColumn("invoice_ts", sold_at).drop("day_offset"))
 
@@ -66,3 +70,18 @@ def audit_workbooks(decoded: DataFrame) -> DataFrame:
     return decoded.groupBy("workbook_id").agg(
         status.alias("status"), *(F.when(status == xlsx.OK, figure).alias(name) for name, figure in figures.items())
     )
+
+
+def _deal_out(workbooks: DataFrame) -> DataFrame:
+    """Spread the files over tasks, sharing any that outweighs a task's fair load between several.
+
+    Decoding a file costs far more than moving it, so this pays however the files were stored.
+    """
+    size = F.length("content")
+    (all_bytes,) = workbooks.agg(total(size)).first()
+    tasks = max(workbooks.sparkSession.sparkContext.defaultParallelism, math.ceil(all_bytes / BYTES_PER_TASK))
+    fair_load = all_bytes // tasks + 1
+    files = workbooks.select(
+        "workbook_id", "file_name", "content", F.least(F.floor(size / fair_load) + 1, F.lit(MAX_SHARES)).alias("shares")
+    )
+    return files.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1))).repartition(tasks)

@@ -6,29 +6,25 @@ import zipfile
 import zlib
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from decimal import Decimal
+from decimal import Context, Decimal
 from itertools import islice
-from xml.etree.ElementTree import Element, ParseError, fromstring, iterparse
+from xml.etree.ElementTree import Element, ParseError, TreeBuilder, XMLParser, fromstring
 
 import pyarrow as pa
 
 OK, MISSING_SHEET, UNREADABLE = "ok", "missing_sheet", "unreadable"
 
+CHUNK_BYTES = 16_384
 ROWS_PER_BATCH = 10_000
 # Workbooks may count their dates from 1904-01-01, which is this many days after the usual 1899-12-30.
 DAYS_TO_1904 = 1462
 
-_DAMAGE = (
-    zipfile.BadZipFile,
-    zlib.error,
-    ParseError,
-    ArithmeticError,
-    EOFError,
-    LookupError,
-    OSError,
-    RuntimeError,
-    ValueError,
-)
+# What the standard library raises for archives that are cut short, corrupt, encrypted or lack a part.
+_DAMAGE = (zipfile.BadZipFile, zlib.error, ParseError, EOFError, LookupError, OSError, RuntimeError, ValueError)
+# Reads a garbled number as NaN instead of raising.
+_LENIENT = Context(traps=[])
+
+Cell = str | Decimal | None
 
 
 class _MissingSheet(Exception):
@@ -37,10 +33,11 @@ class _MissingSheet(Exception):
 
 @dataclass(frozen=True)
 class SheetDecoder:
-    """A function for ``mapInArrow`` over ``workbook_id``, ``file_name`` and ``content``.
+    """A function for ``mapInArrow`` over ``workbook_id``, ``file_name``, ``content``, ``share`` and ``shares``.
 
-    Per workbook it gives one row with the ``status`` and, if that is ``ok``, one row without a status per line.
-    ``headers`` maps output columns to their header. Those in ``numeric`` take number cells only.
+    It gives every ``shares``-th line of a usable workbook, starting at ``share``. Share 0 also gives the workbook's
+    one row with a ``status``; all shares read the whole file, so they agree on it. ``headers`` maps output columns to
+    their header. Those in ``numeric`` take number cells only.
     """
 
     sheets: Sequence[str]
@@ -55,25 +52,28 @@ class SheetDecoder:
 
     def __call__(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in zip(batch["workbook_id"], batch["file_name"], batch["content"], strict=True):
-                yield from self._decode(*(value.as_py() for value in row))
+            for file in batch.to_pylist():
+                yield from self._decode(**file)
 
-    def _decode(self, workbook_id: int, file_name: str, content: bytes) -> list[pa.RecordBatch]:
-        """A workbook counts whole or not at all, so it is held until its end; the format caps a sheet at 2**20 rows."""
+    def _decode(self, workbook_id: int, file_name: str, content: bytes, share: int, shares: int) -> list:
+        """A workbook counts whole or not at all, so its lines wait until its end; a sheet has at most 2**20."""
         try:
-            lines, status = list(self._batches((workbook_id, *line) for line in self._lines(content))), OK
+            lines = self._lines(content, share, shares)
+            batches, status = list(self._batches((workbook_id, *line) for line in lines)), OK
         except _MissingSheet:
-            lines, status = [], MISSING_SHEET
+            batches, status = [], MISSING_SHEET
         except _DAMAGE:
-            lines, status = [], UNREADABLE
-        return [*lines, *self._batches(iter([(workbook_id, None, file_name, status, *[None] * len(self.headers))]))]
+            batches, status = [], UNREADABLE
+        if share == 0:
+            verdict = {"workbook_id": workbook_id, "file_name": file_name, "status": status}
+            batches.append(pa.RecordBatch.from_pylist([verdict], self.schema))
+        return batches
 
     def _batches(self, rows: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
-        schema = self.schema
         while chunk := list(islice(rows, ROWS_PER_BATCH)):
-            yield pa.record_batch(list(zip(*chunk, strict=True)), schema=schema)
+            yield pa.record_batch(list(zip(*chunk, strict=True)), schema=self.schema)
 
-    def _lines(self, content: bytes) -> Iterator[tuple]:
+    def _lines(self, content: bytes, share: int, shares: int) -> Iterator[tuple]:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
             if damaged := archive.testzip():
                 raise zipfile.BadZipFile(damaged)
@@ -83,18 +83,22 @@ class SheetDecoder:
             if not sheets.keys() >= set(self.sheets):
                 raise _MissingSheet
             from_1904 = any(found.get("date1904") in ("1", "true") for found in book.iterfind("{*}workbookPr"))
-            shared = links.get("sharedStrings")
-            strings = [_text(item) for item in _elements(archive, shared, "si")] if shared else []
+            shared = _children(archive, links["sharedStrings"], "{*}sst") if "sharedStrings" in links else ()
+            strings = {str(number): _text(item) for number, item in enumerate(shared)}
 
             for name in self.sheets:
                 (link,) = (value for key, value in sheets[name].items() if key.endswith("}id"))
-                rows = (_cells(row, strings) for row in _elements(archive, links[link], "row"))
-                positions = {cell: column for column, cell in reversed(next(rows, {}).items())}
+                rows = _children(archive, links[link], "*/{*}sheetData")
+                first_row = _cells(next(rows, Element("row")), strings)
+                if None in first_row.values():
+                    raise LookupError(f"the text of a header of {name} is missing")
+                positions = {cell: column for column, cell in reversed(first_row.items())}
                 wanted = [
                     (positions.get(header), _as_number if column in self.numeric else _as_text)
                     for column, header in self.headers.items()
                 ]
-                for cells in rows:
+                for row in islice(rows, share, None, shares):
+                    cells = _cells(row, strings)
                     yield DAYS_TO_1904 * from_1904, None, None, *[render(cells.get(at)) for at, render in wanted]
 
 
@@ -108,34 +112,41 @@ def _links(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
     return targets
 
 
-def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[Element]:
-    """Stream the elements named ``tag``, in whatever namespace, releasing each one's content after use."""
-    qualified = "}" + tag
+def _children(archive: zipfile.ZipFile, part: str, parent: str) -> Iterator[Element]:
+    """Stream the children of the element at the path ``parent``, holding only one chunk of XML at a time."""
+    builder = TreeBuilder()
+    document, parser = builder.start("document", {}), XMLParser(target=builder)
     with archive.open(part) as xml:
-        for _, element in iterparse(xml):
-            if element.tag.endswith(qualified):
-                yield element
-                element.clear()
+        while chunk := xml.read(CHUNK_BYTES):
+            parser.feed(chunk)
+            for growing in document.findall(parent):
+                yield from growing[:-1]
+                del growing[:-1]
+    parser.close()
+    yield from document.findall(f"{parent}/*")
 
 
 def _text(item: Element) -> str:
     """Plain or formatted text, without its phonetic guides."""
     namespace = item.tag[: item.tag.find("}") + 1]
-    return "".join(holder.findtext(namespace + "t", "") for holder in (item, *item.findall(namespace + "r")))
+    return "".join([holder.findtext(namespace + "t", "") for holder in (item, *item.findall(namespace + "r"))])
 
 
-def _cells(row: Element, strings: Sequence[str]) -> dict[int, str | Decimal]:
+def _cells(row: Element, strings: Mapping[str, str]) -> dict[int, Cell]:
     """The filled cells of a row by column number. Error cells such as ``#N/A`` count as empty."""
     namespace = row.tag.removesuffix("row")
     value_tag, cells, column = namespace + "v", {}, 0
     for cell in row.findall(namespace + "c"):
         address, kind, value = cell.get("r"), cell.get("t", "n"), cell.findtext(value_tag)
         column = _column_number(address) if address else column + 1
-        if kind == "inlineStr":
-            for item in cell.findall(namespace + "is"):
-                cells[column] = _text(item)
-        elif value and kind != "e":
-            cells[column] = Decimal(value) if kind == "n" else strings[int(value)] if kind == "s" else value
+        if kind == "n" and value:
+            cells[column] = Decimal(value, _LENIENT)
+        elif kind == "s" and value:
+            cells[column] = strings.get(value)
+        elif kind == "inlineStr" and (item := cell.find(namespace + "is")) is not None:
+            cells[column] = _text(item)
+        elif kind != "e" and value:
+            cells[column] = value
     return cells
 
 
@@ -146,11 +157,13 @@ def _column_number(address: str) -> int:
     return number
 
 
-def _as_number(cell: str | Decimal | None) -> str | None:
+def _as_number(cell: Cell) -> str | None:
     return str(cell) if isinstance(cell, Decimal) else None
 
 
-def _as_text(cell: str | Decimal | None) -> str | None:
+def _as_text(cell: Cell) -> str | None:
     if not isinstance(cell, Decimal):
         return cell
+    if not cell.is_finite():
+        return None
     return f"{cell:.0f}" if float(cell).is_integer() else str(float(cell))

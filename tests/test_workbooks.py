@@ -10,6 +10,7 @@ from spendcast.operators.cleaning import clean_lines
 from spendcast.plans.ingest import ingest_workbooks
 from spendcast.queries import ingest
 from spendcast.schemas import INPUT_TABLES
+from spendcast.sources.csv_files import read_csv
 from spendcast.sources.workbooks import (
     YEARLY_SHEETS,
     audit_workbooks,
@@ -39,6 +40,15 @@ def test_lines_come_back_as_written(spark, inline):
     assert_same_rows(lines_of(spark, yearly_workbook(rows, inline=inline)).toArrow(), frame(spark, rows).toArrow())
 
 
+def test_a_dominant_workbook_is_shared_between_tasks(spark):
+    rows = [line(customer, None) for customer in range(4000)]
+    decoded = decode_workbooks(table(spark, yearly_workbook(rows)))
+    sizes = workbook_lines(decoded).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(row["count"] for row in sizes) == 4000
+    assert len(sizes) >= min(spark.sparkContext.defaultParallelism, 4)
+    assert decoded.where("status IS NOT NULL").count() == 1
+
+
 def test_cells_that_do_not_fit_their_column_are_null(spark):
     rows = [
         ["Invoice", "Quantity", "InvoiceDate", "Price", "Customer ID"],
@@ -87,6 +97,7 @@ def test_a_workbook_counts_whole_or_not_at_all(spark):
         workbook(sheets, replace={"xl/worksheets/sheet1.xml": f'<worksheet xmlns="{MAIN}"><sheetData><row>'}),
         workbook(sheets, replace={"xl/worksheets/sheet1.xml": None}),
         workbook(sheets, replace={"xl/sharedStrings.xml": f'<sst xmlns="{MAIN}"/>'}),
+        workbook(sheets, replace={"xl/sharedStrings.xml": None}),
     ]
     misnamed = workbook({FIRST: sheet_of(SMALL_LEDGER), SECOND.lower(): sheet_of([])})
     decoded = decode_workbooks(table(spark, whole, yearly_workbook([]), misnamed, *unreadable)).cache()
@@ -111,6 +122,7 @@ def test_ingest_stores_lines_sets_files_aside_and_reports(spark, tmp_path, folde
 
     result = ingest_workbooks(read_workbook_files(spark, str(inbox)), folder)
     assert_same_rows(result.lines.drop("workbook_id"), clean_lines(frame(spark, SMALL_LEDGER * 2)))
+    assert_same_rows(read_csv(spark, f"{folder}/clean_lines", result.lines.schema, free_text=True), result.lines)
     assert by_key(result.unusable, "reason", key="file_name") == {f"file:{inbox}/cut.xlsx": "unreadable"}
     assert (result.summary.raw_rows, result.summary.clean_rows, result.summary.customers) == (34, 24, 4)
 
