@@ -1,19 +1,20 @@
 """How good the spend model is on customers it has not seen, and what drives it."""
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import product
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, Regressor
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from spendcast.functions.numbers import constant_array, ratio
+from spendcast.functions.numbers import constant_array
 from spendcast.functions.scores import spend_from_score
 from spendcast.models.spend import batch_regressor, fit_spend_model, predict_spend
+from spendcast.operators.accuracy import regression_metrics
 from spendcast.operators.cleaning import stack
 from spendcast.operators.ranking import across_summary, rank_rows, shuffled
 from spendcast.operators.sampling import SEED, TEST_FRACTION, assign_folds, holdout_split
@@ -40,23 +41,6 @@ class CrossValidation:
     winner: str
 
 
-def regression_metrics(scored: DataFrame, by: Sequence[str] = (), extra: Sequence[Column] = ()) -> DataFrame:
-    """``customers``, ``mae``, ``rmse`` and ``r2`` of ``predicted_spend`` against ``target_spend``, per group.
-
-    R2 is null where all targets are equal. ``extra`` aggregates are computed in the same pass.
-    """
-    actual = F.col("target_spend").cast(DOUBLE)
-    error = actual - F.col("predicted_spend")
-    squared_error = F.avg(error * error)
-    return scored.groupBy(*by).agg(
-        F.count("*").alias("customers"),
-        F.avg(F.abs(error)).alias("mae"),
-        F.sqrt(squared_error).alias("rmse"),
-        F.when(F.min(actual) < F.max(actual), 1 - ratio(squared_error, F.var_pop(actual))).alias("r2"),
-        *extra,
-    )
-
-
 def fit_with_holdout(
     features: DataFrame, regressor: Regressor | None = None, test_fraction: float = TEST_FRACTION, seed: int = SEED
 ) -> HoldoutFit:

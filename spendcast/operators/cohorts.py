@@ -1,7 +1,7 @@
-"""Retention and realised value by calendar month.
+"""How customers come back over time, and what they are worth.
 
-Both reports start from one row per customer and month. A window over a customer therefore holds a row per month at
-most, however much the customer bought.
+These reports start from one row per customer and month or day. A window over a customer is therefore bounded by the
+calendar, however much the customer bought.
 """
 
 from datetime import date
@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from spendcast.errors import InvalidRequest
 from spendcast.functions.dates import month_starts, months_apart
-from spendcast.functions.lines import invoice_month, sold_before
+from spendcast.functions.lines import invoice_day, invoice_month, sold_before
 from spendcast.functions.numbers import ratio, total
 from spendcast.operators.cleaning import stack
+from spendcast.operators.ranking import across_summary
 from spendcast.schemas import INT
 
 
@@ -91,6 +92,25 @@ def cohort_value(lines: DataFrame, end: date) -> DataFrame:
     )
 
 
+def repurchase_curve(lines: DataFrame, end: date) -> DataFrame:
+    """The share of purchase days that are followed by another within so many ``days``, as a Kaplan-Meier estimate.
+
+    A customer's last purchase counts as ``waiting`` for as long as it could be watched before ``end``, so recent
+    buyers are not mistaken for lost ones. Where the curve levels off is a sound threshold for calling a lapse.
+    """
+    visits = lines.where(sold_before(end)).select("customer_id", invoice_day()).distinct()
+    next_visit = F.lead("invoice_day").over(Window.partitionBy("customer_id").orderBy("invoice_day"))
+    watched_until = F.coalesce("next_visit", F.date_sub(F.lit(end), 1))
+    waits = (
+        visits.withColumn("next_visit", next_visit)
+        .groupBy(F.datediff(watched_until, "invoice_day").alias("days"))
+        .agg(F.count("*").alias("ended"), F.count("next_visit").alias("returned"))
+    )
+    at_risk = waits.withColumn("waiting", F.sum("ended").over(across_summary(F.desc("days"))))
+    still_away = F.product(1 - F.col("returned") / F.col("waiting")).over(across_summary("days"))
+    return at_risk.select("days", "waiting", "returned", (1 - still_away).alias("returned_share"))
+
+
 def _customer_months(lines: DataFrame, end: date) -> DataFrame:
     return lines.where(sold_before(end)).groupBy("customer_id", invoice_month()).agg(F.sum("revenue").alias("revenue"))
 

@@ -2,16 +2,16 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendcast.functions.dates import shift_months
-from spendcast.functions.lines import sold_between
+from spendcast.functions.lines import sold_before, sold_between
 from spendcast.functions.numbers import money_text, ratio, total
 from spendcast.functions.scores import CHURN_RISK, DECILES
 from spendcast.operators.cleaning import stack
 from spendcast.operators.distributions import feature_values
-from spendcast.operators.ranking import across_summary, top_rows
+from spendcast.operators.ranking import top_rows
 from spendcast.schemas import DOUBLE, FEATURES
 
 LOOKBACK_MONTHS = 3
@@ -69,6 +69,25 @@ def revenue_by_segment(segmented: DataFrame, spend: str = "predicted_spend") ->
     )
 
 
+def revenue_by_market(segmented: DataFrame, lines: DataFrame, cutoff: date) -> DataFrame:
+    """Customers and expected revenue per segment and ``country``, null where the ledger names none.
+
+    A customer's country is the one they spent most in before ``cutoff``, ties going to the first by name.
+    """
+    markets = (
+        lines.where(sold_before(cutoff) & F.col("country").isNotNull())
+        .groupBy("customer_id", "country")
+        .agg(F.sum("revenue").alias("spend"))
+        .groupBy("customer_id")
+        .agg(F.min_by("country", F.struct(-F.col("spend"), "country")).alias("country"))
+    )
+    return (
+        segmented.join(markets, "customer_id", "left")
+        .groupBy("country", "business_segment")
+        .agg(F.count("*").alias("customers"), F.sum("predicted_spend").alias("predicted_revenue"))
+    )
+
+
 def customer_matrix(segmented: DataFrame) -> DataFrame:
     """The points of the recency-frequency scatter plot, one per customer."""
     return segmented.select("customer_id", "recency", "frequency", "business_segment")
@@ -111,27 +130,3 @@ def churn_risk_customers(segmented: DataFrame) -> DataFrame:
     """The lowest segment with its past business, as a win-back list."""
     at_risk = segmented.where(F.col("business_segment") == CHURN_RISK)
     return at_risk.select("customer_id", "ltv_segment_rank", "predicted_spend", *FEATURES)
-
-
-def decile_gains(segmented: DataFrame) -> DataFrame:
-    """How well the ranking found the real ``target_spend``, decile by decile.
-
-    ``captured_share`` is the part of all real spend reached by going down to a decile from the top; ``lift`` is the
-    decile's mean spend over everyone's.
-    """
-    deciles = segmented.groupBy("ltv_segment_rank").agg(
-        F.count("*").alias("customers"),
-        F.count_if(F.col("target_spend") > 0).alias("returned"),
-        F.sum("predicted_spend").alias("predicted_revenue"),
-        F.sum("target_spend").alias("actual_revenue"),
-    )
-    from_the_top = across_summary(F.desc("ltv_segment_rank"))
-    all_deciles = from_the_top.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    revenue, customers = F.col("actual_revenue"), F.col("customers")
-    all_revenue = F.sum(revenue).over(all_deciles)
-    return deciles.withColumns(
-        {
-            "captured_share": ratio(F.sum(revenue).over(from_the_top), all_revenue),
-            "lift": ratio(ratio(revenue, customers), ratio(all_revenue, F.sum(customers).over(all_deciles))),
-        }
-    )

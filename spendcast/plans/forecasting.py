@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 
 from spendcast.errors import InvalidRequest
 from spendcast.functions.dates import instant
-from spendcast.models.evaluation import regression_metrics
 from spendcast.models.forecast import ForecastRequest, forecast, forecast_many
+from spendcast.operators.accuracy import against_baselines
 from spendcast.operators.cleaning import stack
 from spendcast.operators.reports import forecast_totals, revenue_by_segment, top_customers
 from spendcast.operators.requests import MAX_HORIZON_MONTHS
 from spendcast.operators.segments import percentile_segments
 from spendcast.runtime import report
-from spendcast.schemas import DOUBLE, MONEY
+from spendcast.schemas import MONEY
 
 DEFAULT_AS_OF = date(2011, 9, 1)
 DEFAULT_HORIZON_MONTHS = 3
@@ -93,18 +93,13 @@ def forecast_page(
 def backtest(
     lines: DataFrame, dates: Sequence[date], horizon_months: int, regressor: Regressor | None = None
 ) -> ForecastSeries:
-    """Replay a forecast at past ``dates``, and score it and the rule "same as last period" against real spend."""
+    """Replay a forecast at past ``dates``, and score it and simple rules of thumb against real spend."""
     requests = [ForecastRequest(as_of, horizon_months, horizon_months) for as_of in dict.fromkeys(dates)]
     forecasts = zip(requests, forecast_many(lines, requests, regressor, with_actuals=True), strict=True)
-    columns = ("customer_id", "previous_spend", "actual_spend", "predicted_spend")
-    customers = stack(*(rows.select(F.lit(request.as_of).alias("as_of"), *columns) for request, rows in forecasts))
-
-    methods = [F.col("predicted_spend").alias("model"), F.col("previous_spend").cast(DOUBLE).alias("repeat_last")]
-    by_method = customers.withColumnRenamed("actual_spend", "target_spend").unpivot(
-        ["as_of", "target_spend"], methods, "method", "predicted_spend"
-    )
-    totals = [F.sum("predicted_spend").alias("predicted_total"), F.sum("target_spend").alias("actual_total")]
-    scorecard = regression_metrics(by_method, by=["as_of", "method"], extra=totals)
+    replays = stack(*(rows.withColumn("as_of", F.lit(request.as_of)) for request, rows in forecasts))
+    horizon_days = F.datediff(F.add_months("as_of", horizon_months), "as_of")
+    scorecard = against_baselines(replays.withColumnRenamed("actual_spend", "target_spend"), horizon_days, ["as_of"])
+    customers = replays.select("as_of", "customer_id", "previous_spend", "actual_spend", "predicted_spend")
     return ForecastSeries(customers, report("Backtest", scorecard.orderBy("as_of", "method")))
 
 

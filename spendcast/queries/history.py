@@ -31,6 +31,11 @@ def cohort_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.cohort_value(purchases(spark, data_dir), LABEL_END)
 
 
+def repurchase_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon a purchase is followed by the next, to choose forecast horizons and the length of a lapse."""
+    return cohorts.repurchase_curve(purchases(spark, data_dir), LABEL_END)
+
+
 def lookback_revenue_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three months' revenue that a forecast is compared with, for every day it can start from."""
     return history.lookback_by_day(purchases(spark, data_dir))

@@ -47,6 +47,17 @@ SELECT cohort_month, age_months, cohort_size, coalesce(buyers, 0) AS active_cust
 FROM grid LEFT JOIN activity USING (cohort_month, age_months)
 """
 
+REPURCHASE_CURVE = f"""
+WITH {CLEAN},
+    visits AS (SELECT DISTINCT customer_id, invoice_ts::DATE AS visited FROM clean WHERE invoice_ts < {LABEL_END}),
+    waits AS (SELECT later.visited AS back, (coalesce(back, DATE '2011-11-30') - visits.visited)::INT AS waited
+              FROM visits ASOF LEFT JOIN visits AS later
+                  ON visits.customer_id = later.customer_id AND visits.visited < later.visited),
+    steps AS (SELECT days, count(*) AS waiting, count(back) FILTER (waited = days) AS returned
+              FROM (SELECT DISTINCT waited AS days FROM waits) JOIN waits ON waited >= days GROUP BY days)
+SELECT *, 1 - product(1 - returned / waiting) OVER (ORDER BY days) AS returned_share FROM steps
+"""
+
 _DAYS = """days AS (SELECT invoice_ts::DATE AS sold_on, count(*) AS n, sum(revenue) AS revenue
                   FROM clean WHERE invoice_ts IS NOT NULL GROUP BY ALL)"""
 

@@ -3,10 +3,11 @@
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from spendcast.models import evaluation
-from spendcast.operators import campaigns, reports, sampling, segments, uploads
+from spendcast.operators import accuracy, campaigns, reports, sampling, segments, uploads
 from spendcast.operators.features import with_actual_spend
+from spendcast.operators.snapshots import Snapshot, feature_snapshots
 from spendcast.queries.inputs import CUTOFF, LABEL_END, customers_at_cutoff, predictions, purchases, segmented_customers
 from spendcast.sources.tables import read_table
 
@@ -44,6 +45,12 @@ def revenue_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.revenue_by_segment(segments.percentile_segments(predictions(spark, data_dir)))
 
 
+def revenue_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected revenue per country and decile segment, to show where the valuable customers are."""
+    ranked = segments.decile_segments(predictions(spark, data_dir))
+    return reports.revenue_by_market(ranked, purchases(spark, data_dir), CUTOFF)
+
+
 def top_decile_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected revenue of the best tenth of the customers, and its share of the forecast."""
     return reports.top_decile_yield(segments.decile_segments(predictions(spark, data_dir)))
@@ -84,13 +91,26 @@ def churn_risk_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """MAE, RMSE and R2 of the predictions against what the scored customers really spent."""
     scored = segments.scored_only(predictions(spark, data_dir))
-    return evaluation.regression_metrics(with_actual_spend(scored, purchases(spark, data_dir), CUTOFF, LABEL_END))
+    return accuracy.regression_metrics(with_actual_spend(scored, purchases(spark, data_dir), CUTOFF, LABEL_END))
 
 
 def decile_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the real spend each predicted decile captured."""
     ranked = segments.decile_segments(predictions(spark, data_dir))
-    return reports.decile_gains(with_actual_spend(ranked, purchases(spark, data_dir), CUTOFF, LABEL_END))
+    return accuracy.decile_gains(with_actual_spend(ranked, purchases(spark, data_dir), CUTOFF, LABEL_END))
+
+
+def decile_spend_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How widely real spend varied within each predicted decile."""
+    ranked = segments.decile_segments(predictions(spark, data_dir))
+    return accuracy.decile_spend_ranges(with_actual_spend(ranked, purchases(spark, data_dir), CUTOFF, LABEL_END))
+
+
+def baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the predictions for known customers beat repeating the last six months or the lifetime run rate."""
+    known = feature_snapshots(purchases(spark, data_dir), [Snapshot.at(CUTOFF, lookback_months=6, label_months=6)])
+    scored = known.join(segments.scored_only(predictions(spark, data_dir)), "customer_id")
+    return accuracy.against_baselines(scored, F.lit((LABEL_END - CUTOFF).days))
 
 
 def campaign_target_list(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,6 +49,15 @@ WITH {SCORED}, {PERCENTILES}
 SELECT business_segment, count(*) AS customers, sum(predicted_spend) AS predicted_revenue FROM percentiles GROUP BY ALL
 """
 
+REVENUE_BY_MARKET = f"""
+WITH {DECILES}, {CLEAN},
+    markets AS (SELECT customer_id, country FROM clean WHERE invoice_ts < {CUTOFF} AND country IS NOT NULL
+                GROUP BY customer_id, country
+                QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY sum(revenue) DESC, country) = 1)
+SELECT country, business_segment, count(*) AS customers, sum(predicted_spend) AS predicted_revenue
+FROM deciles LEFT JOIN markets USING (customer_id) GROUP BY ALL
+"""
+
 TOP_DECILE_YIELD = f"""
 WITH {DECILES}
 SELECT count(*) FILTER (ltv_segment_rank = 10) AS top_customers,
@@ -116,6 +125,27 @@ SELECT *,
 FROM sums
 """
 
+DECILE_SPEND_RANGES = f"""
+WITH {_OUTCOMES}
+SELECT ltv_segment_rank, q[1] AS p10, q[2] AS p25, q[3] AS p50, q[4] AS p75, q[5] AS p90
+FROM (SELECT ltv_segment_rank, quantile_cont(actual::DOUBLE, [0.1, 0.25, 0.5, 0.75, 0.9]) AS q
+      FROM outcomes GROUP BY ALL)
+"""
+
+BASELINE_COMPARISON = f"""
+WITH {SCORED}, {FEATURES},
+    recent AS (SELECT customer_id, sum(revenue) AS previous FROM clean
+               WHERE invoice_ts >= TIMESTAMP '2010-12-01' AND invoice_ts < {CUTOFF} GROUP BY ALL),
+    guesses AS (
+        SELECT target_spend AS actual, unnest(['model', 'repeat_last', 'run_rate']) AS method,
+               unnest([predicted_spend, coalesce(previous, 0), monetary * 183 / greatest(tenure, 183)]) AS guess
+        FROM features JOIN scored USING (customer_id) LEFT JOIN recent USING (customer_id))
+SELECT method, count(*) AS customers, avg(abs(actual - guess)) AS mae, sqrt(avg((actual - guess) ** 2)) AS rmse,
+       CASE WHEN count(DISTINCT actual) > 1 THEN 1 - avg((actual - guess) ** 2) / var_pop(actual) END AS r2,
+       sum(guess) AS predicted_total, sum(actual) AS actual_total
+FROM guesses GROUP BY method
+"""
+
 CAMPAIGN_TARGET_LIST = f"""
 WITH {SCORED},
     queue AS (

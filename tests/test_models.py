@@ -12,15 +12,10 @@ from spendcast.errors import InvalidRequest, NotEnoughHistory
 from spendcast.functions.dates import as_datetime, shift_months
 from spendcast.models.churn import fit_churn_model
 from spendcast.models.clusters import cluster_customers
-from spendcast.models.evaluation import (
-    boosting_curve,
-    cross_validate,
-    feature_importance,
-    fit_with_holdout,
-    regression_metrics,
-)
+from spendcast.models.evaluation import boosting_curve, cross_validate, feature_importance, fit_with_holdout
 from spendcast.models.forecast import ForecastRequest, forecast
 from spendcast.models.spend import batch_regressor, boosted_trees, fit_spend_model, forecast_regressor, predict_spend
+from spendcast.operators.accuracy import regression_metrics
 from spendcast.operators.cleaning import clean_lines
 from spendcast.plans.forecasting import backtest, forecast_horizons, forecast_page
 from spendcast.plans.training import score_snapshot, train_and_save
@@ -158,7 +153,7 @@ def test_a_backtest_replays_the_forecast_of_the_day(lines, small):
     replayed = result.customers.where(F.col("as_of") == CUTOFF)
     of_the_day = forecast(lines, ForecastRequest(CUTOFF, 3), small)
     assert by_key(replayed, "predicted_spend") == by_key(of_the_day, "predicted_spend")
-    model, naive = (row for row in result.figures if row.as_of == CUTOFF)
+    model, naive, _ = (row for row in result.figures if row.as_of == CUTOFF)
     assert (model.method, naive.method) == ("model", "repeat_last")
     assert naive.predicted_total == pytest.approx(float(brute_force.spend(LINES, date(2011, 3, 1), CUTOFF)))
 
