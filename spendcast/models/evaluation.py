@@ -124,7 +124,8 @@ def feature_importance(fit: HoldoutFit, seed: int = SEED) -> DataFrame:
     """
     test = fit.scored.where("is_test").select("customer_id", *FEATURES, "target_spend", "predicted_spend")
     circle = rank_rows(test.withColumnRenamed("predicted_spend", "undisturbed"), shuffled(seed))
-    neighbours = circle.rows.select((F.col("rank") % circle.count + 1).alias("rank"), F.struct(*FEATURES).alias("other"))
+    next_seat = F.col("rank") % circle.count + 1
+    neighbours = circle.rows.select(next_seat.alias("rank"), F.struct(*FEATURES).alias("other"))
     swapped = (
         circle.rows.join(neighbours, "rank")
         .withColumn("feature", F.explode(F.lit(list(FEATURES))))

@@ -34,9 +34,13 @@ def against_baselines(scored: DataFrame, horizon_days: Column, by: Sequence[str]
     go on, where a tenure shorter than the horizon counts as one horizon.
     """
     run_rate = F.col("monetary").cast(DOUBLE) * horizon_days / F.greatest("tenure", horizon_days)
-    methods = {"model": F.col("predicted_spend"), "repeat_last": F.col("previous_spend"), "run_rate": run_rate}
-    forecasts = scored.withColumns({name: spend.cast(DOUBLE) for name, spend in methods.items()})
-    by_method = forecasts.drop("predicted_spend").unpivot([*by, "target_spend"], [*methods], "method", "predicted_spend")
+    by_method = scored.select(
+        *by,
+        "target_spend",
+        F.col("predicted_spend").alias("model"),
+        F.col("previous_spend").cast(DOUBLE).alias("repeat_last"),
+        run_rate.alias("run_rate"),
+    ).unpivot([*by, "target_spend"], None, "method", "predicted_spend")
     totals = [F.sum("predicted_spend").alias("predicted_total"), F.sum("target_spend").alias("actual_total")]
     return regression_metrics(by_method, by=[*by, "method"], extra=totals)
 
@@ -66,6 +70,6 @@ def decile_gains(segmented: DataFrame) -> DataFrame:
 
 
 def decile_spend_ranges(segmented: DataFrame, percents: Sequence[int] = (10, 25, 50, 75, 90)) -> DataFrame:
-    """Exact percentiles of real spend within each predicted decile: what one customer of it can be expected to bring."""
+    """Exact percentiles of real spend within each predicted decile: the range to expect of one of its customers."""
     outcomes = segmented.select("ltv_segment_rank", F.col("target_spend").cast(DOUBLE), "customer_id")
     return exact_percentiles(rank_rows(outcomes, outcomes.columns), "target_spend", percents, by=["ltv_segment_rank"])

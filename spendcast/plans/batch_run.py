@@ -45,10 +45,10 @@ class Run:
         pin_settings(spark, folder, cutoff=cutoff, end=end)
         self.spark, self.folder, self.cutoff, self.end = spark, folder, cutoff, end
         attempts = Folder(spark, f"{folder}/_runs")
-        self.number = len(attempts.markers()) + 1
+        self.number = len(attempts.names()) + 1
         attempts.mark(str(self.number))
         self._progress = Folder(spark, f"{folder}/_finished")
-        self.finished_in = {stage: int(run) for stage, run in (mark.split("=") for mark in self._progress.markers())}
+        self.finished_in = {stage: int(run) for stage, run in (mark.split("=") for mark in self._progress.names())}
 
     def path(self, stage: str) -> str:
         """Where the finished output of ``stage`` lies, or else where this attempt will put it."""

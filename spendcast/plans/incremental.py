@@ -16,7 +16,6 @@ from spendcast.functions.numbers import total
 from spendcast.operators.cleaning import clean_lines, stack
 from spendcast.operators.features import known_customers, observed_invoice, purchase_totals, with_elapsed_days
 from spendcast.operators.uploads import latest_uploads, usable_uploads, vet_uploads
-from spendcast.runtime import cached
 from spendcast.schemas import (
     DAY,
     DOUBLE,
@@ -85,16 +84,13 @@ class FeatureStore(BatchFolder):
     """Labelled features at a fixed cutoff. Takes raw lines, and equals a rebuild from all lines taken so far.
 
     Times and amounts merge by minimum, maximum and sum. Frequency does not, because an invoice can come in pieces, so
-    the invoices seen are stored too, one row each; no customer's invoices are ever gathered in one place. Buyers who
-    are new since the cutoff are tracked as well, since a late line may yet show that they were known before it.
+    each batch's invoices are stored too, one row each; a customer's invoices are never gathered in one place. Buyers
+    who are new since the cutoff are tracked as well, since a late line may yet show that they were known before it.
     """
 
-    INVOICES = Table("invoices", struct(customer_id=LONG, invoice=TEXT))
-    CUSTOMERS = Table(
-        "customers",
-        struct(customer_id=LONG, first_ts=TIME, last_ts=TIME, frequency=LONG, monetary=MONEY, target_spend=MONEY),
-        key=("customer_id",),
-    )
+    _TOTALS = struct(customer_id=LONG, first_ts=TIME, last_ts=TIME, monetary=MONEY, target_spend=MONEY)
+    INVOICES = Table("invoices", struct(_TOTALS, invoice=TEXT))
+    CUSTOMERS = Table("customers", struct(_TOTALS, frequency=LONG), key=("customer_id",))
 
     def __init__(self, spark: SparkSession, folder: str, cutoff: date, end: date) -> None:
         pin_settings(spark, folder, cutoff=cutoff, end=end)
@@ -116,19 +112,21 @@ class FeatureStore(BatchFolder):
     def _take_in(self, rows: DataFrame, write: Write) -> None:
         purchases = clean_lines(rows).where(sold_before(self._end))
         by_invoice = purchases.groupBy("customer_id", observed_invoice(self._cutoff).alias("invoice"))
-        with cached(by_invoice.agg(*purchase_totals(self._cutoff))) as arrived:
-            invoices = arrived.select("customer_id", "invoice").where(F.col("invoice").isNotNull())
-            seen = self.read(self.INVOICES, matching=invoices)
-            unseen = write(self.INVOICES, invoices.join(seen, invoices.columns, "left_anti"))
-
-            stored = self.read(self.CUSTOMERS, matching=arrived.select("customer_id").distinct())
-            parts = stack(stored, arrived, unseen.withColumn("frequency", F.lit(1)))
-            merged = parts.groupBy("customer_id").agg(
+        arrived = write(self.INVOICES, by_invoice.agg(*purchase_totals(self._cutoff)))
+        invoices = arrived.select("customer_id", "invoice").where(F.col("invoice").isNotNull())
+        unseen = invoices.join(self.read(self.INVOICES, matching=invoices), invoices.columns, "left_anti")
+
+        stored = self.read(self.CUSTOMERS, matching=arrived.select("customer_id").distinct())
+        merged = (
+            stack(stored, arrived, unseen.withColumn("frequency", F.lit(1)))
+            .groupBy("customer_id")
+            .agg(
                 F.min("first_ts").alias("first_ts"),
                 F.max("last_ts").alias("last_ts"),
                 *(total(name).alias(name) for name in ("frequency", "monetary", "target_spend")),
             )
-            write(self.CUSTOMERS, merged)
+        )
+        write(self.CUSTOMERS, merged)
 
 
 class ScoreStore(BatchFolder):
@@ -153,6 +151,6 @@ class ScoreStore(BatchFolder):
     def _take_in(self, rows: DataFrame, write: Write) -> None:
         unusable = vet_uploads(rows).where(F.col("reason").isNotNull())
         write(self.QUARANTINE, unusable.select(*self.QUARANTINE.schema.names).distinct())
-        with cached(latest_uploads(usable_uploads(rows))) as arrived:
-            stored = self.read(self.SCORES, matching=arrived.select("customer_key"))
-            write(self.SCORES, latest_uploads(stack(stored, arrived)))
+        arrived = self._hold(latest_uploads(usable_uploads(rows)))
+        stored = self.read(self.SCORES, matching=arrived.select("customer_key"))
+        write(self.SCORES, latest_uploads(stack(stored, arrived)))

@@ -57,7 +57,8 @@ RFM_CELL_DISTRIBUTION = f"""
 WITH {FEATURES},
     long AS {feature_values("features")},
     edges AS (SELECT feature, quantile_cont(value, [0.2, 0.4, 0.6, 0.8]) AS edges FROM long GROUP BY ALL),
-    passed AS (SELECT *, len(list_filter(edges, lambda edge: edge < value))::INT AS k FROM long JOIN edges USING (feature)),
+    passed AS (SELECT *, len(list_filter(edges, lambda edge: edge < value))::INT AS k
+               FROM long JOIN edges USING (feature)),
     cells AS (
         SELECT customer_id, target_spend, 5 - max(k) FILTER (feature = 'recency') AS r_score,
                1 + max(k) FILTER (feature = 'frequency') AS f_score, 1 + max(k) FILTER (feature = 'monetary') AS m_score

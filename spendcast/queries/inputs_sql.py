@@ -41,9 +41,11 @@ def feature_values(source: str) -> str:
 
 CLEAN = clean("invoice_lines")
 FEATURES = f"{CLEAN}, {features()}"
-BUYERS = f"{CLEAN}, buyers AS (SELECT customer_id, {feature_columns(CUTOFF, LABEL_END)} FROM clean GROUP BY customer_id)"
+BUYERS = f"""{CLEAN},
+    buyers AS (SELECT customer_id, {feature_columns(CUTOFF, LABEL_END)} FROM clean GROUP BY customer_id)"""
 
-SCORED = "scored AS (SELECT customer_id, greatest(score, 0) AS predicted_spend FROM customer_scores WHERE isfinite(score))"
+SCORED = """scored AS (
+    SELECT customer_id, greatest(score, 0) AS predicted_spend FROM customer_scores WHERE isfinite(score))"""
 
 DECILES = f"""{SCORED},
     ranked AS (
@@ -81,7 +83,8 @@ RECORDS = r"""
     typed AS (
         SELECT record_id, f, f[1] AS invoice, f[2] AS stock_code, f[3] AS description,
                try_cast(regexp_extract(f[4], '^[+-]?\d+$') AS INT) AS quantity,
-               try_strptime(regexp_extract(f[5], '^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d$'), '%Y-%m-%d %H:%M:%S') AS invoice_ts,
+               try_strptime(regexp_extract(f[5], '^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d$'),
+                            '%Y-%m-%d %H:%M:%S') AS invoice_ts,
                try_cast(regexp_extract(f[6], '^[-+.eE\d]+$') AS DECIMAL(18,4)) AS price,
                try_cast(regexp_extract(f[7], '^([+-]?\d+)(\.0)?$', 1) AS BIGINT) AS customer_id,
                f[8] AS country

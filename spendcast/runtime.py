@@ -1,12 +1,11 @@
-"""What jobs need from the running application: a session, shared scratch space, caching and a place to report."""
+"""What jobs need from the running application: a session, shared scratch space and a place to report."""
 
 import logging
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -30,6 +29,11 @@ def session_builder(app_name: str = "spendcast") -> SparkSession.Builder:
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        # Let small inputs use all cores; large ones are cut by the usual maximum sizes.
+        .config("spark.sql.files.openCostInBytes", "512k")
+        .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "128k")
+        # These two slow down the planning of every query, and serve shared or interactive sessions only.
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
@@ -67,20 +71,6 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-@contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Hold ``frame`` in the cache for a block of work.
-
-    It is filled at once, which tells the optimizer its true size: joins broadcast it only when it is small.
-    """
-    frame.persist()
-    try:
-        frame.count()
-        yield frame
-    finally:
-        frame.unpersist()
-
-
 def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit the Spark jobs of independent pieces of work side by side; results keep the order of ``items``."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

@@ -48,7 +48,7 @@ class BatchFolder(ABC):
         self._spark = spark
         self.folder = folder
         self._log = Folder(spark, f"{folder}/_applied")
-        self._applied = [marker.partition("-")[2] for marker in self._log.markers()]
+        self._applied = [marker.partition("-")[2] for marker in self._log.names()]
 
     @property
     def applied(self) -> tuple[str, ...]:
@@ -90,6 +90,10 @@ class BatchFolder(ABC):
     def _take_in(self, rows: DataFrame, write: Write) -> None:
         """Call ``write`` once for every table, with the rows that this batch adds to it or changes in it."""
 
+    def _hold(self, rows: DataFrame) -> DataFrame:
+        """Put rows that a batch needs several times on disk, where joins can see whether they are few."""
+        return store_parquet(rows, f"{self.folder}/incoming")
+
     def _write(self, table: Table, rows: DataFrame, number: int) -> DataFrame:
         rows = rows.to(table.schema)
         if table.key and number and number % FULL_COPY_EVERY == 0:

@@ -1,14 +1,18 @@
-"""Marker files with which jobs note their progress, on any file system that Spark can reach."""
+"""Looking into folders and noting progress in them, on any file system that Spark can reach."""
 
+import re
 from urllib.parse import quote, unquote
 
 from pyspark.sql import SparkSession
 
 from spendcast.errors import SettingsConflict
 
+# What Spark puts at the top of an output folder: data files, partition folders and its own bookkeeping.
+_SPARK_OUTPUT = re.compile(r"part-.*|\w+=.*|_SUCCESS|_temporary|\.spark-staging-.*|\..*\.crc")
+
 
 class Folder:
-    """A folder of markers. A marker is an empty file that says everything in its name, so it is never half written."""
+    """A folder, which need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -18,23 +22,30 @@ class Folder:
         """Whether the path names a single file instead."""
         return self._files.isFile(self._path)
 
-    def markers(self) -> list[str]:
-        """All markers in ascending order; none if the folder does not exist yet."""
+    def names(self) -> list[str]:
+        """The names of everything in it, in ascending order."""
         if not self._files.exists(self._path):
             return []
         return sorted(unquote(status.getPath().getName()) for status in self._files.listStatus(self._path))
 
     def mark(self, marker: str) -> None:
-        """Add a marker, which may be any short text. Fails if it exists."""
+        """Add an empty file named ``marker``, or fail if there is one. It cannot be left half written."""
         overwrite = False
         self._files.create(self._path.suffix("/" + quote(marker, safe="")), overwrite).close()
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse to have ``path`` overwritten if it holds anything but an earlier output, as a mistyped path would."""
+    folder = Folder(spark, path)
+    if folder.is_file() or not all(map(_SPARK_OUTPUT.fullmatch, folder.names())):
+        raise SettingsConflict(f"{path} is not an earlier output and will not be replaced")
+
+
 def pin_settings(spark: SparkSession, folder: str, **settings: object) -> None:
     """Note the settings that the contents of ``folder`` depend on, and refuse to continue them with any others."""
     wanted = ",".join(f"{name}={value}" for name, value in sorted(settings.items()))
     notes = Folder(spark, f"{folder}/_settings")
-    pinned = notes.markers()
+    pinned = notes.names()
     if not pinned:
         notes.mark(wanted)
     elif pinned != [wanted]:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from spendcast.schemas import INPUT_TABLES
-from spendcast.sources.folders import Folder
+from spendcast.sources.folders import Folder, require_replaceable
 
 STREAM_BATCH_BYTES = 64 << 30
 
@@ -16,6 +16,7 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
 
 def store_parquet(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Replace the table at ``path`` with ``frame`` and return it as stored."""
+    require_replaceable(frame.sparkSession, path)
     frame.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
     return read_parquet(frame.sparkSession, path, frame.schema)
 

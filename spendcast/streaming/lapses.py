@@ -9,7 +9,6 @@ from spendcast.errors import InvalidRequest
 from spendcast.functions.dates import instant
 from spendcast.functions.lines import invoice_day, sold_before
 from spendcast.operators.cleaning import clean_lines, stack
-from spendcast.runtime import cached
 from spendcast.schemas import FLAG, LONG, TIME, struct
 from spendcast.sources.batches import BatchFolder, Table, Write
 from spendcast.sources.folders import pin_settings
@@ -57,15 +56,15 @@ class LapseAlerts(BatchFolder):
             .groupBy("customer_id", stretch)
             .agg(F.min("invoice_ts").alias("first_ts"), F.max("invoice_ts").alias("last_ts"))
         )
-        with cached(by_stretch) as arrived:
-            customers = arrived.select("customer_id")
-            merged = (
-                stack(self.read(self.STRETCHES, matching=customers), arrived)
-                .groupBy(*self.STRETCHES.key)
-                .agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
-            )
-            found = self._find_lapses(write(self.STRETCHES, merged))
-            write(self.ALERTS, self._changes(self.lapses(customers), found))
+        arrived = self._hold(by_stretch)
+        customers = arrived.select("customer_id")
+        merged = (
+            stack(self.read(self.STRETCHES, matching=customers), arrived)
+            .groupBy(*self.STRETCHES.key)
+            .agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
+        )
+        found = self._find_lapses(write(self.STRETCHES, merged))
+        write(self.ALERTS, self._changes(self.lapses(customers), found))
 
     def _find_lapses(self, stretches: DataFrame) -> DataFrame:
         next_purchase = F.lead("first_ts").over(Window.partitionBy("customer_id").orderBy("stretch"))

@@ -77,8 +77,6 @@ def test_from_workbooks_to_the_serving_table(spark, folder):
     workbooks = frame(spark, [(1, "a.xlsx", yearly_workbook(rows)), (2, "b.xlsx", b"")], INPUT_TABLES["workbooks"])
     scorer = model_scorer(boosted_trees(trees=2, rate=0.3))
     served = run_batch_from_workbooks(workbooks, Run(spark, folder, CUTOFF, END), RecordingTable(), scorer).publish
-    assert_same_rows(
-        served.select(served.columns[:6]),
-        [(str(c), r, f, float(m), t, float(y)) for c, r, f, m, t, y in brute_force.labelled_features(rows, CUTOFF, END)],
-    )
+    features = brute_force.labelled_features(rows, CUTOFF, END)
+    assert_same_rows(served.select(served.columns[:6]), [(str(key), *map(float, values)) for key, *values in features])
     assert_same_rows(served.groupBy("ltv_segment_rank").count(), [(decile, 10) for decile in range(1, 11)])

@@ -3,8 +3,11 @@ from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 
+import pytest
+
+from spendcast.errors import SettingsConflict
 from spendcast.operators.cleaning import clean_lines, cleaning_summary, conform_lines, monetary_overstatement
-from spendcast.plans.ingest import quarantine_rejected_lines, read_clean_lines, store_clean_lines
+from spendcast.plans.ingest import hand_off_clean_lines, quarantine_rejected_lines, read_clean_lines, store_clean_lines
 from spendcast.schemas import DOUBLE, LONG, TEXT, struct
 from tests import brute_force
 from tests.comparing import assert_same_rows, by_key
@@ -63,6 +66,16 @@ def test_the_clean_table_is_replaced_whole(spark, folder):
     assert store_clean_lines(frame(spark, SMALL_LEDGER), folder).count() == sum(map(brute_force.is_clean, SMALL_LEDGER))
 
 
+@pytest.mark.parametrize("store", [store_clean_lines, hand_off_clean_lines])
+def test_a_path_that_holds_other_files_is_not_replaced(spark, tmp_path, store):
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep")
+    for path in (tmp_path, notes):
+        with pytest.raises(SettingsConflict):
+            store(frame(spark, SMALL_LEDGER), str(path))
+    assert notes.read_text() == "keep"
+
+
 def test_reading_a_period_opens_no_other_month(spark, folder):
     store_clean_lines(frame(spark, SMALL_LEDGER), folder)
     Path(folder, "invoice_month=2009-12-01", "damaged.parquet").write_text("made up, and not Parquet")

@@ -69,6 +69,14 @@ def test_merged_features_equal_a_rebuild_despite_a_stop(spark, folder):
     assert_same_rows(merged, brute_force.labelled_features(rows, CUTOFF, END))
 
 
+def test_a_small_batch_writes_few_files_however_many_shuffle_partitions_there_are(spark, folder):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "500")
+    store = FeatureStore(session, folder, CUTOFF, END)
+    store.apply("ledger", frame(session, messy_lines(300)))
+    assert [len(store.read(table).inputFiles()) for table in (store.INVOICES, store.CUSTOMERS)] == [1, 1]
+
+
 def test_a_late_line_can_reveal_that_a_newcomer_was_known(spark, folder):
     store = FeatureStore(spark, folder, CUTOFF, END)
     store.apply("ledger", frame(spark, SMALL_LEDGER))

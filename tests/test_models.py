@@ -92,7 +92,8 @@ def test_the_curve_equals_training_shorter_models(features):
     assert curve.keys() == fits.keys()
     for trees, fit in fits.items():
         assert curve[trees].test_rmse == pytest.approx(fit.test_metrics.rmse)
-        assert curve[trees].train_rmse == pytest.approx(regression_metrics(fit.scored.where("NOT is_test")).first().rmse)
+        train_metrics = regression_metrics(fit.scored.where("NOT is_test")).first()
+        assert curve[trees].train_rmse == pytest.approx(train_metrics.rmse)
     assert [row.trees for row in curve.values() if row.is_best] == [min(curve, key=lambda n: curve[n].test_rmse)]
 
 

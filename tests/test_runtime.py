@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendcast.errors import SettingsConflict
-from spendcast.runtime import cached, concurrently, materialize, scratch_folder, shared_folder
+from spendcast.runtime import concurrently, materialize, scratch_folder, shared_folder
 
 
 def session(master: str, setting: str | None) -> Mock:
@@ -39,14 +39,6 @@ def test_materialized_rows_are_on_shared_storage_and_stay_the_same(spark):
     assert b"ReliableCheckpointRDD" in rows.rdd.toDebugString()
 
 
-def test_the_cache_is_released_even_after_a_failure(spark):
-    rows = spark.range(7)
-    with pytest.raises(InterruptedError), cached(rows):
-        assert rows.storageLevel.useMemory
-        raise InterruptedError
-    assert not rows.storageLevel.useMemory
-
-
 def test_concurrent_work_keeps_its_order_and_the_callers_job_properties(spark):
     context = spark.sparkContext
     context.setLocalProperty("team", "analytics")

@@ -63,7 +63,7 @@ def test_active_customers_use_calendar_months_and_skip_missing_invoices(spark):
 
 def test_active_customer_estimates_are_close_and_ignore_repeats(spark):
     month = F.add_months(F.lit(date(2011, 1, 1)), (F.col("id") % 4).cast("int")).cast("timestamp_ntz")
-    lines = spark.range(400_000).select(F.col("id").alias("customer_id"), F.hex("id").alias("invoice"), month.alias("invoice_ts"))
+    lines = spark.range(400_000).select("id", F.hex("id"), month).toDF("customer_id", "invoice", "invoice_ts")
     once = approx_active_customers(lines).drop("line_count")
     assert_same_rows(approx_active_customers(lines.union(lines).coalesce(1)).drop("line_count"), once)
     assert tuple(max(once.collect()))[1:] == pytest.approx((100_000, 100_000, 300_000, 400_000), rel=0.03)

@@ -11,6 +11,7 @@ from spendcast.operators.segments import decile_segments
 from spendcast.plans.incremental import FeatureStore
 from spendcast.queries import inputs, updates_sql
 from spendcast.schemas import FEATURES, INPUT_TABLES, RAW_LINES
+from spendcast.sources import batches
 from spendcast.sources.tables import stream_parquet
 from spendcast.streaming.exports import ingested_lines, quarantined_records, start_export_ingest
 from spendcast.streaming.lapses import LapseAlerts
@@ -42,8 +43,9 @@ def data_dir(tmp_path_factory):
 
 
 @pytest.fixture
-def troubled_run(spark, tmp_path):
+def troubled_run(spark, tmp_path, monkeypatch):
     """Feeds the ledger to a store in three files, stopping once before and once after a batch is noted."""
+    monkeypatch.setattr(batches, "FULL_COPY_EVERY", 2)
 
     def run(open_store, start=stream_into):
         inbox, rows = Inbox(spark, tmp_path / "inbox"), TABLES["invoice_lines"]

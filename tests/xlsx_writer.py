@@ -55,7 +55,9 @@ def workbook(sheets: dict[str, list[list]], *, inline: bool = False, settings: s
         return f'<row r="{number}">{"".join(cells)}</row>'
 
     def links(targets: dict[str, tuple[str, str]]) -> str:
-        items = (f'<Relationship Id="{key}" Type="{LINKS}/{kind}" Target="{to}"/>' for key, (kind, to) in targets.items())
+        items = (
+            f'<Relationship Id="{key}" Type="{LINKS}/{kind}" Target="{to}"/>' for key, (kind, to) in targets.items()
+        )
         return f'<Relationships xmlns="{PACKAGE}">{"".join(items)}</Relationships>'
 
     parts, targets, listed = {}, {}, ""
@@ -68,7 +70,8 @@ def workbook(sheets: dict[str, list[list]], *, inline: bool = False, settings: s
     if strings:
         parts["xl/sharedStrings.xml"] = f'<sst xmlns="{MAIN}">{"".join(f"<si>{text(s)}</si>" for s in strings)}</sst>'
         targets["rIdText"] = ("sharedStrings", "sharedStrings.xml")
-    parts["xl/workbook.xml"] = f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}">{settings}<sheets>{listed}</sheets></workbook>'
+    contents = f"{settings}<sheets>{listed}</sheets>"
+    parts["xl/workbook.xml"] = f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}">{contents}</workbook>'
     parts["xl/_rels/workbook.xml.rels"] = links(targets)
     parts["_rels/.rels"] = links({"rId1": ("officeDocument", "xl/workbook.xml")})
 
