@@ -1,10 +1,17 @@
-"""The business rules restated in plain Python, one customer at a time."""
+"""The business rules restated in plain Python, one customer or file at a time."""
 
+import io
+import zipfile
 from collections import defaultdict
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
+from decimal import Decimal
 from itertools import pairwise
+from xml.etree.ElementTree import fromstring
 
 from spendcast.functions.dates import as_datetime
+from spendcast.schemas import LINE_HEADERS
+from spendcast.sources.workbooks import YEARLY_SHEETS
+from tests.xlsx_writer import LINKS
 
 
 def is_clean(row: dict) -> bool:
@@ -44,3 +51,41 @@ def lapses(rows: list[dict], as_of: date, days: int) -> list[tuple]:
         gaps = pairwise([*times, None])
         found += [(customer, last, back) for last, back in gaps if (back or limit) - last > timedelta(days=days)]
     return found
+
+
+NUMBER_CELLS = {
+    "quantity": lambda number: int(number) if number.is_integer() and abs(number) < 2**31 else None,
+    "customer_id": lambda number: int(number) if number.is_integer() else None,
+    "price": lambda number: Decimal(f"{number:.4f}"),
+    "invoice_ts": lambda number: datetime(1899, 12, 30) + timedelta(seconds=round(number * 86400)),
+}
+
+
+def read_workbook(content: bytes) -> tuple[str, list[dict]]:
+    """The status and the raw lines of a workbook in the most common layout, read whole into memory."""
+    if not zipfile.is_zipfile(io.BytesIO(content)):
+        return "unreadable", []
+    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        parts = {name.removeprefix("xl/"): fromstring(archive.read(name)) for name in archive.namelist()}
+    targets = {link.get("Id"): link.get("Target") for link in parts["_rels/workbook.xml.rels"]}
+    sheets = {item.get("name"): item.get(f"{{{LINKS}}}id") for item in parts["workbook.xml"].iterfind(".//{*}sheet")}
+    if not set(YEARLY_SHEETS) <= set(sheets):
+        return "missing_sheet", []
+
+    def value(cell, column=None):
+        text = "".join(cell.itertext())
+        if cell.get("t") is None:
+            return NUMBER_CELLS[column](float(text)) if column in NUMBER_CELLS else text
+        if column not in NUMBER_CELLS:
+            return "".join(parts["sharedStrings.xml"][int(text)].itertext()) if cell.get("t") == "s" else text
+        return None
+
+    lines = []
+    for name in YEARLY_SHEETS:
+        header, *rows = parts[targets[sheets[name]]].iterfind(".//{*}row")
+        letters = {value(cell): cell.get("r")[0] for cell in header}
+        for row in rows:
+            cells = {cell.get("r")[0]: cell for cell in row}
+            found = {column: cells.get(letters.get(title)) for column, title in LINE_HEADERS.items()}
+            lines.append({column: None if cell is None else value(cell, column) for column, cell in found.items()})
+    return "ok", lines

@@ -3,6 +3,7 @@
 from datetime import datetime
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,6 +19,7 @@ from spendcast.sources.workbooks import (
     read_workbook_files,
     workbook_lines,
 )
+from tests import brute_force
 from tests.comparing import assert_same_rows, by_key
 from tests.samples import AWKWARD_TEXTS, SMALL_LEDGER, frame, line, messy_lines
 from tests.xlsx_writer import MAIN, RawCell, sheet_of, workbook, yearly_workbook
@@ -127,11 +129,17 @@ def test_ingest_stores_lines_sets_files_aside_and_reports(spark, tmp_path, folde
     assert (result.summary.raw_rows, result.summary.clean_rows, result.summary.customers) == (34, 24, 4)
 
 
-def test_the_audit_agrees_with_the_stored_lines(spark, data_root):
-    data_dir = str(data_root / "sf0.01")
-    stored = ingest.clean_workbooks(spark, data_dir).groupBy("workbook_id")
-    audit = ingest.workbook_audit(spark, data_dir).where("clean_rows > 0").drop("status", "raw_rows")
-    assert not audit.isEmpty()
-    assert_same_rows(
-        audit, stored.agg(F.count("*"), F.count_distinct("customer_id"), F.min("invoice_ts"), F.max("invoice_ts"))
-    )
+def test_the_sample_workbooks_against_a_plain_reader(spark, data_root):
+    data_dir = data_root / "sf0.01"
+    audit, lines = [], []
+    for file in pq.read_table(data_dir / "workbooks.parquet").to_pylist():
+        status, raw = brute_force.read_workbook(file["content"])
+        clean = list(filter(brute_force.is_clean, raw))
+        times = [row["invoice_ts"] for row in clean if row["invoice_ts"]]
+        customers = {row["customer_id"] for row in clean}
+        figures = len(raw), len(clean), len(customers), min(times, default=None), max(times, default=None)
+        audit.append((file["workbook_id"], status, *(figures if status == "ok" else [None] * 5)))
+        lines += [(file["workbook_id"], *row.values(), row["quantity"] * row["price"]) for row in clean]
+    assert lines
+    assert_same_rows(ingest.workbook_audit(spark, str(data_dir)), audit)
+    assert_same_rows(ingest.clean_workbooks(spark, str(data_dir)), lines)
