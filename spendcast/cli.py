@@ -6,6 +6,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from spendcast.errors import SpendcastError
@@ -16,10 +17,17 @@ from spendcast.plans import batch_run, feature_files, forecasting, incremental,
 from spendcast.queries import all_queries
 from spendcast.runtime import log, report, scratch_folder, session_builder
 from spendcast.schemas import INPUT_TABLES, LABELLED_FEATURES, PREDICTIONS, RAW_LINES
-from spendcast.sources import exports, workbooks
+from spendcast.sources import exports
 from spendcast.sources.csv_files import read_csv
 from spendcast.sources.serving import CatalogTable, DatabaseTable, ServingTable
 from spendcast.sources.tables import read_parquet, store_parquet, stream_parquet
+from spendcast.sources.workbooks import (
+    YEARLY_SHEETS,
+    decode_workbooks,
+    read_workbook_files,
+    unusable_workbooks,
+    workbook_lines,
+)
 from spendcast.streaming.lapses import LapseAlerts
 from spendcast.streaming.revenue import DailyRevenue
 from spendcast.streaming.sinks import stream_into
@@ -28,29 +36,35 @@ LABEL_MONTHS = 6
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run a command. The exit status is 1 if the job refuses its input."""
+    """Run a command. The exit status is 1 if the job refuses its input or cannot find it."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or session_builder(f"spendcast {args.command}").getOrCreate()
+    # Without a metastore, a published table would vanish with the process.
+    builder = session_builder(f"spendcast {args.command}").enableHiveSupport()
+    spark = SparkSession.getActiveSession() or builder.getOrCreate()
     try:
         args.job(spark, args)
     except SpendcastError as refusal:
         log.error("%s", refusal)
         return 1
+    except AnalysisException as failure:
+        if failure.getCondition() not in ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND"):
+            raise
+        log.error("Not found: %s", ", ".join(failure.getMessageParameters().values()))
+        return 1
     return 0
 
 
 def _batch(spark: SparkSession, args: Namespace) -> None:
     """Clean, build features, train, segment and publish; run it again on the same folder to resume."""
     run = batch_run.Run(spark, args.folder, args.cutoff, _label_end(args))
-    raw = _raw_lines(spark, args, keep=lambda decoded: run.output("decode", lambda: decoded))
-    batch_run.run_batch(raw, run, _serving_table(spark, args))
+    batch_run.run_batch(_raw_lines(spark, args, run), run, _serving_table(spark, args))
 
 
 def _clean(spark: SparkSession, args: Namespace) -> None:
     """Store the clean lines by month, and the dropped lines by reason."""
-    raw = _raw_lines(spark, args, keep=lambda decoded: store_parquet(decoded, f"{args.folder}/decoded"))
+    raw = _raw_lines(spark, args)
     ingest.store_clean_lines(raw, f"{args.folder}/clean_lines")
     ingest.quarantine_rejected_lines(raw, f"{args.folder}/rejected_lines")
     report("Cleaning", cleaning_summary(raw))
@@ -139,17 +153,20 @@ def _query(spark: SparkSession, args: Namespace) -> None:
         result.show(truncate=40)
 
 
-def _raw_lines(
-    spark: SparkSession, args: Namespace, keep: Callable[[DataFrame], DataFrame] | None = None
-) -> DataFrame:
-    """The input lines. Workbooks and CSV files are decoded once, and ``keep`` says where that is stored."""
-    keep = keep or (lambda decoded: store_parquet(decoded, scratch_folder(spark, "decoded")))
+def _raw_lines(spark: SparkSession, args: Namespace, run: batch_run.Run | None = None) -> DataFrame:
+    """The input lines. Workbooks and CSV files are decoded once, and kept with whatever of them was set aside."""
+
+    def keep(decode: Callable[[], DataFrame]) -> DataFrame:
+        if run:
+            return run.output("decode", decode)
+        return store_parquet(decode(), f"{args.folder}/decoded" if "folder" in args else scratch_folder(spark, "input"))
+
     if args.format == "xlsx":
-        decoded = keep(workbooks.decode_workbooks(workbooks.read_workbook_files(spark, args.lines), args.sheets))
-        report("Workbooks set aside", workbooks.unusable_workbooks(decoded).groupBy("reason").count())
-        return workbooks.workbook_lines(decoded)
+        decoded = keep(lambda: decode_workbooks(read_workbook_files(spark, args.lines), args.sheets))
+        report("Workbooks set aside", unusable_workbooks(decoded).groupBy("reason").count())
+        return workbook_lines(decoded)
     if args.format == "csv":
-        parsed = keep(exports.read_export_files(spark, args.lines))
+        parsed = keep(lambda: exports.read_export_files(spark, args.lines))
         report("Records set aside", exports.malformed(parsed).groupBy("status").count())
         return exports.well_formed(parsed)
     return read_parquet(spark, args.lines, RAW_LINES)
@@ -168,7 +185,7 @@ def _parser() -> ArgumentParser:
     lines, folder, cutoff, target = (ArgumentParser(add_help=False) for _ in range(4))
     lines.add_argument("lines", help="file or folder of raw or clean invoice lines")
     lines.add_argument("--format", choices=("parquet", "csv", "xlsx"), default="parquet")
-    lines.add_argument("--sheets", nargs="+", default=workbooks.YEARLY_SHEETS, help="the sheets that hold lines")
+    lines.add_argument("--sheets", nargs="+", default=YEARLY_SHEETS, help="the sheets that hold lines")
     folder.add_argument("folder", help="the job's working folder")
     cutoff.add_argument("--cutoff", required=True, help="features end and the label starts here", **day)
     target.add_argument("--database", default="spendcast", help="catalog database of the serving table")

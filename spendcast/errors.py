@@ -17,5 +17,9 @@ class UnservableRows(SpendcastError):
     """Rows break the key or length rules of the serving table."""
 
 
+class IncompleteLoad(SpendcastError):
+    """The serving table does not hold the rows that were loaded into it."""
+
+
 class SettingsConflict(SpendcastError):
     """The session or a stored output is set up in a way that the job cannot work with."""

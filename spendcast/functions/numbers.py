@@ -26,9 +26,9 @@ def is_finite(value: Column) -> Column:
     return (value > -math.inf) & (value < math.inf)
 
 
-def money_text(amount: Column | str) -> Column:
-    """An amount for display, such as ``12,345.60``; exact halves go to the even cent."""
-    return F.format_number(amount, 2)
+def money_text(amount: Column | str, decimals: int = 2) -> Column:
+    """An amount for display, such as ``12,345.60``; exact halves go to the even digit."""
+    return F.format_number(amount, decimals)
 
 
 def constant_array(values: Sequence, element_type: str) -> Column:

@@ -118,7 +118,7 @@ def boosting_curve(fit: HoldoutFit, every: int = 10) -> DataFrame:
 def feature_importance(fit: HoldoutFit, seed: int = SEED) -> DataFrame:
     """How much each feature drives a tree model, one row per feature, ranked by ``prediction_shift``.
 
-    ``gain_share`` is the feature's part of the error reduction in training. The other measures come from giving each
+    ``gain_share`` is the feature's part of the gain of all splits. The other measures come from giving each
     test customer another one's value of that feature: ``prediction_shift`` is the mean absolute change in predicted
     spend, and ``mae_increase`` and ``rmse_increase`` are what that costs in accuracy.
     """

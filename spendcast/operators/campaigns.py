@@ -1,6 +1,8 @@
 """Turning predicted spend into marketing decisions: whom to reach, and what to spend on each."""
 
+import math
 from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,14 +21,19 @@ def target_list(predictions: DataFrame, revenue_share: float = 0.5) -> DataFrame
     """The fewest customers whose predictions add up to ``revenue_share`` of the total, best first."""
     if not 0 < revenue_share <= 1:
         raise InvalidRequest(f"the revenue share must be above 0 and at most 1, got {revenue_share}")
-    spend, before = F.col("predicted_spend"), F.col("predicted_spend_before")
-    ranking = rank_rows(predictions.where(spend > 0), [spend.desc(), "customer_id"], running=["predicted_spend"])
-    forecast = ranking.totals["predicted_spend"]
-    return ranking.rows.where(before < forecast * revenue_share).select(
+    spend = F.col("predicted_spend")
+    buyers = predictions.where(spend > 0).select("customer_id", spend)
+    # Floating-point sums depend on their order, and so would the end of the list. Integer sums do not, so spend is
+    # counted in the smallest power of two that lets the total fit in 62 bits.
+    (forecast,) = buyers.agg(total(spend)).first()
+    unit = math.ldexp(1, math.frexp(forecast)[1] - 62)
+    ranking = rank_rows(buyers.withColumn("units", F.ceil(spend / unit)), [spend.desc(), "customer_id"], ["units"])
+    all_units = ranking.totals["units"]
+    return ranking.rows.where(F.col("units_before") < math.ceil(all_units * Fraction(str(revenue_share)))).select(
         "customer_id",
         F.col("rank").alias("top_rank"),
         spend,
-        ratio(before + spend, F.lit(forecast)).alias("cumulative_share"),
+        ratio(F.col("units_before") + F.col("units"), F.lit(all_units)).alias("cumulative_share"),
     )
 
 

@@ -13,7 +13,7 @@ from spendcast.runtime import log, report
 from spendcast.schemas import CLEAN_LINES, MONTHLY_LINES
 from spendcast.sources import exports
 from spendcast.sources.csv_files import store_csv, write_csv
-from spendcast.sources.tables import read_parquet, store_parquet
+from spendcast.sources.tables import read_parquet, store_parquet, store_partitioned
 from spendcast.sources.workbooks import decode_workbooks, unusable_workbooks, workbook_lines
 
 
@@ -51,12 +51,8 @@ def ingest_exports(parsed: DataFrame, path: str) -> DataFrame:
 
 
 def store_clean_lines(raw: DataFrame, path: str) -> DataFrame:
-    """Replace the clean table at ``path``, partitioned by ``invoice_month``.
-
-    Nothing is shuffled: a ledger is roughly in time order, so each task writes to few months, and a busy month is
-    written by as many tasks as hold it.
-    """
-    return store_parquet(clean_lines(raw).select("*", invoice_month()), path, "invoice_month")
+    """Replace the clean table at ``path``, partitioned by ``invoice_month``."""
+    return store_partitioned(clean_lines(raw).withColumn("invoice_month", invoice_month()), path, "invoice_month")
 
 
 def read_clean_lines(spark: SparkSession, path: str, period: tuple[date, date] | None = None) -> DataFrame:
@@ -75,4 +71,4 @@ def hand_off_clean_lines(raw: DataFrame, path: str) -> DataFrame:
 
 def quarantine_rejected_lines(raw: DataFrame, path: str) -> DataFrame:
     """Store every line that cleaning drops, partitioned by the rule that drops it."""
-    return store_parquet(rejected_lines(raw), path, "outcome")
+    return store_partitioned(rejected_lines(raw), path, "outcome")

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from spendcast.runtime import log
 from spendcast.schemas import LONG, struct
 from spendcast.sources.folders import Folder
-from spendcast.sources.tables import store_parquet
+from spendcast.sources.tables import store_parquet, store_partitioned
 
 # A keyed table is written in full at every so many batches, which bounds the versions that a key can have.
 FULL_COPY_EVERY = 16
@@ -31,10 +31,10 @@ class Table:
     name: str
     schema: StructType
     key: tuple[str, ...] = ()
-    partition_by: tuple[str, ...] = ()
+    partition_by: str | None = None
 
 
-# Stores a batch's rows for one table and returns them as stored.
+# Stores a batch's rows for one table and returns those rows, read from storage.
 Write = Callable[[Table, DataFrame], DataFrame]
 
 
@@ -95,10 +95,18 @@ class BatchFolder(ABC):
         return store_parquet(rows, f"{self.folder}/incoming")
 
     def _write(self, table: Table, rows: DataFrame, number: int) -> DataFrame:
-        rows = rows.to(table.schema)
-        if table.key and number and number % FULL_COPY_EVERY == 0:
-            rows = rows.unionByName(self.read(table).join(rows, list(table.key), "left_anti"))
-        return store_parquet(rows, f"{self.folder}/{table.name}/batch={number}", *table.partition_by)
+        rows, path = rows.to(table.schema), f"{self.folder}/{table.name}/batch={number}"
+
+        def store(contents: DataFrame) -> DataFrame:
+            if table.partition_by:
+                return store_partitioned(contents, path, table.partition_by)
+            return store_parquet(contents, path)
+
+        if not (table.key and number and number % FULL_COPY_EVERY == 0):
+            return store(rows)
+        changes = store_parquet(rows, f"{self.folder}/incoming-{table.name}")
+        store(changes.unionByName(self.read(table).join(changes, list(table.key), "left_anti")))
+        return changes
 
     def _scan(self, table: Table, numbers: range) -> DataFrame:
         schema = struct(table.schema, batch=LONG)

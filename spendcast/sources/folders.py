@@ -18,6 +18,11 @@ class Folder:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    @property
+    def uri(self) -> str:
+        """The absolute address, file system included."""
+        return self._files.makeQualified(self._path).toString()
+
     def is_file(self) -> bool:
         """Whether the path names a single file instead."""
         return self._files.isFile(self._path)

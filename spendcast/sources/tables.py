@@ -21,6 +21,15 @@ def store_parquet(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return read_parquet(frame.sparkSession, path, frame.schema)
 
 
+def store_partitioned(frame: DataFrame, path: str, column: str) -> DataFrame:
+    """:func:`store_parquet` by ``column``, in files of even size.
+
+    Written as it lies, every task would leave a tiny file in every partition that it has a stray row for. Rebalancing
+    gathers each partition's rows and, unlike ``repartition``, splits a large partition over as many tasks as it needs.
+    """
+    return store_parquet(frame.hint("rebalance", column), path, column)
+
+
 def stream_parquet(
     spark: SparkSession, path: str, schema: StructType, batch_bytes: int = STREAM_BATCH_BYTES
 ) -> DataFrame:

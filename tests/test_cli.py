@@ -85,6 +85,11 @@ def test_a_refusal_is_an_exit_status_and_a_message(ledger, folder, caplog):
     assert "nobody bought before 2001-01-01" in caplog.text and not Path(folder).exists()
 
 
+def test_a_missing_input_is_named(folder, database, caplog):
+    assert main(["publish", folder]) == main(["dashboard", folder, "--database", database]) == 1
+    assert f"{folder}/predictions" in caplog.text and database in caplog.text
+
+
 def test_backfill(ledger, folder, caplog):
     run("backfill", ledger, folder, "--first", "2011-05-01", "--last", "2011-06-01")
     assert caplog.text.count("Stored snapshot") == 2

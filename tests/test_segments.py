@@ -54,6 +54,11 @@ def test_the_target_list_ends_with_whoever_reaches_half(spark):
     assert target_list(predictions(spark, {1: 0, 2: None})).isEmpty()
 
 
+@pytest.mark.parametrize("spend", [0.1, 1 / 3, 1e-200, 1e200])
+def test_the_target_list_is_exact_where_floating_point_sums_are_not(spark, many_partitions, spend):
+    assert target_list(predictions(spark, dict.fromkeys(range(1000), spend))).count() == 500
+
+
 def test_a_budget_is_shared_out_to_the_cent(spark, many_partitions):
     draw = random.Random(3)
     spend = {key: draw.choice([0, 1, draw.paretovariate(1)]) for key in range(700)}
