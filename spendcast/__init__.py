@@ -1,3 +1,41 @@
-"""Customer spend forecasts and segments from raw invoice lines, on Apache Spark."""
+"""Customer spend forecasts and segments from raw invoice lines, on Apache Spark.
 
-__version__ = "0.1.0"
+The names here cover the way from raw lines to a published table; the subpackages hold everything else.
+"""
+
+from spendcast.errors import SpendcastError
+from spendcast.models.evaluation import fit_with_holdout
+from spendcast.models.spend import boosted_trees, fit_spend_model, predict_spend
+from spendcast.operators.accuracy import regression_metrics
+from spendcast.operators.cleaning import clean_lines, conform_lines
+from spendcast.operators.features import labelled_features, rfm_snapshot
+from spendcast.operators.reports import revenue_by_segment, top_customers
+from spendcast.operators.segments import decile_segments, percentile_segments
+from spendcast.plans.batch_run import Run, run_batch
+from spendcast.plans.forecasting import forecast_page, run_forecast
+from spendcast.plans.publishing import publish
+from spendcast.sources.serving import CatalogTable, DatabaseTable
+
+__all__ = [
+    "CatalogTable",
+    "DatabaseTable",
+    "Run",
+    "SpendcastError",
+    "boosted_trees",
+    "clean_lines",
+    "conform_lines",
+    "decile_segments",
+    "fit_spend_model",
+    "fit_with_holdout",
+    "forecast_page",
+    "labelled_features",
+    "percentile_segments",
+    "predict_spend",
+    "publish",
+    "regression_metrics",
+    "revenue_by_segment",
+    "rfm_snapshot",
+    "run_batch",
+    "run_forecast",
+    "top_customers",
+]

@@ -30,7 +30,7 @@ from spendcast.sources.workbooks import (
 )
 from spendcast.streaming.lapses import LapseAlerts
 from spendcast.streaming.revenue import DailyRevenue
-from spendcast.streaming.sinks import stream_into
+from spendcast.streaming.sinks import await_all, stream_into
 
 LABEL_MONTHS = 6
 
@@ -129,19 +129,13 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
 def _follow(spark: SparkSession, args: Namespace) -> None:
     """Keep daily revenue, customer features and lapse alerts current from Parquet files of raw lines."""
     raw = stream_parquet(spark, args.lines, RAW_LINES)
-    features = incremental.FeatureStore(spark, f"{args.folder}/current_features", args.as_of, args.as_of)
-    streams = [
-        DailyRevenue(spark, f"{args.folder}/daily_revenue").follow(raw, args.every),
-        stream_into(features, raw, args.every),
-        stream_into(LapseAlerts(spark, f"{args.folder}/lapses", args.as_of), raw, args.every),
-    ]
-    try:
-        # Waiting on each in turn for a moment surfaces the failure of any of them.
-        while streams := [stream for stream in streams if not stream.awaitTermination(1)]:
-            pass
-    finally:
-        for stream in streams:
-            stream.stop()
+    revenue = DailyRevenue(spark, f"{args.folder}/daily_revenue")
+    features = incremental.FeatureStore(spark, f"{args.folder}/current_features")
+    alerts = LapseAlerts(spark, f"{args.folder}/lapses", args.as_of)
+    alerts.recheck()
+    await_all([revenue.follow(raw, args.every), *(stream_into(store, raw, args.every) for store in (features, alerts))])
+    customers, absent = features.features(as_of=args.as_of), alerts.lapses().where("returned_ts IS NULL")
+    log.info("As of %s: customers=%d, lapsed=%d", args.as_of, customers.count(), absent.count())
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -227,7 +221,7 @@ def _parser() -> ArgumentParser:
     follow = command(_follow)
     follow.add_argument("lines", help="the folder in which Parquet files arrive")
     follow.add_argument("folder", help="the job's working folder")
-    follow.add_argument("--as-of", required=True, help="recency and open lapses are measured up to here", **day)
+    follow.add_argument("--as-of", default=date.today(), help="open lapses are measured up to this day", **day)
     follow.add_argument("--every", metavar="INTERVAL", help="such as '5 minutes'; without it, catch up and stop")
 
     query = command(_query)

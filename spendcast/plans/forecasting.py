@@ -68,6 +68,8 @@ def run_forecast(
     regressor: Regressor | None = None,
 ) -> ForecastReport:
     """Forecast from any date that has enough clean ``lines`` before it, including dates after the last sale."""
+    if top < 1:
+        raise InvalidRequest(f"at least one top customer must be asked for, got {top}")
     customers = forecast(lines, ForecastRequest(as_of, horizon_months), regressor)
     (summary,) = report(f"Forecast of {horizon_months} months from {as_of}", forecast_totals(customers))
     return ForecastReport(customers, summary, report("Top customer", top_customers(customers, top)))

@@ -10,7 +10,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendcast.functions.dates import instant
+from spendcast.errors import InvalidRequest
+from spendcast.functions.dates import instant, require_in_order
 from spendcast.functions.lines import invoice_month, sold_before
 from spendcast.functions.numbers import total
 from spendcast.operators.cleaning import clean_lines, stack
@@ -81,7 +82,9 @@ class LineStore(BatchFolder):
 
 
 class FeatureStore(BatchFolder):
-    """Labelled features at a fixed cutoff. Takes raw lines, and equals a rebuild from all lines taken so far.
+    """Customer features that equal a rebuild from all raw lines taken so far.
+
+    With a ``cutoff`` and an ``end`` they are labelled features; without, every line counts and they stay current.
 
     Times and amounts merge by minimum, maximum and sum. Frequency does not, because an invoice can come in pieces, so
     each batch's invoices are stored too, one row each; a customer's invoices are never gathered in one place. Buyers
@@ -92,14 +95,21 @@ class FeatureStore(BatchFolder):
     INVOICES = Table("invoices", struct(_TOTALS, invoice=TEXT))
     CUSTOMERS = Table("customers", struct(_TOTALS, frequency=LONG), key=("customer_id",))
 
-    def __init__(self, spark: SparkSession, folder: str, cutoff: date, end: date) -> None:
+    def __init__(self, spark: SparkSession, folder: str, cutoff: date = date.max, end: date = date.max) -> None:
+        require_in_order(cutoff, end)
         pin_settings(spark, folder, cutoff=cutoff, end=end)
         super().__init__(spark, folder)
         self._cutoff, self._end = cutoff, end
 
-    def features(self, through: str | None = None) -> DataFrame:
-        """The labelled features, with ``first_ts`` and ``last_ts``, now or as they were after a given batch."""
-        return with_elapsed_days(known_customers(self.read(self.CUSTOMERS, through=through)), instant(self._cutoff))
+    def features(self, *, as_of: date | None = None, through: str | None = None) -> DataFrame:
+        """The features, with ``first_ts`` and ``last_ts``, now or as they were after the batch named ``through``.
+
+        Recency and tenure are measured up to ``as_of``, which a store without a cutoff needs.
+        """
+        as_of = as_of or self._cutoff
+        if as_of == date.max:
+            raise InvalidRequest("a store without a cutoff needs a date to measure recency and tenure up to")
+        return with_elapsed_days(known_customers(self.read(self.CUSTOMERS, through=through)), instant(as_of))
 
     def changes_since(self, batch: str) -> DataFrame:
         """The labelled features with a ``change_kind``: ``new``, ``updated`` or ``unchanged`` since ``batch``."""

@@ -70,7 +70,7 @@ def stream_segment_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_lapse_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every absence of more than 180 days up to 2011-12-01, kept current from the stream of invoice lines."""
-    store = LapseAlerts(spark, scratch_folder(spark, "lapses"), LABEL_END)
+    store = LapseAlerts(spark, scratch_folder(spark, "lapses"), LABEL_END, until=LABEL_END)
     stream_into(store, stream_table(spark, data_dir, "invoice_lines")).awaitTermination()
     return store.lapses()
 

@@ -48,7 +48,7 @@ class BatchFolder(ABC):
         self._spark = spark
         self.folder = folder
         self._log = Folder(spark, f"{folder}/_applied")
-        self._applied = [marker.partition("-")[2] for marker in self._log.names()]
+        self._applied = [marker.partition("-")[2] for marker in self._log.markers()]
 
     @property
     def applied(self) -> tuple[str, ...]:
@@ -60,15 +60,7 @@ class BatchFolder(ABC):
 
         If it fails, readers see nothing of the batch and a retry starts afresh.
         """
-        if name in self._applied:
-            log.info("Batch %s was already applied to %s", name, self.folder)
-            return False
-        number = len(self._applied)
-        self._take_in(rows, lambda table, changes: self._write(table, changes, number))
-        self._log.mark(f"{number:012d}-{name}")
-        self._applied.append(name)
-        log.info("Batch %s applied to %s", name, self.folder)
-        return True
+        return self._once(name, lambda write: self._take_in(rows, write))
 
     def read(self, table: Table, *, matching: DataFrame | None = None, through: str | None = None) -> DataFrame:
         """The table as it is now, or as it was after the batch named ``through``.
@@ -90,6 +82,17 @@ class BatchFolder(ABC):
     def _take_in(self, rows: DataFrame, write: Write) -> None:
         """Call ``write`` once for every table, with the rows that this batch adds to it or changes in it."""
 
+    def _once(self, name: str, change: Callable[[Write], None]) -> bool:
+        if name in self._applied:
+            log.info("Batch %s was already applied to %s", name, self.folder)
+            return False
+        number = len(self._applied)
+        change(lambda table, rows: self._write(table, rows, number))
+        self._log.mark(f"{number:012d}-{name}")
+        self._applied.append(name)
+        log.info("Batch %s applied to %s", name, self.folder)
+        return True
+
     def _hold(self, rows: DataFrame) -> DataFrame:
         """Put rows that a batch needs several times on disk, where joins can see whether they are few."""
         return store_parquet(rows, f"{self.folder}/incoming")

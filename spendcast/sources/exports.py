@@ -52,26 +52,27 @@ def parse_records(records: DataFrame) -> DataFrame:
     return _typed(_evaluate_once(split, records.columns, {**texts, "complete": complete}), records.columns)
 
 
-def read_export_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read whole CSV files into the shape that :func:`parse_records` gives, without record ids.
+def read_export_files(spark: SparkSession, path: str, *, free_text: bool = True) -> DataFrame:
+    """Read whole CSV files into the shape that :func:`parse_records` gives; only malformed records keep their text.
 
-    All files must share one header, which may order the columns freely and name others as well. Within fields, a
-    file's own kind of line end is read as a line feed.
+    All files must share one header, which may order the columns freely and name others as well. With ``free_text``,
+    fields may hold line ends, which are read as line feeds. Without it, a large file is split over many tasks.
     """
-    options = {**DIALECT, "multiLine": True, "enforceSchema": False, "columnNameOfCorruptRecord": "_malformed"}
+    options = {**DIALECT, "multiLine": free_text, "enforceSchema": False, "columnNameOfCorruptRecord": "_malformed"}
     headers = spark.read.options(**options).csv(path).columns
     if missing := [header for header in LINE_HEADERS.values() if header not in headers]:
         raise InvalidRequest(f"the files at {path} lack the columns {', '.join(missing)}")
     files = spark.read.schema(struct(**dict.fromkeys(headers, TEXT), _malformed=TEXT)).options(**options).csv(path)
-    fields = F.struct(*(F.col(f"`{header}`") for header in headers))
-    as_written = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-    columns = {
+    origin = {
         "file_name": F.col("_metadata.file_path"),
-        "csv_text": F.coalesce("_malformed", F.to_csv(fields, as_written)),
-        "complete": F.col("_malformed").isNull(),
-        **{name: F.col(header) for name, header in LINE_HEADERS.items()},
+        "csv_text": F.col("_malformed"),
+        "fields": F.struct(*(F.col(f"`{header}`") for header in headers)),
     }
-    return _typed(_evaluate_once(files, [], columns), ["file_name", "csv_text"])
+    texts = {name: F.col(header) for name, header in LINE_HEADERS.items()} | {"complete": F.col("_malformed").isNull()}
+    parsed = _typed(_evaluate_once(files, [], origin | texts), list(origin))
+    as_written = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    text = F.when(F.col("status") == BAD_VALUE, F.to_csv("fields", as_written)).otherwise(F.col("csv_text"))
+    return parsed.withColumn("csv_text", text).drop("fields")
 
 
 def well_formed(parsed: DataFrame) -> DataFrame:

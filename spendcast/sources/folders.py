@@ -33,6 +33,10 @@ class Folder:
             return []
         return sorted(unquote(status.getPath().getName()) for status in self._files.listStatus(self._path))
 
+    def markers(self) -> list[str]:
+        """:meth:`names` without the hidden files that file systems and file browsers leave around."""
+        return [name for name in self.names() if not name.startswith(".")]
+
     def mark(self, marker: str) -> None:
         """Add an empty file named ``marker``, or fail if there is one. It cannot be left half written."""
         overwrite = False
@@ -50,7 +54,7 @@ def pin_settings(spark: SparkSession, folder: str, **settings: object) -> None:
     """Note the settings that the contents of ``folder`` depend on, and refuse to continue them with any others."""
     wanted = ",".join(f"{name}={value}" for name, value in sorted(settings.items()))
     notes = Folder(spark, f"{folder}/_settings")
-    pinned = notes.names()
+    pinned = notes.markers()
     if not pinned:
         notes.mark(wanted)
     elif pinned != [wanted]:

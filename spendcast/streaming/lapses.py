@@ -22,6 +22,8 @@ class LapseAlerts(BatchFolder):
     Time is cut into stretches of ``lapse_days``. No lapse fits inside one, so only a customer's first and last
     purchase in each stretch need to be kept: a few rows a year, however often the customer buys. Each batch
     reconsiders the customers in it and writes only the alerts that were raised, changed or withdrawn.
+
+    ``as_of`` may move on from one run to the next; see :meth:`recheck`. Lines from ``until`` on are ignored for good.
     """
 
     STRETCHES = Table(
@@ -33,12 +35,14 @@ class LapseAlerts(BatchFolder):
         key=("customer_id", "last_purchase_ts"),
     )
 
-    def __init__(self, spark: SparkSession, folder: str, as_of: date, lapse_days: int = LAPSE_DAYS) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, as_of: date, *, lapse_days: int = LAPSE_DAYS, until: date = date.max
+    ) -> None:
         if lapse_days < 1:
             raise InvalidRequest(f"a lapse must last at least a day, got {lapse_days}")
-        pin_settings(spark, folder, as_of=as_of, lapse_days=lapse_days)
+        pin_settings(spark, folder, lapse_days=lapse_days, until=until)
         super().__init__(spark, folder)
-        self._as_of, self._lapse_days = as_of, lapse_days
+        self._as_of, self._lapse_days, self._until = as_of, lapse_days, until
 
     def lapses(self, customers: DataFrame | None = None) -> DataFrame:
         """The lapses that stand, of everyone or of some ``customers``; ``returned_ts`` is null while one lasts."""
@@ -48,11 +52,21 @@ class LapseAlerts(BatchFolder):
         """The alerts that were once raised and that later lines disproved."""
         return self.read(self.ALERTS).where("withdrawn").select(*self.ALERTS.key)
 
+    def recheck(self) -> None:
+        """Raise the alerts that have fallen due without any new line, because ``as_of`` has moved on."""
+
+        def reconsider_everyone(write: Write) -> None:
+            stretches = self.read(self.STRETCHES)
+            write(self.STRETCHES, stretches.where(F.lit(False)))
+            write(self.ALERTS, self._changes(self.lapses(), self._find_lapses(stretches)))
+
+        self._once(f"recheck-{self._as_of}", reconsider_everyone)
+
     def _take_in(self, rows: DataFrame, write: Write) -> None:
         stretch = F.floor(F.unix_date(invoice_day()) / self._lapse_days).alias("stretch")
         by_stretch = (
             clean_lines(rows)
-            .where(sold_before(self._as_of))
+            .where(sold_before(self._until))
             .groupBy("customer_id", stretch)
             .agg(F.min("invoice_ts").alias("first_ts"), F.max("invoice_ts").alias("last_ts"))
         )

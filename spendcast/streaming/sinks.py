@@ -1,5 +1,7 @@
 """Running a stream into a store so that a stop at any point neither loses nor doubles a row."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -24,3 +26,13 @@ def stream_into(store: BatchFolder, stream: DataFrame, interval: str | None = No
             rows.write.format("noop").mode("append").save()
 
     return stream_writer(stream, store.folder, interval).outputMode("update").foreachBatch(apply).start()
+
+
+def await_all(streams: Sequence[StreamingQuery]) -> None:
+    """Wait until all streams have ended. If one fails, the others are stopped and its error is raised."""
+    try:
+        while streams:
+            streams = [stream for stream in streams if not stream.awaitTermination(timeout=1)]
+    finally:
+        for stream in streams:
+            stream.stop()

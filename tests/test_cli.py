@@ -1,17 +1,20 @@
 import uuid
+from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from spendcast.cli import main
 from spendcast.models import spend
-from spendcast.queries import features_sql, updates_sql
+from spendcast.queries import features_sql
 from spendcast.schemas import SCORED_SNAPSHOT
 from spendcast.sources.csv_files import read_csv
 from spendcast.sources.exports import HEADER
 from spendcast.streaming.lapses import LapseAlerts
+from tests import brute_force
 from tests.comparing import assert_same_rows, run_sql
-from tests.samples import END, SMALL_LEDGER
+from tests.samples import SMALL_LEDGER
 from tests.xlsx_writer import yearly_workbook
 
 CUTOFF = ("--cutoff", "2011-06-01")
@@ -101,10 +104,11 @@ def test_merging_again_needs_no_ledger(data_dir, ledger, folder, caplog):
     assert caplog.text.count("already applied") == 3
 
 
-def test_follow(spark, data_dir, ledger, folder):
-    run("follow", ledger, folder, "--as-of", END)
-    lapses = LapseAlerts(spark, f"{folder}/lapses", END).lapses()
-    assert_same_rows(lapses, run_sql(updates_sql.STREAM_LAPSE_ALERTS, data_dir))
+def test_follow_on_two_days(spark, ledger, folder):
+    for today in (date(2011, 12, 10), date(2012, 2, 1)):
+        run("follow", ledger, folder, "--as-of", today)
+        lapses = LapseAlerts(spark, f"{folder}/lapses", today).lapses()
+        assert_same_rows(lapses, brute_force.lapses(pq.read_table(ledger).to_pylist(), today, 180))
     assert spark.streams.active == []
 
 

@@ -3,7 +3,7 @@ from datetime import date
 
 import pytest
 
-from spendcast.errors import SettingsConflict
+from spendcast.errors import InvalidRequest, SettingsConflict
 from spendcast.operators.cleaning import clean_lines
 from spendcast.plans.incremental import FeatureStore, LineStore, ScoreStore, arrivals
 from spendcast.schemas import CLEAN_LINES, INPUT_TABLES, LABELLED_FEATURES, LONG, struct
@@ -95,6 +95,16 @@ def test_a_late_line_can_reveal_that_a_newcomer_was_known(spark, folder):
         FeatureStore(spark, folder, JULY, END)
 
 
+def test_features_without_a_cutoff_can_be_read_on_any_later_day(spark, folder):
+    store = FeatureStore(spark, folder)
+    store.apply("ledger", frame(spark, SMALL_LEDGER))
+    for today in (date(2011, 12, 2), date(2013, 1, 1)):
+        features = store.features(as_of=today).select(*LABELLED_FEATURES.names)
+        assert_same_rows(features, brute_force.labelled_features(SMALL_LEDGER, today, today))
+    with pytest.raises(InvalidRequest):
+        store.features()
+
+
 def test_only_a_newer_usable_upload_overwrites_a_score(spark, folder):
     early = [(1, AUGUST, "1.0", 10.0), (2, JULY, "2", 20.0), (3, JULY, "3", 30.0), (4, JULY, "4", 40.0)]
     late = [

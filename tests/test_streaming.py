@@ -6,6 +6,7 @@ from functools import partial
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from spendcast.operators.segments import decile_segments
 from spendcast.plans.incremental import FeatureStore
@@ -16,7 +17,7 @@ from spendcast.sources.tables import stream_parquet
 from spendcast.streaming.exports import ingested_lines, quarantined_records, start_export_ingest
 from spendcast.streaming.lapses import LapseAlerts
 from spendcast.streaming.revenue import DailyRevenue, SegmentActuals
-from spendcast.streaming.sinks import stream_into
+from spendcast.streaming.sinks import await_all, stream_into
 from tests import brute_force
 from tests.comparing import assert_same_rows, run_sql
 from tests.faults import stopping
@@ -79,7 +80,7 @@ def test_segment_actuals(spark, folder, data_dir, troubled_run):
 
 
 def test_lapse_alerts(spark, folder, troubled_run):
-    store = troubled_run(partial(LapseAlerts, spark, folder, END))
+    store = troubled_run(partial(LapseAlerts, spark, folder, END, until=END))
     assert_same_rows(store.lapses(), brute_force.lapses(TABLES["invoice_lines"], END, 180))
 
 
@@ -97,8 +98,29 @@ def test_late_lines_close_split_and_withdraw_lapses(spark, folder):
     assert_same_rows(store.withdrawn(), [(2, day(10))])
 
 
+def test_lapses_fall_due_as_time_moves_on(spark, folder):
+    early = LapseAlerts(spark, folder, date(2011, 1, 11), lapse_days=10)
+    early.apply("first", frame(spark, [line(1, "2011-01-01"), line(2, "2011-01-05")]))
+    assert early.lapses().isEmpty()
+    later = LapseAlerts(spark, folder, date(2011, 1, 12), lapse_days=10)
+    later.recheck()
+    assert_same_rows(later.lapses(), [(1, datetime(2011, 1, 1), None)])
+
+
+def test_one_failing_stream_stops_the_others(spark, tmp_path, folder):
+    inbox = Inbox(spark, tmp_path / "inbox")
+    inbox.deliver([line(1, "2011-01-01")])
+    broken = inbox.stream.where(F.raise_error("stopped by the test").cast("boolean"))
+    streams = [
+        DailyRevenue(spark, f"{folder}/{at}").follow(raw, "1 second") for at, raw in enumerate([inbox.stream, broken])
+    ]
+    with pytest.raises(StreamingQueryException, match="stopped by the test"):
+        await_all(streams)
+    assert spark.streams.active == []
+
+
 def test_lapses_of_a_single_day(spark, folder):
-    rows, store = messy_lines(600), LapseAlerts(spark, folder, END, lapse_days=1)
+    rows, store = messy_lines(600), LapseAlerts(spark, folder, END, lapse_days=1, until=END)
     store.apply("all", frame(spark, rows))
     assert_same_rows(store.lapses(), brute_force.lapses(rows, END, 1))
 
