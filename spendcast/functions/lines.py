@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from spendcast.functions.dates import instant, month_of
-from spendcast.schemas import DAY, MONEY
+from spendcast.schemas import DAY, PRICE
 
 CANCELLATION_PREFIX = "C"
 KEPT = "kept"
@@ -40,8 +40,8 @@ def line_outcome(cancel_prefix: str = CANCELLATION_PREFIX) -> Column:
 
 
 def line_amount() -> Column:
-    """Quantity times price, exact and with its sign."""
-    return (F.col("quantity") * F.col("price")).cast(MONEY)
+    """Quantity times price, exact and with its sign. With 19 digits on the left, the product has the money type."""
+    return F.col("quantity").cast("decimal(19,0)") * F.col("price").cast(PRICE)
 
 
 def sold_before(end: date) -> Column:

@@ -8,14 +8,14 @@ from itertools import product
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, Regressor
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from spendcast.functions.numbers import constant_array
 from spendcast.functions.scores import spend_from_score
 from spendcast.models.spend import batch_regressor, fit_spend_model, predict_spend
 from spendcast.operators.accuracy import regression_metrics
-from spendcast.operators.cleaning import stack
+from spendcast.operators.frames import evaluate_once, stack
 from spendcast.operators.ranking import across_summary, rank_rows, shuffled
 from spendcast.operators.sampling import SEED, TEST_FRACTION, assign_folds, holdout_split
 from spendcast.runtime import concurrently, materialize, report
@@ -97,12 +97,15 @@ def boosting_curve(fit: HoldoutFit, every: int = 10) -> DataFrame:
     in_leaves = boosted.transform(assembler.transform(fit.scored), {boosted.leafCol: "leaves"})
     leaf_values = constant_array(_weighted_leaves(boosted), "array<double>")
     contributions = F.zip_with(leaf_values, vector_to_array("leaves"), lambda tree, leaf: F.get(tree, leaf.cast("int")))
-    sizes = F.lit([*range(every, boosted.getNumTrees, every), boosted.getNumTrees])
-    staged = in_leaves.select("is_test", "target_spend", contributions.alias("parts")).select(
-        "*", F.explode(sizes).alias("trees")
+    starts = F.lit(list(range(0, boosted.getNumTrees, every)))
+    steps = F.transform(starts, lambda start: _array_sum(F.slice("parts", start + 1, every)))
+    staged = (
+        evaluate_once(in_leaves, ["is_test", "target_spend"], {"parts": contributions})
+        .select("is_test", "target_spend", steps.alias("steps"))
+        .select("*", F.posexplode(starts).alias("step", "start"))
+        .withColumn("trees", F.least(F.col("start") + every, F.lit(boosted.getNumTrees)))
+        .withColumn("score", _array_sum(F.slice("steps", 1, F.col("step") + 1)))
     )
-    score = F.aggregate(F.slice("parts", 1, F.col("trees")), F.lit(0.0), lambda so_far, part: so_far + part)
-    staged = staged.withColumn("score", score)
 
     is_test = F.col("is_test")
     squared_error = F.pow(F.col("target_spend").cast(DOUBLE) - spend_from_score(F.col("score")), 2)
@@ -146,6 +149,10 @@ def feature_importance(fit: HoldoutFit, seed: int = SEED) -> DataFrame:
     )
 
 
+def _array_sum(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+
+
 def _weighted_leaves(boosted: GBTRegressionModel) -> list[list[float]]:
     """What each leaf of each tree adds to a prediction. Python sees leaf values only in a model's description."""
     trees = re.split(r"^\s*Tree \d+ .*$", boosted.toDebugString, flags=re.MULTILINE)[1:]

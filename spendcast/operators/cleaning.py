@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,22 +18,13 @@ from spendcast.functions.lines import (
     sold_before,
 )
 from spendcast.functions.numbers import total
+from spendcast.operators.frames import stack
 from spendcast.schemas import DAY, RAW_LINES
 
 # Wide enough for any 64-bit integer, with room to see whether it has a fraction.
 _EXACT_NUMBER = "decimal(38,18)"
 
 
-def stack(*frames: DataFrame) -> DataFrame:
-    """All rows of all frames, repeats included. Columns are matched by name and are null where a frame lacks them."""
-    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
-
-
-def stack_with_origin(frames: Mapping[str, DataFrame]) -> DataFrame:
-    """:func:`stack`, with the name of each row's frame in a leading ``origin`` column."""
-    return stack(*(frame.select(F.lit(name).alias("origin"), "*") for name, frame in frames.items()))
-
-
 def conform_lines(frame: DataFrame, renames: Mapping[str, str] | None = None) -> DataFrame:
     """Fit any transaction table to the raw line schema; ``renames`` maps its column names to ours.
 

@@ -13,7 +13,7 @@ from spendcast.errors import InvalidRequest
 from spendcast.functions.dates import month_starts, months_apart
 from spendcast.functions.lines import invoice_day, invoice_month, sold_before
 from spendcast.functions.numbers import ratio, total
-from spendcast.operators.cleaning import stack
+from spendcast.operators.frames import stack
 from spendcast.operators.ranking import across_summary
 from spendcast.schemas import INT
 

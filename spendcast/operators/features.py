@@ -22,20 +22,34 @@ from spendcast.functions.numbers import ratio, total
 from spendcast.schemas import LABELLED_FEATURES, SNAPSHOT
 
 
-def observed_invoice(cutoff: date) -> Column:
-    """The invoice number of a line that counts towards frequency at ``cutoff``; null for later lines."""
-    return F.when(sold_before(cutoff), F.col("invoice"))
+def invoice_totals(lines: DataFrame, cutoff: date, end: date) -> DataFrame:
+    """A row per customer and invoice before ``cutoff``, and one without an invoice for the whole label period.
+
+    Shuffling on customer and invoice spreads even a dominant account over all tasks.
+    """
+    require_in_order(cutoff, end)
+    observed = F.col("observed")
+    return (
+        lines.where(sold_before(end))
+        .withColumn("observed", sold_before(cutoff))
+        .groupBy("customer_id", observed, F.when(observed, F.col("invoice")).alias("invoice"))
+        .agg(
+            F.when(observed, F.min("invoice_ts")).alias("first_ts"),
+            F.when(observed, F.max("invoice_ts")).alias("last_ts"),
+            F.when(observed, F.sum("revenue")).alias("monetary"),
+            F.when(~observed, F.sum("revenue")).alias("target_spend"),
+        )
+        .drop("observed")
+    )
 
 
-def purchase_totals(cutoff: date) -> list[Column]:
-    """Aggregates over lines from which every feature except frequency follows. They can be merged again later."""
-    observed = sold_before(cutoff)
-    return [
-        F.min(F.when(observed, F.col("invoice_ts"))).alias("first_ts"),
-        F.max(F.when(observed, F.col("invoice_ts"))).alias("last_ts"),
-        total("revenue", where=observed).alias("monetary"),
-        total("revenue", where=~observed).alias("target_spend"),
-    ]
+def customer_totals(parts: DataFrame) -> DataFrame:
+    """Merge partial totals into one row per customer. Each invoice must be in the ``frequency`` of one part only."""
+    return parts.groupBy("customer_id").agg(
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        *(total(name).alias(name) for name in ("frequency", "monetary", "target_spend")),
+    )
 
 
 def with_elapsed_days(totals: DataFrame, cutoff: Column) -> DataFrame:
@@ -53,15 +67,10 @@ def known_customers(totals: DataFrame) -> DataFrame:
 def buyer_features(lines: DataFrame, cutoff: date, end: date) -> DataFrame:
     """Features and label of everyone who bought before ``end``; newcomers since ``cutoff`` have no recency or tenure.
 
-    One scan and no join. The distinct count makes Spark shuffle on customer and invoice first, which spreads even a
-    dominant account over all tasks; the shuffle on customer then moves one row per customer and task.
+    It takes one scan and no join.
     """
-    require_in_order(cutoff, end)
-    totals = (
-        lines.where(sold_before(end))
-        .groupBy("customer_id")
-        .agg(F.count_distinct(observed_invoice(cutoff)).alias("frequency"), *purchase_totals(cutoff))
-    )
+    invoices = invoice_totals(lines, cutoff, end)
+    totals = customer_totals(invoices.withColumn("frequency", F.when(F.col("invoice").isNotNull(), 1)))
     return with_elapsed_days(totals, instant(cutoff)).select(*LABELLED_FEATURES.names)
 
 
@@ -75,6 +84,12 @@ def rfm_snapshot(lines: DataFrame, as_of: date) -> DataFrame:
     return labelled_features(lines, as_of, as_of).select(*SNAPSHOT.names)
 
 
+def customer_labels(lines: DataFrame, cutoff: date, end: date) -> DataFrame:
+    """Only the ``target_spend`` of the customers known at ``cutoff``, which spares telling invoices apart."""
+    unnumbered = lines.withColumn("invoice", F.lit(None))
+    return labelled_features(unnumbered, cutoff, end).select("customer_id", "target_spend")
+
+
 def with_actual_spend(customers: DataFrame, lines: DataFrame, start: date, end: date) -> DataFrame:
     """Add what each of ``customers`` really spent from ``start`` until ``end`` as ``target_spend``."""
     spend = lines.where(sold_between(start, end)).groupBy("customer_id").agg(F.sum("revenue").alias("target_spend"))

@@ -9,8 +9,8 @@ from spendcast.functions.dates import shift_months
 from spendcast.functions.lines import sold_before, sold_between
 from spendcast.functions.numbers import money_text, ratio, total
 from spendcast.functions.scores import CHURN_RISK, DECILES
-from spendcast.operators.cleaning import stack
 from spendcast.operators.distributions import feature_values
+from spendcast.operators.frames import stack
 from spendcast.operators.ranking import top_rows
 from spendcast.schemas import DOUBLE, FEATURES
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from spendcast.errors import InvalidRequest
 from spendcast.functions.scores import CHURN_RISK, MEDIUM, UNKNOWN, VIP
-from spendcast.operators.cleaning import stack
+from spendcast.operators.frames import stack
 from spendcast.operators.ranking import rank_rows, shuffled
 from spendcast.runtime import materialize
 from spendcast.schemas import INT

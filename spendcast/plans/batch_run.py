@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from spendcast.functions.numbers import total
 from spendcast.models.evaluation import fit_with_holdout
-from spendcast.operators.cleaning import clean_lines, cleaning_summary, stack
+from spendcast.operators.cleaning import clean_lines, cleaning_summary
 from spendcast.operators.features import labelled_features, retention_rate
+from spendcast.operators.frames import stack
 from spendcast.operators.segments import decile_segments
 from spendcast.plans.publishing import publish
 from spendcast.runtime import log, report

@@ -12,7 +12,7 @@ from spendcast.errors import InvalidRequest
 from spendcast.functions.dates import instant
 from spendcast.models.forecast import ForecastRequest, forecast, forecast_many
 from spendcast.operators.accuracy import against_baselines
-from spendcast.operators.cleaning import stack
+from spendcast.operators.frames import stack
 from spendcast.operators.reports import forecast_totals, revenue_by_segment, top_customers
 from spendcast.operators.requests import MAX_HORIZON_MONTHS
 from spendcast.operators.segments import percentile_segments

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from spendcast.errors import InvalidRequest
 from spendcast.functions.dates import instant, require_in_order
-from spendcast.functions.lines import invoice_month, sold_before
+from spendcast.functions.lines import invoice_month
 from spendcast.functions.numbers import total
-from spendcast.operators.cleaning import clean_lines, stack
-from spendcast.operators.features import known_customers, observed_invoice, purchase_totals, with_elapsed_days
+from spendcast.operators.cleaning import clean_lines
+from spendcast.operators.features import customer_totals, invoice_totals, known_customers, with_elapsed_days
+from spendcast.operators.frames import stack
 from spendcast.operators.uploads import latest_uploads, usable_uploads, vet_uploads
 from spendcast.schemas import (
     DAY,
@@ -120,23 +121,12 @@ class FeatureStore(BatchFolder):
         return compared.select(*LABELLED_FEATURES.names, kind.alias("change_kind"))
 
     def _take_in(self, rows: DataFrame, write: Write) -> None:
-        purchases = clean_lines(rows).where(sold_before(self._end))
-        by_invoice = purchases.groupBy("customer_id", observed_invoice(self._cutoff).alias("invoice"))
-        arrived = write(self.INVOICES, by_invoice.agg(*purchase_totals(self._cutoff)))
+        arrived = write(self.INVOICES, invoice_totals(clean_lines(rows), self._cutoff, self._end))
         invoices = arrived.select("customer_id", "invoice").where(F.col("invoice").isNotNull())
         unseen = invoices.join(self.read(self.INVOICES, matching=invoices), invoices.columns, "left_anti")
 
         stored = self.read(self.CUSTOMERS, matching=arrived.select("customer_id").distinct())
-        merged = (
-            stack(stored, arrived, unseen.withColumn("frequency", F.lit(1)))
-            .groupBy("customer_id")
-            .agg(
-                F.min("first_ts").alias("first_ts"),
-                F.max("last_ts").alias("last_ts"),
-                *(total(name).alias(name) for name in ("frequency", "monetary", "target_spend")),
-            )
-        )
-        write(self.CUSTOMERS, merged)
+        write(self.CUSTOMERS, customer_totals(stack(stored, arrived, unseen.withColumn("frequency", F.lit(1)))))
 
 
 class ScoreStore(BatchFolder):

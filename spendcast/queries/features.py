@@ -62,7 +62,7 @@ def forecast_training_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fifth of the labelled customers is held out for testing."""
-    return sampling.holdout_split(training_table(spark, data_dir).select("customer_id", "target_spend"))
+    return sampling.holdout_split(features.customer_labels(purchases(spark, data_dir), CUTOFF, LABEL_END))
 
 
 def top_spenders_return(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spendcast.operators import cohorts, features, history
 from spendcast.operators.requests import check_requests, parse_requests
 from spendcast.plans.forecasting import DEFAULT_AS_OF, DEFAULT_HORIZON_MONTHS
-from spendcast.queries.inputs import CUTOFF, LABEL_END, ledger, purchases, training_table
+from spendcast.queries.inputs import CUTOFF, LABEL_END, ledger, purchases
 from spendcast.sources.tables import read_table
 
 
@@ -18,7 +18,7 @@ def window_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retention_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The percentage of the customers known at the cutoff who buy again within six months."""
-    return features.retention_rate(training_table(spark, data_dir))
+    return features.retention_rate(features.customer_labels(purchases(spark, data_dir), CUTOFF, LABEL_END))
 
 
 def retention_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:

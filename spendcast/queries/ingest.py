@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spendcast.operators import cleaning
+from spendcast.operators.frames import stack_with_origin
 from spendcast.plans import ingest
 from spendcast.queries.inputs import CUTOFF, ledger
 from spendcast.runtime import scratch_folder
@@ -31,7 +32,7 @@ def read_transaction_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def stack_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger and the late deliveries as one table, matched by column name and otherwise untouched."""
     tables = {name: read_table(spark, data_dir, name) for name in ("invoice_lines", "late_lines")}
-    return cleaning.stack_with_origin(tables)
+    return stack_with_origin(tables)
 
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ Parsing uses built-in expressions only, so it stays in the JVM and works on stre
 ``field_count`` if it has too few or too many fields, ``bad_value`` if a field does not fit its type, else ``ok``.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from spendcast.errors import InvalidRequest
 from spendcast.functions.text import DAY_LAYOUT, customer_key, parse_exact
+from spendcast.operators.frames import evaluate_once
 from spendcast.schemas import LINE_HEADERS, RAW_LINES, TEXT, struct
 from spendcast.sources.csv_files import DIALECT
 
@@ -49,7 +50,7 @@ def parse_records(records: DataFrame) -> DataFrame:
     split = records.where(text != HEADER).withColumn("fields", fields)
     texts = {name: F.nullif(F.get("fields", position), F.lit("")) for position, name in enumerate(RAW_LINES.names)}
     complete = F.size("fields") == len(RAW_LINES)
-    return _typed(_evaluate_once(split, records.columns, {**texts, "complete": complete}), records.columns)
+    return _typed(evaluate_once(split, records.columns, {**texts, "complete": complete}), records.columns)
 
 
 def read_export_files(spark: SparkSession, path: str, *, free_text: bool = True) -> DataFrame:
@@ -69,7 +70,7 @@ def read_export_files(spark: SparkSession, path: str, *, free_text: bool = True)
         "fields": F.struct(*(F.col(f"`{header}`") for header in headers)),
     }
     texts = {name: F.col(header) for name, header in LINE_HEADERS.items()} | {"complete": F.col("_malformed").isNull()}
-    parsed = _typed(_evaluate_once(files, [], origin | texts), list(origin))
+    parsed = _typed(evaluate_once(files, [], origin | texts), list(origin))
     as_written = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
     text = F.when(F.col("status") == BAD_VALUE, F.to_csv("fields", as_written)).otherwise(F.col("csv_text"))
     return parsed.withColumn("csv_text", text).drop("fields")
@@ -96,7 +97,7 @@ def _typed(texts: DataFrame, keep: Sequence[str]) -> DataFrame:
     given |= {name: F.nullif(name, F.lit(_MISSING_NUMBER)) for name in _NUMBERS}
     digits = given | {"customer_id": customer_key(given["customer_id"])}
     values = {name: parse_exact(digits[name], layout, RAW_LINES[name].dataType) for name, layout in _LAYOUTS.items()}
-    converted = _evaluate_once(texts, texts.columns, {f"{name}_value": value for name, value in values.items()})
+    converted = evaluate_once(texts, texts.columns, {f"{name}_value": value for name, value in values.items()})
 
     unfit = reduce(or_, (given[name].isNotNull() & F.col(f"{name}_value").isNull() for name in _LAYOUTS))
     status = F.when(~F.col("complete"), FIELD_COUNT).when(unfit, BAD_VALUE).otherwise(OK)
@@ -104,9 +105,3 @@ def _typed(texts: DataFrame, keep: Sequence[str]) -> DataFrame:
     return converted.withColumn("status", status).select(
         *keep, "status", *(F.when(F.col("status") == OK, F.col(source)).alias(name) for name, source in sources.items())
     )
-
-
-def _evaluate_once(frame: DataFrame, keep: Sequence[str], columns: Mapping[str, Column]) -> DataFrame:
-    """Add costly ``columns`` through a one-row generator, or Spark would copy them into every filter that uses them."""
-    row = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return frame.select(*keep, F.inline(F.array(row)))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from spendcast.errors import InvalidRequest
 from spendcast.functions.dates import instant
 from spendcast.functions.lines import invoice_day, sold_before
-from spendcast.operators.cleaning import clean_lines, stack
+from spendcast.operators.cleaning import clean_lines
+from spendcast.operators.frames import stack
 from spendcast.schemas import FLAG, LONG, TIME, struct
 from spendcast.sources.batches import BatchFolder, Table, Write
 from spendcast.sources.folders import pin_settings

@@ -9,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from spendcast.functions.lines import invoice_day, invoice_month, is_clean, line_amount, sold_between
 from spendcast.functions.numbers import ratio, total
 from spendcast.functions.scores import UNKNOWN
-from spendcast.operators.cleaning import clean_lines, stack
+from spendcast.operators.cleaning import clean_lines
+from spendcast.operators.frames import stack
 from spendcast.schemas import DAY, LONG, MONEY, TEXT, struct
 from spendcast.sources.batches import BatchFolder, Table, Write
 from spendcast.sources.folders import pin_settings
