@@ -93,8 +93,8 @@ def boosting_curve(fit: HoldoutFit, every: int = 10) -> DataFrame:
     Nothing is trained again: one pass finds each customer's leaf in every tree, and a shorter model's prediction is
     the sum over its first leaves. MLlib's ``evaluateEachIteration`` would not raise negative predictions to 0.
     """
-    assembler, boosted = fit.model.stages
-    in_leaves = boosted.transform(assembler.transform(fit.scored), {boosted.leafCol: "leaves"})
+    *preparation, boosted = fit.model.stages
+    in_leaves = boosted.transform(PipelineModel(preparation).transform(fit.scored), {boosted.leafCol: "leaves"})
     leaf_values = constant_array(_weighted_leaves(boosted), "array<double>")
     contributions = F.zip_with(leaf_values, vector_to_array("leaves"), lambda tree, leaf: F.get(tree, leaf.cast("int")))
     starts = F.lit(list(range(0, boosted.getNumTrees, every)))

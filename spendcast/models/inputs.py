@@ -2,11 +2,14 @@
 
 import math
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendcast.errors import NotEnoughHistory
+from spendcast.operators.distributions import feature_values
+from spendcast.operators.ranking import rank_rows
 from spendcast.runtime import materialize
 from spendcast.schemas import FEATURES
 
@@ -20,6 +23,24 @@ def log_features() -> Column:
     return array_to_vector(F.array(*map(F.log1p, FEATURES)))
 
 
+def equal_depth_bins(customers: DataFrame, bins: int) -> Bucketizer:
+    """Cuts each feature into at most ``bins`` ranges with equally many ``customers``, numbered in ``<feature>_bin``.
+
+    The edges are exact, because those of MLlib's ``QuantileDiscretizer`` change from one run to the next.
+    """
+    ranking = rank_rows(feature_values(customers, ["customer_id"]), ["feature", "value", "customer_id"])
+    all_bins = bins * len(FEATURES)
+    first_ranks = {at * ranking.count // all_bins + 1 for at in range(all_bins)}
+    edges = ranking.rows.where(F.col("rank").isin(first_ranks)).collect()
+    splits = [sorted({edge.value for edge in edges if edge.feature == name}) for name in FEATURES]
+    # The first bin reaches down without limit. A constant feature keeps its only edge, as a bucketizer needs one.
+    return Bucketizer(
+        splitsArray=[[-math.inf, *(values[1:] or values), math.inf] for values in splits],
+        inputCols=list(FEATURES),
+        outputCols=[f"{name}_bin" for name in FEATURES],
+    )
+
+
 def training_layout(rows: DataFrame) -> DataFrame:
     """Checkpoint one row per customer in a layout that suits iterative training and depends only on the ids.
 

@@ -1,15 +1,22 @@
 """The spend model: boosted regression trees from the four customer features to spend in the label period."""
 
-from pyspark.ml import PipelineModel
+from collections.abc import Sequence
+
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, Regressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendcast.functions.numbers import ratio
 from spendcast.functions.scores import spend_from_score
-from spendcast.models.inputs import training_layout
+from spendcast.models.inputs import equal_depth_bins, training_layout
 from spendcast.operators.sampling import SEED
-from spendcast.schemas import DOUBLE, FEATURES
+from spendcast.runtime import materialize
+from spendcast.schemas import DOUBLE, FEATURES, INT
+
+# Below this many customers, too few of them share all four bins for pooling to pay.
+POOL_ABOVE = 2_000_000
 
 
 def boosted_trees(trees: int, rate: float, depth: int = 5, min_leaf: int = 20, seed: int = SEED) -> GBTRegressor:
@@ -39,16 +46,51 @@ def forecast_regressor() -> GBTRegressor:
     return boosted_trees(trees=100, rate=0.3)
 
 
-def fit_spend_model(training: DataFrame, regressor: Regressor) -> PipelineModel:
-    """Fit any MLlib regressor to labelled features. The model carries its feature order, and can be saved."""
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol=regressor.getFeaturesCol())
-    label = F.col("target_spend").cast(DOUBLE).alias(regressor.getLabelCol())
-    examples = assembler.transform(training).select("customer_id", assembler.getOutputCol(), label)
-    # Fitting a copy lets several threads share one regressor.
-    return PipelineModel([assembler, regressor.copy().fit(training_layout(examples))])
+def fit_spend_model(training: DataFrame, regressor: Regressor, pool_above: int = POOL_ABOVE) -> PipelineModel:
+    """Fit any MLlib regressor to labelled features. The model carries its feature order, and can be saved.
+
+    ``training`` is read several times and should be stored or checkpointed. With more than ``pool_above`` customers,
+    squared-error boosting trains on pools of them.
+    """
+    # Working on a copy lets several threads share one regressor.
+    regressor = regressor.copy()
+    poolable = isinstance(regressor, GBTRegressor) and regressor.getLossType() == "squared"
+    if poolable and (count := training.count()) > pool_above:
+        return PipelineModel(_fit_pooled(training, count, regressor))
+    return PipelineModel(_fit(training, FEATURES, regressor))
 
 
 def predict_spend(model: PipelineModel, customers: DataFrame, column: str = "predicted_spend") -> DataFrame:
     """Add the model's prediction for each customer, never below 0."""
     score = F.col(model.stages[-1].getPredictionCol())
     return model.transform(customers).select(*customers.columns, spend_from_score(score).alias(column))
+
+
+def _fit(rows: DataFrame, inputs: Sequence[str], regressor: Regressor, keep: Sequence[str] = ()) -> list[Transformer]:
+    assembler = VectorAssembler(inputCols=list(inputs), outputCol=regressor.getFeaturesCol())
+    label = F.col("target_spend").cast(DOUBLE).alias(regressor.getLabelCol())
+    examples = assembler.transform(rows).select("customer_id", assembler.getOutputCol(), label, *keep)
+    return [assembler, regressor.fit(training_layout(examples))]
+
+
+def _fit_pooled(training: DataFrame, count: int, regressor: GBTRegressor) -> list[Transformer]:
+    """Train on one weighted row per combination of bins, which bounds the input of the hundreds of passes.
+
+    Trees cannot tell apart customers who share all four bins, and under squared error the number and mean spend of
+    such customers give the same splits and leaves as their separate rows.
+    """
+    binning = equal_depth_bins(training, regressor.getMaxBins())
+    # The cast drops the bucketizer's note that bins are categories, which would make trees ignore their order.
+    ordered_bins = [F.col(name).cast(INT).alias(name) for name in binning.getOutputCols()]
+    pools = (
+        binning.transform(training)
+        .groupBy(*ordered_bins)
+        .agg(
+            F.min("customer_id").alias("customer_id"),
+            ratio(F.sum("target_spend"), F.count("*")).alias("target_spend"),
+            F.count("*").alias("customers"),
+        )
+    )
+    min_leaf_share = min((regressor.getMinInstancesPerNode() - 0.5) / count, 0.49)
+    regressor.setParams(weightCol="customers", minInstancesPerNode=1, minWeightFractionPerNode=min_leaf_share)
+    return [binning, *_fit(materialize(pools), binning.getOutputCols(), regressor, keep=["customers"])]

@@ -1,9 +1,11 @@
-"""Stopping a job at its most delicate moment."""
+"""Things that go wrong on a cluster."""
 
 from contextlib import AbstractContextManager
 from typing import Literal
 from unittest.mock import patch
 
+from pyspark.sql import SparkSession
+
 from spendcast.sources.folders import Folder
 
 
@@ -19,3 +21,11 @@ def stopping(when: Literal["before", "after"]) -> AbstractContextManager:
             raise InterruptedError("stopped by the test")
 
     return patch.object(Folder, "mark", mark_and_stop)
+
+
+def lose_executor_storage(spark: SparkSession) -> None:
+    """Forget all shuffle output and cached blocks, as Spark does when the executor that held them is gone."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd_id in list(spark._jsc.getPersistentRDDs()):
+        environment.blockManager().removeRdd(rdd_id)

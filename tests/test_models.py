@@ -1,5 +1,6 @@
 """The behaviour of the models, with few trees on small made-up ledgers."""
 
+import random
 from datetime import date
 
 import numpy as np
@@ -12,8 +13,9 @@ from spendcast.errors import InvalidRequest, NotEnoughHistory
 from spendcast.functions.dates import as_datetime, shift_months
 from spendcast.models.churn import fit_churn_model
 from spendcast.models.clusters import cluster_customers
-from spendcast.models.evaluation import boosting_curve, cross_validate, feature_importance, fit_with_holdout
+from spendcast.models.evaluation import HoldoutFit, boosting_curve, cross_validate, feature_importance, fit_with_holdout
 from spendcast.models.forecast import ForecastRequest, forecast
+from spendcast.models.inputs import equal_depth_bins
 from spendcast.models.spend import batch_regressor, boosted_trees, fit_spend_model, forecast_regressor, predict_spend
 from spendcast.operators.accuracy import regression_metrics
 from spendcast.operators.cleaning import clean_lines
@@ -63,6 +65,24 @@ def test_each_further_tree_corrects_the_rate_of_the_residual(spark):
     assert by_key(predict_spend(model, customers), "predicted_spend") == pytest.approx({0: 7, 1: 1007, 2: 13, 3: 1013})
 
 
+def test_pooling_customers_who_share_all_bins_gives_the_same_model(spark, folder):
+    draw = random.Random(2)
+    points = [(draw.randint(0, 5), draw.randint(1, 4), draw.randint(1, 6), 9) for _ in range(2000)]
+    rows = [(key, *point, 40 * point[1] * point[2] + draw.randint(0, 900)) for key, point in enumerate(points)]
+    customers, regressor = frame(spark, rows, LABELLED_FEATURES), boosted_trees(trees=5, rate=0.3, min_leaf=60)
+    fit_spend_model(customers, regressor, pool_above=0).save(folder)
+    pooled, plain = PipelineModel.load(folder), fit_spend_model(customers, regressor)
+    assert len(pooled.stages) == len(plain.stages) + 1
+    assert_same_rows(predict_spend(pooled, customers), predict_spend(plain, customers))
+
+
+def test_bins_hold_equally_many_customers(spark):
+    customers = frame(spark, [(key, key, key % 2, key**2, 5) for key in range(100)], SNAPSHOT)
+    binned = equal_depth_bins(customers, 4).transform(customers)
+    sizes = {name: [row["count"] for row in binned.groupBy(f"{name}_bin").count().collect()] for name in FEATURES}
+    assert sizes == {"recency": [25] * 4, "frequency": [50] * 2, "monetary": [25] * 4, "tenure": [100]}
+
+
 def test_any_regressor_will_do_and_predictions_are_never_negative(features):
     model = fit_spend_model(features, LinearRegression(regParam=0.01))
     assert min(by_key(predict_spend(model, features), "predicted_spend").values()) == 0
@@ -97,6 +117,14 @@ def test_the_curve_equals_training_shorter_models(features):
     assert [row.trees for row in curve.values() if row.is_best] == [min(curve, key=lambda n: curve[n].test_rmse)]
 
 
+def test_the_curve_of_a_pooled_model_ends_at_its_own_error(features, small):
+    model = fit_spend_model(features, small, pool_above=0)
+    scored = predict_spend(model, features).withColumn("is_test", F.lit(False))
+    metrics = regression_metrics(scored).first()
+    (last,) = boosting_curve(HoldoutFit(model, scored, metrics.customers, metrics)).collect()
+    assert last.train_rmse == pytest.approx(metrics.rmse) and metrics.r2 > 0.5
+
+
 def test_importance_finds_the_only_feature_that_matters(features, small):
     planted = features.withColumn("target_spend", F.when(F.col("tenure") > 300, 500).otherwise(0))
     first, *others = sorted(feature_importance(fit_with_holdout(planted, small)).collect(), key=lambda row: row[1])
