@@ -16,7 +16,7 @@ from spendcast.runtime import materialize
 from spendcast.schemas import DOUBLE, FEATURES, INT
 
 # Below this many customers, too few of them share all four bins for pooling to pay.
-POOL_ABOVE = 2_000_000
+POOL_ABOVE = 10_000_000
 
 
 def boosted_trees(trees: int, rate: float, depth: int = 5, min_leaf: int = 20, seed: int = SEED) -> GBTRegressor:
