@@ -53,6 +53,6 @@ def fit_churn_model(features: DataFrame, test_fraction: float = TEST_FRACTION, s
 
     scored = customers.withColumn("churn_probability", model.probability())
     test = scored.where("is_test").select("churn_probability", label)
-    auc = BinaryClassificationEvaluator(rawPredictionCol="churn_probability").evaluate(test)
+    auc = BinaryClassificationEvaluator(rawPredictionCol="churn_probability", numBins=0).evaluate(test)
     log.info("Churn model: test area under the ROC curve=%.4f", auc)
     return ChurnFit(model, scored, auc)

@@ -1,17 +1,14 @@
 """How good the spend model is on customers it has not seen, and what drives it."""
 
-import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from itertools import product
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressionModel, Regressor
+from pyspark.ml.regression import Regressor
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from spendcast.functions.numbers import constant_array
 from spendcast.functions.scores import spend_from_score
 from spendcast.models.spend import batch_regressor, fit_spend_model, predict_spend
 from spendcast.operators.accuracy import regression_metrics
@@ -42,15 +39,22 @@ class CrossValidation:
 
 
 def fit_with_holdout(
-    features: DataFrame, regressor: Regressor | None = None, test_fraction: float = TEST_FRACTION, seed: int = SEED
+    features: DataFrame,
+    regressor: Regressor | None = None,
+    test_fraction: float = TEST_FRACTION,
+    seed: int = SEED,
+    keep: Callable[[DataFrame], DataFrame] = materialize,
 ) -> HoldoutFit:
-    """Train on most labelled customers, score all of them with that model, and measure it on the rest."""
+    """Train on most labelled customers, score all of them with that model, and measure it on the rest.
+
+    ``keep`` stores the scored customers. A caller who ranks or writes them anyway passes that step and saves a copy.
+    """
     customers = holdout_split(features, test_fraction, seed)
     is_test = F.col("is_test")
     sizes = customers.agg(F.count_if(~is_test).alias("train_customers"), F.count_if(is_test).alias("test_customers"))
     (split,) = report("Holdout split", sizes)
     model = fit_spend_model(customers.where(~is_test), regressor or batch_regressor())
-    scored = materialize(predict_spend(model, customers))
+    scored = keep(predict_spend(model, customers))
     (metrics,) = report("Test metrics", regression_metrics(scored.where(is_test)))
     return HoldoutFit(model, scored, split.train_customers, metrics)
 
@@ -90,17 +94,21 @@ def cross_validate(
 def boosting_curve(fit: HoldoutFit, every: int = 10) -> DataFrame:
     """Training and test RMSE of a boosted model cut off after ``every``, twice ``every``, ... and all its trees.
 
-    Nothing is trained again: one pass finds each customer's leaf in every tree, and a shorter model's prediction is
-    the sum over its first leaves. MLlib's ``evaluateEachIteration`` would not raise negative predictions to 0.
+    Nothing is trained again: one pass applies every tree, and a shorter model's prediction is the weighted sum over
+    its first trees. MLlib's ``evaluateEachIteration`` would not raise negative predictions to 0.
+
+    MLlib gives the first tree its full weight and applies the rate only to later ones. So the curve starts near its
+    end value, and it shows fewer trees to be needed than a booster that shrinks every tree would.
     """
     *preparation, boosted = fit.model.stages
-    in_leaves = boosted.transform(PipelineModel(preparation).transform(fit.scored), {boosted.leafCol: "leaves"})
-    leaf_values = constant_array(_weighted_leaves(boosted), "array<double>")
-    contributions = F.zip_with(leaf_values, vector_to_array("leaves"), lambda tree, leaf: F.get(tree, leaf.cast("int")))
+    outputs, weighted = PipelineModel(preparation).transform(fit.scored), []
+    for number, (tree, weight) in enumerate(zip(boosted.trees, boosted.treeWeights, strict=True)):
+        outputs = tree.setFeaturesCol(boosted.getFeaturesCol()).setPredictionCol(f"tree_{number}").transform(outputs)
+        weighted.append(F.col(f"tree_{number}") * weight)
     starts = F.lit(list(range(0, boosted.getNumTrees, every)))
     steps = F.transform(starts, lambda start: _array_sum(F.slice("parts", start + 1, every)))
     staged = (
-        evaluate_once(in_leaves, ["is_test", "target_spend"], {"parts": contributions})
+        evaluate_once(outputs, ["is_test", "target_spend"], {"parts": F.array(*weighted)})
         .select("is_test", "target_spend", steps.alias("steps"))
         .select("*", F.posexplode(starts).alias("step", "start"))
         .withColumn("trees", F.least(F.col("start") + every, F.lit(boosted.getNumTrees)))
@@ -151,12 +159,3 @@ def feature_importance(fit: HoldoutFit, seed: int = SEED) -> DataFrame:
 
 def _array_sum(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
-
-
-def _weighted_leaves(boosted: GBTRegressionModel) -> list[list[float]]:
-    """What each leaf of each tree adds to a prediction. Python sees leaf values only in a model's description."""
-    trees = re.split(r"^\s*Tree \d+ .*$", boosted.toDebugString, flags=re.MULTILINE)[1:]
-    return [
-        [weight * float(value) for value in re.findall(r"Predict: (\S+)", tree)]
-        for tree, weight in zip(trees, boosted.treeWeights, strict=True)
-    ]

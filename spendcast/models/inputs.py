@@ -16,6 +16,7 @@ from spendcast.schemas import FEATURES
 # Training passes over the data hundreds of times, so tasks should be neither trivial nor too large to cache.
 MIN_ROWS_PER_TASK = 10_000
 MAX_ROWS_PER_TASK = 2_000_000
+USUAL_TASKS = 64
 
 
 def log_features() -> Column:
@@ -29,9 +30,11 @@ def equal_depth_bins(customers: DataFrame, bins: int) -> Bucketizer:
     The edges are exact, because those of MLlib's ``QuantileDiscretizer`` change from one run to the next.
     """
     ranking = rank_rows(feature_values(customers, ["customer_id"]), ["feature", "value", "customer_id"])
+    if ranking.count == 0:
+        raise NotEnoughHistory("there are no customers to train on")
     all_bins = bins * len(FEATURES)
     first_ranks = {at * ranking.count // all_bins + 1 for at in range(all_bins)}
-    edges = ranking.rows.where(F.col("rank").isin(first_ranks)).collect()
+    edges = ranking.rows.where(f"rank IN ({', '.join(map(str, first_ranks))})").collect()
     splits = [sorted({edge.value for edge in edges if edge.feature == name}) for name in FEATURES]
     # The first bin reaches down without limit. A constant feature keeps its only edge, as a bucketizer needs one.
     return Bucketizer(
@@ -44,12 +47,11 @@ def equal_depth_bins(customers: DataFrame, bins: int) -> Bucketizer:
 def training_layout(rows: DataFrame) -> DataFrame:
     """Checkpoint one row per customer in a layout that suits iterative training and depends only on the ids.
 
-    MLlib samples per partition, so the same customers give the same model only if they are laid out the same way.
+    MLlib samples and sums per partition, so the layout must not follow the input's partitions or the cluster's size.
     ``rows`` is read twice and should be cheap to compute.
     """
     count = rows.count()
     if count == 0:
         raise NotEnoughHistory("there are no customers to train on")
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(math.ceil(count / MIN_ROWS_PER_TASK), cores), math.ceil(count / MAX_ROWS_PER_TASK), 2)
+    tasks = max(min(math.ceil(count / MIN_ROWS_PER_TASK), USUAL_TASKS), math.ceil(count / MAX_ROWS_PER_TASK), 2)
     return materialize(rows.repartition(tasks, "customer_id").sortWithinPartitions("customer_id"))

@@ -15,15 +15,17 @@ from spendcast.operators.sampling import SEED
 from spendcast.runtime import materialize
 from spendcast.schemas import DOUBLE, FEATURES, INT
 
-# Below this many customers, too few of them share all four bins for pooling to pay.
-POOL_ABOVE = 10_000_000
+# MLlib looks for split points in a per-partition sample of ``maxBins`` squared rows. Asking for the most bins whose
+# square fits an integer makes it look at all rows; it still builds only as many bins as there are distinct values.
+_BINS_WITHOUT_SAMPLING = 46_340
 
 
-def boosted_trees(trees: int, rate: float, depth: int = 5, min_leaf: int = 20, seed: int = SEED) -> GBTRegressor:
+def boosted_trees(trees: int, rate: float, depth: int = 5, min_leaf: int = 1, seed: int = SEED) -> GBTRegressor:
     """Squared-error boosting on 256-bin histograms, where each further tree corrects ``rate`` of the residual.
 
     MLlib fits its trees to the gradient of the squared error, which is twice the residual, hence the halved step.
-    It has no penalty on leaf values either; a minimum of customers per leaf keeps one big spender from owning one.
+    Its first tree is not shrunk, and it has no penalty on leaf values; raising ``min_leaf``, the fewest customers in a
+    leaf, keeps one big spender from owning one.
     """
     return GBTRegressor(
         lossType="squared",
@@ -46,24 +48,28 @@ def forecast_regressor() -> GBTRegressor:
     return boosted_trees(trees=100, rate=0.3)
 
 
-def fit_spend_model(training: DataFrame, regressor: Regressor, pool_above: int = POOL_ABOVE) -> PipelineModel:
+def fit_spend_model(training: DataFrame, regressor: Regressor) -> PipelineModel:
     """Fit any MLlib regressor to labelled features. The model carries its feature order, and can be saved.
 
-    ``training`` is read several times and should be stored or checkpointed. With more than ``pool_above`` customers,
-    squared-error boosting trains on pools of them.
+    ``training`` is read several times and should be stored or checkpointed. Squared-error boosting works the same way
+    at every size, and its model depends on the customers alone, not on their partitioning or on the cluster.
     """
     # Working on a copy lets several threads share one regressor.
     regressor = regressor.copy()
-    poolable = isinstance(regressor, GBTRegressor) and regressor.getLossType() == "squared"
-    if poolable and (count := training.count()) > pool_above:
-        return PipelineModel(_fit_pooled(training, count, regressor))
+    if isinstance(regressor, GBTRegressor) and regressor.getLossType() == "squared":
+        return PipelineModel(_fit_pooled(training, regressor))
     return PipelineModel(_fit(training, FEATURES, regressor))
 
 
+def raw_scores(model: PipelineModel, customers: DataFrame, column: str) -> DataFrame:
+    """Add the model's output for each customer as it is, negative or not."""
+    score = F.col(model.stages[-1].getPredictionCol())
+    return model.transform(customers).select(*customers.columns, score.alias(column))
+
+
 def predict_spend(model: PipelineModel, customers: DataFrame, column: str = "predicted_spend") -> DataFrame:
     """Add the model's prediction for each customer, never below 0."""
-    score = F.col(model.stages[-1].getPredictionCol())
-    return model.transform(customers).select(*customers.columns, spend_from_score(score).alias(column))
+    return raw_scores(model, customers, column).withColumn(column, spend_from_score(F.col(column)))
 
 
 def _fit(rows: DataFrame, inputs: Sequence[str], regressor: Regressor, keep: Sequence[str] = ()) -> list[Transformer]:
@@ -73,7 +79,7 @@ def _fit(rows: DataFrame, inputs: Sequence[str], regressor: Regressor, keep: Seq
     return [assembler, regressor.fit(training_layout(examples))]
 
 
-def _fit_pooled(training: DataFrame, count: int, regressor: GBTRegressor) -> list[Transformer]:
+def _fit_pooled(training: DataFrame, regressor: GBTRegressor) -> list[Transformer]:
     """Train on one weighted row per combination of bins, which bounds the input of the hundreds of passes.
 
     Trees cannot tell apart customers who share all four bins, and under squared error the number and mean spend of
@@ -91,6 +97,7 @@ def _fit_pooled(training: DataFrame, count: int, regressor: GBTRegressor) -> lis
             F.count("*").alias("customers"),
         )
     )
-    min_leaf_share = min((regressor.getMinInstancesPerNode() - 0.5) / count, 0.49)
-    regressor.setParams(weightCol="customers", minInstancesPerNode=1, minWeightFractionPerNode=min_leaf_share)
+    if (min_leaf := regressor.getMinInstancesPerNode()) > 1:
+        regressor.setMinWeightFractionPerNode(min((min_leaf - 0.5) / training.count(), 0.49))
+    regressor.setParams(weightCol="customers", minInstancesPerNode=1, maxBins=_BINS_WITHOUT_SAMPLING)
     return [binning, *_fit(materialize(pools), binning.getOutputCols(), regressor, keep=["customers"])]

@@ -23,8 +23,8 @@ class PredictionFile:
 
 def write_prediction_file(features: DataFrame, path: str, regressor: Regressor | None = None) -> PredictionFile:
     """Train with a holdout, then replace the headed CSV files at ``path`` with everyone's prediction and segment."""
-    fit = fit_with_holdout(features, regressor)
-    return PredictionFile(store_csv(decile_segments(fit.scored), path, PREDICTIONS), fit)
+    fit = fit_with_holdout(features, regressor, keep=decile_segments)
+    return PredictionFile(store_csv(fit.scored, path, PREDICTIONS), fit)
 
 
 def train_and_save(features: DataFrame, model_path: str, regressor: Regressor | None = None) -> PipelineModel:

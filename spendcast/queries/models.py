@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendcast.models import evaluation
+from spendcast.models import evaluation, explanation
 from spendcast.models.churn import fit_churn_model
 from spendcast.models.clusters import cluster_customers
 from spendcast.models.spend import batch_regressor, forecast_regressor
@@ -46,6 +46,12 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.feature_importance(evaluation.fit_with_holdout(training_table(spark, data_dir)))
 
 
+def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature moves every customer's six-month prediction away from that of a typical customer."""
+    fit = evaluation.fit_with_holdout(training_table(spark, data_dir))
+    return explanation.explain_predictions(fit.model, fit.scored)
+
+
 def cross_validate_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-fold predictions under the batch and the forecast settings, and which of the two did better."""
     settings = {"batch": batch_regressor(), "forecast": forecast_regressor()}

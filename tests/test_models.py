@@ -1,27 +1,40 @@
 """The behaviour of the models, with few trees on small made-up ledgers."""
 
 import random
+import statistics
+from collections import defaultdict
 from datetime import date
+from itertools import permutations, product
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from spendcast.errors import InvalidRequest, NotEnoughHistory
 from spendcast.functions.dates import as_datetime, shift_months
+from spendcast.models import inputs
 from spendcast.models.churn import fit_churn_model
 from spendcast.models.clusters import cluster_customers
 from spendcast.models.evaluation import HoldoutFit, boosting_curve, cross_validate, feature_importance, fit_with_holdout
+from spendcast.models.explanation import explain_predictions
 from spendcast.models.forecast import ForecastRequest, forecast
-from spendcast.models.inputs import equal_depth_bins
-from spendcast.models.spend import batch_regressor, boosted_trees, fit_spend_model, forecast_regressor, predict_spend
+from spendcast.models.inputs import equal_depth_bins, training_layout
+from spendcast.models.spend import (
+    batch_regressor,
+    boosted_trees,
+    fit_spend_model,
+    forecast_regressor,
+    predict_spend,
+    raw_scores,
+)
 from spendcast.operators.accuracy import regression_metrics
 from spendcast.operators.cleaning import clean_lines
 from spendcast.plans.forecasting import backtest, forecast_horizons, forecast_page
 from spendcast.plans.training import score_snapshot, train_and_save
-from spendcast.schemas import DOUBLE, FEATURES, LABELLED_FEATURES, SCORED_SNAPSHOT, SNAPSHOT, struct
+from spendcast.schemas import DOUBLE, FEATURES, LABELLED_FEATURES, MONEY, SCORED_SNAPSHOT, SNAPSHOT, struct
 from tests import brute_force
 from tests.comparing import assert_same_rows, by_key
 from tests.samples import CUTOFF, END, SMALL_LEDGER, frame, line, loyal_and_lapsing_lines
@@ -61,19 +74,71 @@ def test_each_further_tree_corrects_the_rate_of_the_residual(spark):
     # The first stump takes the large effect of recency, which leaves the second a residual of 10 either way.
     rows = [(key, key % 2, key // 2, 1, 1, 1000 * (key % 2) + 20 * (key // 2)) for key in range(4)]
     customers = frame(spark, rows, LABELLED_FEATURES)
-    model = fit_spend_model(customers, boosted_trees(trees=2, rate=0.3, depth=1, min_leaf=1))
+    model = fit_spend_model(customers, boosted_trees(trees=2, rate=0.3, depth=1))
     assert by_key(predict_spend(model, customers), "predicted_spend") == pytest.approx({0: 7, 1: 1007, 2: 13, 3: 1013})
 
 
-def test_pooling_customers_who_share_all_bins_gives_the_same_model(spark, folder):
+@pytest.mark.parametrize("min_leaf", [1, 60])
+def test_pools_give_the_model_that_their_separate_customers_would(spark, min_leaf):
     draw = random.Random(2)
     points = [(draw.randint(0, 5), draw.randint(1, 4), draw.randint(1, 6), 9) for _ in range(2000)]
     rows = [(key, *point, 40 * point[1] * point[2] + draw.randint(0, 900)) for key, point in enumerate(points)]
-    customers, regressor = frame(spark, rows, LABELLED_FEATURES), boosted_trees(trees=5, rate=0.3, min_leaf=60)
-    fit_spend_model(customers, regressor, pool_above=0).save(folder)
-    pooled, plain = PipelineModel.load(folder), fit_spend_model(customers, regressor)
-    assert len(pooled.stages) == len(plain.stages) + 1
-    assert_same_rows(predict_spend(pooled, customers), predict_spend(plain, customers))
+    customers, regressor = frame(spark, rows, LABELLED_FEATURES), boosted_trees(trees=5, rate=0.3, min_leaf=min_leaf)
+    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    plain = Pipeline(stages=[assembler, regressor.copy().setLabelCol("target_spend")]).fit(customers)
+    assert_same_rows(predict_spend(fit_spend_model(customers, regressor), customers), predict_spend(plain, customers))
+
+
+def test_the_model_of_a_large_population_does_not_depend_on_its_partitions(spark, monkeypatch):
+    def draw(seed: int, limit: int):
+        return F.pmod(F.xxhash64("id", F.lit(seed)), limit)
+
+    # A few customers have rare frequencies and a large spend; a sample of the rows would often miss their values.
+    is_rare = F.col("id") < 40
+    monetary = (F.exp(draw(3, 10**9) / 10**8)).cast(MONEY)
+    spend = F.when(is_rare, F.col("id") * 10**5).otherwise(monetary * draw(5, 1000) / (draw(1, 500) + 50)).cast(MONEY)
+    frequency = F.when(is_rare, F.col("id") + 100).otherwise(draw(2, 30))
+    customers = spark.range(140_000).select("id", draw(1, 500), frequency, monetary, draw(4, 500), spend)
+    customers = customers.toDF(*LABELLED_FEATURES.names)
+
+    def predictions_from(tasks: int) -> np.ndarray:
+        monkeypatch.setattr(inputs, "USUAL_TASKS", tasks)
+        assert training_layout(customers).rdd.getNumPartitions() == tasks
+        model = fit_spend_model(customers.repartition(tasks + 1), boosted_trees(trees=3, rate=0.3))
+        return predict_spend(model, customers).select("predicted_spend").toArrow()[0].to_numpy()
+
+    few, many = predictions_from(2), predictions_from(7)
+    assert len(np.unique(few)) > 20
+    np.testing.assert_allclose(few, many, rtol=1e-9, atol=1e-9)
+
+
+def test_ten_different_customers_get_ten_different_predictions(spark):
+    customers = frame(spark, [(key, 90 - key, key, 10 * key, 200, 7 * key) for key in range(1, 11)], LABELLED_FEATURES)
+    model = fit_spend_model(customers, boosted_trees(trees=3, rate=0.05))
+    expected = {key: 7 * key for key in range(1, 11)}
+    assert by_key(predict_spend(model, customers), "predicted_spend") == pytest.approx(expected)
+
+
+def test_effects_are_the_average_gains_over_all_orders_of_the_features(spark, features, small):
+    model, rows = fit_spend_model(features, small), features.collect()
+    typical = {name: statistics.median_low(row[name] for row in rows) for name in FEATURES}
+    explained = {row.customer_id: row for row in explain_predictions(model, features).collect()}
+    for name in FEATURES:
+        assert {row[f"{name}_effect"] for row in explained.values() if row[name] == typical[name]} == {0}
+
+    steps = list(product(rows[::60], permutations(FEATURES), range(len(FEATURES) + 1)))
+    mixtures = [
+        typical | {name: row[name] for name in order[:given]} | {"customer_id": number}
+        for number, (row, order, given) in enumerate(steps)
+    ]
+    scores = by_key(raw_scores(model, frame(spark, mixtures, SNAPSHOT), "score"), "score")
+    expected = defaultdict(float)
+    for number, (row, order, given) in enumerate(steps):
+        if given:
+            expected[row.customer_id, f"{order[given - 1]}_effect"] += (scores[number] - scores[number - 1]) / 24
+        if given in (0, len(FEATURES)):
+            expected[row.customer_id, "raw_prediction" if given else "base_prediction"] = scores[number]
+    assert {(key, name): explained[key][name] for key, name in expected} == pytest.approx(expected)
 
 
 def test_bins_hold_equally_many_customers(spark):
@@ -117,8 +182,9 @@ def test_the_curve_equals_training_shorter_models(features):
     assert [row.trees for row in curve.values() if row.is_best] == [min(curve, key=lambda n: curve[n].test_rmse)]
 
 
-def test_the_curve_of_a_pooled_model_ends_at_its_own_error(features, small):
-    model = fit_spend_model(features, small, pool_above=0)
+def test_the_curve_of_a_loaded_model_ends_at_its_own_error(features, small, folder):
+    fit_spend_model(features, small).save(folder)
+    model = PipelineModel.load(folder)
     scored = predict_spend(model, features).withColumn("is_test", F.lit(False))
     metrics = regression_metrics(scored).first()
     (last,) = boosting_curve(HoldoutFit(model, scored, metrics.customers, metrics)).collect()
@@ -161,7 +227,7 @@ def test_a_label_period_with_only_newcomers_is_not_empty(spark, small):
     assert by_key(forecast(lines, ForecastRequest(CUTOFF, 1), small), "predicted_spend") == {1: 0, 2: 0}
 
 
-@pytest.mark.parametrize(("as_of", "months"), [(date(2011, 12, 2), 3), (CUTOFF, 0), (CUTOFF, 13)])
+@pytest.mark.parametrize(("as_of", "months"), [(date(2011, 12, 2), 3), (date.min, 3), (CUTOFF, 0), (CUTOFF, 13)])
 def test_the_page_takes_only_dates_in_the_data_and_horizons_up_to_a_year(spark, as_of, months):
     with pytest.raises(InvalidRequest):
         forecast_page(clean_lines(frame(spark, SMALL_LEDGER)), as_of, months)
