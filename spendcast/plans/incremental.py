@@ -31,7 +31,7 @@ from spendcast.schemas import (
     struct,
 )
 from spendcast.sources.batches import BatchFolder, Table, Write
-from spendcast.sources.folders import pin_settings
+from spendcast.sources.folders import first_choice, pin_settings
 
 LEDGER = "ledger"
 
@@ -82,19 +82,21 @@ class LineStore(BatchFolder):
         write(self.LINES, clean_lines(rows).withColumn("invoice_month", invoice_month()))
 
 
-class FeatureStore(BatchFolder):
+class CustomerStore(BatchFolder):
     """Customer features that equal a rebuild from all raw lines taken so far.
 
     With a ``cutoff`` and an ``end`` they are labelled features; without, every line counts and they stay current.
 
     Times and amounts merge by minimum, maximum and sum. Frequency does not, because an invoice can come in pieces, so
-    each batch's invoices are stored too, one row each; a customer's invoices are never gathered in one place. Buyers
-    who are new since the cutoff are tracked as well, since a late line may yet show that they were known before it.
+    a subclass must remember the invoices it has seen. Buyers who are new since the cutoff are tracked as well, since a
+    late line may yet show that they were known before it.
     """
 
-    _TOTALS = struct(customer_id=LONG, first_ts=TIME, last_ts=TIME, monetary=MONEY, target_spend=MONEY)
-    INVOICES = Table("invoices", struct(_TOTALS, invoice=TEXT))
-    CUSTOMERS = Table("customers", struct(_TOTALS, frequency=LONG), key=("customer_id",))
+    CUSTOMERS = Table(
+        "customers",
+        struct(customer_id=LONG, first_ts=TIME, last_ts=TIME, monetary=MONEY, target_spend=MONEY, frequency=LONG),
+        key=("customer_id",),
+    )
 
     def __init__(self, spark: SparkSession, folder: str, cutoff: date = date.max, end: date = date.max) -> None:
         require_in_order(cutoff, end)
@@ -120,13 +122,35 @@ class FeatureStore(BatchFolder):
         compared = self.features().join(before, "customer_id", "left")
         return compared.select(*LABELLED_FEATURES.names, kind.alias("change_kind"))
 
+    def _add_totals(self, parts: DataFrame, write: Write) -> None:
+        """Merge stored partial totals, in whose ``frequency`` only unseen invoices count, into the customers' rows."""
+        stored = self.read(self.CUSTOMERS, matching=parts.select("customer_id").distinct())
+        write(self.CUSTOMERS, customer_totals(stack(stored, parts)))
+
+
+class FeatureStore(CustomerStore):
+    """Customer features from a ledger and later deliveries of raw lines.
+
+    Every pair of customer and invoice is stored once, in buckets that a delivery is compared with in place; a
+    customer's invoices are never gathered in one task. A new store takes one bucket per core unless told otherwise.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, cutoff: date = date.max, end: date = date.max, buckets: int = 0
+    ) -> None:
+        super().__init__(spark, folder, cutoff, end)
+        buckets = first_choice(spark, folder, "buckets", buckets or spark.sparkContext.defaultParallelism)
+        self.invoices = Table("invoices", struct(customer_id=LONG, invoice=TEXT), buckets=buckets)
+
+    def unseen(self, invoices: DataFrame) -> DataFrame:
+        """Those of the pairs of ``customer_id`` and ``invoice`` that no batch has had."""
+        return invoices.join(self.read(self.invoices, matching=invoices), invoices.columns, "left_anti")
+
     def _take_in(self, rows: DataFrame, write: Write) -> None:
-        arrived = write(self.INVOICES, invoice_totals(clean_lines(rows), self._cutoff, self._end))
+        arrived = self._hold(invoice_totals(clean_lines(rows), self._cutoff, self._end))
         invoices = arrived.select("customer_id", "invoice").where(F.col("invoice").isNotNull())
-        unseen = invoices.join(self.read(self.INVOICES, matching=invoices), invoices.columns, "left_anti")
-
-        stored = self.read(self.CUSTOMERS, matching=arrived.select("customer_id").distinct())
-        write(self.CUSTOMERS, customer_totals(stack(stored, arrived, unseen.withColumn("frequency", F.lit(1)))))
+        unseen = write(self.invoices, self.unseen(invoices))
+        self._add_totals(stack(arrived, unseen.withColumn("frequency", F.lit(1))), write)
 
 
 class ScoreStore(BatchFolder):

@@ -10,6 +10,7 @@ from spendcast.schemas import FEATURES
 from spendcast.sources.batches import BatchFolder
 from spendcast.sources.tables import read_table, stream_table
 from spendcast.streaming.exports import ingested_lines, start_export_ingest
+from spendcast.streaming.features import LiveFeatures
 from spendcast.streaming.lapses import LapseAlerts
 from spendcast.streaming.revenue import DailyRevenue, SegmentActuals
 from spendcast.streaming.sinks import stream_into
@@ -48,8 +49,8 @@ def stream_ingest_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_rfm_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's features as of 2011-12-01, kept current from the stream of invoice lines."""
-    store = FeatureStore(spark, scratch_folder(spark, "feature-stream"), LABEL_END, LABEL_END)
-    stream_into(store, stream_table(spark, data_dir, "invoice_lines")).awaitTermination()
+    store = LiveFeatures(spark, scratch_folder(spark, "feature-stream"), LABEL_END, LABEL_END)
+    store.follow(stream_table(spark, data_dir, "invoice_lines")).awaitTermination()
     return store.features().select("customer_id", "first_ts", "last_ts", *FEATURES)
 
 

@@ -18,20 +18,28 @@ from pyspark.sql.types import StructType
 from spendcast.runtime import log
 from spendcast.schemas import LONG, struct
 from spendcast.sources.folders import Folder
-from spendcast.sources.tables import store_parquet, store_partitioned
+from spendcast.sources.tables import read_bucketed, store_bucketed, store_parquet, store_partitioned
 
-# A keyed table is written in full at every so many batches, which bounds the versions that a key can have.
+# Keyed and bucketed tables are written in full at every so many batches, which bounds the folders that a reader opens.
 FULL_COPY_EVERY = 16
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table in a :class:`BatchFolder`. With a ``key``, a batch's rows replace earlier ones; without, they add up."""
+    """A table in a :class:`BatchFolder`. With a ``key``, a batch's rows replace earlier ones; without, they add up.
+
+    A table without a key can have ``buckets``, so that looking rows up in it never shuffles what is stored.
+    """
 
     name: str
     schema: StructType
     key: tuple[str, ...] = ()
     partition_by: str | None = None
+    buckets: int = 0
+
+    def last_full_copy(self, number: int) -> int:
+        """The latest batch up to ``number`` whose folder holds all rows so far."""
+        return number // FULL_COPY_EVERY * FULL_COPY_EVERY if self.key or self.buckets else 0
 
 
 # Stores a batch's rows for one table and returns those rows, read from storage.
@@ -69,7 +77,7 @@ class BatchFolder(ABC):
         table must be key columns. If that frame is small, the stored rows are scanned but not shuffled.
         """
         count = len(self._applied) if through is None else self._applied.index(through) + 1
-        first = max(count - 1, 0) // FULL_COPY_EVERY * FULL_COPY_EVERY if table.key else 0
+        first = table.last_full_copy(max(count - 1, 0))
         rows = self._scan(table, range(first, count))
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi")
@@ -101,14 +109,17 @@ class BatchFolder(ABC):
         rows, path = rows.to(table.schema), f"{self.folder}/{table.name}/batch={number}"
 
         def store(contents: DataFrame) -> DataFrame:
+            if table.buckets:
+                return store_bucketed(contents, path, table.buckets)
             if table.partition_by:
                 return store_partitioned(contents, path, table.partition_by)
             return store_parquet(contents, path)
 
-        if not (table.key and number and number % FULL_COPY_EVERY == 0):
+        if not 0 < number == table.last_full_copy(number):
             return store(rows)
         changes = store_parquet(rows, f"{self.folder}/incoming-{table.name}")
-        store(changes.unionByName(self.read(table).join(changes, list(table.key), "left_anti")))
+        earlier = self.read(table)
+        store(changes.unionByName(earlier.join(changes, list(table.key), "left_anti") if table.key else earlier))
         return changes
 
     def _scan(self, table: Table, numbers: range) -> DataFrame:
@@ -117,5 +128,8 @@ class BatchFolder(ABC):
             nothing = self._spark.range(0).where(F.lit(False))
             return nothing.select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
         root = f"{self.folder}/{table.name}"
+        if table.buckets:
+            pattern = f"{root}/batch={{{','.join(map(str, numbers))}}}"
+            return read_bucketed(self._spark, pattern, table.schema, table.buckets)
         reader = self._spark.read.schema(schema).option("basePath", root)
         return reader.parquet(*(f"{root}/batch={number}" for number in numbers))

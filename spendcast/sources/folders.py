@@ -59,3 +59,11 @@ def pin_settings(spark: SparkSession, folder: str, **settings: object) -> None:
         notes.mark(wanted)
     elif pinned != [wanted]:
         raise SettingsConflict(f"{folder} was built with {pinned[0]} and cannot be continued with {wanted}")
+
+
+def first_choice(spark: SparkSession, folder: str, name: str, proposed: int) -> int:
+    """The number that was chosen for ``name`` when ``folder`` was first used, which is ``proposed`` if that is now."""
+    notes = Folder(spark, f"{folder}/_{name}")
+    if not notes.markers():
+        notes.mark(str(proposed))
+    return int(notes.markers()[0])

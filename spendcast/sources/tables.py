@@ -1,5 +1,9 @@
 """Parquet tables, as batches and as streams, always with a declared schema."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -30,6 +34,27 @@ def store_partitioned(frame: DataFrame, path: str, column: str) -> DataFrame:
     return store_parquet(frame.hint("rebalance", column), path, column)
 
 
+def store_bucketed(frame: DataFrame, path: str, buckets: int) -> DataFrame:
+    """:func:`store_parquet` in one sorted file per bucket of all columns."""
+    spark, columns = frame.sparkSession, frame.columns
+    require_replaceable(spark, path)
+    writer = frame.repartition(buckets, *columns).write.bucketBy(buckets, *columns).sortBy(*columns)
+    with _passing_table(spark) as name:
+        writer.saveAsTable(name, "parquet", "overwrite", path=Folder(spark, path).uri)
+    return read_parquet(spark, path, frame.schema)
+
+
+def read_bucketed(spark: SparkSession, pattern: str, schema: StructType, buckets: int) -> DataFrame:
+    """The :func:`store_bucketed` folders that match ``pattern`` as one table, which joins need not shuffle."""
+    with _passing_table(spark) as name:
+        spark.sql(
+            f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet "
+            f"CLUSTERED BY ({', '.join(schema.names)}) INTO {buckets} BUCKETS LOCATION {{location}}",
+            location=Folder(spark, pattern).uri,
+        )
+        return spark.table(name)
+
+
 def stream_parquet(
     spark: SparkSession, path: str, schema: StructType, batch_bytes: int = STREAM_BATCH_BYTES
 ) -> DataFrame:
@@ -41,6 +66,15 @@ def stream_parquet(
     return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
 
 
+def stored_bytes(frame: DataFrame) -> int | None:
+    """The size of the files behind ``frame``, from their listing alone; None unless it reads nothing but files."""
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    sources = [leaves.apply(number) for number in range(leaves.size())]
+    if len(frame._jdf.inputFiles()) and all(source.nodeName() == "LogicalRelation" for source in sources):
+        return sum(source.relation().sizeInBytes() for source in sources)
+    return None
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The input table ``<data_dir>/<name>.parquet``, a file or a folder of files."""
     return read_parquet(spark, f"{data_dir}/{name}.parquet", INPUT_TABLES[name])
@@ -49,3 +83,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """:func:`read_table` as a stream."""
     return stream_parquet(spark, f"{data_dir}/{name}.parquet", INPUT_TABLES[name])
+
+
+@contextmanager
+def _passing_table(spark: SparkSession) -> Iterator[str]:
+    """Spark knows buckets only through its catalog. The entry is for an external table, so its files outlive it."""
+    name = f"spendcast_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")

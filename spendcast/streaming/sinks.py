@@ -1,12 +1,33 @@
 """Running a stream into a store so that a stop at any point neither loses nor doubles a row."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from spendcast.sources.batches import BatchFolder
 
+_ROCKSDB_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started within keep their state in RocksDB rather than on the heap, unless the session says otherwise."""
+    unset = {name: value for name, value in _ROCKSDB_SETTINGS.items() if spark.conf.get(name, None) is None}
+    for name, value in unset.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
 
 def stream_writer(stream: DataFrame, folder: str, interval: str | None) -> DataStreamWriter:
     """A writer that wakes every ``interval``, or without one works off what has arrived and stops.

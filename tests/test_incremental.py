@@ -1,4 +1,5 @@
 import math
+import re
 from datetime import date
 
 import pytest
@@ -72,9 +73,32 @@ def test_merged_features_equal_a_rebuild_despite_a_stop(spark, folder):
 def test_a_small_batch_writes_few_files_however_many_shuffle_partitions_there_are(spark, folder):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "500")
-    store = FeatureStore(session, folder, CUTOFF, END)
+    store = FeatureStore(session, folder, CUTOFF, END, buckets=1)
     store.apply("ledger", frame(session, messy_lines(300)))
-    assert [len(store.read(table).inputFiles()) for table in (store.INVOICES, store.CUSTOMERS)] == [1, 1]
+    assert [len(store.read(table).inputFiles()) for table in (store.invoices, store.CUSTOMERS)] == [1, 1]
+
+
+def test_many_deliveries_neither_shuffle_nor_pile_up_the_stored_invoices(spark, tmp_path):
+    session, rows, folder = spark.newSession(), messy_lines(1050), str(tmp_path / "it's here")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    store = FeatureStore(session, folder, CUTOFF, END, buckets=3)
+    for number in range(21):
+        name, delivery = f"part-{number}", frame(session, rows[number::21])
+        if number == batches.FULL_COPY_EVERY:
+            with stopping("before"), pytest.raises(InterruptedError):
+                store.apply(name, delivery)
+            store = FeatureStore(session, folder, CUTOFF, END)
+        assert store.apply(name, delivery) and not store.apply(name, delivery)
+        assert len(store.read(store.invoices).inputFiles()) <= 3 * (number % batches.FULL_COPY_EVERY + 1)
+    merged = store.features().select(*LABELLED_FEATURES.names)
+    assert_same_rows(merged, brute_force.labelled_features(rows, CUTOFF, END))
+
+    unseen = store.unseen(frame(session, [(7, "1"), (7, "new")], store.invoices.schema))
+    assert_same_rows(unseen, [(7, "new")])
+    plan = unseen._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "Bucketed: true" in plan and "Broadcast" not in plan
+    assert re.search(r"Sort .*\n.*Filter .*\n.*ColumnarToRow.*\n.*FileScan parquet", plan)
+    assert session.catalog.listTables() == []
 
 
 def test_a_late_line_can_reveal_that_a_newcomer_was_known(spark, folder):

@@ -9,12 +9,12 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from spendcast.operators.segments import decile_segments
-from spendcast.plans.incremental import FeatureStore
 from spendcast.queries import inputs, updates_sql
-from spendcast.schemas import FEATURES, INPUT_TABLES, RAW_LINES
+from spendcast.schemas import FEATURES, INPUT_TABLES, LABELLED_FEATURES, RAW_LINES
 from spendcast.sources import batches
 from spendcast.sources.tables import stream_parquet
 from spendcast.streaming.exports import ingested_lines, quarantined_records, start_export_ingest
+from spendcast.streaming.features import LiveFeatures
 from spendcast.streaming.lapses import LapseAlerts
 from spendcast.streaming.revenue import DailyRevenue, SegmentActuals
 from spendcast.streaming.sinks import await_all, stream_into
@@ -63,11 +63,27 @@ def troubled_run(spark, tmp_path, monkeypatch):
 
 
 def test_customer_features(spark, folder, data_dir, troubled_run):
-    features = troubled_run(partial(FeatureStore, spark, folder, END, END)).features()
+    features = troubled_run(partial(LiveFeatures, spark, folder, END, END), LiveFeatures.follow).features()
     expected = run_sql(updates_sql.STREAM_RFM_STATE, data_dir)
     assert_same_rows(features.select("customer_id", "first_ts", "last_ts", *FEATURES), expected)
 
 
+def test_many_micro_batches_keep_each_invoice_once_in_the_state_store(spark, tmp_path, folder):
+    session, rows = spark.newSession(), messy_lines(1000)
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    inbox, store = Inbox(session, tmp_path / "inbox"), LiveFeatures(session, folder, CUTOFF, END)
+    for number in range(20):
+        inbox.deliver(rows[number::20])
+    (query := store.follow(inbox.stream)).awaitTermination()
+
+    expected = brute_force.labelled_features(rows, CUTOFF, END)
+    assert_same_rows(store.features().select(*LABELLED_FEATURES.names), expected)
+    (state,) = query.lastProgress.stateOperators
+    assert len(store.applied) == 20 and state.numRowsTotal == sum(frequency for _, _, frequency, *_ in expected)
+    assert "rocksdbGetCount" in state.customMetrics
+    assert "RocksDB" not in session.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
 def test_daily_revenue(spark, folder, data_dir, troubled_run):
     store = troubled_run(partial(DailyRevenue, spark, folder), DailyRevenue.follow)
     assert_same_rows(store.totals(), run_sql(updates_sql.STREAM_DAILY_REVENUE, data_dir))
