@@ -1,7 +1,7 @@
 """The ledger over time: lookback revenue, forecast feasibility, coverage and active customers.
 
-Lines are first reduced to one row per day or month. Whatever is then windowed or broadcast is bounded by the
-calendar, not by the size of the ledger.
+Lines are first reduced to one row per day or month. Whatever is then windowed is bounded by the calendar, not by
+the size of the ledger.
 """
 
 from datetime import date
@@ -51,7 +51,7 @@ def lookback_by_day(lines: DataFrame, months: int = LOOKBACK_MONTHS) -> DataFram
     history = daily_history(lines).drop("lines")
     at_start = history.toDF("lookback_start", "lines_at_start", "revenue_at_start")
     periods = history.withColumn("lookback_start", F.add_months("day", -months))
-    return periods.join(F.broadcast(at_start), "lookback_start", "left").select(
+    return periods.join(at_start, "lookback_start", "left").select(
         F.col("day").alias("as_of"),
         "lookback_start",
         (F.col("revenue_before") - F.coalesce("revenue_at_start", F.lit(0))).alias("lookback_revenue"),

@@ -29,8 +29,7 @@ def parse_requests(requests: DataFrame, default_date: date, default_horizon: int
 def check_requests(parsed: DataFrame, lines: DataFrame) -> DataFrame:
     """Add the clean lines that each parsed request would train on, and a ``status`` that says whether it can run.
 
-    The ledger is scanned once however many requests there are; each request looks up two days in its history,
-    which is broadcast because it has one row per calendar day.
+    The ledger is scanned once however many requests there are; each request looks up two days in its history.
     """
     history = daily_history(lines)
     first_day, last_day, all_lines = history.agg(
@@ -41,7 +40,7 @@ def check_requests(parsed: DataFrame, lines: DataFrame) -> DataFrame:
     looked_up = parsed
     for name in ("as_of", "train_cutoff"):
         calendar = history.select(F.col("day").alias(name), F.col("lines_before").alias(f"before_{name}"))
-        looked_up = looked_up.join(F.broadcast(calendar), name, "left")
+        looked_up = looked_up.join(calendar, name, "left")
 
     def lines_before(name: str) -> Column:
         return F.when(F.col(name) > last_day, all_lines).otherwise(F.coalesce(f"before_{name}", F.lit(0)))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from spendcast.errors import InvalidRequest
 from spendcast.functions.dates import as_datetime, instant, require_in_order, shift_months
-from spendcast.functions.lines import sold_before
+from spendcast.functions.lines import sold_before, sold_between
 from spendcast.functions.numbers import total
 from spendcast.operators.features import known_customers, with_elapsed_days
 
@@ -79,6 +79,23 @@ def feature_snapshots(lines: DataFrame, snapshots: Iterable[Snapshot]) -> DataFr
     return with_elapsed_days(known_customers(totals), F.col("snapshot.cutoff"))
 
 
+def spend_snapshot(lines: DataFrame, snapshot: Snapshot) -> DataFrame:
+    """One snapshot without ``frequency``. As invoices need not be told apart, it takes a single small shuffle."""
+    observed = sold_before(snapshot.cutoff)
+    totals = (
+        lines.where(sold_before(snapshot.label_end))
+        .groupBy("customer_id")
+        .agg(
+            F.min(F.when(observed, F.col("invoice_ts"))).alias("first_ts"),
+            F.max(F.when(observed, F.col("invoice_ts"))).alias("last_ts"),
+            total("revenue", where=observed).alias("monetary"),
+            total("revenue", where=sold_between(snapshot.lookback_start, snapshot.cutoff)).alias("previous_spend"),
+            total("revenue", where=~observed).alias("target_spend"),
+        )
+    )
+    return with_elapsed_days(known_customers(totals), instant(snapshot.cutoff))
+
+
 def _slice_number(moment: Column, edges: Sequence[date]) -> Column:
     """The position of the first of the ascending ``edges`` that lies after ``moment``."""
     number = F.when(moment < instant(edges[0]), 0)

@@ -43,7 +43,8 @@ def backfill_features(lines: DataFrame, path: str, cutoffs: Sequence[date], labe
     """
     snapshots = feature_snapshots(lines, [Snapshot.at(cutoff, label_months=label_months) for cutoff in cutoffs])
     rows = snapshots.select(F.col("snapshot.cutoff").cast(DAY).alias("cutoff"), *LABELLED_FEATURES.names)
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("cutoff").parquet(path)
+    writer = rows.hint("rebalance", "cutoff").write.partitionBy("cutoff")
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
 
     # A dynamic overwrite skips partitions that get no rows, which would leave their old rows standing.
     for cutoff in takewhile(lambda day: lines.where(sold_before(day)).isEmpty(), sorted(cutoffs)):

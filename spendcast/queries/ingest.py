@@ -9,7 +9,7 @@ from spendcast.queries.inputs import CUTOFF, ledger
 from spendcast.runtime import scratch_folder
 from spendcast.sources.exports import parse_records
 from spendcast.sources.tables import read_table
-from spendcast.sources.workbooks import audit_workbooks, decode_workbooks
+from spendcast.sources.workbooks import YEARLY_SHEETS, audit_workbooks, decode_workbooks, sheet_overlap
 
 
 def workbook_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +23,12 @@ def clean_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingest_workbooks(workbooks, scratch_folder(spark, "workbooks")).lines
 
 
+def workbook_sheet_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that both yearly sheets of a workbook hold, with the revenue that stacking them counts twice."""
+    counts = dict(zip(YEARLY_SHEETS, ("rows_2009_2010", "rows_2010_2011"), strict=True))
+    return sheet_overlap(decode_workbooks(read_table(spark, data_dir, "workbooks")), counts)
+
+
 def read_transaction_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The web shop's CSV records as typed columns with a status; malformed ones are quarantined on the way."""
     parsed = parse_records(read_table(spark, data_dir, "export_records"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spendcast.operators import accuracy, campaigns, reports, sampling, segments, uploads
 from spendcast.operators.features import with_actual_spend
-from spendcast.operators.snapshots import Snapshot, feature_snapshots
+from spendcast.operators.snapshots import Snapshot, spend_snapshot
 from spendcast.queries.inputs import CUTOFF, LABEL_END, customers_at_cutoff, predictions, purchases, segmented_customers
 from spendcast.sources.tables import read_table
 
@@ -108,7 +108,7 @@ def decile_spend_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the predictions for known customers beat repeating the last six months or the lifetime run rate."""
-    known = feature_snapshots(purchases(spark, data_dir), [Snapshot.at(CUTOFF, lookback_months=6, label_months=6)])
+    known = spend_snapshot(purchases(spark, data_dir), Snapshot.at(CUTOFF, lookback_months=6, label_months=6))
     scored = known.join(segments.scored_only(predictions(spark, data_dir)), "customer_id")
     return accuracy.against_baselines(scored, F.lit((LABEL_END - CUTOFF).days))
 

@@ -1,7 +1,7 @@
 """Invoice lines that arrive as xlsx workbooks. Tasks pull out the cells; typing and all the rest is Spark SQL."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from spendcast.functions.dates import from_serial_days
-from spendcast.functions.lines import is_clean
+from spendcast.functions.lines import is_clean, line_amount
 from spendcast.functions.numbers import total
 from spendcast.operators.cleaning import conform_lines
-from spendcast.schemas import DOUBLE, LINE_HEADERS, RAW_LINES, TEXT
+from spendcast.schemas import DOUBLE, LINE_HEADERS, MONEY, RAW_LINES, TEXT
 from spendcast.sources import xlsx
+from spendcast.sources.tables import stored_bytes
 
 # The sheets of a workbook that hold invoice lines.
 YEARLY_SHEETS = ("Year 2009-2010", "Year 2010-2011")
@@ -34,7 +35,7 @@ def read_workbook_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def decode_workbooks(workbooks: DataFrame, sheets: Sequence[str] = YEARLY_SHEETS) -> DataFrame:
-    """Open every workbook once, giving a row with its ``file_name`` and ``status``, and a row for each of its lines.
+    """Open every workbook once, for a row with its ``file_name`` and ``status``, and one for each line of a ``sheet``.
 
     A workbook that is ``unreadable`` or has a ``missing_sheet`` gives no lines. Columns are found by their header in
     each sheet. Absent cells and columns are null, as is text or an unfit number where a number or date belongs.
@@ -72,13 +73,30 @@ def audit_workbooks(decoded: DataFrame) -> DataFrame:
     )
 
 
+def sheet_overlap(decoded: DataFrame, sheets: Mapping[str, str]) -> DataFrame:
+    """The distinct lines that a workbook has on both of two sheets, which stacking the sheets counts twice.
+
+    ``sheets`` maps each sheet to the column that counts the line's copies on it. ``doubled_revenue`` is the clean
+    revenue of as many copies as both have. The country is not compared, because some sheets lack it.
+    """
+    line = [name for name in RAW_LINES.names if name != "country"]
+    on_sheet = {column: F.col("sheet") == sheet for sheet, column in sheets.items()}
+    revenues = (total(line_amount(), where=is_there & is_clean()) for is_there in on_sheet.values())
+    copies = decoded.groupBy("workbook_id", *line).agg(
+        *(F.count_if(is_there).alias(column) for column, is_there in on_sheet.items()),
+        F.least(*revenues).cast(MONEY).alias("doubled_revenue"),
+    )
+    return copies.where(F.least(*on_sheet) > 0)
+
+
 def _deal_out(workbooks: DataFrame) -> DataFrame:
     """Spread the files over tasks, sharing any that outweighs a task's fair load between several.
 
-    Decoding a file costs far more than moving it, so this pays however the files were stored.
+    Decoding a file costs far more than moving it, so this pays however the files were stored. Workbooks are
+    compressed already, so the size of what holds them tells their total without reading them.
     """
     size = F.length("content")
-    (all_bytes,) = workbooks.agg(total(size)).first()
+    all_bytes = stored_bytes(workbooks) or workbooks.agg(total(size)).first()[0]
     tasks = max(workbooks.sparkSession.sparkContext.defaultParallelism, math.ceil(all_bytes / BYTES_PER_TASK))
     fair_load = all_bytes // tasks + 1
     files = workbooks.select(

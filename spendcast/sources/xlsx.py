@@ -47,7 +47,7 @@ class SheetDecoder:
     @property
     def schema(self) -> pa.Schema:
         """The columns of the decoded rows; all cells are text."""
-        texts = [(name, pa.string()) for name in ("file_name", "status", *self.headers)]
+        texts = [(name, pa.string()) for name in ("file_name", "status", "sheet", *self.headers)]
         return pa.schema([("workbook_id", pa.int64()), ("day_offset", pa.int32()), *texts])
 
     def __call__(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,7 +99,7 @@ class SheetDecoder:
                 ]
                 for row in islice(rows, share, None, shares):
                     cells = _cells(row, strings)
-                    yield DAYS_TO_1904 * from_1904, None, None, *[render(cells.get(at)) for at, render in wanted]
+                    yield DAYS_TO_1904 * from_1904, None, None, name, *[render(cells.get(at)) for at, render in wanted]
 
 
 def _links(archive: zipfile.ZipFile, part: str) -> dict[str, str]:

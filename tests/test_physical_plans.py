@@ -12,6 +12,7 @@ from spendcast.operators.snapshots import Snapshot, feature_snapshots
 from spendcast.queries import all_queries, inputs
 from spendcast.sources.exports import parse_records, well_formed
 from spendcast.sources.tables import read_table
+from spendcast.sources.workbooks import audit_workbooks, decode_workbooks, read_workbook_files
 
 
 @pytest.fixture
@@ -52,6 +53,28 @@ def test_more_snapshots_add_no_scan_and_no_shuffle(spark, data_dir, plan_of):
         assert (steps(plan, "Scan"), steps(plan, "Exchange")) == (1, 3)
 
 
+def test_comparing_with_baselines_does_not_double_the_lines(spark, data_dir, plan_of):
+    plan = plan_of(all_queries()["baseline_comparison"](spark, data_dir))
+    assert steps(plan, "Generate") == 0 and len(re.findall(r"hashpartitioning\(customer_id", plan)) <= 2
+
+
+@pytest.mark.parametrize("name", ["lookback_revenue_by_day", "forecast_request_checks"])
+def test_no_calendar_is_broadcast_unchecked(spark, data_dir, plan_of, name):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert "Broadcast" not in plan_of(all_queries()[name](session, data_dir))
+
+
+def test_workbook_contents_are_read_once(spark, data_dir, tmp_path, plan_of):
+    (tmp_path / "a.xlsx").write_bytes(b"not a workbook")
+    sources = [read_table(spark, data_dir, "workbooks"), read_workbook_files(spark, str(tmp_path))]
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "planning")
+    plans = [plan_of(audit_workbooks(decode_workbooks(workbooks))) for workbooks in sources]
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert spark.sparkContext.statusTracker().getJobIdsForGroup("planning") == []
+    assert [steps(plan, "Scan") for plan in plans] == [1, 1]
+
+
 def test_a_record_is_split_once_however_many_filters_follow(spark, data_dir, plan_of):
     plan = plan_of(clean_lines(well_formed(parse_records(read_table(spark, data_dir, "export_records")))))
     assert plan.count("regexp_extract_all") == 1 and "Python" not in plan

@@ -17,6 +17,7 @@ from spendcast.sources.workbooks import (
     audit_workbooks,
     decode_workbooks,
     read_workbook_files,
+    sheet_overlap,
     workbook_lines,
 )
 from tests import brute_force
@@ -115,6 +116,23 @@ def test_a_workbook_counts_whole_or_not_at_all(spark):
     assert workbook_lines(decoded).count() == 17
 
 
+def test_lines_on_both_sheets(spark):
+    when = datetime(2010, 12, 1, 9)
+    sale, refund = line(1, when, None, 2, "1.5", country="X"), line(1, when, "C1")
+    blank = line(None, None, "2", None, None)
+    first = sheet_of([sale] * 3 + [refund, blank, line(1, when, "3", description="a")])
+    second = sheet_of([sale, sale | {"country": None}, refund, blank, line(1, when, "3", description="A")])
+    books = table(spark, workbook({FIRST: first, SECOND: second}), workbook({FIRST: sheet_of([]), SECOND: first}), b"")
+    assert_same_rows(
+        sheet_overlap(decode_workbooks(books), {FIRST: "earlier", SECOND: "later"}),
+        [
+            (0, None, None, None, 2, when, Decimal("1.5"), 1, 3, 2, 6),
+            (0, "C1", None, None, 1, when, 1, 1, 1, 1, 0),
+            (0, "2", *[None] * 6, 1, 1, 0),
+        ],
+    )
+
+
 def test_ingest_stores_lines_sets_files_aside_and_reports(spark, tmp_path, folder):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
