@@ -10,9 +10,9 @@ from spendcast.functions.dates import instant, month_of
 from spendcast.functions.lines import invoice_month, sold_between
 from spendcast.operators.cleaning import clean_lines, cleaning_summary, rejected_lines
 from spendcast.runtime import log, report
-from spendcast.schemas import CLEAN_LINES, MONTHLY_LINES
+from spendcast.schemas import CLEAN_LINES, MONTHLY_LINES, TEXT, struct
 from spendcast.sources import exports
-from spendcast.sources.csv_files import store_csv, write_csv
+from spendcast.sources.csv_files import read_csv, read_header, store_csv, write_csv
 from spendcast.sources.tables import read_parquet, store_parquet, store_partitioned
 from spendcast.sources.workbooks import decode_workbooks, unusable_workbooks, workbook_lines
 
@@ -69,6 +69,18 @@ def hand_off_clean_lines(raw: DataFrame, path: str) -> DataFrame:
     return store_csv(clean_lines(raw), path, CLEAN_LINES, free_text=True)
 
 
+def is_clean_csv(spark: SparkSession, path: str) -> bool:
+    """Whether the CSV files at ``path`` are clean lines that this library wrote, rather than a shop's export."""
+    return set(CLEAN_LINES.names) <= set(read_header(spark, path))
+
+
+def read_clean_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The clean lines that :func:`hand_off_clean_lines` or :func:`ingest_workbooks` wrote, without further columns."""
+    types = {field.name: field.dataType for field in CLEAN_LINES}
+    schema = struct(**{name: types.get(name, TEXT) for name in read_header(spark, path)})
+    return read_csv(spark, path, schema, free_text=True).select(*CLEAN_LINES.names)
+
+
 def quarantine_rejected_lines(raw: DataFrame, path: str) -> DataFrame:
     """Store every line that cleaning drops, partitioned by the rule that drops it."""
     return store_partitioned(rejected_lines(raw), path, "outcome")

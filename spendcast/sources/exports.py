@@ -1,7 +1,8 @@
 """Invoice lines that arrive as CSV from outside, where any record may be malformed.
 
 Parsing uses built-in expressions only, so it stays in the JVM and works on streams. Each record gets a ``status``:
-``field_count`` if it has too few or too many fields, ``bad_value`` if a field does not fit its type, else ``ok``.
+``field_count`` if it has too few or too many fields, ``bad_value`` if a field does not fit its type, else ``ok``. In a
+whole file, a record can also be a ``runaway``: a quote that was not closed has made the records after it part of it.
 """
 
 from collections.abc import Sequence
@@ -17,7 +18,7 @@ from spendcast.operators.frames import evaluate_once
 from spendcast.schemas import LINE_HEADERS, RAW_LINES, TEXT, struct
 from spendcast.sources.csv_files import DIALECT
 
-OK, FIELD_COUNT, BAD_VALUE = "ok", "field_count", "bad_value"
+OK, FIELD_COUNT, BAD_VALUE, RUNAWAY = "ok", "field_count", "bad_value", "runaway"
 HEADER = ",".join(LINE_HEADERS.values())
 
 # How the typed fields must be written.
@@ -36,6 +37,11 @@ _MISSING_NUMBER = "NaN"
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf',((?:"{_INSIDE_QUOTES}"?)?+[^,]*+)'
 _QUOTES = rf'\A"({_INSIDE_QUOTES})"?'
+# A record that is still inside quotes at the end of its file, more than a line after they were opened.
+_OPEN_TO_THE_END = rf'\A(?:(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+,)*+"(?=[^\n]*+\s++\S){_INSIDE_QUOTES}\z'
+# A field of several lines that has another record's time field in it, so that some later quote closed it.
+_HOLDS_A_RECORD = rf'(?s)\A(?=[^\n]*+\n).*?[,\n]"*+{_LAYOUTS["invoice_ts"]}"*+[,\r\n]'
+_RUNAWAY_ADVICE = "an unclosed quote has swallowed later records; mend the file, or read it with one record per line"
 
 
 def parse_records(records: DataFrame) -> DataFrame:
@@ -57,7 +63,8 @@ def read_export_files(spark: SparkSession, path: str, *, free_text: bool = True)
     """Read whole CSV files into the shape that :func:`parse_records` gives; only malformed records keep their text.
 
     All files must share one header, which may order the columns freely and name others as well. With ``free_text``,
-    fields may hold line ends, which are read as line feeds. Without it, a large file is split over many tasks.
+    fields may hold line ends, which are read as line feeds. Without it, a large file is split over many tasks, and an
+    unclosed quote spoils only its own line.
     """
     options = {**DIALECT, "multiLine": free_text, "enforceSchema": False, "columnNameOfCorruptRecord": "_malformed"}
     headers = spark.read.options(**options).csv(path).columns
@@ -72,13 +79,23 @@ def read_export_files(spark: SparkSession, path: str, *, free_text: bool = True)
     texts = {name: F.col(header) for name, header in LINE_HEADERS.items()} | {"complete": F.col("_malformed").isNull()}
     parsed = _typed(evaluate_once(files, [], origin | texts), list(origin))
     as_written = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-    text = F.when(F.col("status") == BAD_VALUE, F.to_csv("fields", as_written)).otherwise(F.col("csv_text"))
-    return parsed.withColumn("csv_text", text).drop("fields")
+    text = F.coalesce("csv_text", F.when(F.col("status") != OK, F.to_csv("fields", as_written)))
+    fields = (F.col("fields")[header] for header in headers)
+    swallowed = reduce(or_, (field.contains("\n") & field.rlike(_HOLDS_A_RECORD) for field in fields))
+    status = F.when(swallowed | F.col("csv_text").rlike(_OPEN_TO_THE_END), RUNAWAY).otherwise(F.col("status"))
+    return parsed.withColumn("status", status).withColumn("csv_text", text).drop("fields")
+
+
+def require_no_runaway(parsed: DataFrame) -> None:
+    """Refuse files in which records were lost to an unclosed quote, naming one of them."""
+    if runaway := parsed.where(F.col("status") == RUNAWAY).select("file_name").first():
+        raise InvalidRequest(f"{runaway.file_name}: {_RUNAWAY_ADVICE}")
 
 
 def well_formed(parsed: DataFrame) -> DataFrame:
-    """The parsed records that are raw invoice lines."""
-    return parsed.where(F.col("status") == OK).drop("status", "file_name", "csv_text")
+    """The parsed records that are raw invoice lines. Reading them fails if some were lost to an unclosed quote."""
+    is_line = F.when(F.col("status") == RUNAWAY, F.raise_error(_RUNAWAY_ADVICE)).otherwise(F.col("status") == OK)
+    return parsed.where(is_line).drop("status", "file_name", "csv_text")
 
 
 def malformed(parsed: DataFrame) -> DataFrame:
