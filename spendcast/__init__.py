@@ -14,7 +14,8 @@ from spendcast.operators.segments import decile_segments, percentile_segments
 from spendcast.plans.batch_run import Run, run_batch
 from spendcast.plans.forecasting import forecast_page, run_forecast
 from spendcast.plans.publishing import publish
-from spendcast.sources.serving import CatalogTable, DatabaseTable
+from spendcast.sources.databases import DatabaseTable
+from spendcast.sources.serving import CatalogTable
 
 __all__ = [
     "CatalogTable",

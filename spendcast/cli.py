@@ -13,13 +13,15 @@ from spendcast.errors import SpendcastError
 from spendcast.functions.dates import month_starts, shift_months
 from spendcast.operators.cleaning import clean_lines, cleaning_summary
 from spendcast.operators.features import rfm_snapshot
-from spendcast.plans import batch_run, feature_files, forecasting, incremental, ingest, publishing, training
+from spendcast.plans import batch_run, csv_stages, feature_files, forecasting, incremental, ingest, publishing, training
+from spendcast.plans.republishing import PublishedPredictions
 from spendcast.queries import all_queries
 from spendcast.runtime import log, report, scratch_folder, session_builder
-from spendcast.schemas import INPUT_TABLES, LABELLED_FEATURES, PREDICTIONS, RAW_LINES
+from spendcast.schemas import INPUT_TABLES, RAW_LINES
 from spendcast.sources import exports
-from spendcast.sources.csv_files import read_csv
-from spendcast.sources.serving import CatalogTable, DatabaseTable, ServingTable
+from spendcast.sources.databases import DatabaseTable
+from spendcast.sources.folders import Folder
+from spendcast.sources.serving import CatalogTable, ServingTable
 from spendcast.sources.tables import read_parquet, store_parquet, stream_parquet
 from spendcast.sources.workbooks import (
     YEARLY_SHEETS,
@@ -28,6 +30,7 @@ from spendcast.sources.workbooks import (
     unusable_workbooks,
     workbook_lines,
 )
+from spendcast.streaming.features import LiveFeatures
 from spendcast.streaming.lapses import LapseAlerts
 from spendcast.streaming.revenue import DailyRevenue
 from spendcast.streaming.sinks import await_all, stream_into
@@ -63,9 +66,12 @@ def _batch(spark: SparkSession, args: Namespace) -> None:
 
 
 def _clean(spark: SparkSession, args: Namespace) -> None:
-    """Store the clean lines by month, and the dropped lines by reason."""
+    """Store the clean lines, by month or as CSV, and the dropped lines by reason."""
     raw = _raw_lines(spark, args)
-    ingest.store_clean_lines(raw, f"{args.folder}/clean_lines")
+    if args.csv:
+        csv_stages.clean_stage(raw, args.folder)
+    else:
+        ingest.store_clean_lines(raw, f"{args.folder}/clean_lines")
     ingest.quarantine_rejected_lines(raw, f"{args.folder}/rejected_lines")
     report("Cleaning", cleaning_summary(raw))
 
@@ -78,21 +84,20 @@ def _features(spark: SparkSession, args: Namespace) -> None:
 
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Train on the feature file and write the prediction file."""
-    features = read_csv(spark, f"{args.folder}/features", LABELLED_FEATURES)
-    result = training.write_prediction_file(features, f"{args.folder}/predictions")
+    result = csv_stages.model_stage(spark, args.folder)
     if args.save_model:
         result.fit.model.save(args.save_model)
 
 
 def _score(spark: SparkSession, args: Namespace) -> None:
     """Score the customers known at a date with a saved model."""
-    snapshot = rfm_snapshot(clean_lines(_raw_lines(spark, args)), args.as_of)
+    snapshot = rfm_snapshot(_purchases_before(spark, args, args.as_of), args.as_of)
     training.score_snapshot(snapshot, args.model, f"{args.folder}/scores")
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Validate the prediction file and replace the serving table with it."""
-    publishing.publish(read_csv(spark, f"{args.folder}/predictions", PREDICTIONS), _serving_table(spark, args))
+    csv_stages.load_stage(spark, args.folder, _serving_table(spark, args))
 
 
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
@@ -104,14 +109,16 @@ def _dashboard(spark: SparkSession, args: Namespace) -> None:
 def _forecast(spark: SparkSession, args: Namespace) -> None:
     """Forecast every known customer's spend from a date, and name the customers to target."""
     job = forecasting.forecast_page if args.segments else forecasting.run_forecast
-    result = job(clean_lines(_raw_lines(spark, args)), args.as_of, args.months, args.top)
+    given = {name: value for name in ("as_of", "horizon_months", "top") if (value := getattr(args, name)) is not None}
+    result = job(clean_lines(_raw_lines(spark, args)), **given)
     if args.output:
         result.customers.write.parquet(args.output)
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Store labelled features for every month start in a range, replacing only those months."""
-    lines, cutoffs = clean_lines(_raw_lines(spark, args)), month_starts(args.first, args.last)
+    lines = _purchases_before(spark, args, shift_months(args.last, LABEL_MONTHS))
+    cutoffs = month_starts(args.first, args.last)
     store = feature_files.backfill_features(lines, f"{args.folder}/features_by_cutoff", cutoffs, LABEL_MONTHS)
     report("Stored snapshot", store.groupBy("cutoff").count().orderBy("cutoff"))
 
@@ -126,14 +133,22 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
     report("Since the ledger", store.changes_since(incremental.LEDGER).groupBy("change_kind").count())
 
 
+def _republish(spark: SparkSession, args: Namespace) -> None:
+    """Carry late deliveries through to the serving table; the ledger is read and learned from on the first run only."""
+    published = PublishedPredictions(spark, args.folder, args.cutoff, _label_end(args), _serving_table(spark, args))
+    if not published.is_started:
+        published.start(_raw_lines(spark, args))
+    published.take_in(read_parquet(spark, args.late, INPUT_TABLES["late_lines"]))
+
+
 def _follow(spark: SparkSession, args: Namespace) -> None:
     """Keep daily revenue, customer features and lapse alerts current from Parquet files of raw lines."""
     raw = stream_parquet(spark, args.lines, RAW_LINES)
     revenue = DailyRevenue(spark, f"{args.folder}/daily_revenue")
-    features = incremental.FeatureStore(spark, f"{args.folder}/current_features")
+    features = LiveFeatures(spark, f"{args.folder}/current_features")
     alerts = LapseAlerts(spark, f"{args.folder}/lapses", args.as_of)
     alerts.recheck()
-    await_all([revenue.follow(raw, args.every), *(stream_into(store, raw, args.every) for store in (features, alerts))])
+    await_all([revenue.follow(raw, args.every), features.follow(raw, args.every), stream_into(alerts, raw, args.every)])
     customers, absent = features.features(as_of=args.as_of), alerts.lapses().where("returned_ts IS NULL")
     log.info("As of %s: customers=%d, lapsed=%d", args.as_of, customers.count(), absent.count())
 
@@ -159,13 +174,23 @@ def _raw_lines(spark: SparkSession, args: Namespace, run: batch_run.Run | None =
         decoded = keep(lambda: decode_workbooks(read_workbook_files(spark, args.lines), args.sheets))
         report("Workbooks set aside", unusable_workbooks(decoded).groupBy("reason").count())
         return workbook_lines(decoded)
+    if args.format == "csv" and not (run and "decode" in run.finished_in) and ingest.is_clean_csv(spark, args.lines):
+        return ingest.read_clean_csv(spark, args.lines).select(*RAW_LINES.names)
     if args.format == "csv":
-        parsed = keep(lambda: exports.read_export_files(spark, args.lines))
+        parsed = keep(lambda: exports.read_export_files(spark, args.lines, free_text=not args.one_line_records))
+        exports.require_no_runaway(parsed)
         report("Records set aside", exports.malformed(parsed).groupBy("status").count())
         return exports.well_formed(parsed)
     return read_parquet(spark, args.lines, RAW_LINES)
 
 
+def _purchases_before(spark: SparkSession, args: Namespace, end: date) -> DataFrame:
+    """Clean lines for a job that needs none from ``end`` on. Of a table stored by month, later months are skipped."""
+    if any(name.startswith("invoice_month=") for name in Folder(spark, args.lines).names()):
+        return ingest.read_clean_lines(spark, args.lines, (date.min, end))
+    return clean_lines(_raw_lines(spark, args))
+
+
 def _serving_table(spark: SparkSession, args: Namespace) -> ServingTable:
     return DatabaseTable.from_settings(spark) if args.jdbc else CatalogTable(args.database, f"{args.folder}/serving")
 
@@ -180,6 +205,9 @@ def _parser() -> ArgumentParser:
     lines.add_argument("lines", help="file or folder of raw or clean invoice lines")
     lines.add_argument("--format", choices=("parquet", "csv", "xlsx"), default="parquet")
     lines.add_argument("--sheets", nargs="+", default=YEARLY_SHEETS, help="the sheets that hold lines")
+    lines.add_argument(
+        "--one-line-records", action="store_true", help="no CSV field holds a line break, so files can be split"
+    )
     folder.add_argument("folder", help="the job's working folder")
     cutoff.add_argument("--cutoff", required=True, help="features end and the label starts here", **day)
     target.add_argument("--database", default="spendcast", help="catalog database of the serving table")
@@ -195,7 +223,7 @@ def _parser() -> ArgumentParser:
         return added
 
     command(_batch, lines, folder, cutoff, target)
-    command(_clean, lines, folder)
+    command(_clean, lines, folder).add_argument("--csv", action="store_true", help="store headed CSV, not Parquet")
     command(_features, lines, folder, cutoff)
     command(_train, folder).add_argument("--save-model", metavar="PATH", help="a new path for the fitted model")
     command(_publish, folder, target)
@@ -206,9 +234,11 @@ def _parser() -> ArgumentParser:
     score.add_argument("--as-of", required=True, **day)
 
     forecast = command(_forecast, lines)
-    forecast.add_argument("--as-of", default=forecasting.DEFAULT_AS_OF, **day)
-    forecast.add_argument("--months", type=int, default=forecasting.DEFAULT_HORIZON_MONTHS)
-    forecast.add_argument("--top", type=int, default=5, help="how many customers to name")
+    defaults = "by default {}, or {} with --segments".format
+    horizons = defaults(forecasting.DEFAULT_HORIZON_MONTHS, forecasting.PAGE_HORIZON_MONTHS)
+    forecast.add_argument("--as-of", help=defaults(forecasting.DEFAULT_AS_OF, forecasting.PAGE_AS_OF), **day)
+    forecast.add_argument("--months", type=int, dest="horizon_months", metavar="MONTHS", help=horizons)
+    forecast.add_argument("--top", type=int, help=f"how many customers to name, {defaults(5, 10)}")
     forecast.add_argument("--segments", action="store_true", help="also segment the customers by percentile")
     forecast.add_argument("--output", metavar="PATH", help="a new path for every customer's forecast")
 
@@ -216,7 +246,8 @@ def _parser() -> ArgumentParser:
     backfill.add_argument("--first", required=True, **day)
     backfill.add_argument("--last", required=True, **day)
 
-    command(_merge, lines, folder, cutoff).add_argument("--late", required=True, metavar="PATH", help="late lines")
+    for merging in (command(_merge, lines, folder, cutoff), command(_republish, lines, folder, cutoff, target)):
+        merging.add_argument("--late", required=True, metavar="PATH", help="late lines")
 
     follow = command(_follow)
     follow.add_argument("lines", help="the folder in which Parquet files arrive")

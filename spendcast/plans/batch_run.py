@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from spendcast.functions.numbers import total
 from spendcast.models.evaluation import fit_with_holdout
 from spendcast.operators.cleaning import clean_lines, cleaning_summary
-from spendcast.operators.features import labelled_features, retention_rate
+from spendcast.operators.features import labelled_features, retention_rate, window_summary
 from spendcast.operators.frames import stack
 from spendcast.operators.segments import decile_segments
 from spendcast.plans.publishing import publish
 from spendcast.runtime import log, report
-from spendcast.schemas import MONEY
+from spendcast.schemas import MONEY, PREDICTIONS
+from spendcast.sources.csv_files import write_csv
 from spendcast.sources.folders import Folder, pin_settings
 from spendcast.sources.serving import ServingTable
 from spendcast.sources.workbooks import decode_workbooks, unusable_workbooks, workbook_lines
@@ -98,18 +99,29 @@ class BatchOutputs:
 
 
 def run_batch(raw: DataFrame, run: Run, table: ServingTable, scorer: Scorer | None = None) -> BatchOutputs:
-    """Take raw invoice lines to the published ``table``. A failing stage raises, and nothing is published."""
+    """Take raw invoice lines to the published ``table``, and to headed CSV files in the run's folder ``predictions``.
+
+    A failing stage raises, and nothing is published.
+    """
     scorer = scorer or model_scorer()
 
     def clean() -> DataFrame:
         report("Cleaning", cleaning_summary(raw))
         return clean_lines(raw)
 
+    def build_features() -> DataFrame:
+        report("Period", window_summary(lines, run.cutoff, run.end))
+        return labelled_features(lines, run.cutoff, run.end)
+
+    def hand_over() -> None:
+        write_csv(segmented.to(PREDICTIONS), f"{run.folder}/predictions")
+        publish(segmented, table)
+
     lines = run.output("clean", clean)
-    features = run.output("features", lambda: labelled_features(lines, run.cutoff, run.end))
+    features = run.output("features", build_features)
     report("Baseline retention", retention_rate(features))
     segmented = run.output("score", lambda: decile_segments(scorer(features)))
-    run.once("publish", lambda: publish(segmented, table))
+    run.once("publish", hand_over)
     return BatchOutputs(lines, features, segmented, table.read(run.spark), dict(run.finished_in))
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from spendcast.errors import InvalidRequest
-from spendcast.functions.dates import instant
+from spendcast.functions.dates import as_datetime
+from spendcast.functions.lines import invoice_day
 from spendcast.models.forecast import ForecastRequest, forecast, forecast_many
 from spendcast.operators.accuracy import against_baselines
 from spendcast.operators.frames import stack
@@ -85,8 +86,10 @@ def forecast_page(
     """Everything that the forecast page shows. It takes only dates within the data and horizons of up to a year."""
     if not 1 <= horizon_months <= MAX_HORIZON_MONTHS:
         raise InvalidRequest(f"the horizon must be 1 to {MAX_HORIZON_MONTHS} months, got {horizon_months}")
-    if lines.where(F.col("invoice_ts") >= instant(as_of)).isEmpty():
-        raise InvalidRequest(f"{as_of} lies after the last sale")
+    days = lines.select(invoice_day()).agg(F.min("invoice_day").alias("first"), F.max("invoice_day").alias("last"))
+    ((first, last),) = report("Days to forecast from", days)
+    if first and not first <= as_datetime(as_of).date() <= last:
+        raise InvalidRequest(f"{as_of} lies outside the sales, which run from {first} to {last}")
     result = run_forecast(lines, as_of, horizon_months, top, regressor)
     customers = percentile_segments(result.customers)
     return ForecastPage(customers, result.summary, result.top, report("Segment", revenue_by_segment(customers)))

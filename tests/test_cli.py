@@ -7,8 +7,8 @@ import pytest
 
 from spendcast.cli import main
 from spendcast.models import spend
-from spendcast.queries import features_sql
-from spendcast.schemas import SCORED_SNAPSHOT
+from spendcast.queries import features_sql, updates_sql
+from spendcast.schemas import LABELLED_FEATURES, SCORED_SNAPSHOT
 from spendcast.sources.csv_files import read_csv
 from spendcast.sources.exports import HEADER
 from spendcast.streaming.lapses import LapseAlerts
@@ -52,7 +52,7 @@ def test_stage_by_stage(spark, data_dir, ledger, folder, database, caplog):
     run("train", folder, "--save-model", f"{folder}/model")
     run("publish", folder, "--database", database)
     run("dashboard", folder, "--database", database)
-    run("score", ledger, folder, "--model", f"{folder}/model", "--as-of", "2011-09-01")
+    run("score", f"{folder}/clean_lines", folder, "--model", f"{folder}/model", "--as-of", "2011-09-01")
 
     customers = len(run_sql(features_sql.LABELLED_FEATURES, data_dir))
     assert spark.table(f"{database}.customer_predictions").count() == customers
@@ -70,6 +70,34 @@ def test_batch_from_workbook_files_and_again(spark, tmp_path, folder, database,
     assert "Stage score: reused from run 1" in caplog.text
 
 
+def test_publishing_can_follow_a_batch_run(spark, ledger, folder, database, caplog):
+    run("batch", ledger, folder, *CUTOFF, "--database", database)
+    run("publish", folder, "--database", f"{database}_again")
+    assert_same_rows(*(spark.table(f"{name}.customer_predictions") for name in (database, f"{database}_again")))
+    assert "period_name=observation" in caplog.text
+
+
+def test_clean_lines_as_csv_give_what_they_give_as_parquet(spark, ledger, folder):
+    results = []
+    for kind, options in {"parquet": [], "csv": ["--csv"]}.items():
+        home = f"{folder}/{kind}"
+        run("clean", ledger, home, *options)
+        run("features", f"{home}/clean_lines", home, "--format", kind, *CUTOFF)
+        run("forecast", f"{home}/clean_lines", "--format", kind, "--output", f"{home}/forecast")
+        results.append((read_csv(spark, f"{home}/features", LABELLED_FEATURES), spark.read.parquet(f"{home}/forecast")))
+    for from_parquet, from_csv in zip(*results, strict=True):
+        assert_same_rows(from_csv, from_parquet)
+
+
+def test_an_unclosed_quote_stops_the_job_unless_records_are_single_lines(spark, tmp_path, folder, caplog):
+    sale = "1,A,mug,2,2011-03-14 09:20:00,1.5,7.0,X\n"
+    (tmp_path / "shop.csv").write_text(f"{HEADER}\n" + sale.replace("mug", '"mug') + sale * 3)
+    assert main(["clean", str(tmp_path / "shop.csv"), folder, "--format", "csv"]) == 1
+    assert "unclosed quote" in caplog.text and not Path(folder, "clean_lines").exists()
+    run("clean", tmp_path / "shop.csv", folder, "--format", "csv", "--one-line-records")
+    assert spark.read.parquet(f"{folder}/clean_lines").count() == 3
+
+
 def test_clean_csv_files(spark, tmp_path, folder, caplog):
     (tmp_path / "shop.csv").write_text(f"{HEADER}\n1,A,mug,2,2011-03-14 09:20:00,1.5,7.0,X\ncut short\n")
     run("clean", tmp_path / "shop.csv", folder, "--format", "csv")
@@ -77,9 +105,15 @@ def test_clean_csv_files(spark, tmp_path, folder, caplog):
     assert "status=field_count, count=1" in caplog.text
 
 
-def test_forecast(spark, ledger, folder, caplog):
-    run("forecast", ledger, "--segments", "--output", folder)
+def test_forecast(ledger, caplog):
+    run("forecast", ledger)
     assert "Forecast of 3 months from 2011-09-01" in caplog.text and caplog.text.count("Top customer") == 5
+
+
+def test_a_forecast_with_segments_has_the_defaults_of_the_page(spark, ledger, folder, caplog):
+    run("forecast", ledger, "--segments", "--output", folder)
+    assert "Forecast of 6 months from 2011-08-01" in caplog.text and caplog.text.count("Top customer") == 10
+    assert "Days to forecast from: first=2009-12" in caplog.text
     assert "business_segment" in spark.read.parquet(folder).columns
 
 
@@ -104,6 +138,16 @@ def test_merging_again_needs_no_ledger(data_dir, ledger, folder, caplog):
     assert caplog.text.count("already applied") == 3
 
 
+def test_republishing_again_needs_no_ledger_and_changes_nothing(spark, data_dir, ledger, folder, database, caplog):
+    options, releases = (*CUTOFF, "--late", data_dir / "late_lines.parquet", "--database", database), []
+    for lines in (ledger, f"{folder}/no-such-ledger"):
+        run("republish", lines, folder, *options)
+        releases.append(spark.table(f"{database}.customer_predictions").inputFiles())
+    assert releases[0] == releases[1] and caplog.text.count("Holdout split") == 1
+    assert spark.read.parquet(*releases[0]).count() == len(run_sql(updates_sql.MERGE_LATE_FEATURES, data_dir))
+    assert caplog.text.count("changed_segments=") == 2
+
+
 def test_follow_on_two_days(spark, ledger, folder):
     for today in (date(2011, 12, 10), date(2012, 2, 1)):
         run("follow", ledger, folder, "--as-of", today)
