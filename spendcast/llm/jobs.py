@@ -18,6 +18,8 @@ from spendcast.runtime import materialize
 
 BROADCAST_BYTES = 32 << 20
 
+_SHARES_PER_FULL_SHARE = 64
+
 Columns = list
 """The columns of a batch of results, in the order of its schema: Arrow arrays, NumPy arrays or lists."""
 
@@ -78,8 +80,12 @@ def lookup(stored: DataFrame, row_bytes: Column | int = 64) -> DataFrame:
 
 
 def share_count(spark: SparkSession, total: int, per_share: int, per_partition: int = 1) -> int:
-    """Into how many shares to deal ``total`` items so that none is over ``per_share`` and no shuffle task is idle."""
-    return max(math.ceil(total / per_share), per_partition * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """Into how many shares to deal ``total`` items so that none is over ``per_share``.
+
+    There are more, to keep all shuffle tasks busy, as long as a share stays worth a message from every sender.
+    """
+    busy = per_partition * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(math.ceil(total / per_share), min(busy, total * _SHARES_PER_FULL_SHARE // per_share + 1))
 
 
 def _in_one_piece(table: pa.Table) -> pa.RecordBatch:

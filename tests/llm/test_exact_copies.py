@@ -17,6 +17,11 @@ LONG = prose(300_000, 0)
 TEXTS = [*ODD_TEXTS, "X", "É", "é", "x ", "\u212a", "k", LONG, LONG.upper(), LONG + ".", *["Hot"] * 200, *map(str, range(400))]
 
 
+@pytest.fixture(autouse=True)
+def several_senders_and_owners(monkeypatch):
+    monkeypatch.setattr(exact_copies, "FINGERPRINTS_PER_TASK", 200)
+
+
 def plain_copies(rows):
     groups = defaultdict(list)
     for doc_id, text in rows:
