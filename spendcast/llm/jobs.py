@@ -70,13 +70,12 @@ def settle(frame: DataFrame) -> DataFrame:
     return stored
 
 
-def lookup(stored: DataFrame, row_bytes: Column | int = 64) -> DataFrame:
-    """A checkpointed table as the right side of a join: broadcast if its measured size allows, else merged.
+def lookup(stored: DataFrame, row_bytes: int = 64) -> DataFrame:
+    """A checkpointed table of fixed-size rows as the right side of a join: broadcast if its count allows, else merged.
 
     In the second case adaptive execution splits the partitions of hot keys. The rows of the join are the same.
     """
-    size = stored.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
-    return stored.hint("broadcast" if size <= BROADCAST_BYTES else "merge")
+    return stored.hint("broadcast" if stored.count() * row_bytes <= BROADCAST_BYTES else "merge")
 
 
 def share_count(spark: SparkSession, total: int, per_share: int, per_partition: int = 1) -> int:

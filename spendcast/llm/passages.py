@@ -138,7 +138,8 @@ def _cut_rows(documents: DataFrame, rules: PassageRules, block_paragraphs: int)
         texts, lambda batch: _Texts(batch["text"], rules).band_keys(), expected_keys, _keys_by_row, _KEYS_OF_ROWS
     )
     collisions = settle(collisions.dropDuplicates(ROW_KEY))
-    suspects = settle(rows.join(lookup(collisions, F.octet_length("keys") + 64), ROW_KEY).drop("text"))
+    suspect_ids = lookup(collisions.select(ROW_KEY))
+    suspects = settle(rows.join(suspect_ids, ROW_KEY, "semi").join(collisions.hint("merge"), ROW_KEY).drop("text"))
     colliding = suspects.select(*ROW_KEY, "row.text", "keys")
 
     paragraphs = _later_paragraphs(colliding, rules, block_paragraphs).hint("merge")
@@ -155,7 +156,7 @@ def _cut_rows(documents: DataFrame, rules: PassageRules, block_paragraphs: int)
     edited = marked.select("row", cut.alias("cut")).select(
         F.col("row").withField("text", F.col("cut.text")).alias("row"), "cut.n_removed_words", "cut.removed"
     )
-    untouched = rows.join(lookup(collisions.select(ROW_KEY)), ROW_KEY, "anti")
+    untouched = rows.join(suspect_ids, ROW_KEY, "anti")
     return edited.union(untouched.select("row", F.lit(0), F.array().cast(_REMOVED)))
 
 
