@@ -2,6 +2,7 @@
 
 import math
 from dataclasses import dataclass
+from functools import cached_property, reduce
 from typing import Self
 
 import numpy as np
@@ -9,6 +10,8 @@ import numpy as np
 from spendcast.llm.arrays import Ragged
 from spendcast.llm.shingles import HASH, combine
 
+_VALUES_AT_ONCE = 1 << 17
+
 
 @dataclass(frozen=True)
 class Banding:
@@ -38,11 +41,13 @@ class Banding:
     def keys(self, sets: Ragged) -> np.ndarray:
         """A matrix with a key per band for each set of hashes. No set may be empty."""
         values, starts = (sets.values >> 32).astype(np.uint32), sets.offsets[:-1]
-        permuted = np.empty_like(values)
-        keys = np.repeat(np.arange(1, self.bands + 1, dtype=HASH)[:, None], len(sets), axis=1)
-        permutations = np.random.default_rng(self.seed).integers(1 << 32, size=(self.bands, self.rows), dtype=np.uint32)
-        for band, multipliers in enumerate(permutations | 1):
-            for multiplier in multipliers:
-                smallest = np.minimum.reduceat(np.multiply(values, multiplier, out=permuted), starts)
-                keys[band] = combine(keys[band], smallest)
-        return keys.T
+        at_once = max(_VALUES_AT_ONCE // max(len(values), 1), 1)
+        multipliers = np.split(self._multipliers, range(at_once, len(self._multipliers), at_once))
+        smallest = np.concatenate([np.minimum.reduceat(some * values, starts, axis=1) for some in multipliers])
+        names = np.repeat(np.arange(1, self.bands + 1, dtype=HASH)[:, None], len(sets), axis=1)
+        return reduce(combine, smallest.reshape(self.rows, self.bands, len(sets)), names).T
+
+    @cached_property
+    def _multipliers(self) -> np.ndarray:
+        """Multiplying by an odd number permutes the 32-bit hashes."""
+        return np.random.default_rng(self.seed).integers(1 << 32, size=(self.rows * self.bands, 1), dtype=np.uint32) | 1
