@@ -8,7 +8,8 @@
    A pair that has several leaders in common is counted under the smallest.
 
 Shingles are compared by 64-bit hashes. Copies, and documents that differ only in shingles nobody else has, are compared
-once. Exact link counts take time quadratic in the size of a group of otherwise distinct near copies, spread over tiles.
+once. In a family of otherwise distinct near copies, counting every link takes time quadratic in its size, spread over
+tiles; its components alone do not.
 """
 
 import hashlib
@@ -22,7 +23,7 @@ from spendcast.errors import InvalidRequest
 from spendcast.llm.arrays import Ragged
 from spendcast.llm.jobs import Columns, lookup, settle
 from spendcast.llm.key_exchange import SharedKeys, exchange_keys, total_bytes
-from spendcast.llm.linking import Links, Tile, classes_of, link_groups, resolve_links
+from spendcast.llm.linking import Links, Tile, classes_of, connect_groups, link_groups, resolve_links
 from spendcast.llm.rows import ROW_KEY, keyed_rows
 from spendcast.llm.set_index import SetIndex, as_fraction, smallest_partner
 from spendcast.llm.shingles import BYTES_PER_WORD, HASH, shingle, split_words
@@ -32,9 +33,13 @@ BLOCK_SHINGLES = 1 << 19
 
 
 def jaccard_join(
-    documents: DataFrame, threshold: float = 0.75, shingle_words: int = 5, block_sets: int = BLOCK_SETS
+    documents: DataFrame,
+    threshold: float = 0.75,
+    shingle_words: int = 5,
+    count_links: bool = True,
+    block_sets: int = BLOCK_SETS,
 ) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``component_id`` and ``n_links`` for each row.
+    """``doc_id``, ``n_shingles``, ``component_id`` and, with ``count_links``, ``n_links`` for each row.
 
     A document's set is the distinct shingles of its whole text; a shorter text is one shingle. Two documents link if
     their sets reach ``threshold``, equality included. ``component_id`` is the smallest id that links lead to.
@@ -59,16 +64,19 @@ def jaccard_join(
 
     shared = F.octet_length("shingles") / HASH.itemsize
     load = F.greatest(shared / BLOCK_SHINGLES, F.lit(1 / block_sets))
-    found = link_groups(classes.withColumn("group", F.explode("leaders")), load, lambda tile: _join_tile(tile, least))
+    search = link_groups if count_links else connect_groups
+    found = search(classes.withColumn("group", F.explode("leaders")), load, lambda tile: _join_tile(tile, least))
     is_self_linked = shared * least.denominator >= (2 * F.col("size") - shared) * least.numerator
     linked = resolve_links(sets.select("id", "size", "digest"), classes, found, is_self_linked)
-    return linked.select(F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), "component_id", "n_links")
+    result = linked.select(F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), "component_id", "n_links")
+    return result if count_links else result.drop("n_links")
 
 
 def drop_near_copies(documents: DataFrame, threshold: float = 0.75, shingle_words: int = 5) -> DataFrame:
     """The rows, with all their columns, that have the smallest id of their :func:`jaccard_join` component, or no id."""
-    later = jaccard_join(documents, threshold, shingle_words).where(F.col("doc_id") != F.col("component_id"))
-    return keyed_rows(documents).join(lookup(settle(later.select("doc_id")), 16), "doc_id", "anti").select("row.*")
+    components = jaccard_join(documents, threshold, shingle_words, count_links=False)
+    later = settle(components.where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
+    return keyed_rows(documents).join(lookup(later, 16), "doc_id", "anti").select("row.*")
 
 
 def _candidate_sets(shared: SharedKeys, threshold: Fraction) -> Columns:

@@ -20,6 +20,8 @@ from spendcast.llm.components import connected_components, local_roots
 from spendcast.llm.jobs import Columns, lookup, map_batches, settle
 
 _TILE = ["group", "low_block", "high_block"]
+# Up to here, all tiles of a group take no more copies of it than two rounds of some tiles would.
+_FEW_BLOCKS = 4
 
 
 @dataclass(frozen=True)
@@ -50,21 +52,42 @@ def link_groups(members: DataFrame, load: Column, link: Callable[[Tile], Links])
 
     The result has rows of ``digest``, ``id``, the ``links`` to items that a tile found, and a connected id, ``root``.
     """
-    loads = members.groupBy("group").agg(F.ceil(F.sum(F.least(load, F.lit(1.0)))).cast("int").alias("blocks"))
-    dealt = members.join(lookup(settle(loads.where(F.col("blocks") > 1))), "group", "left").fillna(1, "blocks")
-    block = F.pmod(F.xxhash64("digest"), "blocks").cast("int")
-    tiled = dealt.select(
-        *members.columns, block.alias("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    ).withColumns({"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")})
-    in_order = tiled.drop("other").repartition(*_TILE).sortWithinPartitions(*_TILE, "block")
-    schema = "digest binary, id long, links long, root long"
-    return settle(map_batches(in_order, lambda batches: _link_tiles(batches, link), schema))
+    return _compare(_dealt(members, _block_counts(members, load)), F.col("blocks"), link)
+
+
+def connect_groups(members: DataFrame, load: Column, link: Callable[[Tile], Links]) -> DataFrame:
+    """Like :func:`link_groups` and with the same components, but without links that cannot change them.
+
+    A vast group is nearly always one family of near copies. So at first only one of its blocks meets the others, which
+    connects most of it. Then the classes outside its largest component meet everything. While those are few, the work
+    grows with the size of the group and not with its square.
+    """
+    counts, is_vast = _block_counts(members, load), F.col("blocks") > _FEW_BLOCKS
+    found = _compare(_dealt(members, counts), F.when(is_vast, 1).otherwise(F.col("blocks")), link)
+    if counts.where(is_vast).isEmpty():
+        return found
+
+    roots = connected_components(found.select("id", "root")).toDF("id", "component")
+    components = found.select("digest", "id").distinct().join(lookup(roots), "id", "left")
+    components = settle(components.select("digest", F.coalesce("component", "id").alias("component")))
+    vast = members.join(lookup(counts.where(is_vast)), "group").join(lookup(components), "digest", "left")
+    loads = vast.groupBy("group", "component").agg(F.sum(F.least(load, F.lit(1.0))).alias("load"))
+    largest = F.max(F.when(F.col("component").isNotNull(), F.struct("load", "component")))
+    stray_blocks = F.ceil(F.sum("load") - F.coalesce(largest["load"], F.lit(0))).cast("int")
+    rest = loads.groupBy("group").agg(largest["component"].alias("largest"), stray_blocks.alias("stray_blocks"))
+
+    is_stray = ~F.coalesce(F.col("component") == F.col("largest"), F.lit(False))
+    block = F.when(is_stray, _block_among("stray_blocks")).otherwise(F.col("stray_blocks") + _block_among("blocks"))
+    dealt = vast.join(lookup(settle(rest.where(F.col("stray_blocks") > 0))), "group")
+    dealt = dealt.withColumns({"block": block, "blocks": F.col("stray_blocks") + F.col("blocks")})
+    return found.union(_compare(dealt, F.col("stray_blocks"), link))
 
 
 def resolve_links(items: DataFrame, classes: DataFrame, found: DataFrame, is_self_linked: Column) -> DataFrame:
     """``items`` with ``n_links`` and ``component_id``, the smallest id that their links lead to.
 
-    ``found`` comes from :func:`link_groups`; ``is_self_linked`` says of a class whether its own items link each other.
+    ``is_self_linked`` says of a class whether its own items link each other. ``n_links`` is complete only if ``found``
+    comes from :func:`link_groups`.
     """
     within = classes.where(is_self_linked & (F.col("weight") > 1)).select("digest", "id", F.col("weight") - 1)
     totals = found.select("digest", "id", "links").union(within).groupBy("digest")
@@ -77,6 +100,31 @@ def resolve_links(items: DataFrame, classes: DataFrame, found: DataFrame, is_sel
     )
 
 
+def _block_counts(members: DataFrame, load: Column) -> DataFrame:
+    """The groups that need more than one block, with the number of ``blocks``."""
+    loads = members.groupBy("group").agg(F.ceil(F.sum(F.least(load, F.lit(1.0)))).cast("int").alias("blocks"))
+    return settle(loads.where(F.col("blocks") > 1))
+
+
+def _dealt(members: DataFrame, block_counts: DataFrame) -> DataFrame:
+    counted = members.join(lookup(block_counts), "group", "left").fillna(1, "blocks")
+    return counted.withColumn("block", _block_among("blocks"))
+
+
+def _block_among(count: str) -> Column:
+    return F.pmod(F.xxhash64("digest"), count).cast("int")
+
+
+def _compare(dealt: DataFrame, searching_blocks: Column, link: Callable[[Tile], Links]) -> DataFrame:
+    """Let each of a group's first ``searching_blocks`` blocks meet every block of the group, itself included."""
+    partners = F.when(F.col("block") < searching_blocks, F.col("blocks")).otherwise(searching_blocks)
+    tiled = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
+    tiled = tiled.withColumns({"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")})
+    in_order = tiled.drop("other", "blocks").repartition(*_TILE).sortWithinPartitions(*_TILE, "block")
+    schema = "digest binary, id long, links long, root long"
+    return settle(map_batches(in_order, lambda batches: _link_tiles(batches, link), schema))
+
+
 def _link_tiles(batches: Iterator[pa.RecordBatch], link: Callable[[Tile], Links]) -> Iterator[Columns]:
     for rows in _tiles(batches):
         blocks = rows["block"].to_numpy()

@@ -27,13 +27,13 @@ from spendcast.llm.arrays import Ragged, changes, ranges, slices
 from spendcast.llm.components import connected_components
 from spendcast.llm.jobs import Columns, lookup, map_batches, settle, struct_function
 from spendcast.llm.key_exchange import SharedKeys, exchange_keys, total_bytes
-from spendcast.llm.linking import Links, Tile, link_groups
+from spendcast.llm.linking import Links, Tile, connect_groups
 from spendcast.llm.minhash import Banding
 from spendcast.llm.rows import ROW_KEY, keyed_rows
 from spendcast.llm.set_index import as_fraction, needed_overlap
 from spendcast.llm.shingles import BYTES_PER_WORD, HASH, combine, over_windows, shingle, split_words, window_hashes
 
-BLOCK_PARAGRAPHS = 2048
+BLOCK_PARAGRAPHS = 512
 BLOCK_SHINGLES = 1 << 19
 
 _REMOVED = "array<struct<start: long, end: long>>"
@@ -226,7 +226,7 @@ def _link_paragraphs(distinct: DataFrame, rules: PassageRules, block_paragraphs:
     members = sets.join(groups.hint("merge"), "id")
     members = members.select(*sets.columns, F.lit(1).alias("weight"), F.explode("leaders").alias("group"))
     load = F.greatest(F.octet_length("shingles") / HASH.itemsize / BLOCK_SHINGLES, F.lit(1 / block_paragraphs))
-    return link_groups(members, load, lambda tile: _verify(tile, rules))
+    return connect_groups(members, load, lambda tile: _verify(tile, rules))
 
 
 def _verify(tile: Tile, rules: PassageRules) -> Links:

@@ -91,6 +91,11 @@ def test_small_tiles_and_other_settings(spark, rows, as_if_large):
     assert_same_rows(result, plain_join(rows, Fraction(17, 20), 3))
 
 
+def test_components_are_the_same_without_counting_links(spark, rows, as_if_large):
+    result = jaccard_join(table(spark, rows), threshold=0.85, count_links=False, block_sets=4)
+    assert_same_rows(result, [row[:3] for row in plain_join(rows, Fraction(17, 20))])
+
+
 def test_one_document_of_each_component_stays(spark, rows):
     first = {root for _, _, root, _ in plain_join(rows)}
     assert_same_rows(drop_near_copies(table(spark, rows)), table(spark, [row for row in rows if row[0] in first]))
