@@ -6,9 +6,10 @@ encodes each distinct word once. Decoding joins ids with the vocabulary and conc
 """
 
 import base64
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import cached_property
-from itertools import chain
+from itertools import accumulate, chain
 from pathlib import Path
 
 import duckdb
@@ -27,6 +28,8 @@ from spendcast.llm.tokenizing import TOKEN, WordMemory
 # How the common byte-level vocabularies split text into words: contractions, letters, digits, signs and white space.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 TOKENS_PER_QUERY = 1 << 19
+# A word takes one step per merge, so a longer one than this is merged in overlapping windows, side by side.
+WINDOW_BYTES = 128
 
 # ``merge`` is the best pair of the token's word: its rank in the upper half and its position in the lower.
 _CONTRACT_PAIRS = """
@@ -53,10 +56,7 @@ WITH RECURSIVE tokens(word, position, token, is_final) AS (
         WHERE current.position IS DISTINCT FROM best.position + 1
     )
 )
-SELECT word, position, token FROM tokens WHERE is_final
-UNION ALL
-SELECT word, 0, token FROM whole_words
-ORDER BY word, position
+SELECT word, token FROM tokens WHERE is_final ORDER BY word, position
 """
 
 _CONCATENATE_TOKENS = """
@@ -101,22 +101,57 @@ class BytePairCodec:
     def _encode_each(self, texts: list[str]) -> Ragged:
         split = list(map(regex.compile(self._pattern).findall, texts))
         coded = pa.array(chain.from_iterable(split), pa.binary()).dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         words = Ragged.of_lengths(coded.indices.to_numpy(), np.fromiter(map(len, split), np.int64))
-        return self._encode_words(coded.dictionary).take(words.values).joined(words.offsets)
-
-    def _encode_words(self, words: pa.Array) -> Ragged:
-        own_token = np.array([self._ranks.get(word, -1) for word in words.to_numpy(zero_copy_only=False)], np.int32)
-        whole, split = np.flatnonzero(own_token >= 0), np.flatnonzero(own_token < 0)
-        content = Ragged.of_binary(words).take(split)
-        single_bytes = {
-            "word": split[content.rows()].astype(np.int32),
-            "position": content.places().astype(np.int32),
-            "token": self._byte_tokens[content.values],
-        }
-        whole_words = pa.table({"word": whole.astype(np.int32), "token": own_token[whole]})
-        tokens = _query(self._encoder, _CONTRACT_PAIRS, single_bytes=pa.table(single_bytes), whole_words=whole_words)
+        return self._encode_words(distinct).take(words.values).joined(words.offsets)
+
+    def _encode_words(self, words: list[bytes]) -> Ragged:
+        rows, own_token = np.arange(len(words)), np.array([self._ranks.get(word, -1) for word in words], np.int64)
+        is_long = np.fromiter(map(len, words), np.int64) > WINDOW_BYTES
+        whole, short, long = rows[own_token >= 0], rows[(own_token < 0) & ~is_long], rows[(own_token < 0) & is_long]
+        ids = Ragged(own_token[whole].astype(TOKEN), np.arange(len(whole) + 1))
+        ids = ids.followed_by(self._merge([words[row] for row in short]))
+        ids = ids.followed_by(self._merge_in_windows([words[row] for row in long]))
+        return ids.take(np.argsort(np.concatenate((whole, short, long))))
+
+    def _merge(self, words: list[bytes]) -> Ragged:
+        content = Ragged.of_binary(pa.array(words, pa.binary()))
+        columns = [content.rows(), content.places(), self._byte_tokens[content.values]]
+        single_bytes = pa.table([column.astype(np.int32) for column in columns], names=["word", "position", "token"])
+        tokens = _query(self._encoder, _CONTRACT_PAIRS, single_bytes=single_bytes)
         return Ragged.of_rows(tokens["token"].to_numpy().astype(TOKEN), tokens["word"].to_numpy(), len(words))
 
+    def _merge_in_windows(self, words: list[bytes]) -> Ragged:
+        """Splice each window's tokens to those before it at a token that both have in the same place.
+
+        That is exact, because tokens are a word's encoding as soon as every two neighbours are the encoding of their
+        own bytes. A window that agrees nowhere is merged again from ever further back.
+        """
+        overlap = WINDOW_BYTES // 4
+        starts = {word: range(0, len(word) - overlap, WINDOW_BYTES - overlap) for word in words}
+        windows = list({word[start : start + WINDOW_BYTES] for word in words for start in starts[word]})
+        merged = dict(zip(windows, self._merge(windows).to_lists().to_pylist(), strict=True)) if windows else {}
+
+        def placed(word: bytes, start: int, end: int) -> list[tuple[int, int]]:
+            if (window := word[start:end]) not in merged:
+                merged[window] = self._merge([window])[0].tolist()
+            lengths = (self._token_lengths[token] for token in merged[window][:-1])
+            return list(zip(accumulate(lengths, initial=start), merged[window], strict=True))
+
+        def spliced(word: bytes) -> list[int]:
+            tokens = placed(word, 0, WINDOW_BYTES)
+            for start in starts[word][1:]:
+                end, back = start + WINDOW_BYTES, 2
+                while not _splice(tokens, placed(word, start, end)):
+                    start, back = tokens[max(len(tokens) - back, 0)][0], 2 * back
+            return [token for _, token in tokens]
+
+        return Ragged.of_lists(pa.array(map(spliced, words), pa.list_(pa.uint32())))
+
+    @cached_property
+    def _token_lengths(self) -> dict[int, int]:
+        return {rank: len(token) for token, rank in self._ranks.items()}
+
     @cached_property
     def _memory(self) -> WordMemory:
         return WordMemory(self._encode_each)
@@ -147,9 +182,9 @@ class BytePairCodec:
 def encode_documents(documents: DataFrame, ranks_path: str, pattern: str = WORD_PATTERN) -> DataFrame:
     """``doc_id`` and the token ``ids`` of each row, with every match of ``pattern`` encoded on its own.
 
-    There are no special tokens. A null or empty text has no ids. Texts and words of any length are encoded whole; a
-    word takes one step per merge, so its cost grows with the square of its length. Each row is encoded alone: null
-    ids and repeated rows pass through, and an empty table gives an empty result. Nothing is shuffled.
+    There are no special tokens. A null or empty text has no ids. Texts and words of any length are encoded whole.
+    Each row is encoded alone: null ids and repeated rows pass through, and an empty table gives an empty result.
+    Nothing is shuffled.
     """
     codec = documents.sparkSession.sparkContext.broadcast(BytePairCodec(read_ranks(ranks_path), pattern))
 
@@ -175,6 +210,16 @@ def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
     return map_batches(rows, decode, "doc_id long, ids array<int>, decoded binary")
 
 
+def _splice(tokens: list[tuple[int, int]], window: list[tuple[int, int]]) -> bool:
+    """Continue ``tokens`` with ``window`` from a place and token that they share, or from place 0, if there is one."""
+    for number, item in enumerate(window):
+        found = bisect_left(tokens, item[:1])
+        if item[0] == 0 or tokens[found : found + 1] == [item]:
+            tokens[found:] = window[number:]
+            return True
+    return False
+
+
 def _database(name: str, rows: pa.Table) -> duckdb.DuckDBPyConnection:
     """An in-process database with one table. It takes one core, like the task that runs it, and writes no files."""
     connection = duckdb.connect(config={"threads": 1, "temp_directory": ""})
