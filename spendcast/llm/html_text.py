@@ -32,11 +32,14 @@ _SURROUNDING_WORDS = frozenset(
 # Class names like these describe the layout or the topic of a page, not the part that bears them.
 _DESCRIPTIVE_NAME = re.compile(r"(?:^|-)(?:has|no|with|tag|category)-")
 _WRAPPERS = frozenset("html body div section center form td header".split())
+# The elements and the words by which pages mark their content.
 _ARTICLES = frozenset(("article", "main"))
+_ARTICLE_WORDS = frozenset("article entry post story".split())
+_CONTENT_WORDS = _ARTICLE_WORDS | {"content", "main"}
 _PUNCTUATION = re.compile(r"[.,;:!?。、，；：！？،؟।]")
 
-# Factors on a score: in a part that is named as surroundings yet may wrap the content; beside the headline or in an
-# article or main element; and in such an element that has the headline.
+# Factors on a score: in a part that is named as surroundings yet may wrap the content; beside the headline or in a
+# part that is marked as content; and in an article or main element that has the headline.
 _DOUBTFUL = 1e-12
 _LIKELY = 16
 _DECLARED = 1e6
@@ -124,11 +127,12 @@ def _markup_hints(paths: list[TagPath]) -> dict[TagPath, _Hints]:
             trust = 0
         elif path.tag == "form" or words & _SURROUNDING_WORDS:
             trust *= _DOUBTFUL if path in titled else 0
-        if path.tag != "body" and any(child.tag == "h1" for child in path.children.values()):
+        if words & _CONTENT_WORDS or path.tag != "body" and any(child.tag == "h1" for child in path.children.values()):
             emphasis = max(emphasis, _LIKELY)
         if path.tag in _ARTICLES:
             hints[path] = _Hints(trust, max(emphasis, _DECLARED if path in headlined else _LIKELY), True)
         else:
+            in_article = in_article or path.tag in _WRAPPERS and bool(words & _ARTICLE_WORDS)
             hints[path] = _Hints(trust, emphasis, in_article, in_header or path.tag == "header" or "header" in words)
 
     for path, hint in hints.items():
@@ -141,9 +145,10 @@ def _markup_hints(paths: list[TagPath]) -> dict[TagPath, _Hints]:
 def _smooth(paths: list[TagPath], scores: dict[TagPath, float], hints: dict[TagPath, _Hints]) -> dict[TagPath, float]:
     """Raise each path to the best score that reaches it through the tree of paths, fading at every wrapper.
 
-    Blocks side by side share their score in full, as does everything within one article or main element.
+    Blocks side by side share their score in full, as does everything within one article.
     """
-    borders = {path for path in paths if path.tag in _ARTICLES or path.tag in _WRAPPERS and not hints[path].in_article}
+    wrappers = (path for path in paths[1:] if path.tag in _WRAPPERS and not hints[path.parent].in_article)
+    borders = {*wrappers, *(path for path in paths if path.tag in _ARTICLES)}
     reaching = {path: scores.get(path, 0.0) for path in paths}
     for path in reversed(paths[1:]):
         reaching[path.parent] = max(reaching[path.parent], reaching[path] * (_OUT_OF_WRAPPER if path in borders else 1))

@@ -33,6 +33,7 @@ CHATTER = "<p>" + "I was there, and, honestly, it was worse than this says. " *
         f"<div><div>{MENU}</div></div><div>Buy now.</div><div><div>{STORY}</div></div><div>© Us. All rights reserved.</div>",
         f'<div class="c1">{MENU}</div><div class="c2">{STORY}</div><div class="c3"><p>Made by us, for you.</p></div>',
         f"<table><tr><td>{MENU}<td>{STORY}<tr><td>Imprint</table>",
+        f'<div class="post"><div class="post-header">{STORY[:14]}</div><div class="x">{STORY[14:]}</div></div>',
         f'<form id="page"><div>{STORY}</div></form>',
         f"<div>{STORY}<form><p>Leave a reply, please.</p><button>Send</button></form>{MENU}</div>",
         f'<div>{STORY}<div style="display: none">{CHATTER}</div><p hidden>Secret.</p></div>',
