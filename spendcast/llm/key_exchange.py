@@ -22,11 +22,14 @@ from spendcast.llm.jobs import Columns, map_batches, map_groups, share_count
 KEYS_PER_OWNER = 1 << 19
 
 # A holder is a row of the sender's slice, with how many rows of the slice hold the key, up to 15, in its low bits.
-_COUNT_BITS = 4
+_HOLDER_BITS, _COUNT_BITS = 16, 4
 _MOST_COUNTED = (1 << _COUNT_BITS) - 1
-_ROWS_PER_SENDER = 1 << (16 - _COUNT_BITS)
+_ROWS_PER_SENDER = 1 << (_HOLDER_BITS - _COUNT_BITS)
 _MESSAGE = "sender long, is_ledger boolean, body binary"
-_POSTING = np.dtype([("key", "<u8"), ("holder", "<u2")])
+# A posting has the low bits of the gap from the key before. The high bits are nearly always 0, so they travel apart,
+# where the shuffle's compression removes them.
+_GAP_BITS = 64 - _HOLDER_BITS
+_POSTING = np.dtype([("gap_and_holder", "<u8")])
 _POSTING_WITH_ID = np.dtype([*_POSTING.descr, ("id", "<i8")])
 _ANSWER = np.dtype([("key", "<u8"), ("row", "<u2"), ("commonness", "u1"), ("leader", "<i8")])
 
@@ -77,7 +80,7 @@ def exchange_keys(
             yield from _messages(sender, batch.select(identity), keys_of(batch), owners, posting)
 
     # Sorted, so that a task that has to run again makes the same slices.
-    messages = map_batches(rows.sortWithinPartitions(*identity), send, f"owner long, {_MESSAGE}")
+    messages = map_batches(rows.sortWithinPartitions(*identity), send, f"owner long, high_bits binary, {_MESSAGE}")
     answers = map_groups(messages, "owner", lambda got: _answer(got, posting), _MESSAGE)
     return map_groups(answers, "sender", lambda got: finish(_gather(got)), schema)
 
@@ -93,14 +96,17 @@ def _messages(sender: int, rows: pa.RecordBatch, keys: Ragged, owners: int, post
     is_distinct = changes(key, row)
     key, row = key[is_distinct], row[is_distinct]
     is_first = changes(key)
-    postings = np.empty(np.count_nonzero(is_first), posting)
-    postings["key"] = key[is_first]
-    postings["holder"] = row[is_first] << _COUNT_BITS | np.minimum(np.diff(run_offsets(key)), _MOST_COUNTED)
+    holders = row[is_first] << _COUNT_BITS | np.minimum(np.diff(run_offsets(key)), _MOST_COUNTED)
+    distinct = key[is_first]
+    owner = ((distinct >> 32) * np.uint64(owners)) >> 32
+    gaps = np.where(changes(owner), distinct, np.diff(distinct, prepend=distinct[:1]))
+    postings = np.empty(len(distinct), posting)
+    postings["gap_and_holder"] = gaps << _HOLDER_BITS | holders.view(np.uint64)
     if "id" in posting.names:
         postings["id"] = rows[0].to_numpy()[row[is_first]]
-    owner = ((postings["key"] >> 32) * np.uint64(owners)) >> 32
-    by_owner = Ragged(postings, run_offsets(owner))
-    yield [owner[by_owner.offsets[:-1]], np.full(len(by_owner), sender), [False] * len(by_owner), by_owner.to_binary()]
+    offsets = run_offsets(owner)
+    high_bits, bodies = (Ragged(part, offsets).to_binary() for part in ((gaps >> _GAP_BITS).astype("<u2"), postings))
+    yield [owner[offsets[:-1]], high_bits, np.full(len(bodies), sender), [False] * len(bodies), bodies]
 
     further = np.flatnonzero(~is_first)
     further = further[np.argsort(row[further], kind="stable")]
@@ -109,24 +115,27 @@ def _messages(sender: int, rows: pa.RecordBatch, keys: Ragged, owners: int, post
     stream = pa.BufferOutputStream()
     with pa.ipc.new_stream(stream, ledger.schema) as writer:
         writer.write_batch(ledger)
-    yield [[-1 - sender], [sender], [True], [stream.getvalue().to_pybytes()]]
+    yield [[-1 - sender], [b""], [sender], [True], [stream.getvalue().to_pybytes()]]
 
 
 def _answer(messages: pa.RecordBatch, posting: np.dtype) -> Columns:
     """One message for each sender with a shared key. A ledger, which is a group of its own, is only passed on."""
     if messages["is_ledger"][0].as_py():
-        return messages.drop_columns("owner").columns
+        return messages.drop_columns(["owner", "high_bits"]).columns
     received, senders = Ragged.of_binary(messages["body"], posting), messages["sender"].to_numpy()
-    keys = np.ascontiguousarray(received.values["key"])
+    packed, high_bits = received.values["gap_and_holder"], Ragged.of_binary(messages["high_bits"], "<u2").values
+    gaps, holder = high_bits.astype(np.uint64) << _GAP_BITS | packed >> _HOLDER_BITS, packed.astype("<u2")
+    keys = np.cumsum(gaps)
+    keys -= np.repeat((keys - gaps)[received.offsets[:-1]], received.lengths)
     order = np.argsort(keys)
     by_key = Ragged(order, run_offsets(keys[order]))
-    holders = by_key.sums((received.values["holder"] & _MOST_COUNTED)[order])
+    holders = by_key.sums((holder & _MOST_COUNTED)[order])
     shared = np.flatnonzero(holders > 1)
     by_key = by_key.take(shared)
 
     postings, message = received.values[by_key.values], received.rows()[by_key.values]
     answers = np.empty(len(postings), _ANSWER)
-    answers["key"], answers["row"] = postings["key"], postings["holder"] >> _COUNT_BITS
+    answers["key"], answers["row"] = keys[by_key.values], holder[by_key.values] >> _COUNT_BITS
     answers["commonness"] = np.repeat(4 * np.log2(holders[shared]), by_key.lengths)
     names = postings["id"] if "id" in posting.names else senders[message] * _ROWS_PER_SENDER + answers["row"]
     answers["leader"] = np.repeat(np.minimum.reduceat(names, by_key.offsets[:-1]), by_key.lengths)
