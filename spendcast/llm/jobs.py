@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from spendcast.llm.arrays import slices
+from spendcast.llm.arrays import SLICE_BYTES, slices
 from spendcast.runtime import materialize
 
 BROADCAST_BYTES = 32 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+# Spark ends a batch after the row that exceeds this, so a batch is usually one slice.
+_BATCH_BYTES = SLICE_BYTES - (64 << 10)
 _SHARES_PER_FULL_SHARE = 64
 
 Columns = list
@@ -96,6 +99,9 @@ def _batch(columns: Columns, layout: pa.Schema) -> pa.RecordBatch:
 
 
 def _prepare(spark: SparkSession, schema: str) -> pa.Schema:
+    """Arrow batches are held several times over outside the heap, so a session that names no size gets a small one."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, _BATCH_BYTES)
     _ship_library(spark.sparkContext)
     return to_arrow_schema(StructType.fromDDL(schema))
 
