@@ -1,6 +1,7 @@
 """From raw documents to packed training sequences, in five stages that each store what they keep.
 
-A stage takes ``(spark, docs, sf_dir)``. All but the last return the columns that they were given.
+A stage takes ``(spark, docs, sf_dir)``. All but the last return the columns that they were given, extra ones of any
+name and nulls in them included. Every stage reads whole texts of any length, and turns no rows into no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,25 +21,31 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     """Keep the documents that read like a language learned from the labelled ones.
 
     Null, empty and letterless texts go. A document needs no label or id to stay; if none is labelled, all with a letter
-    stay.
+    stay. Repeated rows stay or go together, and a tie between languages rejects nothing.
     """
     return keep_languages(docs, fit_language_model(docs.where(~is_held_out())))
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ at most in the case of A-Z, keep one row with the largest id. Rows without an id stay."""
+    """Of texts that differ at most in the case of A-Z, keep the largest id, and of a repeated row only one.
+
+    A null text equals an empty one. Rows without an id stay.
+    """
     return drop_exact_copies(docs)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies, keep the smallest id. Rows without an id or without words stay."""
+    """Of each group of near copies, keep the rows with the smallest id.
+
+    A similarity of exactly 0.75 links two documents. Rows without an id or without words stay.
+    """
     return drop_near_copies(docs)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out long passages that an earlier document has, drop documents cut to nothing, and recount ``n_chars``.
 
-    Rows without an id stay whole. A null text stays null, and so does its length.
+    Rows without an id stay whole, and repeated rows are cut alike. A null text stays null, and so does its length.
     """
     return remove_repeated_passages(docs).withColumn("n_chars", F.length("text").cast("long"))
 
@@ -46,7 +53,7 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids, their checksum and its place in a training sequence.
 
-    Every row is packed; a null or empty text is just the end-of-document id.
+    Every row is packed, a repeated one each time; a null or empty text is just the end-of-document id.
     """
     pieces = pack_documents(docs, tokenizer_file(PACKING_VOCABULARY), END_OF_DOCUMENT, SEQUENCE_LENGTH)
     checksum = F.crc32("ids").alias("ids_crc32")
