@@ -12,7 +12,6 @@ once. In a family of otherwise distinct near copies, counting every link takes t
 tiles; its components alone do not.
 """
 
-import hashlib
 from fractions import Fraction
 
 import numpy as np
@@ -26,10 +25,10 @@ from spendcast.llm.key_exchange import SharedKeys, exchange_keys, total_bytes
 from spendcast.llm.linking import Links, Tile, classes_of, connect_groups, link_groups, resolve_links
 from spendcast.llm.rows import ROW_KEY, keyed_rows
 from spendcast.llm.set_index import SetIndex, as_fraction, smallest_partner
+from spendcast.llm.shared_sets import SHARED_SET, block_load, is_self_linked, rarest_first, shared_set_columns
 from spendcast.llm.shingles import BYTES_PER_WORD, HASH, shingle, split_words
 
 BLOCK_SETS = 1024
-BLOCK_SHINGLES = 1 << 19
 
 
 def jaccard_join(
@@ -52,22 +51,18 @@ def jaccard_join(
         raise InvalidRequest("threshold must be above 0 and at most 1, and shingle_words at least 1")
     least = as_fraction(threshold)
     texts = keyed_rows(documents).select(*ROW_KEY, "text")
-    sets = exchange_keys(
+    reduced = exchange_keys(
         texts,
         lambda batch: shingle(split_words(batch["text"]).hashes, shingle_words),
         total_bytes(texts, "text") // BYTES_PER_WORD,
-        lambda shared: _candidate_sets(shared, least),
-        "id long, size long, digest binary, shingles binary, leaders array<long>",
+        lambda shared: _sets_and_leaders(shared, least),
+        f"id long, {SHARED_SET}, leaders array<long>",
     )
-    sets = settle(sets)
+    sets = settle(reduced)
     classes = classes_of(sets, "size", "shingles", "leaders")
-
-    shared = F.octet_length("shingles") / HASH.itemsize
-    load = F.greatest(shared / BLOCK_SHINGLES, F.lit(1 / block_sets))
-    search = link_groups if count_links else connect_groups
-    found = search(classes.withColumn("group", F.explode("leaders")), load, lambda tile: _join_tile(tile, least))
-    is_self_linked = shared * least.denominator >= (2 * F.col("size") - shared) * least.numerator
-    linked = resolve_links(sets.select("id", "size", "digest"), classes, found, is_self_linked)
+    members, search = classes.withColumn("group", F.explode("leaders")), link_groups if count_links else connect_groups
+    found = search(members, block_load(block_sets), lambda tile: _join_tile(tile, least))
+    linked = resolve_links(sets.select("id", "size", "digest"), classes, found, is_self_linked(least))
     result = linked.select(F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), "component_id", "n_links")
     return result if count_links else result.drop("n_links")
 
@@ -79,18 +74,12 @@ def drop_near_copies(documents: DataFrame, threshold: float = 0.75, shingle_word
     return keyed_rows(documents).join(lookup(later, 16), "doc_id", "anti").select("row.*")
 
 
-def _candidate_sets(shared: SharedKeys, threshold: Fraction) -> Columns:
-    """For rows that may have a partner: their shared shingles rarest first, a digest, and the leaders of the prefix."""
-    count, sizes = len(shared.sizes), shared.sizes
-    prefix_lengths = np.bincount(shared.row, minlength=count) - smallest_partner(sizes, threshold) + 1
-    entries = np.flatnonzero(prefix_lengths[shared.row] > 0)
-    entries = entries[np.lexsort((shared.key[entries], shared.commonness[entries], shared.row[entries]))]
-    sets = Ragged.of_rows(shared.key[entries], shared.row[entries], count)
-    leaders = shared.leaders_by_row(entries[sets.places() < prefix_lengths[sets.rows()]])
-    digests = [None] * count
-    for row in np.flatnonzero(sets.lengths).tolist():
-        digests[row] = hashlib.blake2b(sets[row], digest_size=16, salt=sizes[row].tobytes()).digest()
-    return [shared.rows["doc_id"], sizes, digests, sets.to_binary(), leaders.to_lists()]
+def _sets_and_leaders(shared: SharedKeys, threshold: Fraction) -> Columns:
+    """Each row's shared set, and the leaders of those first shingles of which any partner must have one."""
+    entries = rarest_first(shared, threshold)
+    prefix_lengths = entries.lengths - smallest_partner(shared.sizes, threshold) + 1
+    leaders = shared.leaders_by_row(entries.values[entries.places() < prefix_lengths[entries.rows()]])
+    return [shared.rows["doc_id"], *shared_set_columns(shared, entries), leaders.to_lists()]
 
 
 def _join_tile(tile: Tile, threshold: Fraction) -> Links:

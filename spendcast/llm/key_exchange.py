@@ -110,8 +110,8 @@ def _messages(sender: int, rows: pa.RecordBatch, keys: Ragged, owners: int, post
 
     further = np.flatnonzero(~is_first)
     further = further[np.argsort(row[further], kind="stable")]
-    ledger = rows.append_column("size", pa.array(np.bincount(row, minlength=len(keys))))
-    ledger = ledger.append_column("keys", Ragged.of_rows(key[further], row[further], len(keys)).to_lists())
+    ledger = rows.append_column("key_count", pa.array(np.bincount(row, minlength=len(keys))))
+    ledger = ledger.append_column("further", Ragged.of_rows(key[further], row[further], len(keys)).to_lists())
     stream = pa.BufferOutputStream()
     with pa.ipc.new_stream(stream, ledger.schema) as writer:
         writer.write_batch(ledger)
@@ -149,8 +149,7 @@ def _gather(messages: pa.RecordBatch) -> SharedKeys:
     ledger = pa.ipc.open_stream(messages["body"].filter(messages["is_ledger"])[0].as_py()).read_next_batch()
     answers = Ragged.of_binary(messages["body"].filter(pc.invert(messages["is_ledger"])), _ANSWER).values
     answers = answers[np.argsort(answers["key"])]
-    further = Ragged.of_lists(ledger["keys"])
+    rows, sizes, further = ledger.select([0, 1]), ledger[2].to_numpy(), Ragged.of_lists(ledger[3])
     row = np.concatenate((answers["row"], further.rows()))
     answers = np.concatenate((answers, answers[np.searchsorted(answers["key"], further.values)]))
-    rows, sizes = ledger.drop_columns(["size", "keys"]), ledger["size"].to_numpy()
     return SharedKeys(rows, sizes, row, answers["key"], answers["commonness"], answers["leader"])

@@ -1,13 +1,22 @@
-"""MinHash signatures of sets, cut into bands so that similar sets share a band with a chosen probability."""
+"""Clustering sets by MinHash signatures, cut into bands so that similar sets share one with a chosen probability."""
 
 import math
 from dataclasses import dataclass
+from fractions import Fraction
 from functools import cached_property, reduce
 from typing import Self
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from spendcast.llm.arrays import Ragged
+from spendcast.llm.jobs import Columns, settle
+from spendcast.llm.key_exchange import SharedKeys, exchange_keys, total_bytes
+from spendcast.llm.linking import Links, Tile, classes_of, connect_groups, resolve_links
+from spendcast.llm.set_index import as_fraction, needed_overlap
+from spendcast.llm.shared_sets import SHARED_SET, block_load, is_self_linked, rarest_first, shared_set_columns
 from spendcast.llm.shingles import HASH, combine
 
 _VALUES_AT_ONCE = 1 << 17
@@ -51,3 +60,66 @@ class Banding:
     def _multipliers(self) -> np.ndarray:
         """Multiplying by an odd number permutes the 32-bit hashes."""
         return np.random.default_rng(self.seed).integers(1 << 32, size=(self.rows * self.bands, 1), dtype=np.uint32) | 1
+
+
+def cluster_sets(sets: DataFrame, threshold: float, banding: Banding, block_sets: int) -> DataFrame:
+    """The ``label`` and a ``cluster`` number of each row whose ``shingles`` have a verified link to another row's.
+
+    Shingles that only one set has are left out of the signatures. That can only make similar sets collide more often,
+    and it lets sets that differ in nothing else be verified once, however many there are.
+    """
+    least, label_type = as_fraction(threshold), sets.schema["label"].dataType.simpleString()
+    numbered = settle(sets.select(F.monotonically_increasing_id().alias("id"), "label", "shingles"))
+    reduced = exchange_keys(
+        numbered,
+        _sets_of,
+        total_bytes(numbered, "shingles") // HASH.itemsize,
+        lambda shared: [*shared.rows.columns, *shared_set_columns(shared, rarest_first(shared, least))],
+        f"id long, label {label_type}, {SHARED_SET}",
+    )
+    candidates = settle(reduced.where(F.col("digest").isNotNull()))
+    classes = classes_of(candidates, "size", "shingles")
+    members = _by_colliding_bands(classes, banding)
+    found = connect_groups(members, block_load(block_sets), lambda tile: _verify(tile, least, banding))
+    linked = resolve_links(candidates.select("id", "label", "digest"), classes, found, is_self_linked(least))
+    return settle(linked.where(F.col("n_links") > 0).select("label", F.col("component_id").alias("cluster")))
+
+
+def _sets_of(rows: pa.RecordBatch) -> Ragged:
+    return Ragged.of_binary(rows["shingles"], HASH)
+
+
+def _by_colliding_bands(classes: DataFrame, banding: Banding) -> DataFrame:
+    """Put each class in the ``group`` of every leader of its colliding bands, so that it need not travel per band."""
+
+    def bands(batch: pa.RecordBatch) -> Ragged:
+        return Ragged.of_lengths(banding.keys(_sets_of(batch)).ravel(), np.full(batch.num_rows, banding.bands))
+
+    def leaders(shared: SharedKeys) -> Columns:
+        return [shared.rows["id"], shared.leaders_by_row(np.arange(len(shared.row))).to_lists()]
+
+    sets = classes.select("id", "size", "shingles")
+    groups = exchange_keys(sets, bands, classes.count() * banding.bands, leaders, "id long, leaders array<long>")
+    led = classes.join(settle(groups.where(F.size("leaders") > 0)).hint("merge"), "id")
+    return led.select(*classes.columns, F.explode("leaders").alias("group"))
+
+
+def _verify(tile: Tile, threshold: Fraction, banding: Banding) -> Links:
+    """Links between colliding sets that reach the threshold: enough of them to give the same components as all.
+
+    A set is checked against ever more of its candidates, leaving out those that it is connected to by then.
+    """
+    sets, sizes = _sets_of(tile.rows), tile.rows["size"].to_numpy()
+    bands, root = banding.keys(sets), np.arange(len(sets))
+    for probe in range(max(tile.boundary, 1), len(sets)):
+        candidates = np.flatnonzero((bands[: tile.partner_count(probe)] == bands[probe]).any(axis=1))
+        own, at_once = np.sort(sets[probe]), 4
+        while len(candidates := candidates[root[candidates] != root[probe]]):
+            checked, candidates, at_once = candidates[:at_once], candidates[at_once:], at_once * 4
+            theirs = sets.take(checked)
+            overlaps = theirs.sums(own.take(np.searchsorted(own, theirs.values), mode="clip") == theirs.values)
+            is_joined = np.zeros(len(root), bool)
+            is_joined[root[checked[overlaps >= needed_overlap(sizes[probe], sizes[checked], threshold)]]] = True
+            root[is_joined[root]] = root[probe]
+    linked = np.flatnonzero(root != np.arange(len(root)))
+    return linked, root[linked]

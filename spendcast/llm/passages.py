@@ -11,7 +11,6 @@ runs mostly share that value, so they add only a key per dozen words. Colliding
 64-bit hash of them all, which finds every verbatim repeat of that length up to its first and last word.
 """
 
-import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -24,19 +23,16 @@ from pyspark.sql import functions as F
 
 from spendcast.errors import InvalidRequest
 from spendcast.llm.arrays import Ragged, changes, ranges, slices
-from spendcast.llm.components import connected_components
 from spendcast.llm.jobs import Columns, lookup, map_batches, settle, struct_function
 from spendcast.llm.key_exchange import SharedKeys, exchange_keys, total_bytes
-from spendcast.llm.linking import Links, Tile, connect_groups
-from spendcast.llm.minhash import Banding
+from spendcast.llm.minhash import Banding, cluster_sets
 from spendcast.llm.rows import ROW_KEY, keyed_rows
-from spendcast.llm.set_index import as_fraction, needed_overlap
 from spendcast.llm.shingles import BYTES_PER_WORD, HASH, combine, over_windows, shingle, split_words, window_hashes
 
 BLOCK_PARAGRAPHS = 512
-BLOCK_SHINGLES = 1 << 19
 
 _REMOVED = "array<struct<start: long, end: long>>"
+_PLACE = "struct<doc_id: long, text_hash: long, paragraph: long>"
 _KEYS_OF_ROWS = "doc_id long, text_hash long, keys binary"
 
 
@@ -194,60 +190,14 @@ def _later_paragraphs(colliding: DataFrame, rules: PassageRules, block_paragraph
             collides = _are_among(bands.ravel(), np.repeat(rows, bands.shape[1]), batch["keys"])
             chosen = np.flatnonzero(collides.reshape(bands.shape).any(axis=1))
             numbers = chosen - np.searchsorted(rows, rows[chosen])
-            sets = [np.unique(texts.paragraph_shingles[paragraph]).tobytes() for paragraph in chosen]
-            digests = [hashlib.blake2b(shingles, digest_size=16).digest() for shingles in sets]
-            yield [*batch.select(ROW_KEY).take(rows[chosen]).columns, numbers, digests, sets]
-
-    schema = "doc_id long, text_hash long, paragraph long, digest binary, shingles binary"
-    paragraphs = settle(map_batches(colliding, colliding_paragraphs, schema))
-    shared = [F.min("doc_id").alias("first_doc"), F.first("shingles").alias("shingles")]
-    distinct = settle(paragraphs.groupBy("digest").agg(*shared).withColumn("id", F.monotonically_increasing_id()))
-    roots = connected_components(_link_paragraphs(distinct, rules, block_paragraphs).select("id", "root"))
-    clustered = distinct.join(lookup(roots).withColumnRenamed("node", "id"), "id", "left")
-    clustered = clustered.select("digest", "first_doc", F.coalesce("root", "id").alias("root"))
-    keepers = settle(clustered.groupBy("root").agg(F.min("first_doc").alias("keeper")))
-    keepers = settle(clustered.join(lookup(keepers), "root").select("digest", "keeper"))
-    later = paragraphs.join(lookup(keepers), "digest").where(F.col("doc_id") > F.col("keeper"))
-    return later.groupBy(*ROW_KEY).agg(F.collect_set("paragraph").alias("paragraphs"))
-
-
-def _link_paragraphs(distinct: DataFrame, rules: PassageRules, block_paragraphs: int) -> DataFrame:
-    """Send each paragraph to the leaders of its colliding bands, so that it need not travel once per band."""
-
-    def bands(batch: pa.RecordBatch) -> Ragged:
-        keys = rules.banding.keys(Ragged.of_binary(batch["shingles"], HASH))
-        return Ragged.of_lengths(keys.ravel(), np.full(len(keys), keys.shape[1]))
-
-    def leaders(shared: SharedKeys) -> Columns:
-        return [shared.rows["id"], shared.leaders_by_row(np.arange(len(shared.row))).to_lists()]
+            places = batch.select(ROW_KEY).take(rows[chosen]).append_column("paragraph", pa.array(numbers))
+            yield [places.to_struct_array(), texts.paragraph_shingles.take(chosen).to_binary()]
 
-    sets = distinct.select("id", "digest", "shingles")
-    groups = exchange_keys(sets, bands, distinct.count() * rules.banding.bands, leaders, "id long, leaders array<long>")
-    members = sets.join(groups.hint("merge"), "id")
-    members = members.select(*sets.columns, F.lit(1).alias("weight"), F.explode("leaders").alias("group"))
-    load = F.greatest(F.octet_length("shingles") / HASH.itemsize / BLOCK_SHINGLES, F.lit(1 / block_paragraphs))
-    return connect_groups(members, load, lambda tile: _verify(tile, rules))
-
-
-def _verify(tile: Tile, rules: PassageRules) -> Links:
-    """Links between colliding paragraphs that reach the threshold: enough of them to give the same components as all.
-
-    A paragraph is checked against ever more of its candidates, leaving out those that it is connected to by then.
-    """
-    sets, threshold = Ragged.of_binary(tile.rows["shingles"], HASH), as_fraction(rules.threshold)
-    bands, sizes, root = rules.banding.keys(sets), sets.lengths, np.arange(len(sets))
-    for probe in range(max(tile.boundary, 1), len(sets)):
-        candidates, at_once = np.flatnonzero((bands[: tile.partner_count(probe)] == bands[probe]).any(axis=1)), 4
-        while len(candidates := candidates[root[candidates] != root[probe]]):
-            checked, candidates, at_once = candidates[:at_once], candidates[at_once:], at_once * 4
-            own, theirs = sets[probe], sets.take(checked)
-            overlaps = theirs.sums(own.take(np.searchsorted(own, theirs.values), mode="clip") == theirs.values)
-            similar = checked[overlaps >= needed_overlap(sizes[probe], sizes[checked], threshold)]
-            is_joined = np.zeros(len(root), bool)
-            is_joined[root[similar]] = True
-            root[is_joined[root]] = root[probe]
-    linked = np.flatnonzero(root != np.arange(len(root)))
-    return linked, root[linked]
+    paragraphs = map_batches(colliding, colliding_paragraphs, f"label {_PLACE}, shingles binary")
+    clustered = cluster_sets(paragraphs, rules.threshold, rules.banding, block_paragraphs).select("label.*", "cluster")
+    keepers = settle(clustered.groupBy("cluster").agg(F.min("doc_id").alias("keeper")))
+    later = clustered.join(lookup(keepers), "cluster").where(F.col("doc_id") > F.col("keeper"))
+    return later.groupBy(*ROW_KEY).agg(F.collect_set("paragraph").alias("paragraphs"))
 
 
 def _cut(batch: pa.RecordBatch, rules: PassageRules) -> Columns:

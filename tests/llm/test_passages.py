@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from spendcast.errors import InvalidRequest
+from spendcast.llm import minhash
 from spendcast.llm.arrays import Ragged
 from spendcast.llm.minhash import Banding
 from spendcast.llm.passages import PassageRules, find_repeated_passages, remove_repeated_passages
@@ -88,6 +89,20 @@ def test_small_tiles_change_nothing(spark, rows, as_if_large):
     check_against_plain(find_repeated_passages(table(spark, rows), block_paragraphs=8), rows)
 
 
+def test_a_passage_in_thousands_of_different_paragraphs_is_verified_a_few_times(spark, monkeypatch):
+    verified, connect_groups = [], minhash.connect_groups
+
+    def counting(members, *arguments):
+        verified.append(members.count())
+        return connect_groups(members, *arguments)
+
+    monkeypatch.setattr(minhash, "connect_groups", counting)
+    rows = [(doc_id, f"{prose(10 + doc_id % 30, doc_id)} {PASSAGE}") for doc_id in range(3000)]
+    removed = by_key(find_repeated_passages(table(spark, rows)), "n_removed_words", "doc_id")
+    assert removed == dict.fromkeys(range(3000), 51) | {0: 0}
+    assert 0 < verified[0] < 30
+
+
 def test_lines_stay_apart_and_other_columns_stay_as_they_are(spark):
     verse = f"{prose(25, 1)}\n{prose(25, 2)}"
     cases = [
