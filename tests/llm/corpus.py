@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Names that the operators use themselves, and one that needs quoting.
-CLASHING_COLUMNS = """row id n size digest keys group hash text_hash keep_id group_size kept component_id n_links host path
-rule verdict score lang_pred found ids piece start length offset removed n_removed_words cut a.b""".split()
+CLASHING_COLUMNS = """row id number size digest keys group hash text_hash keep_id group_size kept component_id n_links
+host path rule verdict score lang_pred found ids piece start length offset removed n_removed_words cut a.b""".split()
 
 ODD_TEXTS = [
     None,
@@ -27,9 +27,8 @@ ODD_TEXTS = [
     "a" * 300,
 ]
 
-awkward_text = st.lists(
-    st.sampled_from([*" \n\t\r'stQa.1é\0\x1c\x85\xa0\u0301\u2003\u3000日", "  ", "'ll", "the", "<|endoftext|>"]), max_size=30
-).map("".join)
+_AWKWARD_PARTS = [*" \n\t\r'stQa.1é\0\x1c\x85\xa0́ 　日", "  ", "'ll", "the", "<|endoftext|>"]
+awkward_text = st.lists(st.sampled_from(_AWKWARD_PARTS), max_size=30).map("".join)
 
 
 def words(count: int, seed: Hashable) -> list[str]:

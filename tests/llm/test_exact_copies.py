@@ -1,6 +1,7 @@
 import hashlib
 import math
 from collections import defaultdict
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -14,7 +15,8 @@ from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, prose, table
 
 LONG = prose(300_000, 0)
-TEXTS = [*ODD_TEXTS, "X", "É", "é", "x ", "\u212a", "k", LONG, LONG.upper(), LONG + ".", *["Hot"] * 200, *map(str, range(400))]
+TEXTS = [*ODD_TEXTS, "X", "É", "é", "x ", "\u212a", "k", LONG, LONG.upper(), LONG + "."]
+TEXTS += [*["Hot"] * 200, *map(str, range(400))]
 
 
 @pytest.fixture(autouse=True)
@@ -57,10 +59,9 @@ def test_colliding_fingerprints_lose_no_document(spark, as_if_large):
 
 
 def test_only_suspects_have_their_bytes_compared(spark, monkeypatch):
-    compared, group_by_bytes = [], exact_copies._group_by_bytes
-    monkeypatch.setattr(exact_copies, "_group_by_bytes", lambda rows: compared.append(rows.count()) or group_by_bytes(rows))
+    monkeypatch.setattr(exact_copies, "_group_by_bytes", comparing := Mock(wraps=exact_copies._group_by_bytes))
     find_exact_copies(table(spark, enumerate(map(str, [*range(3000), *range(10)]))))
-    assert 20 <= compared[0] < 40
+    assert 20 <= comparing.call_args.args[0].count() < 40
 
 
 def test_repeated_rows_shared_ids_and_null_ids(spark):

@@ -103,8 +103,8 @@ def test_one_document_of_each_component_stays(spark, rows):
 
 def test_repeated_rows_shared_ids_and_null_ids(spark):
     documents = table(spark, [(5, "a"), (5, "a"), (6, "a"), (6, "b"), (7, "b"), (None, "a"), (8, None), (8, None)])
-    expected = [(5, 1, 5, 2), (5, 1, 5, 2), (6, 1, 5, 2), (6, 1, 5, 1), (7, 1, 5, 1), (None, 1, None, 0), *[(8, 0, 8, 0)] * 2]
-    assert_same_rows(jaccard_join(documents), expected)
+    linked = [(5, 1, 5, 2), (5, 1, 5, 2), (6, 1, 5, 2), (6, 1, 5, 1), (7, 1, 5, 1)]
+    assert_same_rows(jaccard_join(documents), [*linked, (None, 1, None, 0), (8, 0, 8, 0), (8, 0, 8, 0)])
 
 
 def test_no_rows(spark):

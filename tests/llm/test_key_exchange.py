@@ -16,7 +16,8 @@ from tests.llm.corpus import plain_shingles
 
 @given(st.lists(st.none() | st.text("aAbÉé \n\x0b\x1c\xa0", max_size=25), max_size=8), st.integers(1, 6))
 def test_shingle_hashes_overlap_as_the_shingles_do(texts, size):
-    hashed = [set(row) for row in shingle(split_words(pa.array(texts, pa.string())).hashes, size).to_lists().to_pylist()]
+    words = split_words(pa.array(texts, pa.string()))
+    hashed = [set(row) for row in shingle(words.hashes, size).to_lists().to_pylist()]
     plain = [plain_shingles(text, size) for text in texts]
     assert [[len(one & other) for other in hashed] for one in hashed] == [[len(a & b) for b in plain] for a in plain]
 

@@ -41,7 +41,8 @@ def test_hashing_reaches_its_recall_at_every_size(count):
 def test_links_are_counted_once_also_in_a_hot_group(spark, as_if_large):
     alone = random_vectors(300)
     hot = turned(np.repeat(alone[:1], 200, axis=0), 0.99, 1)
-    vectors = np.concatenate([alone, hot, hot[:30], hot[:10] * 3, turned(alone[1:40], 0.96, 2), turned(alone[40:80], 0.8999, 3)])
+    near, almost = turned(alone[1:40], 0.96, 2), turned(alone[40:80], 0.8999, 3)
+    vectors = np.concatenate([alone, hot, hot[:30], hot[:10] * 3, near, almost])
     result = find_near_vectors(table(spark, enumerate(vectors.tolist()), EMBEDDINGS), block_vectors=50)
     assert result.columns == ["vec_id", "n_links", "component_id", "kept"]
     assert_same_rows(result, plain_links(vectors))

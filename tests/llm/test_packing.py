@@ -40,7 +40,8 @@ def test_pieces_make_up_their_documents_and_their_sequences(spark):
     for doc_id, text in enumerate(texts):
         own = sorted(by_document[doc_id], key=lambda row: row.piece)
         assert token_ids(b"".join(row.ids for row in own)) == plain_ids(path, text)
-        assert [(row.piece, row.start) for row in own] == list(enumerate(accumulate([0] + [row.length for row in own[:-1]])))
+        starts = accumulate((row.length for row in own[:-1]), initial=0)
+        assert [(row.piece, row.start) for row in own] == list(enumerate(starts))
         assert all(row.length == 32 for row in own[1:])
     assembled = {row.sequence_id: row for row in assemble_sequences(pieces).collect()}
     for sequence_id, own in by_sequence.items():

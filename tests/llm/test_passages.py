@@ -1,5 +1,6 @@
 import random
 from itertools import combinations
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -34,11 +35,12 @@ def plain_remaining_words(rows):
             if (count := len(plain_words(line))) >= 50:
                 paragraphs[doc_id, place, count] = plain_shingles(line)
             place += count
-    links = [(one, other) for (one, a), (other, b) in combinations(paragraphs.items(), 2) if 7 * len(a & b) >= 3 * (len(a) + len(b))]
+    pairs = combinations(paragraphs.items(), 2)
+    links = [(one, other) for (one, a), (other, b) in pairs if 7 * len(a & b) >= 3 * (len(a) + len(b))]
     for (doc_id, place, count), root in plain_components(paragraphs, links).items():
         if root[0] < doc_id:
             removed[doc_id].update(range(place, place + count))
-    return {doc_id: [word for n, word in enumerate(plain_words(text)) if n not in removed[doc_id]] for doc_id, text in rows}
+    return {key: [word for n, word in enumerate(plain_words(text)) if n not in removed[key]] for key, text in rows}
 
 
 @pytest.fixture(scope="module")
@@ -52,17 +54,20 @@ def rows():
         *(f"\n{' '.join(stream[start : start + 52])}\n" for start in range(0, 200, 5)),
         *[""] * 20,
     ]
-    texts = [f"é {prose(n % 90, ('before', n))} {insert} {prose(n % 70, ('after', n))}" for n, insert in enumerate(inserts)]
-    texts += [*ODD_TEXTS, f"{prose(280_000, 'long')} {PASSAGE}", "\n".join([prose(60, "chorus")] * 3), "a " * 200, "a " * 70]
+    texts = [f"é {prose(n % 90, ('before', n))} {text} {prose(n % 70, ('after', n))}" for n, text in enumerate(inserts)]
+    texts += [*ODD_TEXTS, f"{prose(280_000, 'long')} {PASSAGE}", "\n".join([prose(60, "chorus")] * 3)]
+    texts += ["a " * 200, "a " * 70]
     return list(zip(random.Random(0).sample(range(-(2**40), 2**40), len(texts)), texts, strict=True))
 
 
 def test_bands_are_tuned_for_recall():
-    banding, hashes = Banding.tuned(0.75, 0.99), np.random.default_rng(0).integers(2**64, size=(3000, 80), dtype=np.uint64)
+    banding = Banding.tuned(0.75, 0.99)
+    hashes = np.random.default_rng(0).integers(2**64, size=(3000, 80), dtype=np.uint64)
     assert banding.recall(0.75) >= 0.99 > Banding(banding.bands - 1, banding.rows).recall(0.75)
 
     def colliding_share(size):
-        one, other = (banding.keys(Ragged.of_lengths(part.ravel(), [size] * 3000)) for part in (hashes[:, :size], hashes[:, -size:]))
+        overlapping = hashes[:, :size], hashes[:, -size:]
+        one, other = (banding.keys(Ragged.of_lengths(sets.ravel(), [size] * 3000)) for sets in overlapping)
         return (one == other).any(axis=1).mean()
 
     assert colliding_share(70) > 0.98
@@ -90,17 +95,11 @@ def test_small_tiles_change_nothing(spark, rows, as_if_large):
 
 
 def test_a_passage_in_thousands_of_different_paragraphs_is_verified_a_few_times(spark, monkeypatch):
-    verified, connect_groups = [], minhash.connect_groups
-
-    def counting(members, *arguments):
-        verified.append(members.count())
-        return connect_groups(members, *arguments)
-
-    monkeypatch.setattr(minhash, "connect_groups", counting)
+    monkeypatch.setattr(minhash, "connect_groups", verifying := Mock(wraps=minhash.connect_groups))
     rows = [(doc_id, f"{prose(10 + doc_id % 30, doc_id)} {PASSAGE}") for doc_id in range(3000)]
     removed = by_key(find_repeated_passages(table(spark, rows)), "n_removed_words", "doc_id")
     assert removed == dict.fromkeys(range(3000), 51) | {0: 0}
-    assert 0 < verified[0] < 30
+    assert 0 < verifying.call_args.args[0].count() < 30
 
 
 def test_lines_stay_apart_and_other_columns_stay_as_they_are(spark):

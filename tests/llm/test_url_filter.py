@@ -63,7 +63,7 @@ def test_verdicts(spark):
 
 
 def test_a_tie_blocks_and_site_rules_are_literal(spark):
-    rules = [UrlRule.for_site("allow", "a.org"), UrlRule.for_site("block", "A.org"), UrlRule.for_site("allow", "b", "/*")]
+    rules = [UrlRule.for_site(*rule) for rule in [("allow", "a.org"), ("block", "A.org"), ("allow", "b", "/*")]]
     pages = table(spark, enumerate(["http://a.org/", "http://b/x", "http://b/*x"]), PAGES)
     judged = judge_urls(pages, rules, default="block").select("page_id", "rule", "verdict")
     assert_same_rows(judged, [(0, "a.org/", "block"), (1, None, "block"), (2, "b/*", "allow")])
