@@ -28,6 +28,7 @@ from spendcast.llm.key_exchange import SharedKeys, exchange_keys, total_bytes
 from spendcast.llm.minhash import Banding, cluster_sets
 from spendcast.llm.rows import ROW_KEY, keyed_rows
 from spendcast.llm.shingles import BYTES_PER_WORD, HASH, combine, over_windows, shingle, split_words, window_hashes
+from spendcast.operators.frames import evaluate_once
 
 BLOCK_PARAGRAPHS = 512
 
@@ -149,7 +150,7 @@ def _cut_rows(documents: DataFrame, rules: PassageRules, block_paragraphs: int)
         paragraphs=F.col("paragraphs"),
         runs=F.col("keys"),
     )
-    edited = marked.select("row", cut.alias("cut")).select(
+    edited = evaluate_once(marked, ["row"], {"cut": cut}).select(
         F.col("row").withField("text", F.col("cut.text")).alias("row"), "cut.n_removed_words", "cut.removed"
     )
     untouched = rows.join(suspect_ids, ROW_KEY, "anti")

@@ -11,7 +11,17 @@ from spendcast.llm.arrays import Ragged
 from spendcast.llm.minhash import Banding
 from spendcast.llm.passages import PassageRules, find_repeated_passages, remove_repeated_passages
 from tests.comparing import assert_same_rows, by_key
-from tests.llm.corpus import ODD_TEXTS, edited, plain_components, plain_shingles, plain_words, prose, table, words
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    edited,
+    plain_components,
+    plain_shingles,
+    plain_words,
+    plan_of,
+    prose,
+    table,
+    words,
+)
 
 PASSAGE = prose(51, "passage")
 
@@ -119,7 +129,7 @@ def test_lines_stay_apart_and_other_columns_stay_as_they_are(spark):
     ]
     documents = table(spark, [*(case[:2] for case in cases), (9, f" {verse}\n")])
     result = remove_repeated_passages(documents)
-    assert result.dtypes == documents.dtypes
+    assert result.dtypes == documents.dtypes and plan_of(result).count("ArrowEvalPython") == 1
     assert_same_rows(result, table(spark, [(doc_id, rest) for doc_id, _, rest in cases]))
 
 
