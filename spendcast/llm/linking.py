@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from spendcast.llm.arrays import run_offsets
 from spendcast.llm.components import connected_components, local_roots
 from spendcast.llm.jobs import Columns, lookup, map_batches, settle
+from spendcast.operators.frames import stack
 
 _TILE = ["group", "low_block", "high_block"]
 # Up to here, all tiles of a group take no more copies of it than two rounds of some tiles would.
@@ -42,7 +43,7 @@ Links = tuple[np.ndarray, np.ndarray]
 
 def classes_of(items: DataFrame, *content: str) -> DataFrame:
     """One row per ``digest`` of ``items``: the smallest ``id``, the number of items as ``weight``, and the content."""
-    comparable = items.where(F.col("id").isNotNull() & F.col("digest").isNotNull())
+    comparable = items.where(_is_comparable())
     columns = [F.min("id").alias("id"), F.count("*").alias("weight"), *(F.first(name).alias(name) for name in content)]
     return settle(comparable.groupBy("digest").agg(*columns))
 
@@ -92,14 +93,18 @@ def resolve_links(items: DataFrame, classes: DataFrame, found: DataFrame, is_sel
     within = classes.where(is_self_linked & (F.col("weight") > 1)).select("digest", "id", F.col("weight") - 1)
     totals = found.select("digest", "id", "links").union(within).groupBy("digest")
     linked = settle(totals.agg(F.min("id").alias("first_id"), F.sum("links").alias("n_links")))
-    comparable = items.withColumn("digest", F.when(F.col("id").isNotNull(), F.col("digest")))
-    counted = comparable.join(lookup(linked), "digest", "left")
+    counted = items.where(_is_comparable()).join(lookup(linked), "digest", "left")
     roots = connected_components(found.select("id", "root").union(counted.select("id", "first_id")))
-    return counted.join(lookup(roots).withColumnRenamed("node", "id"), "id", "left").select(
+    every_item = stack(counted, items.where(~_is_comparable()))
+    return every_item.join(lookup(roots).withColumnRenamed("node", "id"), "id", "left").select(
         *items.columns, F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("root", "id").alias("component_id")
     )
 
 
+def _is_comparable() -> Column:
+    return F.col("id").isNotNull() & F.col("digest").isNotNull()
+
+
 def _block_counts(members: DataFrame, load: Column) -> DataFrame:
     """The groups that need more than one block, with the number of ``blocks``."""
     loads = members.groupBy("group").agg(F.ceil(F.sum(F.least(load, F.lit(1.0)))).cast("int").alias("blocks"))
