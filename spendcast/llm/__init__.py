@@ -1,6 +1,7 @@
 """Preparing text corpora for language-model training: filtering, deduplication, tokenizing and packing.
 
 Operators take tables with fixed column names (``doc_id`` and ``text``, ``page_id``, ``url`` and ``html``, or ``vec_id``
-and ``embedding``) and never look at other columns, whatever those are called. Nothing else in the library depends on
-this subpackage.
+and ``embedding``) and never look at other columns, whatever those are called. Those that compare rows with each other
+read their input more than once, so it should be stored or checkpointed. Nothing else in the library depends on this
+subpackage.
 """

@@ -182,9 +182,9 @@ class BytePairCodec:
 def encode_documents(documents: DataFrame, ranks_path: str, pattern: str = WORD_PATTERN) -> DataFrame:
     """``doc_id`` and the token ``ids`` of each row, with every match of ``pattern`` encoded on its own.
 
-    There are no special tokens. A null or empty text has no ids. Texts and words of any length are encoded whole.
-    Each row is encoded alone: null ids and repeated rows pass through, and an empty table gives an empty result.
-    Nothing is shuffled.
+    There are no special tokens. A null or empty text has no ids. Texts and words of any length are encoded whole. Each
+    row is encoded alone: null ids and repeated rows pass through, and an empty table gives an empty result. Nothing is
+    shuffled. Other columns are ignored, whatever their names.
     """
     codec = documents.sparkSession.sparkContext.broadcast(BytePairCodec(read_ranks(ranks_path), pattern))
 

@@ -42,6 +42,7 @@ def find_exact_copies(documents: DataFrame, false_suspect_rate: float = 0.001) -
     the one with the largest id is kept. A repeated row counts in ``group_size`` each time and has the same result each
     time. A row without an id cannot be named, so it is compared with nothing: it is kept, in a group of 1. An empty
     table gives an empty result. ``false_suspect_rate`` trades the size of fingerprints against needless comparisons.
+    Other columns are ignored, whatever their names.
     """
     digests, copies = _compare(documents, false_suspect_rate)
     keep_id = F.coalesce("keep_id", "doc_id")

@@ -52,9 +52,9 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.2) -> DataFrame:
     """``page_id``, ``url``, the main ``text`` of the whole ``html`` and its length in code points, ``n_chars``.
 
     Blocks are joined by line feeds. A null or empty page, or one with only menus, footers and scripts, has an empty
-    text. Pages of any length and depth are read whole, in time proportional to their size. Paths that tie are all
-    kept. Each row is handled alone: null ids and URLs and repeated rows pass through, and an empty table gives an
-    empty result. Nothing is shuffled.
+    text. Pages of any length and depth are read whole, in time proportional to their size. Paths that tie are all kept.
+    Each row is handled alone: null ids and URLs and repeated rows pass through, and an empty table gives an empty
+    result. Nothing is shuffled. Other columns are ignored, whatever their names.
     """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

@@ -45,7 +45,8 @@ def jaccard_join(
 
     A null, empty or blank text has an empty set and links with nothing. Nor does a row without an id, whose component
     is null. Repeated rows link each other, and rows that share an id share a component. An empty table gives an empty
-    result. ``block_sets`` bounds what a task holds at once and has no effect on the result.
+    result. ``block_sets`` bounds what a task holds at once and has no effect on the result. Other columns are ignored,
+    whatever their names.
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise InvalidRequest("threshold must be above 0 and at most 1, and shingle_words at least 1")

@@ -113,7 +113,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null, empty or without a letter is ``und`` with score 0, as is every text if the model knows no
     language. A tie goes to the language with the most training text. Each row is judged alone: null ids and repeated
-    rows pass through, and an empty table gives an empty result. Nothing is shuffled.
+    rows pass through, and an empty table gives an empty result. Nothing is shuffled. Other columns are ignored,
+    whatever their names.
     """
     predicted = documents.select("doc_id", _prediction(documents.sparkSession, model).alias("prediction"))
     return predicted.select("doc_id", "prediction.*")

@@ -85,7 +85,8 @@ def find_near_vectors(
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing. Nor does a row
     without an id, which is kept with a null component. Only vectors of equal length are compared. Repeated rows link
     each other, and rows that share an id share a component. An empty table gives an empty result. ``block_vectors``
-    bounds what a task compares at once and has no effect on the result.
+    bounds what a task compares at once and has no effect on the result. Other columns are ignored, whatever their
+    names.
     """
     if not 0 < threshold <= 1 or not 0 < recall < 1:
         raise InvalidRequest("threshold must be above 0 and at most 1, and recall between 0 and 1")

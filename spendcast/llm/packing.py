@@ -74,7 +74,8 @@ def pack_documents(
     piece's own as little-endian unsigned 32-bit integers. Sequence ids are unique but not consecutive.
 
     A null or empty text is just the end id. Every row is packed, so a repeated row is packed twice and a null id is
-    passed on. Equally long pieces are placed in order of id. An empty table gives an empty result.
+    passed on. Equally long pieces are placed in order of id. An empty table gives an empty result. Other columns are
+    ignored, whatever their names.
     """
     if sequence_length < 1 or open_sequences < 1:
         raise InvalidRequest("sequence_length and open_sequences must be at least 1")

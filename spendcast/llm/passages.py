@@ -66,7 +66,7 @@ def find_repeated_passages(
 
     A text without a repeat comes back as it is, a null one as null. A row without an id is compared with nothing. Rows
     that share an id do not count as repeats of each other. An empty table gives an empty result. ``block_paragraphs``
-    bounds what a task holds at once and has no effect on the result.
+    bounds what a task holds at once and has no effect on the result. Other columns are ignored, whatever their names.
     """
     cut = _cut_rows(documents.select("doc_id", F.col("text").cast("string")), rules, block_paragraphs)
     return cut.select("row.*", "n_removed_words", "removed")

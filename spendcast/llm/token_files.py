@@ -92,8 +92,9 @@ def write_token_store(
     ``folder`` must be empty and on a file system that all executors reach through Arrow (a shared mount, HDFS, S3 or
     GCS). A shard is closed once it has ``shard_tokens`` ids; a document of any length stays in one shard.
 
-    A null or empty text is just the end id. Rows without an id come first. Rows that share an id are all written, in
-    an order fixed by their texts. An empty table gives a store without shards.
+    A null or empty text is just the end id. Rows without an id come first. Rows that share an id are all written, in an
+    order fixed by their texts. An empty table gives a store without shards. Other columns are ignored, whatever their
+    names.
     """
     spark = documents.sparkSession
     if not 0 < percentile <= 100:

@@ -137,7 +137,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], default: Verdict = "a
     Of the rules that fit, the one with the longest name decides; among equally long ones, one that blocks. Where none
     fits, ``rule`` is null and the verdict is ``default``. A null URL, or one without ``://``, has an empty host and
     path. URLs of any length are read to their end. Each row is judged alone, so null ids and repeated rows pass
-    through, and an empty table gives an empty result.
+    through, and an empty table gives an empty result. Other columns are ignored, whatever their names.
     """
     ranked = sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != "block", rule.name))
     names = pa.array([*(rule.name for rule in ranked), None], pa.string())
