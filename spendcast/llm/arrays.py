@@ -11,6 +11,8 @@ import pyarrow.compute as pc
 SLICE_BYTES = 2 << 20
 SLICE_ROWS = 4096
 
+_WIDE_OFFSETS = (pa.large_string(), pa.large_binary())
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each row starts if rows of these lengths follow one another, and where the last one ends."""
@@ -64,9 +66,9 @@ class Ragged:
     @classmethod
     def of_binary(cls, strings: pa.Array, dtype: np.typing.DTypeLike = np.uint8) -> Self:
         """From the bytes of Arrow strings or binaries, read as ``dtype``; a null is an empty row."""
-        strings = strings.cast(pa.large_binary()).fill_null(b"")
-        _, offsets, content = strings.buffers()
-        offsets = np.frombuffer(offsets, np.int64, len(strings) + 1, 8 * strings.offset)
+        _, offsets, content = (strings.fill_null("") if strings.null_count else strings).buffers()
+        width = 8 if strings.type in _WIDE_OFFSETS else 4
+        offsets = np.frombuffer(offsets, f"i{width}", len(strings) + 1, width * strings.offset).astype(np.int64)
         values = np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]].view(dtype)
         return cls(values, (offsets - offsets[0]) // values.itemsize)
 

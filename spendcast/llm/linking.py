@@ -131,9 +131,8 @@ def _compare(dealt: DataFrame, searching_blocks: Column, link: Callable[[Tile],
 
 
 def _link_tiles(batches: Iterator[pa.RecordBatch], link: Callable[[Tile], Links]) -> Iterator[Columns]:
-    for rows in _tiles(batches):
-        blocks = rows["block"].to_numpy()
-        one, other = link(Tile(rows, int(np.searchsorted(blocks, blocks[-1]))))
+    for tile in _tiles(batches):
+        rows, (one, other) = tile.rows, link(tile)
         if len(one):
             weight, count = rows["weight"].to_numpy(), rows.num_rows
             links = (np.bincount(one, weight[other], count) + np.bincount(other, weight[one], count)).astype(np.int64)
@@ -141,19 +140,20 @@ def _link_tiles(batches: Iterator[pa.RecordBatch], link: Callable[[Tile], Links]
             yield [rows["digest"].take(linked), ids[linked], links[linked], ids[local_roots(count, one, other)[linked]]]
 
 
-def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows of each tile that has something to compare. A tile may span batches."""
+def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[Tile]:
+    """The tiles that have something to compare. A tile may span batches."""
 
     def runs() -> Iterator[tuple]:
         for batch in batches:
-            keys = [batch[name].to_numpy() for name in _TILE]
+            keys, blocks = [batch[name].to_numpy() for name in _TILE], batch["block"].to_numpy()
             offsets = run_offsets(*keys)
             tiles = zip(*(key[offsets[:-1]].tolist() for key in keys), strict=True)
-            yield from ((tile, batch, *span) for tile, span in zip(tiles, pairwise(offsets.tolist()), strict=True))
+            for tile, (start, end) in zip(tiles, pairwise(offsets.tolist()), strict=True):
+                yield tile, batch, start, blocks[start:end]
 
     for (_, low_block, high_block), parts in groupby(runs(), itemgetter(0)):
         parts = list(parts)
-        if sum(end - start for *_, start, end in parts) > 1:
-            rows = pa.concat_batches([batch[start:end] for _, batch, start, end in parts])
-            if (rows["block"][0].as_py(), rows["block"][-1].as_py()) == (low_block, high_block):
-                yield rows
+        blocks = np.concatenate([own for *_, own in parts])
+        if len(blocks) > 1 and (blocks[0], blocks[-1]) == (low_block, high_block):
+            rows = [batch.slice(start, len(own)) for _, batch, start, own in parts]
+            yield Tile(pa.concat_batches(rows) if rows[1:] else rows[0], int(blocks.searchsorted(high_block)))

@@ -34,6 +34,7 @@ _MIN_HASHES = 4
 _CELL_WIDTH_IN_DISTANCES = 4
 # On this grid, projections are sums of exactly representable products, so every task puts a vector in the same cell.
 _GRID = 2.0**-20
+_SINGLE_PRECISION = 2.0**-23
 
 
 @dataclass(frozen=True)
@@ -125,17 +126,13 @@ def _search(
         return [Ragged.of_lengths(buckets.ravel(), np.full(len(buckets), len(tables))).to_lists()]
 
     def link(tile: Tile) -> Links:
-        earlier_tables, pairs = range(tables[tile.rows["table"][0].as_py()]), [np.zeros((2, 0), np.int64)]
+        pairs = [np.zeros((2, 0), np.int64)]
         for rows, vectors in _by_length(tile.rows["vector"]):
-            boundary = int(np.searchsorted(rows, tile.boundary))
-            partners, probes = vectors[:boundary] if tile.boundary else vectors, vectors[boundary:]
-            is_near = _cosines(probes, partners) >= threshold
-            one, other = np.nonzero(is_near if tile.boundary else np.tril(is_near, -1))
-            one = one + boundary
-            for buckets in hashing.buckets(vectors, earlier_tables).T if len(one) else ():
-                is_new = buckets[one] != buckets[other]
-                one, other = one[is_new], other[is_new]
-            pairs.append(rows[np.stack((one, other))])
+            is_probe, is_partner = rows >= tile.boundary, rows < (tile.boundary or tile.rows.num_rows)
+            one, other = _near_pairs(vectors, np.flatnonzero(is_probe), np.flatnonzero(is_partner), threshold)
+            if len(one):
+                earlier_tables = range(tables[tile.rows["table"][0].as_py()])
+                pairs.append(rows[_never_together(vectors, one, other, hashing, earlier_tables)])
         return tuple(np.concatenate(pairs, axis=1))
 
     hashed = struct_function(classes.sparkSession, bucket, "buckets array<long>", vector=F.col("vector"))
@@ -151,8 +148,33 @@ def _by_length(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield rows, (ragged if len(rows) == len(ragged) else ragged.take(rows)).values.reshape(-1, length)
 
 
-def _cosines(one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    return one @ other.T / np.sqrt(np.outer(np.square(one).sum(axis=1), np.square(other).sum(axis=1)))
+def _near_pairs(vectors: np.ndarray, probes: np.ndarray, partners: np.ndarray, threshold: float) -> Links:
+    """Each probe with its earlier near partners. Single precision, with room for its error, rules most rows out."""
+    squares = np.einsum("ij,ij->i", vectors, vectors)
+    unit = (vectors / np.sqrt(squares)[:, None]).astype(np.float32)
+    may_be_near = unit[probes] @ unit[partners].T >= threshold - (vectors.shape[1] + 4) * _SINGLE_PRECISION
+    may_be_near &= probes[:, None] > partners
+    probes, partners = probes[may_be_near.any(axis=1)], partners[may_be_near.any(axis=0)]
+    if not len(probes):
+        return probes, partners
+    cosines = vectors[probes] @ vectors[partners].T / np.sqrt(np.outer(squares[probes], squares[partners]))
+    one, other = np.nonzero((cosines >= threshold) & (probes[:, None] > partners))
+    return probes[one], partners[other]
+
+
+def _never_together(
+    vectors: np.ndarray, one: np.ndarray, other: np.ndarray, hashing: StableHashing, tables: range
+) -> np.ndarray:
+    """The pairs that share no bucket in ``tables``, as two rows of numbers."""
+    linked = np.flatnonzero(np.bincount(np.concatenate((one, other))))
+    buckets = np.zeros((len(tables), len(vectors)), np.int64)
+    buckets[:, linked] = hashing.buckets(vectors[linked], tables).T
+    for bucket in buckets:
+        is_apart = bucket[one] != bucket[other]
+        one, other = one[is_apart], other[is_apart]
+        if not len(one):
+            break
+    return np.stack((one, other))
 
 
 @lru_cache(maxsize=4)
