@@ -10,7 +10,7 @@ import hashlib
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache, reduce
+from functools import lru_cache, partial, reduce
 from typing import Self
 
 import numpy as np
@@ -28,7 +28,7 @@ BLOCK_VECTORS = 1024
 # So many unrelated vectors may share a bucket: comparing with them costs about as much as shuffling a vector once more.
 BUCKET_VECTORS = 256
 # Each table shuffles every vector once, so this bounds the disk space in use at a time.
-TABLES_PER_PASS = 16
+TABLES_PER_PASS = 8
 
 _MIN_HASHES = 4
 _CELL_WIDTH_IN_DISTANCES = 4
@@ -92,60 +92,69 @@ def find_near_vectors(
     if not 0 < threshold <= 1 or not 0 < recall < 1:
         raise InvalidRequest("threshold must be above 0 and at most 1, and recall between 0 and 1")
     rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
-    vectors = settle(map_batches(rows, _scale_and_digest, "id long, digest binary, vector binary"))
+    component = np.float32 if dict(embeddings.dtypes)["embedding"] == "array<float>" else np.float64
+    vectors = settle(map_batches(rows, partial(_scale_and_digest, component), "id long, digest binary, vector binary"))
     classes = classes_of(vectors, "vector")
     hashing = StableHashing.tuned(classes.count(), threshold, recall, seed)
     passes = [range(hashing.tables)[at : at + TABLES_PER_PASS] for at in range(0, hashing.tables, TABLES_PER_PASS)]
-    found = reduce(DataFrame.union, (_search(classes, hashing, tables, threshold, block_vectors) for tables in passes))
+    searches = (_Search(hashing, tables, threshold, component).run(classes, block_vectors) for tables in passes)
+    found = reduce(DataFrame.union, searches)
     linked = resolve_links(vectors.select("id", "digest"), classes, found, F.lit(True))
     is_kept = F.col("id").eqNullSafe(F.col("component_id"))
     return linked.select(F.col("id").alias("vec_id"), "n_links", "component_id", is_kept.alias("kept"))
 
 
-def _scale_and_digest(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _scale_and_digest(component: type, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """Scaling by a power of two changes no cosine and keeps squares finite. Unusable vectors get no digest."""
     for batch in slices(batches, "embedding"):
         vectors = Ragged.of_lists(batch["embedding"])
         largest = np.zeros(len(vectors))
         np.maximum.at(largest, vectors.rows(), np.where(np.isnan(vectors.values), np.inf, np.abs(vectors.values)))
-        scaled = Ragged(np.ldexp(vectors.values, -np.frexp(largest)[1][vectors.rows()]), vectors.offsets)
+        exponents = np.frexp(largest)[1][vectors.rows()]
+        scaled = Ragged(np.ldexp(vectors.values, -exponents).astype(component), vectors.offsets)
         is_usable = (0 < largest) & (largest < np.inf)
         digests = [hashlib.blake2b(scaled[row], digest_size=16).digest() for row in range(len(scaled))]
         yield [batch["vec_id"], pa.array(digests, mask=~is_usable), scaled.to_binary()]
 
 
-def _search(
-    classes: DataFrame, hashing: StableHashing, tables: range, threshold: float, block_vectors: int
-) -> DataFrame:
-    """The links of the pairs that first share a bucket in one of ``tables``."""
-
-    def bucket(batch: pa.RecordBatch) -> Columns:
-        buckets = np.empty((batch.num_rows, len(tables)), np.int64)
-        for rows, vectors in _by_length(batch["vector"]):
-            buckets[rows] = hashing.buckets(vectors, tables)
-        return [Ragged.of_lengths(buckets.ravel(), np.full(len(buckets), len(tables))).to_lists()]
-
-    def link(tile: Tile) -> Links:
+@dataclass(frozen=True)
+class _Search:
+    """One pass, which links the pairs that first share a bucket in one of ``tables``. Vectors travel as given."""
+
+    hashing: StableHashing
+    tables: range
+    threshold: float
+    component: type
+
+    def run(self, classes: DataFrame, block_vectors: int) -> DataFrame:
+        hashed = struct_function(classes.sparkSession, self._bucket, "buckets array<long>", vector=F.col("vector"))
+        members = classes.select("*", F.posexplode(hashed["buckets"]).alias("table", "group"))
+        return link_groups(members, F.lit(1 / block_vectors), self._link)
+
+    def _bucket(self, batch: pa.RecordBatch) -> Columns:
+        buckets = np.empty((batch.num_rows, len(self.tables)), np.int64)
+        for rows, vectors in self._by_length(batch):
+            buckets[rows] = self.hashing.buckets(vectors, self.tables)
+        return [Ragged.of_lengths(buckets.ravel(), np.full(len(buckets), len(self.tables))).to_lists()]
+
+    def _link(self, tile: Tile) -> Links:
         pairs = [np.zeros((2, 0), np.int64)]
-        for rows, vectors in _by_length(tile.rows["vector"]):
+        for rows, vectors in self._by_length(tile.rows):
             is_probe, is_partner = rows >= tile.boundary, rows < (tile.boundary or tile.rows.num_rows)
-            one, other = _near_pairs(vectors, np.flatnonzero(is_probe), np.flatnonzero(is_partner), threshold)
+            one, other = _near_pairs(vectors, np.flatnonzero(is_probe), np.flatnonzero(is_partner), self.threshold)
             if len(one):
-                earlier_tables = range(tables[tile.rows["table"][0].as_py()])
-                pairs.append(rows[_never_together(vectors, one, other, hashing, earlier_tables)])
+                earlier_tables = range(self.tables[tile.rows["table"][0].as_py()])
+                pairs.append(rows[_never_together(vectors, one, other, self.hashing, earlier_tables)])
         return tuple(np.concatenate(pairs, axis=1))
 
-    hashed = struct_function(classes.sparkSession, bucket, "buckets array<long>", vector=F.col("vector"))
-    members = classes.select("*", F.posexplode(hashed["buckets"]).alias("table", "group"))
-    return link_groups(members, F.lit(1 / block_vectors), link)
-
-
-def _by_length(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length, the rows that have it and their vectors as a matrix."""
-    ragged = Ragged.of_binary(vectors, np.float64)
-    for length in set(ragged.lengths.tolist()):
-        rows = np.flatnonzero(ragged.lengths == length)
-        yield rows, (ragged if len(rows) == len(ragged) else ragged.take(rows)).values.reshape(-1, length)
+    def _by_length(self, batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each length, the rows that have it and their vectors as a matrix in double precision."""
+        vectors = Ragged.of_binary(batch["vector"], self.component)
+        lengths = vectors.lengths
+        for length in set(lengths.tolist()):
+            rows = np.flatnonzero(lengths == length)
+            alike = vectors if len(rows) == len(vectors) else vectors.take(rows)
+            yield rows, alike.values.astype(np.float64).reshape(-1, length)
 
 
 def _near_pairs(vectors: np.ndarray, probes: np.ndarray, partners: np.ndarray, threshold: float) -> Links:

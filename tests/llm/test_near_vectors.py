@@ -50,7 +50,8 @@ def test_links_are_counted_once_also_in_a_hot_group(spark, as_if_large):
 
 def test_pairs_just_above_the_threshold_are_found(spark):
     vectors = np.concatenate([random_vectors(1000), turned(random_vectors(1000), 0.9001, 1)])
-    links = by_key(find_near_vectors(table(spark, enumerate(vectors.tolist()), EMBEDDINGS)), "n_links", "vec_id")
+    in_single_precision = table(spark, enumerate(vectors.tolist()), "vec_id long, embedding array<float>")
+    links = by_key(find_near_vectors(in_single_precision), "n_links", "vec_id")
     assert max(links.values()) == 1
     assert sum(links.values()) >= 0.99 * 2000
 
