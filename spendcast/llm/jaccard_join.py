@@ -2,8 +2,8 @@
 
 1. A key exchange tells every document which of its shingles occur elsewhere, and how common they are. A document that
    shares too few of them can have no partner and is done; most end here.
-2. With shingles ordered rarest first, similar documents share one among their first few. Each document goes to the
-   leaders of those shingles, so that all holders of a shingle meet without the document travelling once per shingle.
+2. With shingles ordered rarest first, similar documents share one among their first few. A second exchange
+   groups the documents of about the same size that do so under leaders, so that none travels once per shingle.
 3. Each leader's group is joined by set-relation skipping (:mod:`spendcast.llm.set_index`), in tiles if it is large.
    A pair that has several leaders in common is counted under the smallest.
 
@@ -12,21 +12,30 @@ once. In a family of otherwise distinct near copies, counting every link takes t
 tiles; its components alone do not.
 """
 
+import math
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendcast.errors import InvalidRequest
 from spendcast.llm.arrays import Ragged
-from spendcast.llm.jobs import Columns, lookup, settle
-from spendcast.llm.key_exchange import SharedKeys, exchange_keys, total_bytes
+from spendcast.llm.jobs import lookup, settle
+from spendcast.llm.key_exchange import exchange_keys, total_bytes
 from spendcast.llm.linking import Links, Tile, classes_of, connect_groups, link_groups, resolve_links
 from spendcast.llm.rows import ROW_KEY, keyed_rows
 from spendcast.llm.set_index import SetIndex, as_fraction, smallest_partner
-from spendcast.llm.shared_sets import SHARED_SET, block_load, is_self_linked, rarest_first, shared_set_columns
-from spendcast.llm.shingles import BYTES_PER_WORD, HASH, shingle, split_words
+from spendcast.llm.shared_sets import (
+    SHARED_SET,
+    block_load,
+    group_by_leaders,
+    is_self_linked,
+    sets_of,
+    shared_set_columns,
+)
+from spendcast.llm.shingles import BYTES_PER_WORD, HASH, combine, shingle, split_words
 
 BLOCK_SETS = 1024
 
@@ -56,12 +65,14 @@ def jaccard_join(
         texts,
         lambda batch: shingle(split_words(batch["text"]).hashes, shingle_words),
         total_bytes(texts, "text") // BYTES_PER_WORD,
-        lambda shared: _sets_and_leaders(shared, least),
-        f"id long, {SHARED_SET}, leaders array<long>",
+        lambda shared: [shared.rows["doc_id"], *shared_set_columns(shared, least)],
+        f"id long, {SHARED_SET}",
     )
     sets = settle(reduced)
-    classes = classes_of(sets, "size", "shingles", "leaders")
-    members, search = classes.withColumn("group", F.explode("leaders")), link_groups if count_links else connect_groups
+    classes = classes_of(sets, "size", "shingles")
+    expected_keys = int(2 * (1 - least) * total_bytes(classes, "shingles") / HASH.itemsize)
+    members = group_by_leaders(classes, lambda rows: _prefix_keys(rows, least), expected_keys)
+    search = link_groups if count_links else connect_groups
     found = search(members, block_load(block_sets), lambda tile: _join_tile(tile, least))
     linked = resolve_links(sets.select("id", "size", "digest"), classes, found, is_self_linked(least))
     result = linked.select(F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), "component_id", "n_links")
@@ -75,12 +86,13 @@ def drop_near_copies(documents: DataFrame, threshold: float = 0.75, shingle_word
     return keyed_rows(documents).join(lookup(later, 16), "doc_id", "anti").select("row.*")
 
 
-def _sets_and_leaders(shared: SharedKeys, threshold: Fraction) -> Columns:
-    """Each row's shared set, and the leaders of those first shingles of which any partner must have one."""
-    entries = rarest_first(shared, threshold)
-    prefix_lengths = entries.lengths - smallest_partner(shared.sizes, threshold) + 1
-    leaders = shared.leaders_by_row(entries.values[entries.places() < prefix_lengths[entries.rows()]])
-    return [shared.rows["doc_id"], *shared_set_columns(shared, entries), leaders.to_lists()]
+def _prefix_keys(classes: pa.RecordBatch, threshold: Fraction) -> Ragged:
+    """Each first shingle with the set's range of sizes and with the next; a partner is at most one range away."""
+    sets, sizes = sets_of(classes), classes["size"].to_numpy()
+    prefixes = sets.where(sets.places() <= (sets.lengths - smallest_partner(sizes, threshold))[sets.rows()])
+    size_range = (np.log(sizes) / math.log(1.01 / threshold)).astype(HASH)[prefixes.rows()]
+    keys = np.column_stack([combine(prefixes.values, size_range + step) for step in (0, 1)])
+    return Ragged(keys.ravel(), 2 * prefixes.offsets)
 
 
 def _join_tile(tile: Tile, threshold: Fraction) -> Links:
@@ -95,5 +107,5 @@ def _join_tile(tile: Tile, threshold: Fraction) -> Links:
         is_partner[led.take(earlier[row]).values] = False
         return is_partner
 
-    index = SetIndex(Ragged.of_binary(tile.rows["shingles"], HASH), tile.rows["size"].to_numpy(), threshold)
+    index = SetIndex(sets_of(tile.rows), tile.rows["size"].to_numpy(), threshold)
     return index.join(range(tile.boundary, tile.rows.num_rows), partners_of)

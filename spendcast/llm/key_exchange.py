@@ -30,30 +30,23 @@ _MESSAGE = "sender long, is_ledger boolean, body binary"
 # where the shuffle's compression removes them.
 _GAP_BITS = 64 - _HOLDER_BITS
 _POSTING = np.dtype([("gap_and_holder", "<u8")])
-_POSTING_WITH_ID = np.dtype([*_POSTING.descr, ("id", "<i8")])
-_ANSWER = np.dtype([("key", "<u8"), ("row", "<u2"), ("commonness", "u1"), ("leader", "<i8")])
+_ANSWER = np.dtype([("key", "<u8"), ("row", "<u2"), ("commonness", "u1")])
+_LEADER = [("leader", "<i8")]
 
 
 @dataclass(frozen=True)
 class SharedKeys:
     """A slice of rows with how many distinct keys each has, and one entry for each of its keys that is shared.
 
-    ``commonness`` grows with the logarithm of the number of a key's holders. ``leader`` names one holder, the same for
-    all holders of the key and usually for all keys that the same rows share.
+    ``commonness`` grows with the logarithm of the number of a key's holders, and is the same for all of them.
     """
 
     rows: pa.RecordBatch
     sizes: np.ndarray
-    row: np.ndarray
     key: np.ndarray
+    row: np.ndarray
     commonness: np.ndarray
-    leader: np.ndarray
-
-    def leaders_by_row(self, entries: np.ndarray) -> Ragged:
-        """For every row, the distinct leaders of its keys among ``entries``."""
-        entries = entries[np.lexsort((self.leader[entries], self.row[entries]))]
-        entries = entries[changes(self.leader[entries], self.row[entries])]
-        return Ragged.of_rows(self.leader[entries], self.row[entries], len(self.sizes))
+    leader: np.ndarray | None = None
 
 
 def exchange_keys(
@@ -62,17 +55,17 @@ def exchange_keys(
     expected_keys: int,
     finish: Callable[[SharedKeys], Columns],
     schema: str,
-    lead_by_id: bool = False,
+    with_leaders: bool = False,
 ) -> DataFrame:
     """The results of ``finish`` for every slice of ``rows``, given which of the slice's keys are shared.
 
     The first two columns of ``rows`` identify a row and are handed to ``finish``; the third is the text or binary whose
-    size bounds a slice. With ``lead_by_id``, a key's leader is the smallest first column among its holders, at twice
-    the traffic. ``expected_keys`` only sets the number of owners.
+    size bounds a slice. ``with_leaders`` also finds each key's ``leader``, the smallest first column among its holders,
+    at twice the traffic. ``expected_keys`` only sets the number of owners.
     """
     owners = share_count(rows.sparkSession, expected_keys, KEYS_PER_OWNER, per_partition=4)
     *identity, content = rows.columns[:3]
-    posting = _POSTING_WITH_ID if lead_by_id else _POSTING
+    posting, answer = (np.dtype(kind.descr + (_LEADER if with_leaders else [])) for kind in (_POSTING, _ANSWER))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         first_sender = TaskContext.get().partitionId() << 24
@@ -81,11 +74,12 @@ def exchange_keys(
 
     # Sorted, so that a task that has to run again makes the same slices.
     messages = map_batches(rows.sortWithinPartitions(*identity), send, f"owner long, high_bits binary, {_MESSAGE}")
-    answers = map_groups(messages, "owner", lambda got: _answer(got, posting), _MESSAGE)
-    return map_groups(answers, "sender", lambda got: finish(_gather(got)), schema)
+    answers = map_groups(messages, "owner", lambda got: _answer(got, posting, answer), _MESSAGE)
+    return map_groups(answers, "sender", lambda got: finish(_gather(got, answer)), schema)
 
 
 def total_bytes(rows: DataFrame, column: str) -> int:
+    """The size of a column, from which to estimate the number of keys."""
     return rows.agg(F.sum(F.octet_length(column))).first()[0] or 0
 
 
@@ -102,8 +96,8 @@ def _messages(sender: int, rows: pa.RecordBatch, keys: Ragged, owners: int, post
     gaps = np.where(changes(owner), distinct, np.diff(distinct, prepend=distinct[:1]))
     postings = np.empty(len(distinct), posting)
     postings["gap_and_holder"] = gaps << _HOLDER_BITS | holders.view(np.uint64)
-    if "id" in posting.names:
-        postings["id"] = rows[0].to_numpy()[row[is_first]]
+    if "leader" in posting.names:
+        postings["leader"] = rows[0].to_numpy()[row[is_first]]
     offsets = run_offsets(owner)
     high_bits, bodies = (Ragged(part, offsets).to_binary() for part in ((gaps >> _GAP_BITS).astype("<u2"), postings))
     yield [owner[offsets[:-1]], high_bits, np.full(len(bodies), sender), [False] * len(bodies), bodies]
@@ -118,7 +112,7 @@ def _messages(sender: int, rows: pa.RecordBatch, keys: Ragged, owners: int, post
     yield [[-1 - sender], [b""], [sender], [True], [stream.getvalue().to_pybytes()]]
 
 
-def _answer(messages: pa.RecordBatch, posting: np.dtype) -> Columns:
+def _answer(messages: pa.RecordBatch, posting: np.dtype, answer: np.dtype) -> Columns:
     """One message for each sender with a shared key. A ledger, which is a group of its own, is only passed on."""
     if messages["is_ledger"][0].as_py():
         return messages.drop_columns(["owner", "high_bits"]).columns
@@ -133,23 +127,24 @@ def _answer(messages: pa.RecordBatch, posting: np.dtype) -> Columns:
     shared = np.flatnonzero(holders > 1)
     by_key = by_key.take(shared)
 
-    postings, message = received.values[by_key.values], received.rows()[by_key.values]
-    answers = np.empty(len(postings), _ANSWER)
+    message = received.rows()[by_key.values]
+    answers = np.empty(len(message), answer)
     answers["key"], answers["row"] = keys[by_key.values], holder[by_key.values] >> _COUNT_BITS
     answers["commonness"] = np.repeat(4 * np.log2(holders[shared]), by_key.lengths)
-    names = postings["id"] if "id" in posting.names else senders[message] * _ROWS_PER_SENDER + answers["row"]
-    answers["leader"] = np.repeat(np.minimum.reduceat(names, by_key.offsets[:-1]), by_key.lengths)
+    if "leader" in posting.names:
+        leaders = np.minimum.reduceat(received.values["leader"][by_key.values], by_key.offsets[:-1])
+        answers["leader"] = np.repeat(leaders, by_key.lengths)
     # In order of rows, neighbouring answers differ in little but the key and compress well.
     order = np.argsort(message * _ROWS_PER_SENDER + answers["row"])
     by_sender = Ragged(answers[order], run_offsets(message[order]))
     return [senders[message[order][by_sender.offsets[:-1]]], [False] * len(by_sender), by_sender.to_binary()]
 
 
-def _gather(messages: pa.RecordBatch) -> SharedKeys:
+def _gather(messages: pa.RecordBatch, answer: np.dtype) -> SharedKeys:
     ledger = pa.ipc.open_stream(messages["body"].filter(messages["is_ledger"])[0].as_py()).read_next_batch()
-    answers = Ragged.of_binary(messages["body"].filter(pc.invert(messages["is_ledger"])), _ANSWER).values
+    answers = Ragged.of_binary(messages["body"].filter(pc.invert(messages["is_ledger"])), answer).values
     answers = answers[np.argsort(answers["key"])]
     rows, sizes, further = ledger.select([0, 1]), ledger[2].to_numpy(), Ragged.of_lists(ledger[3])
     row = np.concatenate((answers["row"], further.rows()))
     answers = np.concatenate((answers, answers[np.searchsorted(answers["key"], further.values)]))
-    return SharedKeys(rows, sizes, row, answers["key"], answers["commonness"], answers["leader"])
+    return SharedKeys(rows, sizes, **{name: answers[name] for name in answer.names} | {"row": row})

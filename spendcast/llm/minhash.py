@@ -12,11 +12,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendcast.llm.arrays import Ragged
-from spendcast.llm.jobs import Columns, settle
-from spendcast.llm.key_exchange import SharedKeys, exchange_keys, total_bytes
+from spendcast.llm.jobs import settle
+from spendcast.llm.key_exchange import exchange_keys, total_bytes
 from spendcast.llm.linking import Links, Tile, classes_of, connect_groups, resolve_links
 from spendcast.llm.set_index import as_fraction, needed_overlap
-from spendcast.llm.shared_sets import SHARED_SET, block_load, is_self_linked, rarest_first, shared_set_columns
+from spendcast.llm.shared_sets import (
+    SHARED_SET,
+    block_load,
+    group_by_leaders,
+    is_self_linked,
+    sets_of,
+    shared_set_columns,
+)
 from spendcast.llm.shingles import HASH, combine
 
 _VALUES_AT_ONCE = 1 << 17
@@ -72,36 +79,21 @@ def cluster_sets(sets: DataFrame, threshold: float, banding: Banding, block_sets
     numbered = settle(sets.select(F.monotonically_increasing_id().alias("id"), "label", "shingles"))
     reduced = exchange_keys(
         numbered,
-        _sets_of,
+        sets_of,
         total_bytes(numbered, "shingles") // HASH.itemsize,
-        lambda shared: [*shared.rows.columns, *shared_set_columns(shared, rarest_first(shared, least))],
+        lambda shared: [*shared.rows.columns, *shared_set_columns(shared, least)],
         f"id long, label {label_type}, {SHARED_SET}",
     )
     candidates = settle(reduced.where(F.col("digest").isNotNull()))
     classes = classes_of(candidates, "size", "shingles")
-    members = _by_colliding_bands(classes, banding)
+    members = group_by_leaders(classes, lambda rows: _bands_of(rows, banding), classes.count() * banding.bands)
     found = connect_groups(members, block_load(block_sets), lambda tile: _verify(tile, least, banding))
     linked = resolve_links(candidates.select("id", "label", "digest"), classes, found, is_self_linked(least))
     return settle(linked.where(F.col("n_links") > 0).select("label", F.col("component_id").alias("cluster")))
 
 
-def _sets_of(rows: pa.RecordBatch) -> Ragged:
-    return Ragged.of_binary(rows["shingles"], HASH)
-
-
-def _by_colliding_bands(classes: DataFrame, banding: Banding) -> DataFrame:
-    """Put each class in the ``group`` of every leader of its colliding bands, so that it need not travel per band."""
-
-    def bands(batch: pa.RecordBatch) -> Ragged:
-        return Ragged.of_lengths(banding.keys(_sets_of(batch)).ravel(), np.full(batch.num_rows, banding.bands))
-
-    def leaders(shared: SharedKeys) -> Columns:
-        return [shared.rows["id"], shared.leaders_by_row(np.arange(len(shared.row))).to_lists()]
-
-    sets = classes.select("id", "size", "shingles")
-    groups = exchange_keys(sets, bands, classes.count() * banding.bands, leaders, "id long, leaders array<long>")
-    led = classes.join(settle(groups.where(F.size("leaders") > 0)).hint("merge"), "id")
-    return led.select(*classes.columns, F.explode("leaders").alias("group"))
+def _bands_of(classes: pa.RecordBatch, banding: Banding) -> Ragged:
+    return Ragged.of_lengths(banding.keys(sets_of(classes)).ravel(), np.full(classes.num_rows, banding.bands))
 
 
 def _verify(tile: Tile, threshold: Fraction, banding: Banding) -> Links:
@@ -109,7 +101,7 @@ def _verify(tile: Tile, threshold: Fraction, banding: Banding) -> Links:
 
     A set is checked against ever more of its candidates, leaving out those that it is connected to by then.
     """
-    sets, sizes = _sets_of(tile.rows), tile.rows["size"].to_numpy()
+    sets, sizes = sets_of(tile.rows), tile.rows["size"].to_numpy()
     bands, root = banding.keys(sets), np.arange(len(sets))
     for probe in range(max(tile.boundary, 1), len(sets)):
         candidates = np.flatnonzero((bands[: tile.partner_count(probe)] == bands[probe]).any(axis=1))

@@ -177,7 +177,7 @@ def _later_runs(colliding: DataFrame, rules: PassageRules) -> DataFrame:
         return _keys_by_row(shared, shared.leader < shared.rows["doc_id"].to_numpy()[shared.row])
 
     expected_keys = total_bytes(colliding, "text") // BYTES_PER_WORD
-    runs = exchange_keys(colliding, colliding_runs, expected_keys, later, _KEYS_OF_ROWS, lead_by_id=True)
+    runs = exchange_keys(colliding, colliding_runs, expected_keys, later, _KEYS_OF_ROWS, with_leaders=True)
     return settle(runs).dropDuplicates(ROW_KEY)
 
 

@@ -5,15 +5,17 @@ they form one class: a template filled in a million ways is compared once for ea
 """
 
 import hashlib
+from collections.abc import Callable
 from fractions import Fraction
 
 import numpy as np
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendcast.llm.arrays import Ragged
-from spendcast.llm.jobs import Columns
-from spendcast.llm.key_exchange import SharedKeys
+from spendcast.llm.arrays import Ragged, changes
+from spendcast.llm.jobs import Columns, settle
+from spendcast.llm.key_exchange import SharedKeys, exchange_keys
 from spendcast.llm.set_index import smallest_partner
 from spendcast.llm.shingles import HASH
 
@@ -21,31 +23,49 @@ SHARED_SET = "size long, digest binary, shingles binary"
 BLOCK_SHINGLES = 1 << 19
 
 
-def rarest_first(shared: SharedKeys, threshold: Fraction) -> Ragged:
-    """For each row, its entries of ``shared`` in the one order that all rows use; none if it can have no partner."""
-    may_match = np.bincount(shared.row, minlength=len(shared.sizes)) >= smallest_partner(shared.sizes, threshold)
+def shared_set_columns(shared: SharedKeys, threshold: Fraction) -> Columns:
+    """Each row's full size, the digest of its class, and its shared elements in one common order, rarest first.
+
+    A row that shares too little to have a partner gets neither a digest nor elements.
+    """
+    count = len(shared.sizes)
+    may_match = np.bincount(shared.row, minlength=count) >= smallest_partner(shared.sizes, threshold)
     entries = np.flatnonzero(may_match[shared.row])
     entries = entries[np.lexsort((shared.key[entries], shared.commonness[entries], shared.row[entries]))]
-    return Ragged.of_rows(entries, shared.row[entries], len(shared.sizes))
-
-
-def shared_set_columns(shared: SharedKeys, entries: Ragged) -> Columns:
-    """The columns of ``SHARED_SET``: the full size, the digest of the class, if any, and the shared elements."""
-    sets, digests = Ragged(shared.key[entries.values], entries.offsets), [None] * len(entries)
+    sets, digests = Ragged.of_rows(shared.key[entries], shared.row[entries], count), [None] * count
     for row in np.flatnonzero(sets.lengths).tolist():
         digests[row] = hashlib.blake2b(sets[row], digest_size=16, salt=shared.sizes[row].tobytes()).digest()
     return [shared.sizes, digests, sets.to_binary()]
 
 
+def sets_of(classes: pa.RecordBatch) -> Ragged:
+    return Ragged.of_binary(classes["shingles"], HASH)
+
+
+def group_by_leaders(classes: DataFrame, keys_of: Callable[[pa.RecordBatch], Ragged], expected_keys: int) -> DataFrame:
+    """Each class in one ``group`` for each of its ``leaders``, so that any two classes with a key in common meet.
+
+    A key's leader is its first holder. Classes that share many keys mostly have the same leader for all of them, so a
+    class travels once or twice and not once per key.
+    """
+
+    def leaders(shared: SharedKeys) -> Columns:
+        entries = np.lexsort((shared.leader, shared.row))
+        entries = entries[changes(shared.leader[entries], shared.row[entries])]
+        rows, counts = np.unique(shared.row[entries], return_counts=True)
+        return [shared.rows["digest"].take(rows), Ragged.of_lengths(shared.leader[entries], counts).to_lists()]
+
+    sets, schema = classes.select("id", "digest", "shingles", "size"), "digest binary, leaders array<long>"
+    led = settle(exchange_keys(sets, keys_of, expected_keys, leaders, schema, with_leaders=True))
+    return classes.join(led.hint("merge"), "digest").withColumn("group", F.explode("leaders"))
+
+
 def is_self_linked(threshold: Fraction) -> Column:
     """Whether two sets of one class reach the threshold."""
-    return _shared_count() * threshold.denominator >= (2 * F.col("size") - _shared_count()) * threshold.numerator
+    shared = (F.octet_length("shingles") / HASH.itemsize).cast("long")
+    return shared * threshold.denominator >= (2 * F.col("size") - shared) * threshold.numerator
 
 
 def block_load(block_sets: int) -> Column:
     """The part of a block that a class takes up."""
-    return F.greatest(_shared_count() / BLOCK_SHINGLES, F.lit(1 / block_sets))
-
-
-def _shared_count() -> Column:
-    return (F.octet_length("shingles") / HASH.itemsize).cast("long")
+    return F.greatest(F.col("size") / BLOCK_SHINGLES, F.lit(1 / block_sets))

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 
 from spendcast.llm.arrays import Ragged
 from spendcast.llm.jaccard_join import drop_near_copies, jaccard_join
+from spendcast.llm.linking import link_groups
 from spendcast.llm.set_index import SetIndex
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, edited, plain_components, plain_shingles, prose, table, words
@@ -96,6 +97,14 @@ def test_components_are_the_same_without_counting_links(spark, rows, as_if_large
     assert_same_rows(result, [row[:3] for row in plain_join(rows, Fraction(17, 20))])
 
 
+def test_an_anthology_does_not_travel_to_each_of_its_sources(spark):
+    stories = [prose(60, seed) for seed in range(300)]
+    rows = list(enumerate([*stories, " ".join(stories), " ".join(stories[1:])]))
+    with patch("spendcast.llm.jaccard_join.link_groups", wraps=link_groups) as linking:
+        assert_same_rows(jaccard_join(table(spark, rows)).where("n_links > 0"), plain_join(rows[-2:]))
+    assert linking.call_args.args[0].count() == 2
+
+
 def test_one_document_of_each_component_stays(spark, rows):
     first = {root for _, _, root, _ in plain_join(rows)}
     assert_same_rows(drop_near_copies(table(spark, rows)), table(spark, [row for row in rows if row[0] in first]))

@@ -39,7 +39,7 @@ def test_every_holder_learns_its_shared_keys(spark, many_partitions):
         return [ids, size, [str(key) for key in shared.key], shared.leader.copy(), np.minimum(shared.commonness, 15)]
 
     schema = "id long, size long, key string, leader long, commonness int"
-    found = exchange_keys(frame, lambda batch: Ragged.of_binary(batch[2], HASH), 10**6, listed, schema, lead_by_id=True)
+    found = exchange_keys(frame, lambda rows: Ragged.of_binary(rows[2], HASH), 10**6, listed, schema, with_leaders=True)
     holders = defaultdict(set)
     for doc_id, own in keys.items():
         for key in own:
