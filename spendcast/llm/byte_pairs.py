@@ -7,7 +7,7 @@ encodes each distinct word once. Decoding joins ids with the vocabulary and conc
 
 import base64
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cached_property
 from itertools import accumulate, chain
 from pathlib import Path
@@ -31,6 +31,8 @@ TOKENS_PER_QUERY = 1 << 19
 # A word takes one step per merge, so a longer one than this is merged in overlapping windows, side by side.
 WINDOW_BYTES = 128
 
+_DECODED = "doc_id long, ids array<int>, decoded binary"
+
 # ``merge`` is the best pair of the token's word: its rank in the upper half and its position in the lower.
 _CONTRACT_PAIRS = """
 WITH RECURSIVE tokens(word, position, token, is_final) AS (
@@ -201,13 +203,25 @@ def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
     Null or empty ``ids`` give no bytes; a null or unknown id among them makes ``decoded`` null.
     """
     codec = encoded.sparkSession.sparkContext.broadcast(BytePairCodec(read_ranks(ranks_path)))
+    rows = encoded.select(F.col("doc_id").cast("long"), F.col("ids").cast("array<int>"))
+    return map_batches(rows, lambda batches: _with_decoded(batches, codec.value), _DECODED)
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in slices(batches, "ids", TOKENS_PER_QUERY):
-            yield [*batch.columns, codec.value.decode(Ragged.of_lists(batch["ids"]))]
 
-    rows = encoded.select(F.col("doc_id").cast("long"), F.col("ids").cast("array<int>"))
-    return map_batches(rows, decode, "doc_id long, ids array<int>, decoded binary")
+def encode_and_decode(documents: DataFrame, ranks_path: str, pattern: str = WORD_PATTERN) -> DataFrame:
+    """:func:`encode_documents` and then :func:`decode_documents`, with one Python worker per task instead of two."""
+    codec = documents.sparkSession.sparkContext.broadcast(BytePairCodec(read_ranks(ranks_path), pattern))
+
+    def round_trip(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in slices(batches, "text"):
+            encoded = pa.record_batch({"doc_id": batch["doc_id"], "ids": codec.value.encode(batch["text"]).to_lists()})
+            yield from _with_decoded([encoded], codec.value)
+
+    return map_batches(id_and_text(documents), round_trip, _DECODED)
+
+
+def _with_decoded(batches: Iterable[pa.RecordBatch], codec: BytePairCodec) -> Iterator[Columns]:
+    for batch in slices(batches, "ids", TOKENS_PER_QUERY):
+        yield [*batch.columns, codec.decode(Ragged.of_lists(batch["ids"]))]
 
 
 def _splice(tokens: list[tuple[int, int]], window: list[tuple[int, int]]) -> bool:

@@ -6,7 +6,7 @@ Token ids and decoded bytes are reported as checksums. Vocabularies come from th
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendcast.llm.byte_pairs import decode_documents, encode_documents
+from spendcast.llm.byte_pairs import encode_and_decode
 from spendcast.llm.exact_copies import find_exact_copies
 from spendcast.llm.html_text import extract_main_text
 from spendcast.llm.jaccard_join import jaccard_join
@@ -65,7 +65,7 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded with the multilingual vocabulary and decoded again."""
     documents, ranks = read_corpus_table(spark, data_dir, "documents"), tokenizer_file(MULTILINGUAL_RANKS)
-    return decode_documents(encode_documents(documents, ranks), ranks).select(
+    return encode_and_decode(documents, ranks).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
