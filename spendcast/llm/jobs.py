@@ -5,6 +5,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
 from pathlib import Path
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark import SparkContext, SparkFiles
@@ -15,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from spendcast.llm.arrays import SLICE_BYTES, slices
 from spendcast.runtime import materialize
+from spendcast.sources.folders import Folder
 
 BROADCAST_BYTES = 32 << 20
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -78,7 +80,16 @@ def lookup(stored: DataFrame, row_bytes: int = 64) -> DataFrame:
 
     In the second case adaptive execution splits the partitions of hot keys. The rows of the join are the same.
     """
-    return stored.hint("broadcast" if stored.count() * row_bytes <= BROADCAST_BYTES else "merge")
+    return stored.hint("broadcast" if fits_broadcast(stored, row_bytes) else "merge")
+
+
+def fits_broadcast(stored: DataFrame, row_bytes: int) -> bool:
+    return stored.count() * row_bytes <= BROADCAST_BYTES
+
+
+def arrow_address(spark: SparkSession, folder: str) -> str:
+    """The address under which a task opens ``folder`` through Arrow's file systems."""
+    return quote(Folder(spark, folder).uri.replace("s3a://", "s3://", 1), safe=":/@")
 
 
 def share_count(spark: SparkSession, total: int, per_share: int, per_partition: int = 1) -> int:
@@ -102,12 +113,12 @@ def _prepare(spark: SparkSession, schema: str) -> pa.Schema:
     """Arrow batches are held several times over outside the heap, so a session that names no size gets a small one."""
     if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(BATCH_BYTES_SETTING, _BATCH_BYTES)
-    _ship_library(spark.sparkContext)
+    ship_library(spark.sparkContext)
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
 @cache
-def _ship_library(context: SparkContext) -> None:
+def ship_library(context: SparkContext) -> None:
     """Have Spark hand the library to its executors, so that it need not be installed there."""
     package = Path(__file__).resolve().parents[1]
     archive = Path(SparkFiles.getRootDirectory(), "outgoing", f"{package.name}-tasks.zip")

@@ -26,6 +26,7 @@ from spendcast.llm.arrays import Ragged, changes, ranges, slices
 from spendcast.llm.jobs import Columns, lookup, map_batches, settle, struct_function
 from spendcast.llm.key_exchange import SharedKeys, exchange_keys, total_bytes
 from spendcast.llm.minhash import Banding, cluster_sets
+from spendcast.llm.picking import rows_among
 from spendcast.llm.rows import ROW_KEY, keyed_rows
 from spendcast.llm.shingles import BYTES_PER_WORD, HASH, combine, over_windows, shingle, split_words, window_hashes
 from spendcast.operators.frames import evaluate_once
@@ -135,8 +136,8 @@ def _cut_rows(documents: DataFrame, rules: PassageRules, block_paragraphs: int)
         texts, lambda batch: _Texts(batch["text"], rules).band_keys(), expected_keys, _keys_by_row, _KEYS_OF_ROWS
     )
     collisions = settle(collisions.dropDuplicates(ROW_KEY))
-    suspect_ids = lookup(collisions.select(ROW_KEY))
-    suspects = settle(rows.join(suspect_ids, ROW_KEY, "semi").join(collisions.hint("merge"), ROW_KEY).drop("text"))
+    suspect_ids = collisions.select(ROW_KEY)
+    suspects = settle(rows_among(rows.drop("text"), suspect_ids).join(collisions.hint("merge"), ROW_KEY))
     colliding = suspects.select(*ROW_KEY, "row.text", "keys")
 
     paragraphs = _later_paragraphs(colliding, rules, block_paragraphs).hint("merge")
@@ -153,7 +154,7 @@ def _cut_rows(documents: DataFrame, rules: PassageRules, block_paragraphs: int)
     edited = evaluate_once(marked, ["row"], {"cut": cut}).select(
         F.col("row").withField("text", F.col("cut.text")).alias("row"), "cut.n_removed_words", "cut.removed"
     )
-    untouched = rows.join(suspect_ids, ROW_KEY, "anti")
+    untouched = rows.join(lookup(suspect_ids), ROW_KEY, "anti")
     return edited.union(untouched.select("row", F.lit(0), F.array().cast(_REMOVED)))
 
 

@@ -12,7 +12,6 @@ and speculative tasks can leave unlisted files behind but never a wrong store.
 
 import uuid
 from collections.abc import Iterator
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +23,7 @@ from pyspark.sql import functions as F
 from spendcast.errors import InvalidRequest, SettingsConflict
 from spendcast.llm.arrays import Ragged, slices
 from spendcast.llm.frame_of_reference import BLOCK, decode_blocks, encode_blocks
-from spendcast.llm.jobs import Columns, map_batches
+from spendcast.llm.jobs import Columns, arrow_address, map_batches
 from spendcast.llm.rows import id_and_text
 from spendcast.llm.tokenizing import DocumentEncoder
 from spendcast.operators.ranking import rank_rows
@@ -102,7 +101,7 @@ def write_token_store(
     if Folder(spark, folder).names():
         raise SettingsConflict(f"{folder} is not empty and will not be written to")
     encoder = spark.sparkContext.broadcast(DocumentEncoder(tokenizer_path, end_id))
-    address = _shard_folder(spark, folder)
+    address = arrow_address(spark, f"{folder}/shards")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         files, path = FileSystem.from_uri(address)
@@ -132,7 +131,7 @@ def read_token_store(spark: SparkSession, folder: str) -> DataFrame:
 
     ``ids`` holds little-endian unsigned 32-bit integers and, like ``n_tokens``, includes the end id.
     """
-    address = _shard_folder(spark, folder)
+    address = arrow_address(spark, f"{folder}/shards")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         files, path = FileSystem.from_uri(address)
@@ -148,10 +147,6 @@ def read_token_store(spark: SparkSession, folder: str) -> DataFrame:
     return map_batches(shards, read, "doc_id long, start long, n_tokens long, ids binary")
 
 
-def _shard_folder(spark: SparkSession, folder: str) -> str:
-    return quote(Folder(spark, f"{folder}/shards").uri.replace("s3a://", "s3://", 1), safe=":/@")
-
-
 def _gathered(parts: Iterator[tuple[pa.Array, Ragged]], least: int) -> Iterator[tuple[pa.Array, Ragged]]:
     """Join consecutive parts until each has ``least`` tokens or none is left."""
     for doc_ids, tokens in parts:
