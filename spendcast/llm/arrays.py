@@ -52,6 +52,10 @@ class Ragged:
     def of_lengths(cls, values: np.ndarray, lengths: np.ndarray) -> Self:
         return cls(values, offsets_of(lengths))
 
+    @classmethod
+    def of_matrix(cls, matrix: np.ndarray) -> Self:
+        return cls.of_lengths(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
+
     @classmethod
     def of_rows(cls, values: np.ndarray, rows: np.ndarray, count: int) -> Self:
         """``count`` rows from values that are labelled with, and ordered by, their row."""
@@ -136,3 +140,16 @@ def slices(
             count = min(max(fitting, 1), max_rows)
             yield batch.slice(start, count)
             start += count
+
+
+def gathered(batches: Iterable[pa.RecordBatch], least_rows: int) -> Iterator[pa.RecordBatch]:
+    """Join consecutive batches until each has ``least_rows`` rows or none is left."""
+    held, count = [], 0
+    for batch in batches:
+        held.append(batch)
+        count += batch.num_rows
+        if count >= least_rows:
+            yield pa.concat_batches(held)
+            held, count = [], 0
+    if count:
+        yield pa.concat_batches(held)

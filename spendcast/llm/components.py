@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendcast.llm.arrays import gathered
 from spendcast.llm.jobs import Columns, lookup, map_batches, settle
 
 LINKS_PER_TASK = 1 << 20
@@ -45,12 +46,8 @@ def local_roots(count: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
 
 
 def _contract(batches: Iterator[pa.RecordBatch], at_once: int) -> Iterator[Columns]:
-    for batch in batches:
-        held, count = [batch], batch.num_rows
-        while count < at_once and (batch := next(batches, None)) is not None:
-            held.append(batch)
-            count += batch.num_rows
-        ends = np.stack([column.to_numpy() for column in pa.concat_batches(held).columns])
+    for batch in gathered(batches, at_once):
+        ends = np.stack([column.to_numpy() for column in batch.columns])
         nodes, numbers = np.unique(ends, return_inverse=True)
         roots = nodes[local_roots(len(nodes), *numbers.reshape(2, -1))]
         yield [nodes[roots != nodes], roots[roots != nodes]]

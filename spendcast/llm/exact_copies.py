@@ -1,6 +1,6 @@
 """Exact deduplication by an exchange of Golomb-coded fingerprints.
 
-Most documents are unique, and a few bytes are enough to prove it. Each sender sorts short fingerprints of its texts
+Most documents are unique, and a few bytes are enough to prove it. Each partition sorts short fingerprints of its texts
 and sends every owner the Golomb-coded ones from that owner's range. The owner answers with a bitmap of those it has
 seen twice. Only these suspects have their texts shuffled and compared byte by byte, so a collision of fingerprints
 costs a little time and never a document.
@@ -13,10 +13,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendcast.llm.arrays import Ragged, run_offsets
+from spendcast.llm.arrays import Ragged, changes, gathered, run_offsets
 from spendcast.llm.golomb import decode_sorted, encode_sorted
 from spendcast.llm.jobs import (
     Columns,
@@ -28,11 +29,13 @@ from spendcast.llm.jobs import (
     share_count,
     struct_function,
 )
+from spendcast.llm.picking import rows_among
 from spendcast.llm.rows import ROW_KEY, keyed_rows
 
 FINGERPRINTS_PER_TASK = 1 << 21
 
 _HASH_BITS = 60
+_SENDER_BITS = 24
 
 
 def find_exact_copies(documents: DataFrame, false_suspect_rate: float = 0.001) -> DataFrame:
@@ -63,7 +66,7 @@ def drop_exact_copies(documents: DataFrame, false_suspect_rate: float = 0.001) -
     result = rows.join(lookup(copies.where(~is_kept | (F.col("repeats") > 1))), ROW_KEY, "anti").select("row")
     repeated = copies.where(is_kept & (F.col("repeats") > 1))
     if not repeated.isEmpty():
-        result = result.union(rows.join(lookup(repeated), ROW_KEY, "semi").dropDuplicates(ROW_KEY).select("row"))
+        result = result.union(rows_among(rows, repeated.select(ROW_KEY)).dropDuplicates(ROW_KEY).select("row"))
     return result.select("row.*")
 
 
@@ -73,13 +76,24 @@ class FingerprintExchange:
 
     owners: int
     span: int
-
-    def send(self, rows: pa.RecordBatch) -> Columns:
-        """One message for each owner. A fingerprint is sent once however often the sender has it."""
-        owner, within = np.divmod(np.unique(self._fingerprints(rows)), self.span)
-        messages = Ragged(within, run_offsets(owner))
-        codes = [encode_sorted(messages[number]) for number in range(len(messages))]
-        return [owner[messages.offsets[:-1]], pa.repeat(rows["sender"][0], len(codes)), codes]
+    rows_per_sender: int
+
+    def send(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        """One message for each owner, with every fingerprint once however often the sender has it.
+
+        A last row without an owner is for the sender itself: its ids in the order of their fingerprints, and a bit for
+        each that is the first with its fingerprint. A very long partition acts as several senders.
+        """
+        first_sender = TaskContext.get().partitionId() << _SENDER_BITS
+        for sender, rows in enumerate(gathered(batches, self.rows_per_sender), first_sender):
+            fingerprints = rows["hash"].to_numpy() % (self.owners * self.span)
+            order = np.argsort(fingerprints)
+            is_first = changes(fingerprints[order])
+            owner, within = np.divmod(fingerprints[order[is_first]], self.span)
+            messages = Ragged(within, run_offsets(owner))
+            codes = [encode_sorted(messages[number]) for number in range(len(messages))]
+            yield [owner[messages.offsets[:-1]], [sender] * len(codes), codes, [None] * len(codes)]
+            yield [[None], [sender], [np.packbits(is_first).tobytes()], [rows["doc_id"].to_numpy()[order].tobytes()]]
 
     def answer(self, messages: pa.RecordBatch) -> Columns:
         """For each message, a bit per fingerprint that says whether another sender has it too."""
@@ -89,38 +103,40 @@ class FingerprintExchange:
         bitmaps = [np.packbits(is_shared[message]).tobytes() for message in range(len(received))]
         return [messages["sender"], messages["owner"], is_shared.lengths, bitmaps]
 
-    def suspects(self, rows: pa.RecordBatch, answers: pa.RecordBatch) -> Columns:
+    def suspects(self, own: pa.RecordBatch, answers: pa.RecordBatch) -> Columns:
         """The ids of the sender's rows whose fingerprint occurs again, here or elsewhere."""
-        _, number, here = np.unique(self._fingerprints(rows), return_inverse=True, return_counts=True)
-        elsewhere = [
-            np.unpackbits(np.frombuffer(answer["bitmap"], np.uint8), count=answer["count"])
-            for answer in answers.sort_by("owner").to_pylist()
-        ]
-        return [rows["doc_id"].filter((here + np.concatenate(elsewhere) > 1)[number]).unique()]
+        doc_ids = np.frombuffer(own["doc_ids"][0].as_py(), np.int64)
+        number = np.cumsum(_bits(own["code"][0].as_py(), len(doc_ids)), dtype=np.int64) - 1
+        elsewhere = [_bits(answer["bitmap"], answer["count"]) for answer in answers.sort_by("owner").to_pylist()]
+        return [np.unique(doc_ids[(np.bincount(number) + np.concatenate(elsewhere) > 1)[number]])]
+
 
-    def _fingerprints(self, rows: pa.RecordBatch) -> np.ndarray:
-        return rows["hash"].to_numpy() % (self.owners * self.span)
+def _bits(bitmap: bytes, count: int) -> np.ndarray:
+    return np.unpackbits(np.frombuffer(bitmap, np.uint8), count=count)
 
 
 def _compare(documents: DataFrame, false_suspect_rate: float) -> tuple[DataFrame, DataFrame]:
     """The digest of every row, and the group of each distinct row that has a copy."""
-    spark, rows = documents.sparkSession, keyed_rows(documents)
+    spark, rows = documents.sparkSession, keyed_rows(documents).drop("row")
     digest = struct_function(spark, _digest, "digest binary", text=F.col("text"))["digest"]
-    digests = settle(rows.select(*ROW_KEY, digest.alias("digest"), F.monotonically_increasing_id().alias("number")))
-    suspects = rows.join(lookup(settle(_suspect_ids(digests, false_suspect_rate)), 16), "doc_id", "semi")
+    digests = settle(rows.select(*ROW_KEY, digest.alias("digest")))
+    suspects = rows_among(rows, settle(_suspect_ids(digests, false_suspect_rate)), 16)
     return digests, settle(_group_by_bytes(suspects))
 
 
 def _suspect_ids(digests: DataFrame, false_suspect_rate: float) -> DataFrame:
+    """Small partitions send together, without a shuffle, so that a message holds many fingerprints."""
     named = digests.where(F.col("doc_id").isNotNull())
     count = named.count()
     tasks = share_count(digests.sparkSession, count, FINGERPRINTS_PER_TASK)
-    exchange = FingerprintExchange(tasks, int(min(count / false_suspect_rate, 1 << _HASH_BITS)) // tasks + 1)
+    span = int(min(count / false_suspect_rate, 1 << _HASH_BITS)) // tasks + 1
+    exchange = FingerprintExchange(tasks, span, FINGERPRINTS_PER_TASK)
     leading_bits = F.conv(F.substring(F.hex("digest"), 1, _HASH_BITS // 4), 16, 10).cast("long")
-    senders = named.select((F.col("number") % tasks).alias("sender"), "doc_id", leading_bits.alias("hash"))
-    messages = map_groups(senders, "sender", exchange.send, "owner long, sender long, code binary")
+    senders = named.select("doc_id", leading_bits.alias("hash")).coalesce(tasks)
+    sent = settle(map_batches(senders, exchange.send, "owner long, sender long, code binary, doc_ids binary"))
+    messages, own = sent.where(F.col("owner").isNotNull()).drop("doc_ids"), sent.where(F.col("owner").isNull())
     answers = map_groups(messages, "owner", exchange.answer, "sender long, owner long, count long, bitmap binary")
-    return map_group_pairs(senders, answers, "sender", exchange.suspects, "doc_id long")
+    return map_group_pairs(own, answers, "sender", exchange.suspects, "doc_id long")
 
 
 def _group_by_bytes(suspects: DataFrame) -> DataFrame:

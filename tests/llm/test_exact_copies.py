@@ -64,6 +64,22 @@ def test_only_suspects_have_their_bytes_compared(spark, monkeypatch):
     assert 20 <= comparing.call_args.args[0].count() < 40
 
 
+def test_owners_receive_under_two_bytes_per_distinct_text(spark, monkeypatch):
+    monkeypatch.setattr(exact_copies, "FINGERPRINTS_PER_TASK", 20_000)
+    monkeypatch.setattr(exact_copies, "map_groups", shuffling := Mock(wraps=exact_copies.map_groups))
+    a_third_alike = "if(id % 3 = 0, 'hot', string(id)) AS text"
+    find_exact_copies(spark.range(0, 30_000, numPartitions=4).selectExpr("id AS doc_id", a_third_alike))
+    codes = [row.code for row in shuffling.call_args.args[0].collect()]
+    assert len(codes) <= 4 * 8 and sum(map(len, codes)) < 2 * 20_000
+
+
+def test_a_long_partition_sends_in_several_parts(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "70")
+    rows = [(number, str(number % 900)) for number in range(1000)]
+    assert_same_rows(find_exact_copies(table(session, rows).coalesce(1)), plain_copies(rows))
+
+
 def test_repeated_rows_shared_ids_and_null_ids(spark):
     rows = [(1, "a"), (2, "A"), (2, "A"), (2, "b"), (3, "b"), (4, None), (4, None)]
     documents = table(spark, [*rows, (None, "a")])
