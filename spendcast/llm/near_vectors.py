@@ -3,7 +3,8 @@
 Between unit vectors, a cosine of ``c`` is a distance of ``sqrt(2 - 2c)``. A hash projects a unit vector on a Gaussian
 direction, shifts it at random and rounds down to a cell, so that near vectors usually share a cell. Several hashes name
 a bucket of one table; several tables give every near pair enough chances. Vectors that share a bucket are compared by
-their exact cosine, and a pair that shares buckets in several tables is counted in the first.
+their exact cosine, and a pair that shares buckets in several tables is counted in the first. A vector is shuffled only
+to those buckets in which it may have a partner (see :mod:`spendcast.llm.bucket_screen`).
 """
 
 import hashlib
@@ -20,17 +21,21 @@ from pyspark.sql import functions as F
 
 from spendcast.errors import InvalidRequest
 from spendcast.llm.arrays import Ragged, slices
+from spendcast.llm.bucket_screen import SKETCH_BYTES, BucketScreen
 from spendcast.llm.jobs import Columns, map_batches, settle, struct_function
 from spendcast.llm.linking import Links, Tile, classes_of, link_groups, resolve_links
+from spendcast.llm.picking import rows_among
 from spendcast.llm.shingles import HASH, combine
 
 BLOCK_VECTORS = 1024
-# So many unrelated vectors may share a bucket: comparing with them costs about as much as shuffling a vector once more.
+# So many unrelated vectors may share a bucket: comparing with them costs about as much as one more table would.
 BUCKET_VECTORS = 256
-# Each table shuffles every vector once, so this bounds the disk space in use at a time.
-TABLES_PER_PASS = 8
+# Each table shuffles every sketch, and at worst every vector, once. This bounds the disk space in use at a time.
+TABLES_PER_PASS = 16
 
 _MIN_HASHES = 4
+# Of the pairs that may be missed, the share that the screen may lose; the tables may lose the rest.
+_MISSES_OF_SCREEN = 0.1
 _CELL_WIDTH_IN_DISTANCES = 4
 # On this grid, projections are sums of exactly representable products, so every task puts a vector in the same cell.
 _GRID = 2.0**-20
@@ -95,9 +100,11 @@ def find_near_vectors(
     component = np.float32 if dict(embeddings.dtypes)["embedding"] == "array<float>" else np.float64
     vectors = settle(map_batches(rows, partial(_scale_and_digest, component), "id long, digest binary, vector binary"))
     classes = classes_of(vectors, "vector")
-    hashing = StableHashing.tuned(classes.count(), threshold, recall, seed)
+    screened_out = _MISSES_OF_SCREEN * (1 - recall)
+    screen = BucketScreen.tuned(threshold, 1 - screened_out, seed)
+    hashing = StableHashing.tuned(classes.count(), threshold, recall + screened_out, seed)
     passes = [range(hashing.tables)[at : at + TABLES_PER_PASS] for at in range(0, hashing.tables, TABLES_PER_PASS)]
-    searches = (_Search(hashing, tables, threshold, component).run(classes, block_vectors) for tables in passes)
+    searches = (_Search(hashing, screen, tables, threshold, component).run(classes, block_vectors) for tables in passes)
     found = reduce(DataFrame.union, searches)
     linked = resolve_links(vectors.select("id", "digest"), classes, found, F.lit(True))
     is_kept = F.col("id").eqNullSafe(F.col("component_id"))
@@ -122,20 +129,31 @@ class _Search:
     """One pass, which links the pairs that first share a bucket in one of ``tables``. Vectors travel as given."""
 
     hashing: StableHashing
+    screen: BucketScreen
     tables: range
     threshold: float
     component: type
 
     def run(self, classes: DataFrame, block_vectors: int) -> DataFrame:
+        promising = self.screen.promising_tables(classes.select("id", "vector"), self._describe, len(self.tables))
+        passed = settle(rows_among(classes, promising.select("id"), 16).join(promising.hint("merge"), "id"))
         hashed = struct_function(classes.sparkSession, self._bucket, "buckets array<long>", vector=F.col("vector"))
-        members = classes.select("*", F.posexplode(hashed["buckets"]).alias("table", "group"))
+        members = passed.select("*", F.posexplode(hashed["buckets"]).alias("table", "group"))
+        members = members.where(F.getbit("tables", "table") == 1).drop("tables")
         return link_groups(members, F.lit(1 / block_vectors), self._link)
 
+    def _describe(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        sketches = np.empty((batch.num_rows, SKETCH_BYTES), np.uint8)
+        for rows, vectors in self._by_length(batch):
+            sketches[rows] = self.screen.sketches(vectors)
+        columns = [batch["id"], *self._bucket(batch), Ragged.of_matrix(sketches).to_binary()]
+        return pa.record_batch(columns, ["id", "buckets", "sketch"])
+
     def _bucket(self, batch: pa.RecordBatch) -> Columns:
         buckets = np.empty((batch.num_rows, len(self.tables)), np.int64)
         for rows, vectors in self._by_length(batch):
             buckets[rows] = self.hashing.buckets(vectors, self.tables)
-        return [Ragged.of_lengths(buckets.ravel(), np.full(len(buckets), len(self.tables))).to_lists()]
+        return [Ragged.of_matrix(buckets).to_lists()]
 
     def _link(self, tile: Tile) -> Links:
         pairs = [np.zeros((2, 0), np.int64)]

@@ -1,8 +1,11 @@
 import math
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
+from spendcast.llm import bucket_screen, near_vectors
+from spendcast.llm.bucket_screen import BucketScreen
 from spendcast.llm.near_vectors import StableHashing, collision_chance, find_near_vectors
 from tests.comparing import assert_same_rows, by_key
 from tests.llm.corpus import plain_components, table
@@ -56,6 +59,34 @@ def test_pairs_just_above_the_threshold_are_found(spark):
     assert sum(links.values()) >= 0.99 * 2000
 
 
+@pytest.mark.parametrize(("threshold", "recall"), [(0.9, 0.9), (0.9, 0.9999), (0.6, 0.99), (1, 0.9999)])
+def test_the_screen_reaches_its_recall_and_stops_unrelated_pairs(threshold, recall):
+    screen, vectors = BucketScreen.tuned(threshold, recall, 42), random_vectors(20_000)
+    own, near, far = (screen.sketches(turned(vectors, cosine, 1)) for cosine in (1, threshold, 0))
+    assert (np.unpackbits(own ^ near, axis=1).sum(axis=1) > screen.most_differing).mean() <= 1.5 * (1 - recall) + 2e-4
+    assert (np.unpackbits(own ^ far, axis=1).sum(axis=1) > screen.most_differing).mean() > 0.999
+
+
+def test_only_vectors_with_a_possible_partner_are_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "link_groups", comparing := Mock(wraps=near_vectors.link_groups))
+    vectors = np.concatenate([random_vectors(2000), turned(random_vectors(10), 0.99, 1)])
+    find_near_vectors(table(spark, enumerate(vectors.tolist()), EMBEDDINGS))
+    shuffled = {row.id for call in comparing.call_args_list for row in call.args[0].select("id").collect()}
+    assert shuffled == {*range(10), *range(2000, 2010)}
+
+
+def test_a_crowd_is_scattered_and_loses_no_link_to_other_senders(spark, monkeypatch, many_partitions):
+    monkeypatch.setattr(bucket_screen, "CROWDED_BUCKET", 100)
+    monkeypatch.setattr(bucket_screen, "ENTRIES_PER_OWNER", 40)
+    monkeypatch.setattr(bucket_screen, "map_groups", screening := Mock(wraps=bucket_screen.map_groups))
+    alone = random_vectors(400)
+    crowd, fringe = (turned(np.repeat(alone[:1], n, axis=0), cosine, n) for n, cosine in ((600, 0.9999), (3, 0.96)))
+    vectors = np.concatenate([alone, crowd, fringe])
+    assert_same_rows(find_near_vectors(table(spark, enumerate(vectors.tolist()), EMBEDDINGS)), plain_links(vectors))
+    by_owner = screening.call_args.args[0].selectExpr("owner", "length(entries) AS size").groupBy("owner").sum("size")
+    assert max(size for _, size in by_owner.collect()) < len(crowd) * bucket_screen.SKETCH_BYTES
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf], [-math.inf, 1.0]] * 2
     extreme, tie = [[1e300, 1e300], [1e-300, 1e-300]], [[3.0, 1.0, 0.0], [3.0, 0.0, 1.0]]
