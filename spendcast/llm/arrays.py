@@ -70,7 +70,8 @@ class Ragged:
     @classmethod
     def of_binary(cls, strings: pa.Array, dtype: np.typing.DTypeLike = np.uint8) -> Self:
         """From the bytes of Arrow strings or binaries, read as ``dtype``; a null is an empty row."""
-        _, offsets, content = (strings.fill_null("") if strings.null_count else strings).buffers()
+        strings = strings.fill_null("") if strings.null_count else strings
+        _, offsets, content = strings.buffers()
         width = 8 if strings.type in _WIDE_OFFSETS else 4
         offsets = np.frombuffer(offsets, f"i{width}", len(strings) + 1, width * strings.offset).astype(np.int64)
         values = np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]].view(dtype)

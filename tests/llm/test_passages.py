@@ -133,6 +133,15 @@ def test_lines_stay_apart_and_other_columns_stay_as_they_are(spark):
     assert_same_rows(result, table(spark, [(doc_id, rest) for doc_id, _, rest in cases]))
 
 
+def test_texts_that_fill_a_slice_are_cut_among_others_without_a_verbatim_repeat(spark):
+    paragraph = prose(59, "pair")
+    own = {doc_id: prose(280_000 if doc_id % 20 == 10 else 20, doc_id) for doc_id in range(60)}
+    rows = [(doc_id, f"{text}\n{every_thirtieth_changed(paragraph, doc_id)}") for doc_id, text in own.items()]
+    found = find_repeated_passages(table(spark, rows)).collect()
+    assert {row.doc_id: row.n_removed_words for row in found} == dict.fromkeys(own, 59) | {0: 0}
+    assert {row.doc_id: row.text for row in found} == own | dict(rows[:1])
+
+
 def test_the_threshold_is_exact_and_inclusive(spark):
     stream, other = words(9, 1), words(9, 2)
     texts = [stream[:8], stream[1:], other[:7], other[1:8]]
