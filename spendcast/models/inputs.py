@@ -1,6 +1,7 @@
 """Preparing customer rows for MLlib's iterative training."""
 
 import math
+from collections.abc import Callable
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.ml.functions import array_to_vector
@@ -17,6 +18,8 @@ from spendcast.schemas import FEATURES
 MIN_ROWS_PER_TASK = 10_000
 MAX_ROWS_PER_TASK = 2_000_000
 USUAL_TASKS = 64
+# About as many rows as can be added to histograms in the time that one more task costs.
+BOOSTING_TASK_COST = 20_000
 
 
 def log_features() -> Column:
@@ -44,7 +47,21 @@ def equal_depth_bins(customers: DataFrame, bins: int) -> Bucketizer:
     )
 
 
-def training_layout(rows: DataFrame) -> DataFrame:
+def training_tasks(count: int) -> int:
+    """Among how many tasks to share ``count`` rows for a solver that takes a few dozen passes."""
+    return _within_limits(count / MIN_ROWS_PER_TASK, count)
+
+
+def boosting_tasks(count: int) -> int:
+    """Among how many tasks to share ``count`` rows for boosting, which runs a job for every level of every tree.
+
+    In each job every task shuffles whole histograms and reports back, however few rows it has. That cost rises with
+    the number of tasks while a task's share of the rows falls, and their sum is least near the square root.
+    """
+    return _within_limits(math.sqrt(count / BOOSTING_TASK_COST), count)
+
+
+def training_layout(rows: DataFrame, tasks_for: Callable[[int], int] = training_tasks) -> DataFrame:
     """Checkpoint one row per customer in a layout that suits iterative training and depends only on the ids.
 
     MLlib samples and sums per partition, so the layout must not follow the input's partitions or the cluster's size.
@@ -53,5 +70,8 @@ def training_layout(rows: DataFrame) -> DataFrame:
     count = rows.count()
     if count == 0:
         raise NotEnoughHistory("there are no customers to train on")
-    tasks = max(min(math.ceil(count / MIN_ROWS_PER_TASK), USUAL_TASKS), math.ceil(count / MAX_ROWS_PER_TASK), 2)
-    return materialize(rows.repartition(tasks, "customer_id").sortWithinPartitions("customer_id"))
+    return materialize(rows.repartition(tasks_for(count), "customer_id").sortWithinPartitions("customer_id"))
+
+
+def _within_limits(tasks: float, count: int) -> int:
+    return max(min(math.ceil(tasks), USUAL_TASKS), math.ceil(count / MAX_ROWS_PER_TASK), 2)

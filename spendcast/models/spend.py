@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from spendcast.functions.numbers import ratio
 from spendcast.functions.scores import spend_from_score
-from spendcast.models.inputs import equal_depth_bins, training_layout
+from spendcast.models.inputs import boosting_tasks, equal_depth_bins, training_layout, training_tasks
 from spendcast.operators.sampling import SEED
 from spendcast.runtime import materialize
 from spendcast.schemas import DOUBLE, FEATURES, INT
@@ -76,7 +76,8 @@ def _fit(rows: DataFrame, inputs: Sequence[str], regressor: Regressor, keep: Seq
     assembler = VectorAssembler(inputCols=list(inputs), outputCol=regressor.getFeaturesCol())
     label = F.col("target_spend").cast(DOUBLE).alias(regressor.getLabelCol())
     examples = assembler.transform(rows).select("customer_id", assembler.getOutputCol(), label, *keep)
-    return [assembler, regressor.fit(training_layout(examples))]
+    tasks_for = boosting_tasks if isinstance(regressor, GBTRegressor) else training_tasks
+    return [assembler, regressor.fit(training_layout(examples, tasks_for))]
 
 
 def _fit_pooled(training: DataFrame, regressor: GBTRegressor) -> list[Transformer]:

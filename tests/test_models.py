@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import functions as F
 
 from spendcast.errors import InvalidRequest, NotEnoughHistory
@@ -112,6 +112,24 @@ def test_the_model_of_a_large_population_does_not_depend_on_its_partitions(spark
     np.testing.assert_allclose(few, many, rtol=1e-9, atol=1e-9)
 
 
+def test_sixteen_times_the_customers_are_all_boosted_in_at_most_twice_the_tasks(spark, monkeypatch):
+    def layout(regressor, pools):
+        return pools.rdd.getNumPartitions(), pools.agg(F.sum("customers")).first()[0]
+
+    def layout_of(count: int):
+        draws = (F.pmod(F.xxhash64("id", F.lit(seed)), 1000) for seed in range(len(FEATURES) + 1))
+        customers = spark.range(count).select("id", *draws).toDF(*LABELLED_FEATURES.names)
+        return fit_spend_model(customers, batch_regressor()).stages[-1]
+
+    monkeypatch.setattr(GBTRegressor, "fit", layout)
+    assert [layout_of(20_000), layout_of(320_000)] == [(2, 20_000), (4, 320_000)]
+
+
+@pytest.mark.parametrize("count", [1, 10**6, 10**8, 10**10])
+def test_no_boosting_task_gets_all_rows_or_more_than_it_can_cache(count):
+    assert inputs.boosting_tasks(count) >= max(2, count / inputs.MAX_ROWS_PER_TASK)
+
+
 def test_ten_different_customers_get_ten_different_predictions(spark):
     customers = frame(spark, [(key, 90 - key, key, 10 * key, 200, 7 * key) for key in range(1, 11)], LABELLED_FEATURES)
     model = fit_spend_model(customers, boosted_trees(trees=3, rate=0.05))
