@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml.regression import Regressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendcast.errors import InvalidRequest, NotEnoughHistory
@@ -17,7 +17,7 @@ from spendcast.functions.dates import instant, shift_months
 from spendcast.models.spend import fit_spend_model, forecast_regressor, predict_spend
 from spendcast.operators.reports import LOOKBACK_MONTHS
 from spendcast.operators.snapshots import Snapshot, feature_snapshots
-from spendcast.runtime import concurrently, materialize
+from spendcast.runtime import MAX_CONCURRENT_JOBS, concurrently, materialize
 from spendcast.schemas import SNAPSHOT
 
 
@@ -86,11 +86,13 @@ def forecast_many(
 
     wanted = [snapshot for request in requests for snapshot in (request.training, scoring(request))]
     snapshots = materialize(feature_snapshots(lines, wanted))
-    for request in requests:
-        _require_history(request, scoring(request).rows_of(snapshots))
+    histories = snapshots.agg(*(_history(request, scoring(request)) for request in requests)).first()
+    for request, history in zip(requests, histories, strict=True):
+        _require_history(request, *history)
+    side_by_side = min(len(requests), MAX_CONCURRENT_JOBS)
 
     def predict(request: ForecastRequest) -> DataFrame:
-        model = fit_spend_model(request.training.rows_of(snapshots), regressor)
+        model = fit_spend_model(request.training.rows_of(snapshots), regressor, side_by_side)
         actuals = [F.col("target_spend").alias("actual_spend")] if with_actuals else []
         customers = scoring(request).rows_of(snapshots).select(*SNAPSHOT.names, "previous_spend", *actuals)
         return materialize(predict_spend(model, customers))
@@ -98,11 +100,14 @@ def forecast_many(
     return concurrently(lines.sparkSession, predict, requests)
 
 
-def _require_history(request: ForecastRequest, customers: DataFrame) -> None:
-    cutoff = instant(request.train_cutoff)
-    known, bought_before_cutoff, bought_since = customers.agg(
-        F.count("*"), F.count_if(F.col("first_ts") < cutoff), F.count_if(F.col("last_ts") >= cutoff)
-    ).first()
+def _history(request: ForecastRequest, scoring: Snapshot) -> Column:
+    """How many customers ``scoring`` holds, and how many of them bought before and since the training cutoff."""
+    known, cutoff = F.col("snapshot") == scoring.as_column(), instant(request.train_cutoff)
+    before, since = F.col("first_ts") < cutoff, F.col("last_ts") >= cutoff
+    return F.array(F.count_if(known), F.count_if(known & before), F.count_if(known & since))
+
+
+def _require_history(request: ForecastRequest, known: int, bought_before_cutoff: int, bought_since: int) -> None:
     if not known:
         raise NotEnoughHistory(f"nobody bought before {request.as_of}")
     if not bought_before_cutoff:

@@ -30,14 +30,17 @@ def log_features() -> Column:
 def equal_depth_bins(customers: DataFrame, bins: int) -> Bucketizer:
     """Cuts each feature into at most ``bins`` ranges with equally many ``customers``, numbered in ``<feature>_bin``.
 
-    The edges are exact, because those of MLlib's ``QuantileDiscretizer`` change from one run to the next.
+    The edges are exact, because those of MLlib's ``QuantileDiscretizer`` change from one run to the next. Equal
+    values are counted before they are ranked, so days and invoice counts add a few hundred rows each to the sort.
     """
-    ranking = rank_rows(feature_values(customers, ["customer_id"]), ["feature", "value", "customer_id"])
+    counts = feature_values(customers).groupBy("feature", "value").agg(F.count("*").alias("customers"))
+    ranking = rank_rows(counts, ["feature", "value"], running=["customers"])
     if ranking.count == 0:
         raise NotEnoughHistory("there are no customers to train on")
+    # With every customer counted ``all_bins`` times, a bin starts at each multiple of the plain total.
     all_bins = bins * len(FEATURES)
-    first_ranks = {at * ranking.count // all_bins + 1 for at in range(all_bins)}
-    edges = ranking.rows.where(f"rank IN ({', '.join(map(str, first_ranks))})").collect()
+    to_next_start = F.pmod(-F.col("customers_before") * all_bins, F.lit(ranking.totals["customers"]))
+    edges = ranking.rows.where(to_next_start < F.col("customers") * all_bins).select("feature", "value").collect()
     splits = [sorted({edge.value for edge in edges if edge.feature == name}) for name in FEATURES]
     # The first bin reaches down without limit. A constant feature keeps its only edge, as a bucketizer needs one.
     return Bucketizer(
@@ -52,13 +55,14 @@ def training_tasks(count: int) -> int:
     return _within_limits(count / MIN_ROWS_PER_TASK, count)
 
 
-def boosting_tasks(count: int) -> int:
+def boosting_tasks(count: int, side_by_side: int = 1) -> int:
     """Among how many tasks to share ``count`` rows for boosting, which runs a job for every level of every tree.
 
     In each job every task shuffles whole histograms and reports back, however few rows it has. That cost rises with
-    the number of tasks while a task's share of the rows falls, and their sum is least near the square root.
+    the number of tasks while a task's share of the rows falls, and their sum is least near the square root. Models
+    that train ``side_by_side`` compete for the same cores, so they share the tasks that all their rows would get.
     """
-    return _within_limits(math.sqrt(count / BOOSTING_TASK_COST), count)
+    return _within_limits(math.sqrt(count / (BOOSTING_TASK_COST * side_by_side)), count)
 
 
 def training_layout(rows: DataFrame, tasks_for: Callable[[int], int] = training_tasks) -> DataFrame:

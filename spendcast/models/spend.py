@@ -1,6 +1,7 @@
 """The spend model: boosted regression trees from the four customer features to spend in the label period."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import VectorAssembler
@@ -48,17 +49,20 @@ def forecast_regressor() -> GBTRegressor:
     return boosted_trees(trees=100, rate=0.3)
 
 
-def fit_spend_model(training: DataFrame, regressor: Regressor) -> PipelineModel:
+def fit_spend_model(training: DataFrame, regressor: Regressor, side_by_side: int = 1) -> PipelineModel:
     """Fit any MLlib regressor to labelled features. The model carries its feature order, and can be saved.
 
     ``training`` is read several times and should be stored or checkpointed. Squared-error boosting works the same way
     at every size, and its model depends on the customers alone, not on their partitioning or on the cluster.
+    ``side_by_side`` is the number of models that the caller trains at once, this one included.
     """
     # Working on a copy lets several threads share one regressor.
     regressor = regressor.copy()
-    if isinstance(regressor, GBTRegressor) and regressor.getLossType() == "squared":
-        return PipelineModel(_fit_pooled(training, regressor))
-    return PipelineModel(_fit(training, FEATURES, regressor))
+    boosted = isinstance(regressor, GBTRegressor)
+    tasks_for = partial(boosting_tasks, side_by_side=side_by_side) if boosted else training_tasks
+    if boosted and regressor.getLossType() == "squared":
+        return PipelineModel(_fit_pooled(training, regressor, tasks_for))
+    return PipelineModel(_fit(training, FEATURES, regressor, tasks_for))
 
 
 def raw_scores(model: PipelineModel, customers: DataFrame, column: str) -> DataFrame:
@@ -72,15 +76,20 @@ def predict_spend(model: PipelineModel, customers: DataFrame, column: str = "pre
     return raw_scores(model, customers, column).withColumn(column, spend_from_score(F.col(column)))
 
 
-def _fit(rows: DataFrame, inputs: Sequence[str], regressor: Regressor, keep: Sequence[str] = ()) -> list[Transformer]:
+def _fit(
+    rows: DataFrame,
+    inputs: Sequence[str],
+    regressor: Regressor,
+    tasks_for: Callable[[int], int],
+    keep: Sequence[str] = (),
+) -> list[Transformer]:
     assembler = VectorAssembler(inputCols=list(inputs), outputCol=regressor.getFeaturesCol())
     label = F.col("target_spend").cast(DOUBLE).alias(regressor.getLabelCol())
     examples = assembler.transform(rows).select("customer_id", assembler.getOutputCol(), label, *keep)
-    tasks_for = boosting_tasks if isinstance(regressor, GBTRegressor) else training_tasks
     return [assembler, regressor.fit(training_layout(examples, tasks_for))]
 
 
-def _fit_pooled(training: DataFrame, regressor: GBTRegressor) -> list[Transformer]:
+def _fit_pooled(training: DataFrame, regressor: GBTRegressor, tasks_for: Callable[[int], int]) -> list[Transformer]:
     """Train on one weighted row per combination of bins, which bounds the input of the hundreds of passes.
 
     Trees cannot tell apart customers who share all four bins, and under squared error the number and mean spend of
@@ -101,4 +110,4 @@ def _fit_pooled(training: DataFrame, regressor: GBTRegressor) -> list[Transforme
     if (min_leaf := regressor.getMinInstancesPerNode()) > 1:
         regressor.setMinWeightFractionPerNode(min((min_leaf - 0.5) / training.count(), 0.49))
     regressor.setParams(weightCol="customers", minInstancesPerNode=1, maxBins=_BINS_WITHOUT_SAMPLING)
-    return [binning, *_fit(materialize(pools), binning.getOutputCols(), regressor, keep=["customers"])]
+    return [binning, *_fit(materialize(pools), binning.getOutputCols(), regressor, tasks_for, keep=["customers"])]
