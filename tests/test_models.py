@@ -276,6 +276,22 @@ def test_one_horizon_without_history_stops_the_sweep(lines, small):
         forecast_horizons(lines, date(2010, 8, 1), [3, 12], small)
 
 
+def test_horizons_trained_side_by_side_share_their_tasks_and_keep_all_customers(lines, small, monkeypatch):
+    layouts, fit = [], GBTRegressor.fit
+
+    def noting_layout(regressor, pools):
+        layouts.append((pools.rdd.getNumPartitions(), *pools.agg(F.count("*"), F.sum("customers")).first()))
+        return fit(regressor, pools)
+
+    monkeypatch.setattr(inputs, "BOOSTING_TASK_COST", 10)
+    monkeypatch.setattr(GBTRegressor, "fit", noting_layout)
+    forecast_horizons(lines, CUTOFF, [1, 2, 3], small)
+    known = [len(brute_force.labelled_features(LINES, shift_months(CUTOFF, -months), CUTOFF)) for months in (3, 2, 1)]
+    assert sorted(customers for *_, customers in layouts) == known
+    for tasks, pools, _ in layouts:
+        assert inputs.boosting_tasks(pools) > tasks == inputs.boosting_tasks(pools, side_by_side=3)
+
+
 def test_churn_is_learnt_and_its_roc_area_reported(features):
     fit = fit_churn_model(features)
     test = fit.scored.where("is_test").toPandas()
