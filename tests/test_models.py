@@ -292,6 +292,20 @@ def test_horizons_trained_side_by_side_share_their_tasks_and_keep_all_customers(
         assert inputs.boosting_tasks(pools) > tasks == inputs.boosting_tasks(pools, side_by_side=3)
 
 
+def test_checking_the_history_of_more_dates_takes_no_more_jobs(spark, lines, small):
+    def jobs_until_refusal(dates: list[date]) -> int:
+        group = f"history of {len(dates)} dates"
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            with pytest.raises(NotEnoughHistory, match="nobody bought"):
+                backtest(lines, [*dates, date(2005, 1, 1)], 3, small)
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs_until_refusal([date(2011, 1, 1), date(2011, 3, 1), CUTOFF]) == jobs_until_refusal([CUTOFF]) > 0
+
+
 def test_churn_is_learnt_and_its_roc_area_reported(features):
     fit = fit_churn_model(features)
     test = fit.scored.where("is_test").toPandas()
