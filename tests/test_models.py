@@ -166,6 +166,23 @@ def test_bins_hold_equally_many_customers(spark):
     assert sizes == {"recency": [25] * 4, "frequency": [50] * 2, "monetary": [25] * 4, "tenure": [100]}
 
 
+@pytest.mark.parametrize(("count", "bins"), [(1000, 7), (512, 256), (9, 256)])
+def test_exact_bin_edges_come_from_sorting_distinct_values_only(spark, monkeypatch, count, bins):
+    draw, sorted_rows, rank_rows = random.Random(3), [], inputs.rank_rows
+
+    def noting_size(rows, *order, **options):
+        sorted_rows.append(rows.count())
+        return rank_rows(rows, *order, **options)
+
+    monkeypatch.setattr(inputs, "rank_rows", noting_size)
+    rows = [(key, draw.randint(0, 40), key % 3, draw.randint(1, 10**6), draw.randint(0, 300)) for key in range(count)]
+    splits = equal_depth_bins(frame(spark, rows, SNAPSHOT), bins).getSplitsArray()
+    _, *columns = map(sorted, zip(*rows, strict=True))
+    expected = [sorted({values[at * count // bins] for at in range(bins)})[1:] for values in columns]
+    assert [edges[1:-1] for edges in splits] == expected
+    assert sorted_rows == [sum(len(set(values)) for values in columns)]
+
+
 def test_any_regressor_will_do_and_predictions_are_never_negative(features):
     model = fit_spend_model(features, LinearRegression(regParam=0.01))
     assert min(by_key(predict_spend(model, features), "predicted_spend").values()) == 0
