@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from itertools import product
+from itertools import pairwise, product
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import Regressor
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from spendcast.functions.scores import spend_from_score
-from spendcast.models.spend import batch_regressor, fit_spend_model, predict_spend
+from spendcast.models.spend import batch_regressor, fit_spend_model, predict_spend, tree_range
 from spendcast.operators.accuracy import regression_metrics
 from spendcast.operators.frames import evaluate_once, stack
 from spendcast.operators.ranking import across_summary, rank_rows, shuffled
@@ -94,29 +94,26 @@ def cross_validate(
 def boosting_curve(fit: HoldoutFit, every: int = 10) -> DataFrame:
     """Training and test RMSE of a boosted model cut off after ``every``, twice ``every``, ... and all its trees.
 
-    Nothing is trained again: one pass applies every tree, and a shorter model's prediction is the weighted sum over
-    its first trees. MLlib's ``evaluateEachIteration`` would not raise negative predictions to 0.
+    Nothing is trained again: one pass applies the trees ``every`` at a time, and a shorter model's prediction is the
+    sum of its first steps. MLlib's ``evaluateEachIteration`` would not raise negative predictions to 0.
 
     MLlib gives the first tree its full weight and applies the rate only to later ones. So the curve starts near its
     end value, and it shows fewer trees to be needed than a booster that shrinks every tree would.
     """
     *preparation, boosted = fit.model.stages
-    outputs, weighted = PipelineModel(preparation).transform(fit.scored), []
-    for number, (tree, weight) in enumerate(zip(boosted.trees, boosted.treeWeights, strict=True)):
-        outputs = tree.setFeaturesCol(boosted.getFeaturesCol()).setPredictionCol(f"tree_{number}").transform(outputs)
-        weighted.append(F.col(f"tree_{number}") * weight)
-    starts = F.lit(list(range(0, boosted.getNumTrees, every)))
-    steps = F.transform(starts, lambda start: _array_sum(F.slice("parts", start + 1, every)))
+    outputs, count = PipelineModel(preparation).transform(fit.scored), boosted.getNumTrees
+    stops = [*range(every, count, every), count]
+    for start, stop in pairwise([0, *stops]):
+        outputs = tree_range(boosted, start, stop).setPredictionCol(f"step_to_{stop}").transform(outputs)
+    steps = F.array(*(f"step_to_{stop}" for stop in stops))
     staged = (
-        evaluate_once(outputs, ["is_test", "target_spend"], {"parts": F.array(*weighted)})
-        .select("is_test", "target_spend", steps.alias("steps"))
-        .select("*", F.posexplode(starts).alias("step", "start"))
-        .withColumn("trees", F.least(F.col("start") + every, F.lit(boosted.getNumTrees)))
+        evaluate_once(outputs, ["is_test"], {"actual": F.col("target_spend").cast(DOUBLE), "steps": steps})
+        .select("*", F.posexplode(F.lit(stops)).alias("step", "trees"))
         .withColumn("score", _array_sum(F.slice("steps", 1, F.col("step") + 1)))
     )
 
     is_test = F.col("is_test")
-    squared_error = F.pow(F.col("target_spend").cast(DOUBLE) - spend_from_score(F.col("score")), 2)
+    squared_error = F.pow(F.col("actual") - spend_from_score(F.col("score")), 2)
     curve = staged.groupBy("trees").agg(
         F.count_if(~is_test).alias("train_customers"),
         F.count_if(is_test).alias("test_customers"),

@@ -5,8 +5,8 @@ from functools import partial
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor, Regressor
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, Regressor
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendcast.functions.numbers import ratio
@@ -76,6 +76,18 @@ def predict_spend(model: PipelineModel, customers: DataFrame, column: str = "pre
     return raw_scores(model, customers, column).withColumn(column, spend_from_score(F.col(column)))
 
 
+def tree_range(boosted: GBTRegressionModel, start: int, stop: int) -> GBTRegressionModel:
+    """The model that adds up only the trees from ``start`` until before ``stop``, with the weights they have.
+
+    Handing a row to a model costs several times as much as walking a tree, so this beats applying trees one by one.
+    MLlib has the constructor in its JVM interface only.
+    """
+    jvm, whole = SparkSession.active()._jvm, boosted._java_obj
+    trees, weights = whole.trees()[start:stop], whole.treeWeights()[start:stop]
+    part = jvm.org.apache.spark.ml.regression.GBTRegressionModel(f"{boosted.uid}_{start}_{stop}", trees, weights)
+    return GBTRegressionModel(part).setFeaturesCol(boosted.getFeaturesCol())
+
+
 def _fit(
     rows: DataFrame,
     inputs: Sequence[str],

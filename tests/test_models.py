@@ -8,7 +8,7 @@ from itertools import permutations, product
 
 import numpy as np
 import pytest
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline, PipelineModel, PredictionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import functions as F
@@ -217,6 +217,20 @@ def test_the_curve_equals_training_shorter_models(features):
     assert [row.trees for row in curve.values() if row.is_best] == [min(curve, key=lambda n: curve[n].test_rmse)]
 
 
+def test_the_curve_hands_customers_to_one_model_per_step_and_uses_every_tree(features, monkeypatch):
+    fit = fit_with_holdout(features, boosted_trees(trees=7, rate=0.3, depth=1))
+    applied, transform = [], PredictionModel.transform
+
+    def noting_model(model, rows):
+        applied.append(model)
+        return transform(model, rows)
+
+    monkeypatch.setattr(PredictionModel, "transform", noting_model)
+    curve = {row.trees: row.test_rmse for row in boosting_curve(fit, every=3).collect()}
+    assert len(applied) == 3 and [model.getNumTrees for model in applied] == [3, 3, 1]
+    assert sorted(curve) == [3, 6, 7] and curve[7] == pytest.approx(fit.test_metrics.rmse, rel=1e-12)
+
+
 def test_the_curve_of_a_loaded_model_ends_at_its_own_error(features, small, folder):
     fit_spend_model(features, small).save(folder)
     model = PipelineModel.load(folder)
