@@ -44,17 +44,28 @@ def fit_with_holdout(
     test_fraction: float = TEST_FRACTION,
     seed: int = SEED,
     keep: Callable[[DataFrame], DataFrame] = materialize,
+    *,
+    score_training: bool = True,
 ) -> HoldoutFit:
     """Train on most labelled customers, score all of them with that model, and measure it on the rest.
 
     ``keep`` stores the scored customers. A caller who ranks or writes them anyway passes that step and saves a copy.
+    Without ``score_training``, only test customers are scored and stored; the others have a null ``predicted_spend``.
     """
     customers = holdout_split(features, test_fraction, seed)
     is_test = F.col("is_test")
     sizes = customers.agg(F.count_if(~is_test).alias("train_customers"), F.count_if(is_test).alias("test_customers"))
     (split,) = report("Holdout split", sizes)
-    model = fit_spend_model(customers.where(~is_test), regressor or batch_regressor())
-    scored = keep(predict_spend(model, customers))
+    training = customers.where(~is_test)
+    model = fit_spend_model(training, regressor or batch_regressor())
+    if score_training:
+        scored = keep(predict_spend(model, customers))
+    else:
+        # The draw leaves all test customers in its first few partitions.
+        test = customers.where(is_test).repartition("customer_id")
+        # With a constant flag, a filter for the test customers does not read the training customers at all.
+        unscored = training.withColumn("is_test", F.lit(False)).drop("predicted_spend")
+        scored = stack(keep(predict_spend(model, test)), unscored)
     (metrics,) = report("Test metrics", regression_metrics(scored.where(is_test)))
     return HoldoutFit(model, scored, split.train_customers, metrics)
 

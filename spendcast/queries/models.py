@@ -26,19 +26,20 @@ def train_and_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predictions for the held-out customers, with their MAE, RMSE and R2 on every row."""
-    fit = evaluation.fit_with_holdout(training_table(spark, data_dir))
+    fit = evaluation.fit_with_holdout(training_table(spark, data_dir), score_training=False)
     return fit.scored.select(
         "customer_id",
         "target_spend",
         "is_test",
-        F.when(F.col("is_test"), F.col("predicted_spend")).alias("predicted_spend"),
+        "predicted_spend",
         *(F.lit(fit.test_metrics[name]).cast(DOUBLE).alias(name) for name in ("mae", "rmse", "r2")),
     )
 
 
 def boosting_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and test error of the six-month model after every ten trees."""
-    return evaluation.boosting_curve(evaluation.fit_with_holdout(training_table(spark, data_dir)))
+    fit = evaluation.fit_with_holdout(training_table(spark, data_dir), score_training=False)
+    return evaluation.boosting_curve(fit)
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from spendcast.errors import InvalidRequest, NotEnoughHistory
 from spendcast.functions.dates import as_datetime, shift_months
-from spendcast.models import inputs
+from spendcast.models import evaluation, inputs
 from spendcast.models.churn import fit_churn_model
 from spendcast.models.clusters import cluster_customers
 from spendcast.models.evaluation import HoldoutFit, boosting_curve, cross_validate, feature_importance, fit_with_holdout
@@ -34,6 +34,7 @@ from spendcast.operators.accuracy import regression_metrics
 from spendcast.operators.cleaning import clean_lines
 from spendcast.plans.forecasting import backtest, forecast_horizons, forecast_page
 from spendcast.plans.training import score_snapshot, train_and_save
+from spendcast.queries import models as model_queries
 from spendcast.schemas import DOUBLE, FEATURES, LABELLED_FEATURES, MONEY, SCORED_SNAPSHOT, SNAPSHOT, struct
 from tests import brute_force
 from tests.comparing import assert_same_rows, by_key
@@ -57,6 +58,26 @@ def lines(spark):
     return clean_lines(frame(spark, LINES))
 
 
+@pytest.fixture
+def ledger_folder(spark, folder):
+    frame(spark, LINES).write.parquet(f"{folder}/invoice_lines.parquet")
+    return folder
+
+
+@pytest.fixture
+def scored_counts(small, monkeypatch):
+    """Has evaluations train the small model, and notes how many rows each of their predictions is made for."""
+    counts = []
+
+    def noting_count(model, customers):
+        counts.append(customers.count())
+        return predict_spend(model, customers)
+
+    monkeypatch.setattr(evaluation, "batch_regressor", lambda: small)
+    monkeypatch.setattr(evaluation, "predict_spend", noting_count)
+    return counts
+
+
 def test_metrics(spark):
     schema = struct(target_spend=DOUBLE, predicted_spend=DOUBLE)
     scored = frame(spark, [(0, 0), (10, 12), (20, 18), (50, 40)], schema)
@@ -197,6 +218,18 @@ def test_held_out_labels_do_not_reach_the_model(features, small):
     assert by_key(refit.scored, "predicted_spend") == by_key(fit.scored, "predicted_spend")
 
 
+def test_the_holdout_evaluation_lists_everyone_and_scores_only_test_customers(
+    spark, features, small, ledger_folder, scored_counts
+):
+    rows = model_queries.holdout_evaluation(spark, ledger_folder)
+    assert scored_counts == [120] and rows.count() == 600
+    whole = fit_with_holdout(features, small)
+    expected = {row.customer_id: row.predicted_spend if row.is_test else None for row in whole.scored.collect()}
+    assert by_key(rows, "predicted_spend") == expected
+    assert by_key(rows, "is_test") == by_key(whole.scored, "is_test")
+    assert rows.first().rmse == pytest.approx(whole.test_metrics.rmse, rel=1e-12)
+
+
 def test_a_saved_model_predicts_as_before(features, small, folder):
     model = train_and_save(features, f"{folder}/model", small)
     reordered = features.select(SNAPSHOT.names[::-1])
