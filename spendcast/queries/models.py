@@ -44,7 +44,8 @@ def boosting_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each feature drives the six-month model, in training and on unseen customers."""
-    return evaluation.feature_importance(evaluation.fit_with_holdout(training_table(spark, data_dir)))
+    fit = evaluation.fit_with_holdout(training_table(spark, data_dir), score_training=False)
+    return evaluation.feature_importance(fit)
 
 
 def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

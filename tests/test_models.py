@@ -281,6 +281,12 @@ def test_importance_finds_the_only_feature_that_matters(features, small):
     assert len(others) == 3 and all(row.prediction_shift < first.prediction_shift / 20 for row in others)
 
 
+def test_importance_scores_only_test_customers_and_their_swaps(spark, features, small, ledger_folder, scored_counts):
+    rows = model_queries.feature_importance(spark, ledger_folder)
+    assert scored_counts == [120, 120 * len(FEATURES)]
+    assert_same_rows(rows, feature_importance(fit_with_holdout(features, small)))
+
+
 def test_cross_validation_predicts_each_fold_from_the_others(features, small):
     result = cross_validate(features, {"stump": boosted_trees(1, 0.3, depth=1), "small": small, "twin": small})
     assert result.winner == "small" and len(result.metrics) == 9
