@@ -1,9 +1,10 @@
 """From raw invoice lines to clean purchases, with an account of what was dropped on the way."""
 
+import math
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField
 
@@ -19,11 +20,20 @@ from spendcast.functions.lines import (
 )
 from spendcast.functions.numbers import total
 from spendcast.operators.frames import stack
-from spendcast.schemas import DAY, RAW_LINES
+from spendcast.schemas import DAY, LONG, RAW_LINES
 
 # Wide enough for any 64-bit integer, with room to see whether it has a fraction.
 _EXACT_NUMBER = "decimal(38,18)"
 
+# A basket is one customer's lines of one moment, so all copies of a line lie in the same basket.
+_BASKET = ("customer_id", "invoice_ts")
+# How many lines a task should sort, and how many of them one basket may bring. Results do not depend on these.
+LINES_PER_TASK = 500_000
+MAX_BASKET_LINES = 10_000
+_SKETCHED_BASKETS = 1_000
+# Up to this many partitions Spark streams a shuffle to disk; beyond, the writing tasks buffer it in memory.
+_STREAMED_PARTITIONS = 200
+
 
 def conform_lines(frame: DataFrame, renames: Mapping[str, str] | None = None) -> DataFrame:
     """Fit any transaction table to the raw line schema; ``renames`` maps its column names to ours.
@@ -81,23 +91,57 @@ def outcomes_by_month(raw: DataFrame) -> DataFrame:
 def monetary_overstatement(raw: DataFrame, cutoff: date) -> DataFrame:
     """Customers whose revenue before ``cutoff`` is inflated by repeated lines or by cancellations left unoffset.
 
-    Copies of a line collapse before the shuffle, so a line repeated any number of times costs one row per task.
+    Calling it scans two columns, to size the tasks and to find oversized baskets, such as a flood of equal lines.
     """
     refund = is_cancellation() & (F.col("price") > 0)
-    copies = (
-        raw.where(F.col("customer_id").isNotNull() & sold_before(cutoff) & (is_clean() | refund))
-        .groupBy(*RAW_LINES.names)
-        .agg(F.count("*").alias("copies"))
-    )
+    observed = raw.where(F.col("customer_id").isNotNull() & sold_before(cutoff))
+    line_count, oversized = _size_up(observed)
+    copies = _count_copies(observed.where(is_clean() | refund), _task_count(raw.sparkSession, line_count), oversized)
 
     def worth(lines: Column) -> Column:
         return F.abs(lines * F.col("quantity")) * F.col("price")
 
     amounts = copies.groupBy("customer_id").agg(
         total(worth(F.col("copies")), where=is_clean()).alias("monetary"),
-        total(worth(F.col("copies") - 1), where=is_clean() & (F.col("copies") > 1)).alias("repeated_revenue"),
+        total(worth(F.col("repeats")), where=is_clean() & (F.col("repeats") > 0)).alias("repeated_revenue"),
         total(worth(F.col("copies")), where=refund).alias("cancelled_value"),
     )
     monetary, repeated, cancelled = map(F.col, ("monetary", "repeated_revenue", "cancelled_value"))
     inflated = amounts.where((monetary > 0) & ((repeated > 0) | (cancelled > 0)))
     return inflated.withColumn("net_monetary", monetary - repeated - cancelled)
+
+
+def _size_up(lines: DataFrame) -> tuple[int, Column]:
+    """The number of ``lines``, and a test for those in the oversized baskets that a sketch of fixed size finds."""
+    basket, size = F.xxhash64(*_BASKET), F.lit(_SKETCHED_BASKETS)
+    line_count, largest = lines.agg(F.count("*"), F.call_function("approx_top_k", basket, size, size)).first()
+    return line_count, basket.isin([key for key, count in largest if count > MAX_BASKET_LINES])
+
+
+def _task_count(spark: SparkSession, line_count: int) -> int:
+    """Tasks to sort so many lines. They grow up to fourfold before the shuffle is made wide enough to be buffered."""
+    wanted = math.ceil(line_count / LINES_PER_TASK)
+    widest = max(_STREAMED_PARTITIONS, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(min(wanted, widest), math.ceil(wanted / 4), spark.sparkContext.defaultParallelism)
+
+
+def _count_copies(lines: DataFrame, tasks: int, oversized: Column) -> DataFrame:
+    """Rows that each stand for ``copies`` equal lines, of which ``repeats`` are not the first of their kind.
+
+    Most lines have no copy, so grouping them before the shuffle would only make each scan task hold all that it reads.
+    They are shuffled by basket and numbered instead. Only the ``oversized`` ones are grouped first, so that a line
+    repeated any number of times costs one row per task.
+    """
+    lines = lines.select(*_BASKET, *(name for name in RAW_LINES.names if name not in _BASKET))
+    is_repeat = F.row_number().over(Window.partitionBy(*lines.columns).orderBy(*_BASKET)) > 1
+    numbered = (
+        lines.where(~oversized)
+        .repartition(tasks, *_BASKET)
+        .withColumns({"copies": F.lit(1).cast(LONG), "repeats": is_repeat.cast(LONG)})
+    )
+    grouped = (
+        lines.where(oversized)
+        .groupBy(*lines.columns)
+        .agg(F.count("*").alias("copies"), (F.count("*") - 1).alias("repeats"))
+    )
+    return stack(numbered, grouped)

@@ -7,12 +7,14 @@ import pytest
 from pyspark.sql import DataFrame
 
 from spendcast.functions.dates import month_starts
-from spendcast.operators.cleaning import clean_lines
+from spendcast.operators import cleaning
+from spendcast.operators.cleaning import clean_lines, monetary_overstatement
 from spendcast.operators.snapshots import Snapshot, feature_snapshots
 from spendcast.queries import all_queries, inputs
 from spendcast.sources.exports import parse_records, well_formed
 from spendcast.sources.tables import read_table
 from spendcast.sources.workbooks import audit_workbooks, decode_workbooks, read_workbook_files
+from tests.samples import CUTOFF, frame, line
 
 
 @pytest.fixture
@@ -38,6 +40,27 @@ def test_cleaning_needs_no_shuffle(spark, data_dir, plan_of):
     assert steps(plan_of(inputs.purchases(spark, data_dir)), "Exchange") == 0
 
 
+def test_ordinary_lines_are_not_held_before_they_are_shuffled_to_find_copies(spark, data_dir, plan_of):
+    plan = plan_of(all_queries()["monetary_overstatement"](spark, data_dir))
+    assert set(re.findall(r"Keys \[(\d+)\]", plan)) == {"1"}
+    assert (steps(plan, "Scan"), steps(plan, "Exchange")) == (1, 2)
+
+
+@pytest.mark.parametrize(("line_count", "tasks"), [(150, 150), (600, 200), (1200, 300)])
+def test_more_lines_get_more_tasks_to_find_copies(spark, plan_of, monkeypatch, line_count, tasks):
+    monkeypatch.setattr(cleaning, "LINES_PER_TASK", 1)
+    raw = frame(spark, [line(customer, "2011-01-01") for customer in range(line_count)])
+    plan, tasks = plan_of(monetary_overstatement(raw, CUTOFF)), max(tasks, spark.sparkContext.defaultParallelism)
+    assert re.search(rf"hashpartitioning\(customer_id\S+ invoice_ts\S+ {tasks}\)", plan)
+
+
+def test_a_flood_of_copies_collapses_before_the_shuffle(spark, plan_of):
+    copies = cleaning.MAX_BASKET_LINES + 1
+    result = monetary_overstatement(frame(spark, [line(1, "2011-01-01")] * copies), CUTOFF)
+    assert "partial_count" in plan_of(result)
+    assert result.collect() == [(1, copies, copies - 1, 0, 1)]
+
+
 def test_features_read_five_columns_once_and_filter_in_the_scan(spark, data_dir, plan_of):
     plan = plan_of(inputs.training_table(spark, data_dir))
     (read,) = re.findall(r"ReadSchema: struct<(.*)>", plan)
