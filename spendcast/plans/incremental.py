append_late_lines: write large batches without a shuffle

Symptom: append_late_lines shuffles about six times as many bytes as its input holds.
Evidence: On 7.8 million ledger lines, 380 of the 420 MB shuffled came from rebalancing whole lines by month just before writing them, and the sort that followed held up to 134 MB in a task.
Fix: The line store writes a batch where it lies, with one open file per month and small Parquet buffers, so it needs neither shuffle nor sort. A first pass counts the files; a batch that would make too many or mostly tiny ones is rebalanced as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 738 -> 660 s, shuffle 4.23 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.72 GB, longest task 16 -> 26 s, peak JVM execution memory of a task 403 -> 168 MB; at 6 GB of input CPU 2821 -> 2924 s, shuffle 25.33 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 7.29 -> 10.34 GB, longest task 20 -> 28 s, peak JVM execution memory of a task 671 -> 504 MB; with hot keys, at 1 GB of input CPU 684 -> 735 s, shuffle 4.31 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 1.79 GB, longest task 16 -> 28 s, peak JVM execution memory of a task 436 -> 168 MB.

@@ -57,7 +57,12 @@ def arrivals(uploads: DataFrame, batches: int) -> Iterator[tuple[str, DataFrame]
 class LineStore(BatchFolder):
     """Clean lines by month. Takes raw lines, whose columns are matched by name; earlier files are never rewritten."""
 
-    LINES = Table("lines", struct(MONTHLY_LINES, delivered_on=DAY, channel=TEXT), partition_by="invoice_month")
+    LINES = Table(
+        "lines",
+        struct(MONTHLY_LINES, delivered_on=DAY, channel=TEXT),
+        partition_by="invoice_month",
+        no_dictionary=("invoice", "invoice_ts", "customer_id"),
+    )
 
     def lines(self) -> DataFrame:
         """All stored lines. A filter on ``invoice_month`` reads only those months."""

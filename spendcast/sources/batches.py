@@ -29,6 +29,7 @@ class Table:
     """A table in a :class:`BatchFolder`. With a ``key``, a batch's rows replace earlier ones; without, they add up.
 
     A table without a key can have ``buckets``, so that looking rows up in it never shuffles what is stored.
+    A partitioned table names its columns with many distinct values in ``no_dictionary``, to save memory in writing.
     """
 
     name: str
@@ -36,6 +37,7 @@ class Table:
     key: tuple[str, ...] = ()
     partition_by: str | None = None
     buckets: int = 0
+    no_dictionary: tuple[str, ...] = ()
 
     def last_full_copy(self, number: int) -> int:
         """The latest batch up to ``number`` whose folder holds all rows so far."""
@@ -112,7 +114,9 @@ class BatchFolder(ABC):
             if table.buckets:
                 return store_bucketed(contents, path, table.buckets)
             if table.partition_by:
-                return store_partitioned(contents, path, table.partition_by)
+                return store_partitioned(
+                    contents, path, table.partition_by, try_in_place=True, no_dictionary=table.no_dictionary
+                )
             return store_parquet(contents, path)
 
         if not 0 < number == table.last_full_copy(number):

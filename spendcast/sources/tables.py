@@ -1,10 +1,11 @@
 """Parquet tables, as batches and as streams, always with a declared schema."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spendcast.schemas import INPUT_TABLES
@@ -12,6 +13,19 @@ from spendcast.sources.folders import Folder, require_replaceable
 
 STREAM_BATCH_BYTES = 64 << 30
 
+# Rows are written where they lie only if no task needs more files than this, and the average file gets this many rows.
+MAX_OPEN_FILES = 48
+MIN_ROWS_PER_FILE = 10_000
+
+_IN_PLACE_SETTINGS = {
+    # A task sorts all its rows by partition unless it may keep their files open, or once it has opened this many.
+    "spark.sql.maxConcurrentOutputFileWriters": MAX_OPEN_FILES + 1,
+    # Every open file holds a row group, pages and dictionaries on the heap, from where they cannot spill.
+    "parquet.block.size": 2 << 20,
+    "parquet.page.size": 64 << 10,
+    "parquet.dictionary.page.size": 256 << 10,
+}
+
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The table at ``path`` with the columns of ``schema`` in their order, partition columns included."""
@@ -25,12 +39,21 @@ def store_parquet(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return read_parquet(frame.sparkSession, path, frame.schema)
 
 
-def store_partitioned(frame: DataFrame, path: str, column: str) -> DataFrame:
-    """:func:`store_parquet` by ``column``, in files of even size.
+def store_partitioned(
+    frame: DataFrame, path: str, column: str, *, try_in_place: bool = False, no_dictionary: Sequence[str] = ()
+) -> DataFrame:
+    """:func:`store_parquet` by ``column``, without a heap of tiny files.
 
     Written as it lies, every task would leave a tiny file in every partition that it has a stray row for. Rebalancing
     gathers each partition's rows and, unlike ``repartition``, splits a large partition over as many tasks as it needs.
+
+    With ``try_in_place``, a first pass counts those files, and if they are few enough nothing is shuffled or sorted.
+    The ``no_dictionary`` columns then do without a dictionary in each open file; name those with many distinct values.
     """
+    if try_in_place and _can_write_in_place(frame, column):
+        settings = _IN_PLACE_SETTINGS | {f"parquet.enable.dictionary#{name}": False for name in no_dictionary}
+        store_parquet(_with_settings(frame, settings), path, column)
+        return read_parquet(frame.sparkSession, path, frame.schema)
     return store_parquet(frame.hint("rebalance", column), path, column)
 
 
@@ -85,6 +108,27 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_parquet(spark, f"{data_dir}/{name}.parquet", INPUT_TABLES[name])
 
 
+def _can_write_in_place(frame: DataFrame, column: str) -> bool:
+    """Whether one file per task and value of ``column`` makes neither too many open files nor mostly tiny ones."""
+    files = frame.select(F.spark_partition_id().alias("task"), column).groupBy("task", column).count()
+    tasks = files.groupBy("task").agg(F.count("*").alias("files"), F.sum("count").alias("rows"))
+    fits = (F.max("files") <= MAX_OPEN_FILES) & (F.sum("rows") >= F.sum("files") * MIN_ROWS_PER_FILE)
+    return bool(tasks.agg(fits).first()[0])
+
+
+def _with_settings(frame: DataFrame, settings: Mapping[str, int | bool]) -> DataFrame:
+    """``frame`` in a copy of its session, so that ``settings`` never reach the jobs that run beside it."""
+    spark, name = frame.sparkSession, f"spendcast_{uuid.uuid4().hex}"
+    frame.createTempView(name)
+    try:
+        session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+        for setting, value in settings.items():
+            session.conf.set(setting, value)
+        return session.table(name)
+    finally:
+        spark.catalog.dropTempView(name)
+
+
 @contextmanager
 def _passing_table(spark: SparkSession) -> Iterator[str]:
     """Spark knows buckets only through its catalog. The entry is for an external table, so its files outlive it."""

@@ -1,6 +1,7 @@
 import math
 import re
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -8,7 +9,7 @@ from spendcast.errors import InvalidRequest, SettingsConflict
 from spendcast.operators.cleaning import clean_lines
 from spendcast.plans.incremental import FeatureStore, LineStore, ScoreStore, arrivals
 from spendcast.schemas import CLEAN_LINES, INPUT_TABLES, LABELLED_FEATURES, LONG, struct
-from spendcast.sources import batches
+from spendcast.sources import batches, tables
 from spendcast.sources.batches import BatchFolder, Table
 from tests import brute_force
 from tests.comparing import assert_same_rows, by_key
@@ -29,6 +30,13 @@ def uploads(spark, rows):
     return frame(spark, rows, INPUT_TABLES["score_uploads"])
 
 
+def last_write_plan(spark) -> str:
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    executions = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plans = (executions.apply(number).physicalPlanDescription() for number in reversed(range(executions.size())))
+    return next(plan for plan in plans if "WriteFiles" in plan)
+
+
 def test_a_keyed_table_keeps_the_newest_rows_across_full_copies(spark, folder, monkeypatch):
     monkeypatch.setattr(batches, "FULL_COPY_EVERY", 3)
     store, expected, history = Pairs(spark, folder), {}, {}
@@ -59,6 +67,48 @@ def test_lines_land_once_despite_a_stop_and_a_replay(spark, folder):
     assert store.lines().where("invoice_month = '2009-12-01'").count() == 4
 
 
+def test_a_large_batch_of_few_months_is_stored_without_a_shuffle_or_a_sort(spark, folder):
+    rows = [line(1, "2011-07-05"), line(2, None), line(3, "2011-08-05")] * 12_000
+    session = spark.newSession()
+    store, settings = LineStore(session, folder), session.conf.getAll
+    store.apply("ledger", frame(session, rows).coalesce(1))
+    assert not re.search("Exchange|Sort", last_write_plan(session))
+    assert session.conf.getAll == settings and session.catalog.listTables() == []
+    counts = by_key(store.monthly_totals(), "line_count", key="invoice_month")
+    assert counts == dict.fromkeys([JULY, None, AUGUST], 12_000)
+
+
+def test_a_scattered_delivery_is_gathered_into_one_file_per_month(spark, folder):
+    store = LineStore(spark, folder)
+    store.apply("late", frame(spark, messy_lines(300)).repartition(4))
+    assert len(store.lines().inputFiles()) == store.monthly_totals().count()
+
+
+@pytest.mark.parametrize(("extra_months", "gathered"), [(0, False), (1, True)])
+def test_a_batch_is_gathered_if_a_task_would_open_too_many_files(spark, folder, monkeypatch, extra_months, gathered):
+    monkeypatch.setattr(tables, "MIN_ROWS_PER_FILE", 1)
+    rows = [line(1, f"{1950 + year}-01-05") for year in range(tables.MAX_OPEN_FILES + extra_months)]
+    store = LineStore(spark, folder)
+    store.apply("ledger", frame(spark, rows * 2).coalesce(1))
+    assert ("Exchange" in last_write_plan(spark)) == gathered
+    assert store.lines().count() == 2 * len(rows)
+
+
+@pytest.mark.parametrize("rows", [messy_lines(200) * 2, [], [line(None, None)]], ids=["messy", "empty", "unclean"])
+def test_lines_written_in_place_land_once_and_equal_gathered_ones(spark, tmp_path, monkeypatch, rows):
+    raw = frame(spark, rows).coalesce(2)
+    gathered, in_place = (LineStore(spark, str(tmp_path / name)) for name in ("gathered", "in-place"))
+    gathered.apply("ledger", raw)
+    monkeypatch.setattr(tables, "MIN_ROWS_PER_FILE", 0)
+    with stopping("before"), pytest.raises(InterruptedError):
+        in_place.apply("ledger", raw)
+    assert in_place.apply("ledger", raw) and not in_place.apply("ledger", raw)
+
+    assert_same_rows(in_place.lines(), gathered.lines())
+    months = [{Path(file).parent.name for file in store.lines().inputFiles()} for store in (gathered, in_place)]
+    assert months[0] == months[1]
+
+
 def test_merged_features_equal_a_rebuild_despite_a_stop(spark, folder):
     rows = messy_lines(900)
     parts = {"a": rows[:500], "b": rows[500:800], "empty": [], "c": rows[800:]}
